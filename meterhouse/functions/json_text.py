@@ -1,0 +1,99 @@
+"""Reading JSON strictly, and keeping values exactly as they were written.
+
+``from_json`` ignores whatever follows the first value and respells bare numbers through a
+double, which can change an amount. So Spark's parser validates and unescapes, while the patterns
+here only find where values begin and end.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Documents nested deeper than this count as unreadable.
+MAX_DEPTH = 48
+
+_FAULT = "_fault"
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    f"'columnNameOfCorruptRecord', '{_FAULT}')"
+)
+
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _bracketed(depth: int) -> str:
+    nested = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
+    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{nested})*+[\]}}]'
+
+
+_OBJECT = rf"(?=\{{){_bracketed(MAX_DEPTH)}"
+_VALUE = rf"(?:{_STRING}|[\w.+-]++|{_bracketed(MAX_DEPTH - 1)})"
+_NEXT_MEMBER = rf"\G{_SPACE}[{{,]{_SPACE}({_STRING}){_SPACE}:{_SPACE}(?=(.))({_VALUE})"
+_NEXT_OBJECT = rf"\G{_SPACE}[\[,]{_SPACE}({_OBJECT})"
+
+
+def _parses(text: str) -> str:
+    return f"from_json({text}, '{_FAULT} string', {_STRICT}).{_FAULT} IS NULL"
+
+
+def _is_object(text: str) -> str:
+    return rf"({text} RLIKE r'\A{_SPACE}{_OBJECT}{_SPACE}\z' AND {_parses(text)}) IS TRUE"
+
+
+def _quoted(text: str) -> str:
+    return f"trim(BOTH '[]' FROM to_json(array({text})))"
+
+
+def is_object(column: str) -> Column:
+    """Whether the text is one complete, valid JSON object and nothing else. Never null."""
+    return F.expr(_is_object(column))
+
+
+def quoted(column: str) -> Column:
+    """Any text as a JSON string, or ``null``."""
+    return F.expr(_quoted(column))
+
+
+def array_objects(column: str) -> Column:
+    """The text of each element of a valid JSON array that holds only objects, else null."""
+    shape = rf"\A{_SPACE}\[(?:{_SPACE}{_OBJECT}{_SPACE},?)*+{_SPACE}\]{_SPACE}\z"
+    valid = _parses(f"""concat('{{"array":', {column}, '}}')""")
+    elements = f"regexp_extract_all({column}, r'{_NEXT_OBJECT}', 1)"
+    return F.expr(f"CASE WHEN {column} RLIKE r'{shape}' AND {valid} THEN {elements} END")
+
+
+def value_initials(column: str) -> Column:
+    """The first character of each top-level value of a valid object, which tells its type."""
+    return F.expr(f"regexp_extract_all({column}, r'{_NEXT_MEMBER}', 2)")
+
+
+def text_fields(column: str, names: Sequence[str]) -> Column:
+    """A struct of ``readable`` and the named top-level fields of a JSON object, as text.
+
+    Strings give their content and other values their JSON text as written. Of a repeated name
+    the last counts. Unless the text is one valid object, every field is null.
+    """
+    wanted = "|".join(re.escape(name) for name in names)
+    text_member = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|null)"
+    other_member = rf'(?!"(?:{wanted})")"[^"\\]*+"{_SPACE}:{_SPACE}{_VALUE}'
+    members = rf"(?:{_SPACE}(?:{text_member}|{other_member}){_SPACE},?)*+"
+    quoted_members = f"""zip_with(
+        regexp_extract_all({column}, r'{_NEXT_MEMBER}', 1),
+        regexp_extract_all({column}, r'{_NEXT_MEMBER}', 3),
+        (name, value) -> name || ':'
+            || if(value = 'null' OR startswith(value, '"'), value, {_quoted("value")}))"""
+    all_text = rf"""CASE
+        WHEN {column} RLIKE r'\A{_SPACE}\{{{members}\}}{_SPACE}\z' THEN {column}
+        WHEN {_is_object(column)} THEN '{{' || array_join({quoted_members}, ',') || '}}'
+    END"""
+    schema = ", ".join(f"`{name}` string" for name in (*names, _FAULT))
+    parsed = f"from_json({all_text}, '{schema}', {_STRICT})"
+    found = ", ".join(f"'{name}', fields.`{name}`" for name in names)
+    nothing = ", ".join(f"'{name}', CAST(NULL AS STRING)" for name in names)
+    return F.expr(f"""transform(array({parsed}), fields -> if(
+        fields IS NOT NULL AND fields.{_FAULT} IS NULL,
+        named_struct('readable', true, {found}),
+        named_struct('readable', false, {nothing})))[0]""")

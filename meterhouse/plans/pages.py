@@ -1,0 +1,63 @@
+"""Archiving captured response pages, and rebuilding staging from that archive."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterhouse.functions.json_text import quoted
+from meterhouse.operators.records import (
+    latest_versions,
+    open_pages,
+    page_records,
+    stamp,
+    type_fields,
+)
+from meterhouse.schemas import STAGING, TRIP_FIELDS, ddl
+from meterhouse.session import cached, run_together, task_count
+from meterhouse.sources.warehouse import Warehouse, run_id_of
+
+# The order in which the source served the archived records.
+_SERVED_ORDER = ("run_id", "page_offset", "page_id", "page_position")
+
+_TEXT_RECORD = f"struct<{ddl(dict.fromkeys(TRIP_FIELDS, 'string'))}>"
+
+
+def land_pages(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Archive every record of the good pages, and list the other pages in the quarantine."""
+    # Ranges keep a small run in one file and still spread a huge one over many tasks.
+    spread = pages.repartitionByRange(task_count(warehouse.spark), "run_id", "page_id")
+    records = page_records(spread).withColumn("since_date", F.to_date("since_ts"))
+    run_together(
+        warehouse.spark,
+        [
+            lambda: warehouse.archive("pages").append(records),
+            lambda: warehouse.bad_pages().append(bad_pages(pages)),
+        ],
+    )
+
+
+def bad_pages(pages: DataFrame) -> DataFrame:
+    """The responses that give no records, with the ``reason`` and their body as ``record``."""
+    reason = """CASE
+        WHEN http_status IS NULL THEN 'timeout'
+        WHEN http_status <> 200 THEN 'http_' || http_status
+        ELSE 'unreadable_body'
+    END AS reason"""
+    failed = open_pages(pages).where("page_records IS NULL").withColumn("record", quoted("body"))
+    return failed.selectExpr(
+        reason, "page_id", "run_id", "page_offset", "to_date(since_ts) AS since_date", "record"
+    )
+
+
+def replay_pages(warehouse: Warehouse, run_time: datetime) -> None:
+    """Replace staging with the last archived record of each trip. The source is not asked."""
+    archived = warehouse.archive("pages").read(_TEXT_RECORD)
+    with cached(archived.select(*_SERVED_ORDER, "record.*")) as records:
+        trips = stamp(type_fields(latest_versions(records, _SERVED_ORDER)), run_time)
+        staging = warehouse.table(STAGING).with_rows(trips)
+        keyless = records.where("trip_id IS NULL").selectExpr(
+            "*", "'no_trip_id' AS reason", f"to_json(struct({', '.join(TRIP_FIELDS)})) AS record"
+        )
+        warehouse.quarantine("pages").append(keyless.hint("rebalance"), run_id_of(run_time))
+    staging.publish()
