@@ -1,10 +1,12 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from meterhouse.session import set_default
 
@@ -78,9 +80,24 @@ class Location:
         folder._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator["Location"]:
+        """Create a new folder here that is removed at the end of the block."""
+        folder = self.temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(folder._path, True)
+            folder._fs.cancelDeleteOnExit(folder._path)
+
 
 def reader(spark: SparkSession, schema: str) -> DataFrameReader:
     """A reader with a fixed schema that lists folders in one task per core, not per folder."""
     cores = spark.sparkContext.defaultParallelism
     set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     return spark.read.schema(schema)
+
+
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves no success marker, for folders that nobody reads until it returns."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

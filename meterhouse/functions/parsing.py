@@ -1,73 +1,92 @@
-"""Lenient conversion of text to times and numbers: junk becomes null and never raises.
+"""Lenient conversion of text to times and numbers, as SQL text: junk is null and never raises.
 
 Spark's casts accept more than the source's formats (a bare year, unpadded dates, non-ASCII
-digits), so each cast is guarded by the shapes that count as valid.
+digits), so each cast is guarded. The usual spelling passes a cheap guard; only the others meet
+the full patterns.
 """
 
+from meterhouse.functions.binding import let
+
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)?"
-_USUAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.000)?\z"
-_ISO_TIME = rf"\A(?!0000)(\d{{4}}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d)?)?))"
-_ISO_TIME_END = rf"(?:(?<=\.\d)\d+)?{_OFFSET}\z"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_USUAL_TIME = rf"\A{_DATE}T\d\d:\d\d:\d\d\.000\z"
 _COMPACT_TIME = rf"\A(\d{{4}})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d){_OFFSET}\z"
-_LAST_SECOND = "TIMESTAMP_NTZ '9999-12-31 23:59:59.4'"
+_TIME_TO_TENTHS = rf"\A({_DATE}(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d)?)?))(?:(?<=\.\d)\d+)?{_OFFSET}\z"
+
+# Digits before the point, digits after it, and the exponent.
+_NUMBER = r"\A *+[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
 
-_USUAL_INTEGER = r"\A\d{1,9}\z"
-_PLAIN_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++) *+\z"
-_NUMBER_PARTS = r"\A *+[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?0*\d{1,4}))? *+\z"
-_ZERO = r"\A *+[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)? *+\z"
-_VANISHING = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)[eE]-0*+\d{5,} *+\z"
+# No stored type has a digit further than this from the decimal point.
+_MAX_MAGNITUDE = 38
 
 
-def parse_time(text: str) -> str:
+def parse_time(column: str) -> str:
     """An ISO 8601 date or time as wall-clock time, rounded half up to whole seconds.
 
     A trailing ``Z`` or offset is dropped, not applied. ``20240402T081500`` is accepted too.
     """
-    extended = f"regexp_replace({text}, r'{_COMPACT_TIME}', '$1-$2-$3T$4:$5:$6')"
-    to_tenths = f"regexp_extract({extended}, r'{_ISO_TIME}{_ISO_TIME_END}', 1)"
-    moment = f"try_cast({to_tenths} AS TIMESTAMP_NTZ)"
-    rounded = f"left(CAST({moment} + INTERVAL '0.5' SECOND AS STRING), 19)"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_USUAL_TIME}' THEN try_cast({text} AS TIMESTAMP_NTZ)
-        WHEN {moment} <= {_LAST_SECOND} THEN try_cast({rounded} AS TIMESTAMP_NTZ)
-    END"""
-
+    extended = f"regexp_replace({column}, r'{_COMPACT_TIME}', '$1-$2-$3T$4:$5:$6')"
+    moment = f"try_cast(regexp_extract({extended}, r'{_TIME_TO_TENTHS}', 1) AS TIMESTAMP_NTZ)"
+    rounded = let(
+        "later",
+        f"{moment} + INTERVAL '0.5' SECOND",
+        "if(year(later) <= 9999, CAST(left(CAST(later AS STRING), 19) AS TIMESTAMP_NTZ), NULL)",
+    )
+    return f"if({column} RLIKE r'{_USUAL_TIME}', try_cast({column} AS TIMESTAMP_NTZ), {rounded})"
 
-def parse_decimal(text: str, data_type: str) -> str:
-    """A number rounded half away from zero to ``data_type``; null if it does not fit.
 
-    Exponents of five digits or more never reach the cast, which would expand them in memory.
-    """
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
-        WHEN {text} RLIKE r'{_ZERO}|{_VANISHING}' THEN '0'
-        WHEN {text} RLIKE r'{_NUMBER_PARTS}' THEN {text}
-    END AS {data_type})"""
+def parse_decimal(column: str, data_type: str) -> str:
+    """A number rounded half away from zero to ``data_type``; null if it does not fit."""
+    # The cast would expand an exponent in memory, so it never sees an extreme one.
+    checked = f"""CASE
+        WHEN number.digits = '' OR number.magnitude < -{_MAX_MAGNITUDE} THEN '0'
+        WHEN number.magnitude <= {_MAX_MAGNITUDE} THEN {column}
+    END"""
+    spelled = f"if({_is_plain(column)}, {column}, {_with_number(column, checked)})"
+    return f"try_cast({spelled} AS {data_type})"
 
 
-def parse_integer(text: str) -> str:
+def parse_integer(column: str) -> str:
     """A whole number in any spelling (``12``, ``12.0``, ``1e3``); null for a fraction."""
-    whole, fraction, exponent = (
-        f"regexp_extract({text}, r'{_NUMBER_PARTS}', {group})" for group in (1, 2, 3)
-    )
-    decimal_places = f"length(trim(TRAILING '0' FROM {whole} || {fraction})) - length({whole})"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_USUAL_INTEGER}' THEN try_cast({text} AS INT)
-        WHEN {text} RLIKE r'{_ZERO}' THEN 0
-        WHEN {text} RLIKE r'{_NUMBER_PARTS}'
-            AND {decimal_places} <= coalesce(try_cast({exponent} AS INT), 0)
-            THEN try_cast(try_cast({text} AS DECIMAL(10,0)) AS INT)
+    checked = f"""CASE
+        WHEN number.digits = '' THEN 0
+        WHEN number.magnitude >= length(trim(TRAILING '0' FROM number.digits))
+            AND number.magnitude <= {_MAX_MAGNITUDE}
+            THEN try_cast(try_cast({column} AS DECIMAL(10,0)) AS INT)
     END"""
+    usual = f"{_is_plain(column)} AND contains({column}, '.') IS NOT TRUE"
+    return f"if({usual}, try_cast({column} AS INT), {_with_number(column, checked)})"
+
+
+def _is_plain(column: str) -> str:
+    """Null, or unpadded ASCII without an exponent: of that a cast takes valid numbers only."""
+    return f"""({column} IS NULL
+        OR {column} > '*' AND {column} < ':'
+        AND contains('0123456789', substring({column}, -1))
+        AND length({column}) = octet_length({column})
+        AND NOT contains({column}, 'e') AND NOT contains({column}, 'E'))"""
+
+
+def _with_number(column: str, body: str) -> str:
+    """``body`` for a valid ``number``, else null.
+
+    Its ``digits`` have no leading zeros, and ``magnitude`` of them lie before the decimal point.
+    """
+    whole, fraction, exponent = (f"regexp_extract({column}, r'{_NUMBER}', {n})" for n in (1, 2, 3))
+    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    shift = f"CAST({exponent} || '.0' AS DOUBLE) - length({fraction})"
+    number = f"named_struct('digits', {digits}, 'magnitude', length({digits}) + {shift})"
+    return let("number", f"if({column} RLIKE r'{_NUMBER}', {number}, NULL)", body)
 
 
-def parse(text: str, data_type: str) -> str:
+def parse(column: str, data_type: str) -> str:
     """Convert text to one of the types that trip fields use. Text itself passes unchanged."""
     if data_type == "string":
-        return text
+        return column
     if data_type == "timestamp_ntz":
-        return parse_time(text)
+        return parse_time(column)
     if data_type == "int":
-        return parse_integer(text)
+        return parse_integer(column)
     if data_type.startswith("decimal"):
-        return parse_decimal(text, data_type)
+        return parse_decimal(column, data_type)
     raise ValueError(f"no lenient conversion to {data_type}")

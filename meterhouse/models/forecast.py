@@ -16,8 +16,8 @@ HALF_LIFE_DAYS = 28
 # An area's own pattern for an hour counts as much as the city's once it rests on this many trips.
 _PRIOR_TRIPS = 40
 
-# Weekdays lean on the mean of all days with this weight, which matters only for unseen ones.
-_PRIOR_DAYS = 0.05
+# A weekday's level leans on the other weekdays with this weight, which matters if it is unseen.
+_OTHER_WEEKDAYS = 1 / 128
 
 _BASELINE_DAYS = 28
 
@@ -33,7 +33,8 @@ def forecast_demand(trips: DataFrame, first_day: date, days: int = 14) -> DataFr
     cell = ["community_area", "dt", "hour"]
     counts = materialize(totals(located, cell).drop("revenue_total"))
     age = f"datediff(DATE '{first_day}', dt)"
-    weight = f"greatest(pow(0.5, {age} / {HALF_LIFE_DAYS}), 1e-6)"
+    # Weights that are binary fractions keep the sums exact, whatever order they are added in.
+    weight = f"rint(1 + 4096 * pow(0.5, {age} / {HALF_LIFE_DAYS})) / 4096"
     history = counts.selectExpr("*", f"{age} AS age", f"{weight} AS weight").where("age > 0")
 
     horizon = f"explode(sequence(DATE '{first_day}', date_add(DATE '{first_day}', {days - 1})))"
@@ -45,16 +46,20 @@ def forecast_demand(trips: DataFrame, first_day: date, days: int = 14) -> DataFr
         .selectExpr(
             *cell,
             "coalesce(trips, 0) AS actual_trips",
-            "round(coalesce(level * share, 0), 5) AS forecast_trips",
+            "coalesce(level * share, 0) AS forecast_trips",
             "baseline",
         )
     )
 
 
-def report_forecast(forecast: DataFrame, warehouse: Warehouse) -> None:
-    """Store the forecast's error beside the baseline's as ``demand_forecast_report``."""
-    errors = held_out_errors(forecast, "actual_trips", "forecast_trips", "mean_squared_error")
+def store_forecast(
+    trips: DataFrame, first_day: date, warehouse: Warehouse, days: int = 14
+) -> DataFrame:
+    """Store and return ``demand_forecast``; ``demand_forecast_report`` gets its error."""
+    stored = warehouse.draft("demand_forecast", forecast_demand(trips, first_day, days)).publish()
+    errors = held_out_errors(stored.read(), "actual_trips", "forecast_trips", "mean_squared_error")
     publish_report(warehouse.draft("demand_forecast_report", errors))
+    return stored.read()
 
 
 def _city_levels(history: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def _city_levels(history: DataFrame) -> DataFrame:
     cells = seen.groupBy(F.expr("weekday(dt) AS source"), "hour").agg(
         F.expr("sum(trips) AS trips"), F.expr("sum(exposure) AS exposure")
     )
-    pull = f"if(source = weekday, 1D, {_PRIOR_DAYS / 7}D)"
+    pull = f"if(source = weekday, 1D, {_OTHER_WEEKDAYS}D)"
     targets = cells.selectExpr("*", "explode(sequence(0, 6)) AS weekday").groupBy("weekday", "hour")
     return targets.agg(F.expr(f"sum(trips * {pull}) / sum(exposure * {pull}) AS level"))
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.models.anomalies import score_trips
-from meterhouse.models.forecast import forecast_demand, report_forecast
+from meterhouse.models.forecast import store_forecast
 from meterhouse.models.training import TripModel, train
 from meterhouse.models.trip_models import DURATION, FARE, TIP, tipping_benchmark
 from meterhouse.sources.inputs import read_trips
@@ -46,10 +46,7 @@ def company_tipping_benchmark(
 def zone_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Two weeks of hourly pickups per area, forecast beside what really happened."""
     warehouse = trial_warehouse(spark, data_dir)
-    forecast = forecast_demand(read_trips(spark, data_dir), cutoff)
-    stored = warehouse.draft("demand_forecast", forecast).publish().read()
-    report_forecast(stored, warehouse)
-    return stored.drop("baseline")
+    return store_forecast(read_trips(spark, data_dir), cutoff, warehouse).drop("baseline")
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

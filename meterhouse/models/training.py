@@ -10,7 +10,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.schemas import TableSpec
 from meterhouse.session import run_together
 from meterhouse.sources.table import Table
 from meterhouse.sources.warehouse import Warehouse
@@ -49,7 +48,7 @@ def train(model: TripModel, trips: DataFrame, cutoff: date, warehouse: Warehouse
     held_out = usable.where(f"trip_date >= DATE '{cutoff}'")
     if training.isEmpty():
         logger.warning("%s has no trips before %s to learn from", model.name, cutoff)
-        return held_out.where("false").selectExpr("*", f"CAST(NULL AS DOUBLE) AS {model.prediction}")
+        return held_out.where("false").withColumn(model.prediction, F.lit(None).cast("double"))
 
     pipeline, folder = model.fit(training), f"models/{model.name}-{uuid.uuid4().hex[:12]}"
     scored = pipeline.transform(held_out).select(*trips.columns, model.prediction)
@@ -69,7 +68,7 @@ def train(model: TripModel, trips: DataFrame, cutoff: date, warehouse: Warehouse
 
 def score(model: TripModel, trips: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The usable trips with the prediction of the model that was trained last."""
-    folder = warehouse.read(TableSpec(f"{model.name}_report", {})).first().model_folder
+    folder = warehouse.read_named(f"{model.name}_report").first().model_folder
     pipeline = PipelineModel.load((warehouse.root / folder).path)
     return pipeline.transform(trips.where(model.usable)).select(*trips.columns, model.prediction)
 

@@ -1,7 +1,6 @@
 """The models of a trip's fare, duration and tip, as MLlib pipelines.
 
 Categories are hashed, so no vocabulary is collected and an unseen value needs no special case.
-Predictions are rounded, so the order in which executors add up does not show in them.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +19,15 @@ def _adding(*columns: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
 
+def _on_grid(value: str, bits: int) -> str:
+    """A value rounded to a multiple of ``2**-bits``.
+
+    Such doubles add up without rounding, so a fit does not depend on the order in which the
+    executors' sums arrive. Only past tens of millions of trips can its last digits vary.
+    """
+    return f"rint(({value}) * {2**bits}D) / {2**bits}"
+
+
 def _least_squares(features: str, label: str, prediction: str, **options) -> LinearRegression:
     """Solved from the normal equations, which takes a single pass over the trips."""
     return LinearRegression(
@@ -38,18 +46,23 @@ def _fit_fare(training: DataFrame) -> PipelineModel:
 
     The tariff is fitted on relative errors, so that one absurd fare cannot bend it.
     """
+    miles, fare = "CAST(trip_miles AS DOUBLE)", "least(CAST(fare AS DOUBLE), 1024)"
+    scale = f"least(greatest({fare}, 1 + {miles} + trip_seconds / 240), 256)"
+    markup = "least(greatest(charged / greatest(tariff, 1), 0.7), 1.3)"
     stages = [
         _adding(
-            "trip_seconds / 60 AS minutes",
-            "pow(greatest(fare, 1 + trip_miles + trip_seconds / 240), -2) AS weight",
+            f"{_on_grid(miles, 6)} AS miles",
+            f"{_on_grid('trip_seconds / 60', 3)} AS minutes",
+            f"{_on_grid(fare, 4)} AS charged",
+            f"pow(2, -rint(2 * log2({scale}))) AS weight",
             f"{folded('company')} AS operator",
         ),
-        VectorAssembler(inputCols=["trip_miles", "minutes"], outputCol="meter"),
-        _least_squares("meter", "fare", "tariff", weightCol="weight"),
-        _adding("least(greatest(fare / greatest(tariff, 1), 0.7), 1.3) AS markup"),
+        VectorAssembler(inputCols=["miles", "minutes"], outputCol="meter"),
+        _least_squares("meter", "charged", "tariff", weightCol="weight"),
+        _adding(f"{_on_grid(markup, 10)} AS markup"),
         FeatureHasher(inputCols=["operator"], outputCol="operators", numFeatures=512),
         _least_squares("operators", "markup", "usual_markup"),
-        _adding("round(greatest(tariff, 1) * usual_markup, 2) AS predicted_fare"),
+        _adding("greatest(tariff, 1) * usual_markup AS predicted_fare"),
     ]
     return Pipeline(stages=stages).fit(training)
 
@@ -59,16 +72,16 @@ def _fit_duration(training: DataFrame) -> PipelineModel:
     inputs = ["log_miles", "log_long_miles", "time_slot", "origin", "destination"]
     stages = [
         _adding(
-            "ln(trip_seconds) AS log_seconds",
-            "ln(trip_miles) AS log_miles",
-            "ln(1 + trip_miles) AS log_long_miles",
+            f"{_on_grid('ln(trip_seconds)', 8)} AS log_seconds",
+            f"{_on_grid('ln(trip_miles)', 8)} AS log_miles",
+            f"{_on_grid('log1p(trip_miles)', 8)} AS log_long_miles",
             "concat(if(weekday(trip_date) < 5, 'workday ', 'weekend '), trip_hour) AS time_slot",
             "CAST(pickup_community_area AS STRING) AS origin",
             "CAST(dropoff_community_area AS STRING) AS destination",
         ),
         FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1024),
         _least_squares("features", "log_seconds", "predicted_log"),
-        _adding("round(exp(least(greatest(predicted_log, 0), 12)), 1) AS predicted_seconds"),
+        _adding("exp(least(greatest(predicted_log, 0), 12)) AS predicted_seconds"),
     ]
     return Pipeline(stages=stages).fit(training)
 
@@ -84,15 +97,12 @@ def _fit_tip(training: DataFrame) -> PipelineModel:
         "CAST(floor(log2(fare)) AS STRING) AS fare_band",
         "CAST(trip_hour DIV 4 AS STRING) AS time_slot",
     )
-    cells = (
-        describe.transform(training)
-        .groupBy(*inputs)
-        .agg(F.expr("count(*) AS trips"), F.expr("count_if(tips > 0) / count(*) AS tipped_share"))
-    )
+    share = F.expr(f"{_on_grid('count_if(tips > 0) / count(*)', 10)} AS tipped_share")
+    cells = describe.transform(training).groupBy(*inputs).agg(F.expr("count(*) AS trips"), share)
     stages = [
         FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=512),
         _least_squares("features", "tipped_share", "usual_share", weightCol="trips"),
-        _adding("round(least(greatest(usual_share, 0), 1), 4) AS tip_probability"),
+        _adding("least(greatest(usual_share, 0), 1) AS tip_probability"),
     ]
     return PipelineModel([describe, *Pipeline(stages=stages).fit(cells).stages])
 

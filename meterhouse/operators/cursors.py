@@ -19,16 +19,10 @@ def named_datasets(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("dataset"))
 
 
-def register(state: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The state with an empty row for each of the distinct ``datasets`` that it lacks."""
-    unknown = datasets.join(state, "dataset", "left_anti")
-    return state.unionByName(unknown, allowMissingColumns=True)
-
-
-def windows(
+def with_windows(
     state: DataFrame, latest_starts: DataFrame, lookback: timedelta, overlap: timedelta
 ) -> DataFrame:
-    """Per dataset, the ``window_start`` that a load fetches strictly after.
+    """Add to each dataset the ``window_start`` that a load fetches strictly after.
 
     It is the cursor less ``overlap`` or, without a cursor, the source's ``latest_start`` less
     ``lookback``; the clock plays no part. It is null if there is neither. ``window_end`` is open.
@@ -36,7 +30,7 @@ def windows(
     resumed = f"last_watermark_ts - {interval(overlap)}"
     first = f"latest_start - {interval(lookback)}"
     return state.join(latest_starts, "dataset", "left").selectExpr(
-        "dataset",
+        *state.columns,
         f"coalesce({resumed}, {first}) AS window_start",
         "CAST(NULL AS TIMESTAMP_NTZ) AS window_end",
     )

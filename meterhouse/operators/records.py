@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.fingerprint import fingerprint
-from meterhouse.functions.json_text import array_objects, text_fields
+from meterhouse.operators.json_text import read_array, read_fields
 from meterhouse.functions.parsing import parse
 from meterhouse.functions.times import time_literal
 from meterhouse.schemas import TRIP_FIELDS
@@ -16,10 +16,9 @@ from meterhouse.schemas import TRIP_FIELDS
 def read_bodies(records: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
     """Add ``readable`` and the trip fields of each JSON ``body``, as text.
 
-    Missing fields are null and unknown ones are ignored. The fields come out of a generator, as
-    Spark would otherwise copy the whole parse into every later filter on them.
+    Missing fields are null and unknown ones are ignored. An unreadable body gives only nulls.
     """
-    return records.select("*", F.inline(F.array(text_fields("body", fields))))
+    return read_fields(records, "body", fields)
 
 
 def conform(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -68,8 +67,8 @@ def open_pages(pages: DataFrame) -> DataFrame:
 
     A response is good if its status is 200 and its body a valid array of nothing but objects.
     """
-    records = F.when(F.expr("http_status = 200"), array_objects("body"))
-    return pages.select("*", F.explode(F.array(records)).alias("page_records"))
+    answered = pages.withColumn("answer", F.expr("CASE WHEN http_status = 200 THEN body END"))
+    return read_array(answered, "answer", "page_records").drop("answer")
 
 
 def page_records(pages: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ SELECT
     document ->> 'dropoff_centroid_latitude' AS dropoff_centroid_latitude,
     document ->> 'dropoff_centroid_longitude' AS dropoff_centroid_longitude
 FROM (
-    SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS document
+    -- Bare numbers are quoted, so that they keep their spelling.
+    SELECT
+        *,
+        CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{')
+            THEN regexp_replace(body, '(\w"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g')
+        END AS document
     FROM bodies
 )

@@ -1,11 +1,11 @@
-"""Archiving captured response pages, and rebuilding staging from that archive."""
+"""Archiving captured response pages, and rebuilding staging from the raw archive."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.json_text import quoted
+from meterhouse.operators.json_text import quoted
 from meterhouse.operators.records import (
     latest_versions,
     open_pages,
@@ -13,12 +13,16 @@ from meterhouse.operators.records import (
     stamp,
     type_fields,
 )
-from meterhouse.schemas import STAGING, TRIP_FIELDS, ddl
+from meterhouse.schemas import STAGING, START, STREAM_VERSION, TRIP_FIELDS, ddl
 from meterhouse.session import cached, run_together, task_count
 from meterhouse.sources.warehouse import Warehouse, run_id_of
 
-# The order in which the source served the archived records.
-_SERVED_ORDER = ("run_id", "page_offset", "page_id", "page_position")
+# For each archive, the order in which its records superseded one another when they were loaded.
+REPLAY_ORDER = {
+    "feed": ("run_id", START, "record_no", "dataset"),
+    "stream": ("record_no",),
+    "pages": ("run_id", "page_offset", "page_id", "page_position"),
+}
 
 _TEXT_RECORD = f"struct<{ddl(dict.fromkeys(TRIP_FIELDS, 'string'))}>"
 
@@ -50,14 +54,17 @@ def bad_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def replay_pages(warehouse: Warehouse, run_time: datetime) -> None:
-    """Replace staging with the last archived record of each trip. The source is not asked."""
-    archived = warehouse.archive("pages").read(_TEXT_RECORD)
-    with cached(archived.select(*_SERVED_ORDER, "record.*")) as records:
-        trips = stamp(type_fields(latest_versions(records, _SERVED_ORDER)), run_time)
-        staging = warehouse.table(STAGING).with_rows(trips)
+def replay(warehouse: Warehouse, origin: str, run_time: datetime) -> None:
+    """Replace staging with each trip's last record in one archive. The source is not asked."""
+    archived = warehouse.archive(origin).read(_TEXT_RECORD)
+    with cached(archived.selectExpr("* EXCEPT (record)", "record.*")) as records:
+        trips = latest_versions(type_fields(records), REPLAY_ORDER[origin])
+        staging = warehouse.table(STAGING).emptied()
+        if origin == "stream":
+            staging = staging.with_columns(STREAM_VERSION)
+        staging = staging.with_rows(stamp(trips, run_time))
         keyless = records.where("trip_id IS NULL").selectExpr(
             "*", "'no_trip_id' AS reason", f"to_json(struct({', '.join(TRIP_FIELDS)})) AS record"
         )
-        warehouse.quarantine("pages").append(keyless.hint("rebalance"), run_id_of(run_time))
+        warehouse.quarantine(origin).append(keyless.hint("rebalance"), run_id_of(run_time))
     staging.publish()

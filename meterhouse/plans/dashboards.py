@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from meterhouse.operators.fact import zone_ends
 from meterhouse.operators.totals import totals
 from meterhouse.reports import companies, demand, executive, geography
-from meterhouse.schemas import TableSpec
 from meterhouse.scratch import materialize
 from meterhouse.session import run_together
 from meterhouse.sources.table import Table
@@ -74,7 +73,7 @@ def describe_dashboards(output: Warehouse) -> DataFrame:
     """Per stored dataset, its dashboard, its rows and the trips they stand for."""
 
     def describe(dataset: Dataset) -> DataFrame:
-        rows = output.read(TableSpec(dataset.name, {}))
+        rows = output.read_named(dataset.name)
         trips = "coalesce(sum(trips), 0)" if "trips" in rows.columns else "count(*)"
         return rows.selectExpr(
             f"'{dataset.name}' AS dataset_name",

@@ -6,7 +6,7 @@ again, and the upsert absorbs them.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from meterhouse.schemas import STAGING, START, STATE, TRIP_FIELDS
 from meterhouse.scratch import lookup_table, materialize
 from meterhouse.session import run_together
 from meterhouse.sources.feed import TripSource
+from meterhouse.sources.table import Table
 from meterhouse.sources.warehouse import Warehouse, run_id_of
 
 logger = logging.getLogger(__name__)
@@ -53,13 +54,31 @@ def ingest(
     last ``lookback`` before its newest trip. ``overlap`` re-reads that long before each cursor,
     to catch late trips and corrections.
     """
+    load, state = load_new_records(warehouse, source, run_time, datasets, lookback, overlap)
+    state.publish()
+    return load
+
+
+def load_new_records(
+    warehouse: Warehouse,
+    source: TripSource,
+    run_time: datetime,
+    datasets: Sequence[str] | None = None,
+    lookback: timedelta = LOOKBACK,
+    overlap: timedelta = NO_OVERLAP,
+) -> tuple[Load, Table]:
+    """All of :func:`ingest` but its last step: the advanced state is returned unpublished."""
     windows = plan_windows(warehouse, source, datasets, lookback, overlap)
-    load = load_windows(warehouse, source, windows, run_time)
-    store_cursors(warehouse, cursors.progress(load.fetched), run_time)
-    failed = tuple(sorted(row.dataset for row in windows.where("window_start IS NULL").collect()))
-    for dataset in failed:
-        logger.error("dataset %r has no cursor and no trip with a start; it was skipped", dataset)
-    return replace(load, failed_datasets=failed)
+    (state, failed), fetched = run_together(
+        warehouse.spark,
+        [lambda: register(warehouse, windows), lambda: materialize(source.fetch(windows))],
+    )
+    advanced = cursors.advance(state.read(), cursors.progress(fetched), run_time)
+    upsert, state = run_together(
+        warehouse.spark,
+        [lambda: _store(warehouse, fetched, run_time), lambda: state.with_rows(advanced)],
+    )
+    return Load(fetched, upsert, failed), state
 
 
 def backfill(
@@ -79,7 +98,8 @@ def backfill(
         f"{time_literal(begin - _BEFORE_ROUNDING_UP)} AS window_start",
         f"{time_literal(end - _BEFORE_ROUNDING_UP)} AS window_end",
     )
-    return load_windows(warehouse, source, lookup_table(windows), run_time)
+    fetched = materialize(source.fetch(lookup_table(windows)))
+    return Load(fetched, _store(warehouse, fetched, run_time))
 
 
 def plan_windows(
@@ -89,26 +109,35 @@ def plan_windows(
     lookback: timedelta = LOOKBACK,
     overlap: timedelta = NO_OVERLAP,
 ) -> DataFrame:
-    """Register unknown datasets in the state table and find where each one's load begins."""
+    """Where each dataset's load begins, and whether the state table has it ``registered``."""
     if lookback < NO_OVERLAP or overlap < NO_OVERLAP:
         raise ValueError("lookback and overlap must not be negative")
-    chosen = materialize(_chosen(warehouse, source, datasets))
+    state = warehouse.table(STATE).read().selectExpr("*", "true AS registered")
+    chosen = materialize(_chosen(warehouse, source, datasets).join(state, "dataset", "left"))
+    latest_starts = source.latest_starts(chosen.where("last_watermark_ts IS NULL"))
+    return lookup_table(cursors.with_windows(chosen, latest_starts, lookback, overlap))
+
+
+def register(warehouse: Warehouse, windows: DataFrame) -> tuple[Table, tuple[str, ...]]:
+    """Add the unknown datasets to the state table, and report those that cannot be loaded."""
     state = warehouse.table(STATE)
-    if not state.exists or not chosen.join(state.read(), "dataset", "left_anti").isEmpty():
-        state = state.with_rows(cursors.register(state.read(), chosen)).publish()
-    known = state.read().join(chosen, "dataset", "left_semi")
-    latest_starts = source.latest_starts(known.where("last_watermark_ts IS NULL"))
-    return lookup_table(cursors.windows(known, latest_starts, lookback, overlap))
+    notable = windows.where("registered IS NULL OR window_start IS NULL").collect()
+    if not state.exists or not all(row.registered for row in notable):
+        unknown = windows.where("registered IS NULL").select("dataset")
+        rows = state.read().unionByName(unknown, allowMissingColumns=True)
+        state = state.with_rows(rows).publish()
+    failed = tuple(sorted(row.dataset for row in notable if row.window_start is None))
+    for dataset in failed:
+        logger.error("dataset %r has no cursor and no trip with a start; it was skipped", dataset)
+    return state, failed
 
 
-def load_windows(
-    warehouse: Warehouse, source: TripSource, windows: DataFrame, run_time: datetime
-) -> Load:
-    """Fetch the windows once; land the records, set the keyless ones aside, stage the rest.
+def _store(warehouse: Warehouse, fetched: DataFrame, run_time: datetime) -> Upsert:
+    """Land the records, set the keyless ones aside and stage the rest.
 
     Of a trip's records the one with the latest start wins, then the one published last.
     """
-    fetched, run_id = materialize(source.fetch(windows)), run_id_of(run_time)
+    run_id = run_id_of(run_time)
     raw = fetched.selectExpr("*", "to_date(window_start) AS since_date", "body AS record")
     keyless = raw.where("trip_id IS NULL").selectExpr("*", "'no_trip_id' AS reason")
     order = [START, "record_no", "dataset"]
@@ -122,13 +151,7 @@ def load_windows(
             lambda: warehouse.quarantine("feed").append(keyless, run_id),
         ],
     )
-    return Load(fetched, upsert.publish())
-
-
-def store_cursors(warehouse: Warehouse, progress: DataFrame, run_time: datetime) -> None:
-    """Advance the cursors of the datasets that gave records."""
-    state = warehouse.table(STATE)
-    state.with_rows(cursors.advance(state.read(), progress, run_time)).publish()
+    return upsert.publish()
 
 
 def _chosen(warehouse: Warehouse, source: TripSource, names: Sequence[str] | None) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.fingerprint import fingerprint
-from meterhouse.functions.json_text import quoted
+from meterhouse.operators.json_text import quoted
 from meterhouse.functions.metrics import measures
 from meterhouse.operators import cursors
 from meterhouse.operators.ordering import join_groups
 from meterhouse.operators.records import conform, read_bodies, type_fields
-from meterhouse.plans import dashboards, ingest, pages, rebuild, setup
+from meterhouse.plans import archive, dashboards, ingest, rebuild, setup
 from meterhouse.plans.nightly import run_nightly
 from meterhouse.plans.upsert import Upsert, upsert_batch
 from meterhouse.quality.tables import row_counts, totals_by_date
@@ -35,7 +35,7 @@ from meterhouse.schemas import (
 )
 from meterhouse.scratch import lookup_table, materialize
 from meterhouse.sources.feed import FeedTable
-from meterhouse.sources.inputs import read_input, read_trips
+from meterhouse.sources.inputs import read_for_parsing, read_input, read_trips
 from meterhouse.sources.trial import TRIAL_TIME, trial_warehouse
 from meterhouse.sources.warehouse import Warehouse, run_id_of
 
@@ -43,7 +43,7 @@ _START_DATE = f"CAST({START} AS DATE) AS dt"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> FeedTable:
-    return FeedTable(read_input(spark, data_dir, "trip_feed"))
+    return FeedTable(read_for_parsing(spark, data_dir, "trip_feed"))
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def evolve_fact_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published record as the trip fields in text; unreadable bodies are quarantined."""
-    feed = read_input(spark, data_dir, "trip_feed").drop("published_at")
+    feed = read_for_parsing(spark, data_dir, "trip_feed").drop("published_at")
     records = read_bodies(feed.dropDuplicates(["record_no"]))
     records = materialize(records.withColumn("body", F.expr("if(readable, NULL, body)")))
     unreadable = records.where("NOT readable").withColumns(
@@ -73,13 +73,13 @@ def conform_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered flat record with its fields in the staging types; junk becomes null."""
-    delivered = conform(read_input(spark, data_dir, "raw_trips"), ["arrival_no"])
+    delivered = conform(read_for_parsing(spark, data_dir, "raw_trips"), ["arrival_no"])
     return type_fields(delivered.dropDuplicates(["arrival_no"]))
 
 
 def trip_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A content hash for each staged trip."""
-    staged = read_input(spark, data_dir, "stg_trips")
+    staged = read_for_parsing(spark, data_dir, "stg_trips")
     return staged.select("trip_id", fingerprint().alias("source_hash"))
 
 
@@ -144,7 +144,7 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: staging by date after a load stops short of its cursors and is rerun."""
     stopped = trial_warehouse(spark, data_dir, "stg_trips", "ingestion_state")
     source = _feed(spark, data_dir)
-    ingest.load_windows(stopped, source, ingest.plan_windows(stopped, source), TRIAL_TIME)
+    ingest.load_new_records(stopped, source, TRIAL_TIME)
 
     restarted = Warehouse(spark, stopped.root.path)
     load = ingest.ingest(restarted, source, TRIAL_TIME)
@@ -163,10 +163,11 @@ def advance_ingest_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, "ingestion_state")
     source = _feed(spark, data_dir)
     windows = ingest.plan_windows(warehouse, source)
+    state, _ = ingest.register(warehouse, windows)
     progress = lookup_table(cursors.progress(source.fetch(windows)))
-    ingest.store_cursors(warehouse, progress, TRIAL_TIME)
-    state = warehouse.read(STATE).join(windows, "dataset", "left").join(progress, "dataset", "left")
-    return state.selectExpr(
+    state = state.with_rows(cursors.advance(state.read(), progress, TRIAL_TIME)).publish()
+    began = state.read().join(windows.select("dataset", "window_start"), "dataset", "left")
+    return began.join(progress, "dataset", "left").selectExpr(
         *STATE.columns,
         "coalesce(window_start, last_watermark_ts) AS window_start",
         "coalesce(fetched_records, 0) AS fetched_records",
@@ -176,7 +177,7 @@ def advance_ingest_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the captured pages, read back from the raw archive."""
     warehouse = trial_warehouse(spark, data_dir)
-    pages.land_pages(warehouse, read_input(spark, data_dir, "api_pages"))
+    archive.land_pages(warehouse, read_input(spark, data_dir, "api_pages"))
     archived = warehouse.archive("pages").read().withColumnRenamed("record", "body")
     return read_bodies(archived, ["trip_id"]).selectExpr(
         "page_id",
@@ -192,8 +193,8 @@ def land_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rebuilt from nothing but the archive of the captured pages."""
     warehouse = trial_warehouse(spark, data_dir)
-    pages.land_pages(warehouse, read_input(spark, data_dir, "api_pages"))
-    pages.replay_pages(warehouse, TRIAL_TIME)
+    archive.land_pages(warehouse, read_input(spark, data_dir, "api_pages"))
+    archive.replay(warehouse, "pages", TRIAL_TIME)
     return warehouse.read(STAGING).select(*TRIP_FIELDS)
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.records import latest_deliveries, stamp
 from meterhouse.schemas import STAGING
-from meterhouse.session import cached, run_together
-from meterhouse.sources.table import Table
+from meterhouse.scratch import materialized
+from meterhouse.session import run_together
+from meterhouse.sources.table import Days, Table
 from meterhouse.sources.warehouse import Warehouse, run_id_of
 
 logger = logging.getLogger(__name__)
@@ -57,28 +59,33 @@ def prepare_upsert(table: Table, rows: DataFrame, version: str | None = None) ->
     keys alone. Only those days and the new ones are then read in full and rewritten.
     """
     key, day = list(table.spec.key), f"CAST({table.spec.dated_by} AS DATE)"
-    with cached(rows) as batch:
-        new_days = [row[0] for row in batch.selectExpr(day).distinct().collect()]
-        if not new_days:
+    stored = f"named_struct('day', {day}, 'version', {version or 0}) AS stored"
+    with ExitStack() as scratch:
+        batch = scratch.enter_context(materialized(rows))
+        matches = table.read().selectExpr(*key, stored).join(batch.select(*key), key, "left_semi")
+        matched = batch.join(matches, key, "left")
+        if version and table.parts:
+            newer = matched.where(f"(stored.version >= {version}) IS NOT TRUE")
+            matched = scratch.enter_context(materialized(newer))
+            batch = matched.drop("stored")
+        days = _count_by_day(matched, day)
+        if not days:
             return Upsert(table, table, {})
-        candidates = table.read(new_days if table.spec.dated_by in key else None)
-        stored = f"named_struct('day', {day}, 'version', {version or 0}) AS stored"
-        matches = candidates.selectExpr(*key, stored).join(batch.select(*key), key, "left_semi")
-        newer = f"stored.version IS NULL OR stored.version < {version}" if version else "true"
-        with cached(batch.join(matches, key, "left").where(newer)) as winners:
-            days = _count_by_day(winners, day)
-            if not days:
-                return Upsert(table, table, {})
-            kept = table.read(days).join(winners.select(*key), key, "left_anti")
-            merged = kept.unionByName(winners.drop("stored"), allowMissingColumns=True)
-            return Upsert(table, table.with_days(days, merged), days)
-
-
-def _count_by_day(winners: DataFrame, day: str) -> dict[date | None, RowCounts]:
+        return Upsert(table, merge_into_days(table, days, batch), days)
+
+
+def merge_into_days(table: Table, days: Days, rows: DataFrame) -> Table:
+    """Rewrite ``days`` with ``rows`` in place of the stored rows that have their keys."""
+    key = list(table.spec.key)
+    kept = table.read(days).join(rows.select(*key), key, "left_anti")
+    return table.with_days(days, kept.unionByName(rows, allowMissingColumns=True))
+
+
+def _count_by_day(matched: DataFrame, day: str) -> dict[date | None, RowCounts]:
     """The days that rows go to or come from. The calendar bounds how many there are."""
     arriving = f"{day}, stored IS NULL, stored IS NOT NULL"
     leaving = f"if(stored IS NULL, {day}, stored.day), false, false"
-    moves = winners.selectExpr(f"stack(2, {arriving}, {leaving}) AS (day, inserted, replaced)")
+    moves = matched.selectExpr(f"stack(2, {arriving}, {leaving}) AS (day, inserted, replaced)")
     counts = moves.groupBy("day").agg(F.count_if("inserted"), F.count_if("replaced"))
     return {row[0]: RowCounts(*row[1:]) for row in counts.collect()}
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.quality import deliveries, source, trips
-from meterhouse.sources.inputs import read_input, read_trips
+from meterhouse.sources.inputs import read_for_parsing, read_input, read_trips
 from meterhouse.sources.trial import trial_warehouse
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of every key, length and type rule that the delivered batch breaks."""
-    found = deliveries.violations(read_input(spark, data_dir, "raw_trips"))
+    found = deliveries.violations(read_for_parsing(spark, data_dir, "raw_trips"))
     return trial_warehouse(spark, data_dir).draft("constraint_violations", found).publish().read()
 
 
@@ -21,18 +21,18 @@ def staging_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the source really sends, and since when."""
-    return source.field_drift(read_input(spark, data_dir, "trip_feed"))
+    return source.field_drift(read_for_parsing(spark, data_dir, "trip_feed"))
 
 
 def cursor_missed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late trips and corrections that the strict cursor will never fetch."""
-    names = ("trip_feed", "stg_trips", "ingestion_state")
-    return source.missed_by_cursor(*(read_input(spark, data_dir, name) for name in names))
+    staged, state = (read_input(spark, data_dir, name) for name in ("stg_trips", "ingestion_state"))
+    return source.missed_by_cursor(read_for_parsing(spark, data_dir, "trip_feed"), staged, state)
 
 
 def page_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, gaps, repeats and the outcome of each captured extraction run."""
-    return source.audit_runs(read_input(spark, data_dir, "api_pages"))
+    return source.audit_runs(read_for_parsing(spark, data_dir, "api_pages"))
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

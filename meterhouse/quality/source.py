@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.arithmetic import ratio
-from meterhouse.functions.json_text import is_object, value_initials
+from meterhouse.operators.json_text import read_layout
 from meterhouse.operators.changes import DIFFERS, REVENUE_DELTA, pair_versions
 from meterhouse.operators.records import latest_versions, open_pages, read_bodies, type_fields
 from meterhouse.schemas import START, TRIP_FIELDS
 from meterhouse.scratch import lookup_table, materialize
 
-_JSON_TYPE = """CASE initial
-    WHEN '"' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
-    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
-END"""
-
 # A run's pages are put in order in stretches of this many records.
 _OFFSET_BLOCK = 1_000_000
 
@@ -25,28 +20,26 @@ def field_drift(feed: DataFrame) -> DataFrame:
     ``expected`` is false for the fields that loading drops. Records are first grouped by their
     layout of names and types, so only the few layouts are taken apart field by field.
     """
-    records = feed.dropDuplicates(["record_no"]).where(is_object("body"))
-    layout = F.expr("json_object_keys(body) AS names"), value_initials("body").alias("initials")
+    records = read_layout(feed.dropDuplicates(["record_no"]), "body")
     layouts = materialize(
-        records.groupBy("dataset", *layout).agg(
+        records.groupBy("dataset", "names", "types").agg(
             F.expr("count(*) AS records"),
             F.expr("min(published_at) AS first_seen"),
             F.expr("max(published_at) AS last_seen"),
         )
     )
-    last_use = "element_at(initials, -CAST(array_position(reverse(names), field_name) AS INT))"
+    last_use = "element_at(types, -CAST(array_position(reverse(names), field_name) AS INT))"
     fields = (
         layouts.selectExpr("*", "explode(array_distinct(names)) AS field_name")
-        .selectExpr("*", f"{last_use} AS initial")
-        .groupBy("dataset", "field_name", F.expr(f"{_JSON_TYPE} AS json_type"))
+        .groupBy("dataset", "field_name", F.expr(f"{last_use} AS json_type"))
         .agg(
             F.expr("sum(records) AS records"),
             F.expr("min(first_seen) AS first_seen"),
             F.expr("max(last_seen) AS last_seen"),
         )
     )
-    valid = layouts.groupBy("dataset").agg(F.expr("sum(records) AS valid_records"))
-    return fields.join(valid, "dataset").selectExpr(
+    datasets = layouts.groupBy("dataset").agg(F.expr("sum(records) AS valid_records"))
+    return fields.join(datasets, "dataset").selectExpr(
         "dataset",
         "field_name",
         "json_type",

@@ -75,6 +75,9 @@ _DERIVED_COLUMNS = {"trip_date": "date", "trip_hour": "tinyint", "speed_mph": "d
 
 STAGING = TableSpec("stg_trips", TRIP_FIELDS | _AUDIT_COLUMNS, key=("trip_id",), dated_by=START)
 
+# A staging table that a stream feeds also notes which published record each row came from.
+STREAM_VERSION = {"record_no": "bigint"}
+
 FACT = TableSpec(
     "fact_trips",
     TRIP_FIELDS | _DERIVED_COLUMNS | _AUDIT_COLUMNS,

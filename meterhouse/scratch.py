@@ -1,41 +1,37 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
-Whatever is written here survives the loss of an executor and is removed when the application
-ends.
+Whatever is written here survives the loss of an executor. Each result gets a new folder of its
+own, which is removed when the application ends at the latest.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.files import Location
+from meterhouse.files import Location, writer
 
 # A join's side is broadcast only if its Parquet files are no larger than this.
 BROADCAST_MAX_BYTES = 10 * 1024 * 1024
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="meterhouse-"))
-        root = context.getCheckpointDir()
-    return Location(spark, root).temporary_folder(f"meterhouse-{purpose}")
+    """A new folder that all executors can reach."""
+    return _shared_root(spark).temporary_folder(f"meterhouse-{purpose}")
 
 
-def _write(rows: DataFrame) -> tuple[DataFrame, Location]:
-    folder = scratch_folder(rows.sparkSession, "rows") / "data"
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and return them with their lineage cut and their size known."""
+    return _write(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them with their lineage cut."""
-    return _write(rows)[0]
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a long-running job leaves no pile."""
+    with _shared_root(rows.sparkSession).passing_folder("meterhouse-rows") as folder:
+        yield _write(rows, folder)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -44,5 +40,23 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     Knowing this before the join is planned spares the large side its shuffle. Beyond the bound
     the join shuffles, and adaptive execution splits any hot key.
     """
-    stored, folder = _write(rows)
+    folder = scratch_folder(rows.sparkSession, "rows")
+    stored = _write(rows, folder)
     return F.broadcast(stored) if folder.size() <= BROADCAST_MAX_BYTES else stored
+
+
+def _write(rows: DataFrame, folder: Location) -> DataFrame:
+    writer(rows).mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def _shared_root(spark: SparkSession) -> Location:
+    """``spark.checkpoint.dir``, which only a local session may leave unset."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="meterhouse-"))
+        root = context.getCheckpointDir()
+    return Location(spark, root)

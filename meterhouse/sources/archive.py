@@ -45,8 +45,6 @@ class RecordLog:
     def read(self, record_type: str = "string") -> DataFrame:
         """Every line's folders, labels and ``record``: as its JSON text, or against a schema."""
         columns = {**self.labels, "record": record_type, **self.folders}
-        if not self.location.exists():
-            return self.location.spark.createDataFrame([], ddl(columns))
         return reader(self.location.spark, ddl(columns)).json(self.location.path)
 
     def _filed_lines(self, run_id: int | None) -> DataFrame | None:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from meterhouse.operators.records import read_bodies, type_fields
 from meterhouse.schemas import START
 
+WINDOW = ("dataset", "window_start", "window_end")
+
 
 class TripSource(Protocol):
     """Datasets of JSON trip records that can be asked for by start time."""
@@ -41,6 +43,6 @@ class FeedTable:
         return starts.groupBy("dataset").agg(F.expr(f"max({START}) AS latest_start"))
 
     def fetch(self, windows: DataFrame) -> DataFrame:
-        trips = type_fields(read_bodies(self._records.join(windows, "dataset")))
+        trips = type_fields(read_bodies(self._records.join(windows.select(*WINDOW), "dataset")))
         inside = f"{START} > window_start AND (window_end IS NULL OR {START} <= window_end)"
         return trips.where(inside).drop("window_end", "readable")

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.files import Location
 from meterhouse.operators.fact import derive_fact
-from meterhouse.schemas import STAGING, STATE, TRIP_FIELDS, ddl
+from meterhouse.schemas import FACT, STAGING, STATE, TRIP_FIELDS, ddl
+from meterhouse.sources.warehouse import Warehouse
 
 INPUTS = {
     "stg_trips": STAGING.columns,
@@ -32,6 +34,8 @@ INPUTS = {
     },
 }
 
+_BYTES_PER_TASK = 4 * 1024 * 1024
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -42,6 +46,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUTS[name])).parquet(input_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose rows are costly to process, spread over all cores.
+
+    Only a table too small to be read in that many tasks is shuffled, by its first column.
+    """
+    rows, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    files = Location(spark, input_path(data_dir, name))
+    small = len(rows.inputFiles()) < cores and files.size() < cores * _BYTES_PER_TASK
+    return rows.repartition(cores, rows.columns[0]) if small else rows
+
+
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's staged trips as fact rows, derived while they are read."""
-    return derive_fact(read_input(spark, data_dir, "stg_trips"))
+    """Fact rows, derived from the folder's staged trips; a warehouse gives its stored fact."""
+    fact = Warehouse(spark, str(data_dir)).table(FACT)
+    return fact.read() if fact.exists else derive_fact(read_input(spark, data_dir, "stg_trips"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterhouse.functions.json_text import array_objects
+from meterhouse.operators.json_text import read_array
 from meterhouse.functions.parsing import parse_time
 from meterhouse.operators.cursors import named_datasets
 from meterhouse.operators.ordering import in_blocks, running_sums
@@ -22,6 +22,7 @@ from meterhouse.operators.records import read_bodies, type_fields
 from meterhouse.schemas import START, TRIP_FIELDS
 from meterhouse.scratch import materialize
 from meterhouse.sources import open_data
+from meterhouse.sources.feed import WINDOW
 from meterhouse.sources.open_data import PAGE_SIZE, OpenDataService
 
 # The request code is sent along with the tasks, so executors need not have this package.
@@ -65,8 +66,9 @@ class PagedSource:
         return answers.selectExpr("dataset", f"{parse_time('answer')} AS latest_start")
 
     def fetch(self, windows: DataFrame) -> DataFrame:
-        served = F.coalesce(array_objects("page"), F.raise_error("a page could not be read"))
-        records = self._pages(self._spans(windows)).select(
+        pages = read_array(self._pages(self._spans(windows)), "page", "served")
+        served = F.coalesce("served", F.raise_error("a page could not be read"))
+        records = pages.select(
             "dataset", "window_start", "first_no", F.posexplode(served).alias("position", "body")
         )
         sequence = self._service.sequence_field
@@ -87,8 +89,9 @@ class PagedSource:
             "dataset string, window_start timestamp_ntz, span_no bigint, "
             "after timestamp_ntz, until timestamp_ntz"
         )
+        asked = windows.where("window_start IS NOT NULL").select(*WINDOW)
         # Written down, so that a retried task reads the same span as the one it replaces.
-        return materialize(_for_each(windows.where("window_start IS NOT NULL"), plan, schema))
+        return materialize(_for_each(asked, plan, schema))
 
     def _pages(self, spans: DataFrame) -> DataFrame:
         service = self._service

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from meterhouse.functions.times import is_one_of
 from meterhouse.schemas import TableSpec, casts, ddl
-from meterhouse.files import Location, reader
+from meterhouse.files import Location, reader, writer
 
 Days = Collection[date | None]
 
@@ -99,6 +99,10 @@ class Table:
         """All rows, or those of ``days``; the files of other days are skipped."""
         return self._read(self.parts, days)
 
+    def emptied(self) -> "Table":
+        """No rows, and the columns of the spec whatever was stored before."""
+        return replace(self, columns=self.spec.columns, parts=())
+
     def with_rows(self, rows: DataFrame, clustered: bool = False) -> "Table":
         """Only these rows. If they are ``clustered`` by day already, they are not shuffled."""
         return replace(self, parts=(self._write(rows, clustered),))
@@ -122,10 +126,13 @@ class Table:
                 raise TypeError(f"{self.spec.name}.{name} is {self.columns[name]}, not {data_type}")
         return replace(self, columns={**self.columns, **columns})
 
-    def with_files(self, path: str) -> "Table":
-        """The rows and columns of existing Parquet data, which is neither copied nor changed."""
+    def with_files(self, path: str, columns: Mapping[str, str] | None = None) -> "Table":
+        """The rows of existing Parquet data, which is neither copied nor changed.
+
+        Its columns are read from the files unless they are given.
+        """
         files = Location(self.location.spark, path)
-        columns = dict(files.spark.read.parquet(path).dtypes)
+        columns = columns or dict(files.spark.read.parquet(path).dtypes)
         return replace(self, columns=columns, parts=(Part(files.uri, adopted=True),))
 
     def unused_folders(self) -> list[str]:
@@ -172,7 +179,7 @@ class Table:
             # Unlike a repartition, a rebalance splits a very large day over several tasks.
             rows = rows.hint("rebalance", day).sortWithinPartitions(day)
         folders = day if self.spec.partitioned else None
-        rows.write.parquet((self.location / part.folder).path, partitionBy=folders)
+        writer(rows).parquet((self.location / part.folder).path, partitionBy=folders)
         return part
 
     def _compacted(self, parts: list[Part]) -> list[Part]:

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from meterhouse.schemas import FACT, STAGING, STATE, TableSpec
-from meterhouse.sources.inputs import input_path
+from meterhouse.sources.inputs import INPUTS, input_path
 from meterhouse.scratch import scratch_folder
 from meterhouse.sources.warehouse import Warehouse
 
@@ -27,5 +27,6 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *inputs: str) -> Warehou
     """A new warehouse in the scratch folder that holds the named inputs, without copying them."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").path)
     for name in inputs:
-        warehouse.table(_BECOMES[name]).with_files(input_path(data_dir, name)).publish()
+        table = warehouse.table(_BECOMES[name])
+        table.with_files(input_path(data_dir, name), INPUTS[name]).publish()
     return warehouse

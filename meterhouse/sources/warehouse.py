@@ -50,9 +50,11 @@ class Warehouse:
 
     def draft(self, name: str, rows: DataFrame) -> Table:
         """Write rows as the next, still unpublished, version of a table with their columns."""
-        spec = TableSpec(name, dict(rows.dtypes))
-        current = self.table(spec)
-        return Table(spec, current.location, current.version, spec.columns).with_rows(rows)
+        return self.table(TableSpec(name, dict(rows.dtypes))).emptied().with_rows(rows)
+
+    def read_named(self, name: str) -> DataFrame:
+        """The current rows of a table that was stored through :meth:`draft`."""
+        return self.read(TableSpec(name, {}))
 
     def archive(self, origin: str) -> RecordLog:
         """Every record that arrived from ``origin``, by the date it was asked since and by run."""
@@ -67,3 +69,8 @@ class Warehouse:
         """The captured responses that gave no records, with the reason."""
         labels = {"reason": "string", "page_id": "bigint", "page_offset": "bigint", **_BY_RUN}
         return RecordLog(self.root / "quarantine" / "responses", {"since_date": "date"}, labels)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table's current version reads, for a retention job to remove."""
+        tables = (self.table(TableSpec(name, {})) for name in self.root.names("*"))
+        return [folder for table in tables for folder in table.unused_folders()]

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.functions.json_text import quoted
+from meterhouse.operators.json_text import quoted
 from meterhouse.operators.records import latest_versions, read_bodies, stamp, type_fields
 from meterhouse.plans.upsert import prepare_upsert
-from meterhouse.schemas import STAGING, TRIP_FIELDS
+from meterhouse.schemas import STAGING, STREAM_VERSION, TRIP_FIELDS
 from meterhouse.session import cached, run_together
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.running import for_each_batch, start
@@ -47,7 +47,7 @@ def ingest_batch(
         reason = "if(readable, 'no_trip_id', 'unreadable') AS reason"
         rejected = batch.where("trip_id IS NULL").selectExpr("*", reason)
         trips = latest_versions(batch.select("record_no", *TRIP_FIELDS), ["record_no"])
-        staging = warehouse.table(STAGING).with_columns({"record_no": "bigint"})
+        staging = warehouse.table(STAGING).with_columns(STREAM_VERSION)
         upsert, *_ = run_together(
             warehouse.spark,
             [

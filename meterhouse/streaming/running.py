@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterhouse.plans.upsert import prepare_upsert
+from meterhouse.plans.upsert import merge_into_days
 from meterhouse.schemas import TableSpec, ddl
-from meterhouse.scratch import scratch_folder
+from meterhouse.scratch import materialized, scratch_folder
 from meterhouse.session import set_default
 from meterhouse.sources.inputs import INPUTS, input_path, read_input
 from meterhouse.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ def replay_input(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     if files < max(batches, 2):
         files = batches * _FILES_PER_REPLAYED_BATCH
         folder = (scratch_folder(spark, "replay") / name).path
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / files)).parquet(folder)
+        table.repartition(files).write.parquet(folder)
     return watch_folder(spark, folder, name, math.ceil(files / batches))
 
 
@@ -82,6 +82,9 @@ def keep_totals(
     """
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        prepare_upsert(warehouse.table(table), changed).publish()
+        with materialized(changed) as rows:
+            dates = rows.selectExpr(f"CAST({table.dated_by} AS DATE)").distinct()
+            if days := [row[0] for row in dates.collect()]:
+                merge_into_days(warehouse.table(table), days, rows).publish()
 
     return start(for_each_batch(totals, warehouse, table, store), warehouse, table.name, interval)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterhouse.operators.fact import derive_fact
-from meterhouse.schemas import ddl
+from meterhouse.schemas import TableSpec, ddl
 from meterhouse.sources.inputs import INPUTS
+from meterhouse.sources.table import Table
 
 RUN_TIME = datetime(2024, 5, 10, 6, 0)
 LATER_RUN_TIME = datetime(2024, 5, 11, 6, 0)
@@ -77,13 +79,14 @@ def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping]) -> pa.Table
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows with the columns of the input table ``name``; what a row leaves out is null."""
-    return spark.createDataFrame(arrow_table(INPUTS[name], rows))
+    return spark.createDataFrame(arrow_table(INPUTS[name], rows), ddl(INPUTS[name]))
 
 
 def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """Tuples as a DataFrame, without starting a Python worker."""
     columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    return spark.createDataFrame(arrow_table(columns, (dict(zip(columns, row)) for row in rows)))
+    named = (dict(zip(columns, row)) for row in rows)
+    return spark.createDataFrame(arrow_table(columns, named), schema)
 
 
 def fact_of(spark: SparkSession, trips: Iterable[Mapping]) -> DataFrame:
@@ -97,6 +100,22 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_publishing(spec: TableSpec):
+    """A context in which any job stops just as it is about to publish this table."""
+    publish = Table.publish
+
+    def publish_or_stop(table: Table) -> Table:
+        if table.spec == spec:
+            raise Stopped
+        return publish(table)
+
+    return patch.object(Table, "publish", publish_or_stop)
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows, or some of their columns, as sorted tuples."""
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
