@@ -42,7 +42,7 @@ def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
 
 
 def districts(trips: DataFrame) -> DataFrame:
-    """Areas grouped so that unusually many trips stay inside a district, named by its least area."""
+    """Areas in districts that keep unusually many trips inside; the least area names each."""
     return greedy_communities(_route_counts(trips)).selectExpr(
         "node AS community_area", "community AS district", "degree AS trip_ends"
     )

@@ -12,7 +12,8 @@ reach (cell, other) AS (
     SELECT cell, cell FROM dense
     UNION
     SELECT reach.cell, dense.cell
-    FROM reach JOIN dense ON abs(dense.cell[1] - other[1]) <= 1 AND abs(dense.cell[2] - other[2]) <= 1
+    FROM reach
+    JOIN dense ON abs(dense.cell[1] - other[1]) <= 1 AND abs(dense.cell[2] - other[2]) <= 1
 )
 SELECT
     own.cell[1] AS cell_y,

@@ -4,15 +4,12 @@
 PAYMENT_LABEL = "coalesce(payment_type, 'Unknown')"
 
 
-def folded(name: str) -> str:
-    """A name in lower case with single spaces and none at the ends; null if nothing is left."""
-    return rf"nullif(trim(regexp_replace(lower({name}), r'\s+', ' ')), '')"
-
-
 def spelling_key(name: str) -> str:
-    """:func:`folded`, and without accents. Punctuation still tells names apart.
+    """A name without accents, in lower case and with single inner spaces; null if none is left.
 
-    Spark has no Unicode normalisation function, so this calls the ICU library it ships with.
+    Spark has no Unicode normalisation function, so this calls the libraries that it ships with.
     """
     decomposed = f"reflect('com.ibm.icu.text.Normalizer', 'decompose', coalesce({name}, ''), false)"
-    return folded(rf"regexp_replace({decomposed}, r'\p{{Mn}}', '')")
+    unmarked = rf"regexp_replace({decomposed}, r'\p{{Mn}}', '')"
+    lowered = f"reflect('org.apache.commons.lang3.StringUtils', 'toRootLowerCase', {unmarked})"
+    return rf"nullif(trim(regexp_replace({lowered}, r'\s+', ' ')), '')"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.arithmetic import rank_of
 from meterhouse.operators.quantiles import MEDIAN, P99, value_counts
-from meterhouse.quality.trips import CHECKS
+from meterhouse.quality.trips import CHECKS, UNEXPLAINED_CENTS
 from meterhouse.schemas import ROUTE
 from meterhouse.scratch import lookup_table, materialize
 
@@ -27,7 +27,7 @@ SIGNALS = {
 }
 
 # A trip stands out from this many robust standard deviations on.
-THRESHOLD = 5.0
+THRESHOLD = 5
 
 # Routes with fewer trips are judged against the whole city.
 MIN_ROUTE_TRIPS = 20
@@ -37,14 +37,26 @@ _STEP = 0.02
 _LEAST_SPREAD = 0.15
 _NORMAL_IQR = 1.349
 
-_BILLING_CHECKS = ("negative_amount", "total_mismatch")
-_METER_CHECKS = ("no_duration", "too_fast", "ends_before_start")
+# Totals may include a small fee, such as for paying by card, that no field lists.
+_UNLISTED_FEE_CENTS = 50
+
+# Reason, verdict and test of what can be wrong with a trip, the most telling first.
+_FINDINGS = (
+    ("negative_amount", "billing_error", CHECKS["negative_amount"]),
+    ("total_mismatch", "billing_error", f"abs({UNEXPLAINED_CENTS}) > {_UNLISTED_FEE_CENTS}"),
+    ("markup", "billing_error", f"markup >= {THRESHOLD}"),
+    ("no_duration", "meter_fault", CHECKS["no_duration"]),
+    ("too_fast", "meter_fault", CHECKS["too_fast"]),
+    ("ends_before_start", "meter_fault", CHECKS["ends_before_start"]),
+    ("pace", "meter_fault", f"pace >= {THRESHOLD}"),
+    ("fare_rate", "billing_error", f"fare_rate >= {THRESHOLD}"),
+)
 
 
 def score_trips(trips: DataFrame) -> DataFrame:
-    """Every trip with an ``anomaly_score``, a ``verdict`` and the ``main_reason`` for it.
+    """Every trip with an ``anomaly_score``, a ``verdict`` and, for an error, its ``main_reason``.
 
-    The score is the largest deviation of a signal, plus ``THRESHOLD`` for a broken rule. Verdicts:
+    The score is the largest deviation of a signal, plus ``THRESHOLD`` for an error. Verdicts:
     'billing_error' (amounts that contradict each other or the ride), 'meter_fault' (an impossible
     time or pace), 'premium_ride' (among the dearest 1%, and consistent), 'unusual_ride' (far off
     its route's usual, but consistent) and 'normal'.
@@ -59,29 +71,26 @@ def score_trips(trips: DataFrame) -> DataFrame:
         f" / coalesce(norms[{n}], city[{n}]).spread AS {name}"
         for n, name in enumerate(SIGNALS)
     )
-    rules = ", ".join(f"if({CHECKS[n]}, '{n}', NULL)" for n in (*_BILLING_CHECKS, *_METER_CHECKS))
     total = list(SIGNALS).index("total")
-    dear = f"signals[{total}] > city[{total}].top AS dear"
-    judged = compared.selectExpr("*", *deviations, f"coalesce({rules}) AS rule", dear).selectExpr(
-        "*", f"greatest({', '.join(SIGNALS)}, 0D) AS deviation"
+    findings = " ".join(
+        f"WHEN {test} THEN array('{verdict}', '{reason}')" for reason, verdict, test in _FINDINGS
+    )
+    judged = compared.selectExpr(
+        "*",
+        *deviations,
+        f"signals[{total}] > city[{total}].top AS dear",
+    ).selectExpr(
+        "*", f"greatest({', '.join(SIGNALS)}, 0D) AS deviation", f"CASE {findings} END AS fault"
     )
-    strongest = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
+    sound = f"if(dear, 'premium_ride', if(deviation >= {THRESHOLD}, 'unusual_ride', 'normal'))"
     return judged.selectExpr(
         "trip_id",
         "trip_date",
         "company",
         "trip_total",
-        f"round(deviation + if(rule IS NULL, 0, {THRESHOLD}), 3) AS anomaly_score",
-        f"""CASE
-            WHEN rule IN {_BILLING_CHECKS} OR markup >= {THRESHOLD} THEN 'billing_error'
-            WHEN rule IN {_METER_CHECKS} OR pace >= {THRESHOLD} THEN 'meter_fault'
-            WHEN fare_rate >= {THRESHOLD} THEN 'billing_error'
-            WHEN dear THEN 'premium_ride'
-            WHEN deviation >= {THRESHOLD} THEN 'unusual_ride'
-            ELSE 'normal'
-        END AS verdict""",
-        f"""coalesce(rule, if(deviation >= {THRESHOLD}, CASE deviation {strongest} END, NULL))
-            AS main_reason""",
+        f"deviation + if(fault IS NULL, 0, {THRESHOLD}) AS anomaly_score",
+        f"coalesce(fault[0], {sound}) AS verdict",
+        "fault[1] AS main_reason",
     )
 
 

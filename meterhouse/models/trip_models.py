@@ -1,110 +1,106 @@
 """The models of a trip's fare, duration and tip, as MLlib pipelines.
 
-Categories are hashed, so no vocabulary is collected and an unseen value needs no special case.
+Trips that look alike to a model are first averaged into one weighted row, so the regressions see
+a table that does not grow with the trips. Categories are hashed: no vocabulary is collected, and
+an unseen value needs no special case.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.arithmetic import ratio
-from meterhouse.functions.labels import folded
 from meterhouse.models.training import TripModel
 from meterhouse.operators.fact import ORDINARY_RIDE
-
-
-def _adding(*columns: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
-
-
-def _on_grid(value: str, bits: int) -> str:
-    """A value rounded to a multiple of ``2**-bits``.
-
-    Such doubles add up without rounding, so a fit does not depend on the order in which the
-    executors' sums arrive. Only past tens of millions of trips can its last digits vary.
-    """
-    return f"rint(({value}) * {2**bits}D) / {2**bits}"
-
-
-def _least_squares(features: str, label: str, prediction: str, **options) -> LinearRegression:
-    """Solved from the normal equations, which takes a single pass over the trips."""
-    return LinearRegression(
-        featuresCol=features,
-        labelCol=label,
-        predictionCol=prediction,
-        solver="normal",
-        standardization=False,
-        regParam=1e-5,
-        **options,
-    )
+from meterhouse.scratch import materialized
 
 
 def _fit_fare(training: DataFrame) -> PipelineModel:
     """A citywide tariff of flag fall, miles and minutes, times a factor for each company.
 
-    The tariff is fitted on relative errors, so that one absurd fare cannot bend it.
+    Both fits limit what a single fare can count for, so that an absurd one cannot bend them.
     """
-    miles, fare = "CAST(trip_miles AS DOUBLE)", "least(CAST(fare AS DOUBLE), 1024)"
-    scale = f"least(greatest({fare}, 1 + {miles} + trip_seconds / 240), 256)"
-    markup = "least(greatest(charged / greatest(tariff, 1), 0.7), 1.3)"
-    stages = [
-        _adding(
-            f"{_on_grid(miles, 6)} AS miles",
-            f"{_on_grid('trip_seconds / 60', 3)} AS minutes",
-            f"{_on_grid(fare, 4)} AS charged",
-            f"pow(2, -rint(2 * log2({scale}))) AS weight",
-            f"{folded('company')} AS operator",
-        ),
-        VectorAssembler(inputCols=["miles", "minutes"], outputCol="meter"),
-        _least_squares("meter", "charged", "tariff", weightCol="weight"),
-        _adding(f"{_on_grid(markup, 10)} AS markup"),
-        FeatureHasher(inputCols=["operator"], outputCol="operators", numFeatures=512),
-        _least_squares("operators", "markup", "usual_markup"),
-        _adding("greatest(tariff, 1) * usual_markup AS predicted_fare"),
-    ]
-    return Pipeline(stages=stages).fit(training)
+    size = "(1 + miles + minutes / 4)"
+    metered = training.selectExpr(
+        "*", "double(trip_miles) AS miles", "trip_seconds / 60 AS minutes"
+    ).selectExpr("*", f"least(double(fare), 8 * {size}) AS label")
+    meter = VectorAssembler(inputCols=["miles", "minutes"], outputCol="features")
+    bands = ["floor(4 * log2(1 + miles))", "floor(4 * log2(1 + minutes))"]
+    _, line = _regress(metered, bands, ["miles", "minutes"], meter)
+    per_mile, per_minute = line.coefficients.toArray().tolist()
+    due = f"{line.intercept}D + {per_mile}D * trip_miles + {per_minute}D * trip_seconds / 60"
+
+    tariff = _adding(f"greatest({due}, 0.01) AS tariff")
+    markup = "least(greatest(fare / tariff, 0.5), 1.5) AS label"
+    markups = tariff.transform(training).selectExpr("company", markup)
+    factor = _regress(markups, ["company"], [], _hashing(["company"], 512))
+    return PipelineModel([tariff, *factor, _adding("tariff * prediction AS predicted_fare")])
 
 
 def _fit_duration(training: DataFrame) -> PipelineModel:
     """A power of the distance, times factors for the hour, the kind of day and both areas."""
-    inputs = ["log_miles", "log_long_miles", "time_slot", "origin", "destination"]
-    stages = [
-        _adding(
-            f"{_on_grid('ln(trip_seconds)', 8)} AS log_seconds",
-            f"{_on_grid('ln(trip_miles)', 8)} AS log_miles",
-            f"{_on_grid('log1p(trip_miles)', 8)} AS log_long_miles",
-            "concat(if(weekday(trip_date) < 5, 'workday ', 'weekend '), trip_hour) AS time_slot",
-            "CAST(pickup_community_area AS STRING) AS origin",
-            "CAST(dropoff_community_area AS STRING) AS destination",
-        ),
-        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1024),
-        _least_squares("features", "log_seconds", "predicted_log"),
-        _adding("exp(least(greatest(predicted_log, 0), 12)) AS predicted_seconds"),
-    ]
-    return Pipeline(stages=stages).fit(training)
+    categories, numbers = ["time_slot", "origin", "destination"], ["log_miles", "log_long_miles"]
+    describe = _adding(
+        "ln(trip_miles) AS log_miles",
+        "log1p(trip_miles) AS log_long_miles",
+        "concat(if(weekday(trip_date) < 5, 'workday ', 'weekend '), trip_hour) AS time_slot",
+        "string(pickup_community_area) AS origin",
+        "string(dropoff_community_area) AS destination",
+    )
+    timed = describe.transform(training).selectExpr("*", "ln(trip_seconds) AS label")
+    alike = [*categories, "floor(log_miles)"]
+    factors = _regress(timed, alike, numbers, _hashing([*numbers, *categories], 1024))
+    seconds = _adding("exp(least(greatest(prediction, 0), 12)) AS predicted_seconds")
+    return PipelineModel([describe, *factors, seconds])
 
 
 def _fit_tip(training: DataFrame) -> PipelineModel:
-    """Tipping by way of paying, fare band and hour, fitted on one row for each combination.
+    """The share of tipped trips by way of paying, fare band and time of day.
 
     The company is left out on purpose: the prediction is what any company's riders would do.
     """
-    inputs = ["payment", "fare_band", "time_slot"]
+    categories = ["payment", "fare_band", "time_slot"]
     describe = _adding(
-        f"concat_ws(' ', {folded('payment_type')}, if(fare > 0, 'paid', 'free')) AS payment",
-        "CAST(floor(log2(fare)) AS STRING) AS fare_band",
-        "CAST(trip_hour DIV 4 AS STRING) AS time_slot",
+        "concat_ws(' ', lower(replace(payment_type, ' ')), string(fare > 0)) AS payment",
+        "string(floor(log2(fare))) AS fare_band",
+        "string(trip_hour DIV 4) AS time_slot",
     )
-    share = F.expr(f"{_on_grid('count_if(tips > 0) / count(*)', 10)} AS tipped_share")
-    cells = describe.transform(training).groupBy(*inputs).agg(F.expr("count(*) AS trips"), share)
-    stages = [
-        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=512),
-        _least_squares("features", "tipped_share", "usual_share", weightCol="trips"),
-        _adding("least(greatest(usual_share, 0), 1) AS tip_probability"),
-    ]
-    return PipelineModel([describe, *Pipeline(stages=stages).fit(cells).stages])
+    tipped = describe.transform(training).selectExpr("*", "double(tips > 0) AS label")
+    shares = _regress(tipped, categories, [], _hashing(categories, 512))
+    probability = _adding("least(greatest(prediction, 0), 1) AS tip_probability")
+    return PipelineModel([describe, *shares, probability])
+
+
+def _regress(
+    rows: DataFrame, alike: Sequence[str], numbers: Sequence[str], features: Transformer
+) -> list[Transformer]:
+    """``features``, and a ridge regression of ``label`` on them over groups of ``alike`` rows."""
+    means = (f"{_on_grid(f'avg({_on_grid(name)})')} AS {name}" for name in ("label", *numbers))
+    groups = rows.groupBy(*map(F.expr, alike)).agg(F.expr("count(*) AS trips"), *map(F.expr, means))
+    ridge = GeneralizedLinearRegression(family="gaussian", weightCol="trips", regParam=1e-4)
+    with materialized(groups) as cells:
+        return Pipeline(stages=[features, ridge]).fit(cells).stages
+
+
+def _on_grid(value: str) -> str:
+    """A value as a binary fraction.
+
+    Such doubles add up without rounding, so a fit does not depend on the order in which the
+    executors' sums arrive. Only past some millions of trips can its last digits vary.
+    """
+    return f"rint({value} * 4096) / 4096"
+
+
+def _adding(*columns: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+
+
+def _hashing(columns: list[str], slots: int) -> FeatureHasher:
+    return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=slots)
 
 
 def _overall(training: DataFrame, aggregate: str) -> Column:
@@ -154,8 +150,8 @@ def tipping_benchmark(scored: DataFrame) -> DataFrame:
     companies = scored.groupBy("company").agg(
         F.expr("count(*) AS trips"),
         F.expr("count_if(tips > 0) AS tipped_trips"),
-        F.expr("round(sum(tip_probability), 4) AS expected_tipped_trips"),
+        F.expr("sum(tip_probability) AS expected_tipped_trips"),
         F.expr("sqrt(sum(tip_probability * (1 - tip_probability))) AS spread"),
     )
-    z_score = f"round({ratio('tipped_trips - expected_tipped_trips', 'spread')}, 4) AS z_score"
+    z_score = f"{ratio('tipped_trips - expected_tipped_trips', 'spread')} AS z_score"
     return companies.selectExpr("* EXCEPT (spread)", z_score)

@@ -4,15 +4,18 @@ MLlib's version starts from a random draw that depends on partitioning. This one
 heaviest positions, so it can only improve on them, and sums in exact decimals.
 """
 
-import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.scratch import materialize
 
-Point = tuple[float, float]
+# Around each centre, positions are pooled by direction and by doublings of the squared distance.
+# Stored coordinates span 70 doublings, so a centre has fewer than 10,000 pools.
+_DIRECTIONS = 64
+_RINGS_PER_DOUBLING = 2
 
 
 class Cluster(NamedTuple):
@@ -25,42 +28,67 @@ def k_means(positions: DataFrame, count: int, tolerance: float) -> list[Cluster]
     """Up to ``count`` centres for distinct ``latitude`` and ``longitude`` rows with a ``weight``.
 
     Centres are sorted, ties in distance go to the earlier one, and each has the weight nearest to
-    it. Passes continue until every centre is within ``tolerance`` of its positions' mean. Only
-    the centres leave the executors.
+    it. A pass assigns all positions on Spark and sums them into pools; moving whole pools between
+    centres then saves most further passes. The last pass finds every centre within ``tolerance``
+    of its positions' mean.
     """
     points = materialize(positions)
     centres = _first(points, F.desc("weight"), count)
     while centres:
         assigned = _with_nearest(points, centres)
-        clusters = (
-            assigned.groupBy("nearest.centre")
-            .agg(
-                F.expr("CAST(sum(latitude * weight) AS DOUBLE) / sum(weight) AS latitude"),
-                F.expr("CAST(sum(longitude * weight) AS DOUBLE) / sum(weight) AS longitude"),
-                F.expr("sum(weight) AS weight"),
-            )
-            .collect()
-        )
-        means = {row.centre: (row.latitude, row.longitude) for row in clusters}
+        owners, places, weights = _pools(assigned)
+        means = _means(owners, places, weights)
         if len(means) < len(centres):
             farthest = _first(assigned, F.desc("nearest.distance"), len(centres) - len(means))
-            centres = sorted([*(centres[index] for index in means), *farthest])
-        elif all(math.dist(centres[index], mean) <= tolerance for index, mean in means.items()):
-            return sorted(Cluster(*centres[row.centre], row.weight) for row in clusters)
+            centres = sorted([*(centres[index] for index in set(owners)), *farthest])
+        elif np.linalg.norm(means - centres, axis=1).max() <= tolerance:
+            return [Cluster(*at, int(weights[owners == n].sum())) for n, at in enumerate(centres)]
         else:
-            centres = sorted(means.values())
+            centres = sorted(_settle(means, places, weights).tolist())
     return []
 
 
-def _first(points: DataFrame, order: Column, count: int) -> list[Point]:
+def _first(points: DataFrame, order: Column, count: int) -> list[list[float]]:
     chosen = points.orderBy(order, "latitude", "longitude").limit(count).collect()
-    return sorted((float(row.latitude), float(row.longitude)) for row in chosen)
+    return sorted([float(row.latitude), float(row.longitude)] for row in chosen)
 
 
-def _with_nearest(points: DataFrame, centres: list[Point]) -> DataFrame:
-    listed = ", ".join(f"array({latitude!r}D, {longitude!r}D)" for latitude, longitude in centres)
-    squared = "(y - at[0]) * (y - at[0]) + (x - at[1]) * (x - at[1])"
-    nearest = f"""array_min(transform(array({listed}),
-        (at, centre) -> named_struct('distance', {squared}, 'centre', centre))) AS nearest"""
-    plain = points.selectExpr("*", "CAST(latitude AS DOUBLE) AS y", "CAST(longitude AS DOUBLE) AS x")
-    return plain.selectExpr("*", nearest)
+def _with_nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    def candidate(index: int, latitude: float, longitude: float) -> str:
+        north, east = f"(y - {latitude!r}D)", f"(x - {longitude!r}D)"
+        return f"""named_struct('distance', {north} * {north} + {east} * {east},
+            'centre', {index}, 'north', {north}, 'east', {east})"""
+
+    candidates = ", ".join(candidate(index, *centre) for index, centre in enumerate(centres))
+    plain = points.selectExpr("*", "double(latitude) AS y", "double(longitude) AS x")
+    return plain.selectExpr("*", f"array_min(array({candidates})) AS nearest")
+
+
+def _pools(assigned: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The centre, mean position and weight of each pool, in a fixed order."""
+    direction = f"floor(atan2(nearest.north, nearest.east) / pi() * {_DIRECTIONS // 2})"
+    ring = f"floor(log2(nearest.distance) * {_RINGS_PER_DOUBLING})"
+    pools = assigned.groupBy("nearest.centre", F.expr(direction), F.expr(ring)).agg(
+        F.expr("double(sum(latitude * weight)) / sum(weight) AS y"),
+        F.expr("double(sum(longitude * weight)) / sum(weight) AS x"),
+        F.expr("sum(weight) AS weight"),
+    )
+    owners, y, x, weights = zip(*sorted(pools.select("centre", "y", "x", "weight").collect()))
+    return np.array(owners), np.column_stack([y, x]), np.array(weights)
+
+
+def _means(owners: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    members = (owners == owner for owner in np.unique(owners))
+    return np.array([np.average(places[own], axis=0, weights=weights[own]) for own in members])
+
+
+def _settle(centres: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Move pools to their nearest centre for as long as that helps and no centre is emptied."""
+    cost = np.inf
+    while True:
+        distances = ((places[:, None] - centres) ** 2).sum(axis=2)
+        moved = _means(distances.argmin(axis=1), places, weights)
+        lower = distances.min(axis=1) @ weights
+        if len(moved) < len(centres) or lower >= cost:
+            return centres
+        centres, cost = moved, lower

@@ -12,13 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.graphs import MATRIX_LIMIT, weight_matrix
 from meterhouse.scratch import materialize
 
-# The final merges work on a square matrix of this many communities at most: 8 MB.
-EXACT_LIMIT = 1000
 
-
-def greedy_communities(edges: DataFrame, exact_limit: int = EXACT_LIMIT) -> DataFrame:
+def greedy_communities(edges: DataFrame, matrix_limit: int = MATRIX_LIMIT) -> DataFrame:
     """Each ``node`` with its ``degree`` and the least node of its ``community``.
 
     ``edges`` has ``src``, ``dst`` and a whole ``weight``; direction and loops are ignored.
@@ -27,7 +25,7 @@ def greedy_communities(edges: DataFrame, exact_limit: int = EXACT_LIMIT) -> Data
     links = materialize(_summed(both.where("src <> dst")))
     members = _degrees(links).selectExpr("src AS node", "degree", "src AS community")
     for attempt in count():
-        if _degrees(links).count() <= exact_limit:
+        if _degrees(links).count() <= matrix_limit:
             members = _relabel(members, "community", _final_merges(links))
             break
         partners = materialize(_best_partners(links))
@@ -67,10 +65,7 @@ def _best_partners(links: DataFrame) -> DataFrame:
 
 def _final_merges(links: DataFrame) -> DataFrame:
     """Keep merging the pair that raises modularity most; ties go to the least pair."""
-    table = links.toArrow()
-    codes, rows = np.unique(table["src"].to_numpy(), return_inverse=True)
-    weights = np.zeros((len(codes), len(codes)))
-    weights[rows, np.searchsorted(codes, table["dst"].to_numpy())] = table["weight"].to_numpy()
+    codes, weights = weight_matrix(links)
     degrees = weights.sum(axis=1)
     gains = weights * degrees.sum() - np.outer(degrees, degrees)
     np.fill_diagonal(gains, -np.inf)

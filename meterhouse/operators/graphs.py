@@ -4,40 +4,68 @@ Each pass is written to the shared scratch folder, which keeps plans short and s
 of executors. All of them run until they are done; none has a limit on passes.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.scratch import lookup_table, materialize
 
+# A graph of at most this many nodes fits an 8 MB matrix, and is not worth dozens of Spark jobs.
+MATRIX_LIMIT = 1000
+
 # Random walks jump through this extra node, which no 32-bit code can collide with.
 _HUB = -(2**62)
 _STEPS_PER_PASS = 8
+_TOLERANCE = 1e-10
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The long-run ``score`` of each ``node`` for a walk along edges with a ``weight``.
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, matrix_limit: int = MATRIX_LIMIT
+) -> DataFrame:
+    """The long-run ``score`` of each ``node`` for a walk along distinct edges with a ``weight``.
 
-    With probability ``1 - damping``, and always at a dead end, the walk jumps to any node. Routing
-    those jumps through one hub makes every step the same join and sum.
+    With probability ``1 - damping``, and always at a dead end, the walk jumps to any node. Up to
+    ``matrix_limit`` nodes that is one small linear system; a larger graph is iterated on Spark.
+    ``edges`` is read several times.
     """
-    edges = materialize(edges)
     outflows = edges.selectExpr("stack(2, src, weight, dst, 0L) AS (src, weight)").groupBy("src")
-    nodes = materialize(outflows.agg(F.expr("sum(weight) AS outflow")))
+    nodes = outflows.agg(F.expr("sum(weight) AS outflow"))
     count = nodes.count()
-    scores = nodes.selectExpr("CAST(src AS BIGINT) AS node", f"1 / {max(count, 1)} AS score")
+    if count > matrix_limit:
+        return _walk(edges, materialize(nodes), count, damping)
+    codes, weights = weight_matrix(edges)
+    chances = damping * weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+    visits = np.linalg.solve(np.eye(count) - chances.T, np.ones(count))
+    scores = pa.table({"node": codes, "score": visits / visits.sum()})
+    return edges.sparkSession.createDataFrame(scores)
+
+
+def weight_matrix(edges: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted nodes and their square of weights. Callers check the number of nodes first."""
+    src, dst, weight = map(np.asarray, edges.select("src", "dst", "weight").toArrow().columns)
+    codes = np.union1d(src, dst)
+    weights = np.zeros((len(codes), len(codes)))
+    weights[np.searchsorted(codes, src), np.searchsorted(codes, dst)] = weight
+    return codes, weights
+
+
+def _walk(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
+    """Power iteration. Routing the jumps through one hub makes every step the same join and sum."""
+    scores = nodes.selectExpr("CAST(src AS BIGINT) AS node", f"1 / {count} AS score")
     along = edges.join(nodes, "src").selectExpr("src", "dst", f"{damping}D * weight / outflow")
     jumps = nodes.selectExpr(f"""stack(3,
         CAST(src AS BIGINT), {_HUB}, if(outflow = 0, 1D, {1 - damping}D),
-        {_HUB}, CAST(src AS BIGINT), {damping}D / {max(count, 1)},
-        {_HUB}, {_HUB}, {1 - damping}D / {max(count, 1)})""")
+        {_HUB}, CAST(src AS BIGINT), {damping}D / {count},
+        {_HUB}, {_HUB}, {1 - damping}D / {count})""")
     moves = lookup_table(jumps.union(along).toDF("node", "dst", "chance"))
     target, inflow = F.expr("dst AS node"), F.expr("sum(score * chance) AS score")
 
     def step(current: DataFrame) -> DataFrame:
         return current.join(moves, "node").groupBy(target).agg(inflow)
 
-    change = count
-    while change * damping / (1 - damping) > tolerance:
+    change = 1.0
+    while change * damping / (1 - damping) > _TOLERANCE:
         for _ in range(_STEPS_PER_PASS):
             scores = step(scores)
         scores = materialize(scores)

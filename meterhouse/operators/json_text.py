@@ -2,7 +2,8 @@
 
 Spark's ``from_json`` does the parsing, with two liberties taken away. It ignores whatever follows
 the first value, so the text is parsed with an end marker that has to be reached. And it respells
-bare numbers through a double, which can change an amount, so they are quoted first.
+bare numbers through a double, which can change an amount, so a record that has any is read again
+with them in quotes.
 
 A regular expression costs several times as much as the parse, so plain searches decide which
 rows need one.
@@ -24,7 +25,7 @@ _SPACES = (" ", r"\t", r"\n", r"\r")
 _MARK = r"\u0001"
 
 # A quote that follows a word character can only close a name, so this never matches in a string.
-_NAMED_NUMBER = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_NAMED_NUMBER = r'("(?<=\w")\s*+:\s*+)(-?\d[\d.eE+-]*+)'
 
 # The next patterns find where the values of a valid text begin and end. Values nested deeper than
 # they follow are still read, in the parser's own spelling.
@@ -37,6 +38,7 @@ def _bracketed(depth: int) -> str:
     return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{nested})*+[\]}}]'
 
 
+_TRACEABLE = rf"\A\s*+{_bracketed(_DEPTH)}"
 _NEXT_MEMBER = rf"\G\s*+[{{,]\s*+({_STRING})\s*+:\s*+({_STRING}|[\w.+-]++|{_bracketed(_DEPTH)})"
 _NEXT_ELEMENT = rf"\G\s*+[\[,]\s*+({_bracketed(_DEPTH)})"
 
@@ -52,25 +54,17 @@ def read_fields(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame
     Strings give their content and other values their JSON text as written. Of a repeated name
     the last counts. Unless the text is one valid object, every field is null.
     """
-    # Every value that is not a string gets a mark that is rare, and so is quick to search for.
-    marked = f"""replace(replace({column}, '":"', ''), '":', '{_MARK}') AS marked"""
-    numeric = _contains_any("marked", (_MARK + first for first in (*"-0123456789", *_SPACES)))
-    spaced = _contains_any(column, (f"{space}:" for space in _SPACES))
-    numbers_quoted = f"""if(contains(marked, '{_MARK}') AND {numeric} OR {spaced},
-        regexp_replace({column}, r'{_NAMED_NUMBER}', '$1"$2"'), {column})"""
     schema = "struct<{}>".format(", ".join(f"{name}: string" for name in (*names, _END)))
-    parsed = _parse(rows.selectExpr("*", marked), numbers_quoted, schema)
-
-    members_quoted = f"""zip_with(
-        regexp_extract_all({column}, r'{_NEXT_MEMBER}', 1),
-        regexp_extract_all({column}, r'{_NEXT_MEMBER}', 2),
-        (name, value) -> name || ':'
-            || if(value = 'null' OR startswith(value, '"'), value, {_quoted("value")}))"""
-    nested = " OR ".join(f"startswith(document.{n}, '{first}')" for n in names for first in "{[")
-    exact = rf"""if(({nested}) IS TRUE AND {column} RLIKE r'\A\s*+{_bracketed(_DEPTH)}',
-        from_json('{{' || array_join({members_quoted}, ',') || '}}', '{schema}'), document)"""
+    texts = [f"document.{name}" for name in names]
+    exact = f"""CASE
+        WHEN {_any_nested(texts)} AND {column} RLIKE r'{_TRACEABLE}'
+            THEN from_json({_with_values_quoted(column)}, '{schema}')
+        WHEN {_any_like_a_double(texts)} AND {_may_hold_bare_number(column)}
+            THEN from_json(regexp_replace({column}, r'{_NAMED_NUMBER}', '$1"$2"'), '{schema}')
+        ELSE document
+    END"""
     fields = (f"exact.{name} AS {name}" for name in names)
-    return _computed_once(parsed, "exact", exact).selectExpr(
+    return _computed_once(_parse(rows, column, schema), "exact", exact).selectExpr(
         *rows.columns, "exact IS NOT NULL AS readable", *fields
     )
 
@@ -130,6 +124,34 @@ def _computed_once(rows: DataFrame, name: str, value: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(named_struct('{name}', {value})))")
 
 
+def _any_nested(texts: Sequence[str]) -> str:
+    joined = f"concat_ws('{_MARK}', '', {', '.join(texts)})"
+    return let("joined", joined, _contains_any("joined", (_MARK + "{", _MARK + "[")))
+
+
+def _any_like_a_double(texts: Sequence[str]) -> str:
+    """Whether any text could be the parser's spelling of a number that was written otherwise."""
+    like = """contains({0}, '.') AND NOT contains({0}, ':') OR {0} = '0' OR endswith({0}, 'y"')"""
+    return "({})".format(" OR ".join(map(like.format, texts)))
+
+
+def _may_hold_bare_number(column: str) -> str:
+    """Every value that is not a string gets a mark that is rare, and so quick to search for."""
+    marked = f"""replace(replace({column}, '":"', ''), '":', '{_MARK}')"""
+    numeric = _contains_any("marked", (_MARK + first for first in (*"-0123456789", *_SPACES)))
+    after_colon = let("marked", marked, f"contains(marked, '{_MARK}') AND {numeric}")
+    return f"({after_colon} OR {_contains_any(column, (f'{space}:' for space in _SPACES))})"
+
+
+def _with_values_quoted(column: str) -> str:
+    members = f"""zip_with(
+        regexp_extract_all({column}, r'{_NEXT_MEMBER}', 1),
+        regexp_extract_all({column}, r'{_NEXT_MEMBER}', 2),
+        (name, value) -> name || ':'
+            || if(value = 'null' OR startswith(value, '"'), value, {_quoted("value")}))"""
+    return f"'{{' || array_join({members}, ',') || '}}'"
+
+
 def _contains_any(text: str, needles: Iterable[str]) -> str:
     return "({})".format(" OR ".join(f"contains({text}, '{needle}')" for needle in needles))
 

@@ -5,8 +5,6 @@ are sorted separately, and only the blocks' totals, one row each, meet in a wind
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,15 +12,6 @@ from pyspark.sql import functions as F
 from meterhouse.scratch import materialize
 
 
-def join_groups(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on keys for which null is a value like any other, keeping the left side's keys."""
-    renamed = {key: f"right_{key}" for key in keys}
-    same = reduce(and_, (F.expr(f"{key} <=> {other}") for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
 def block_offsets(blocks: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
     """One row per group and ``block``.
 
@@ -49,19 +38,19 @@ def running_sums(
     ``blocks`` has a column ``block`` that never decreases along ``order``. ``sums`` maps new
     column names to SQL expressions that are never null; the sum of ``1`` numbers the rows.
     """
+    # Each block's offsets enter its window as a leading row, which takes no join.
+    leading = block_offsets(blocks, keys, sums).selectExpr("*", "true AS leading")
     so_far = (
         Window.partitionBy(*keys, "block")
-        .orderBy(*order)
+        .orderBy(F.desc_nulls_last("leading"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within = blocks.withColumns(
-        {name: F.sum(F.expr(amount)).over(so_far) for name, amount in sums.items()}
-    )
-    return (
-        join_groups(within, block_offsets(blocks, keys, sums), [*keys, "block"])
-        .withColumns({name: F.expr(f"{name}_before + {name}") for name in sums})
-        .drop("block", *(f"{name}_before" for name in sums))
-    )
+    running = {}
+    for name, amount in sums.items():
+        running[name] = F.expr(f"sum(coalesce({name}_before, {amount}))").over(so_far)
+        running[f"{name}_overall"] = F.max(f"{name}_overall").over(so_far)
+    summed = blocks.unionByName(leading, allowMissingColumns=True).withColumns(running)
+    return summed.where("leading IS NULL").selectExpr(*blocks.drop("block").columns, *running)
 
 
 def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

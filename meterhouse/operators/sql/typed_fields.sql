@@ -18,7 +18,8 @@ converted AS (
     SELECT
         origin, trip_id, payment_type, company,
         date_trunc('second', INTERVAL 500 MILLISECOND + TRY_CAST(trim(concat_ws(' ',
-            COLUMNS('_timestamp$')['day'], left(COLUMNS('_timestamp$')['clock'], 10))) AS TIMESTAMP)),
+            COLUMNS('_timestamp$')['day'],
+            left(COLUMNS('_timestamp$')['clock'], 10))) AS TIMESTAMP)),
         if(COLUMNS('seconds|area') % 1 = 0, TRY_CAST(COLUMNS('seconds|area') AS INTEGER), NULL),
         TRY_CAST(trip_miles AS DECIMAL(10,3)) AS trip_miles,
         TRY_CAST(COLUMNS('fare|tips|tolls|extras|total') AS DECIMAL(10,2)),

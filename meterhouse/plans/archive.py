@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.json_text import quoted
-from meterhouse.operators.records import (
-    latest_versions,
-    open_pages,
-    page_records,
-    stamp,
-    type_fields,
-)
+from meterhouse.operators.records import latest_versions, open_pages, stamp, type_fields
 from meterhouse.schemas import STAGING, START, STREAM_VERSION, TRIP_FIELDS, ddl
-from meterhouse.session import cached, run_together, task_count
+from meterhouse.session import cached, task_count
 from meterhouse.sources.warehouse import Warehouse, run_id_of
 
 # For each archive, the order in which its records superseded one another when they were loaded.
@@ -24,6 +18,12 @@ REPLAY_ORDER = {
     "pages": ("run_id", "page_offset", "page_id", "page_position"),
 }
 
+_FAILURE = """CASE
+    WHEN http_status IS NULL THEN 'timeout'
+    WHEN http_status <> 200 THEN 'http_' || http_status
+    ELSE 'unreadable_body'
+END"""
+
 _TEXT_RECORD = f"struct<{ddl(dict.fromkeys(TRIP_FIELDS, 'string'))}>"
 
 
@@ -31,27 +31,14 @@ def land_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Archive every record of the good pages, and list the other pages in the quarantine."""
     # Ranges keep a small run in one file and still spread a huge one over many tasks.
     spread = pages.repartitionByRange(task_count(warehouse.spark), "run_id", "page_id")
-    records = page_records(spread).withColumn("since_date", F.to_date("since_ts"))
-    run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.archive("pages").append(records),
-            lambda: warehouse.bad_pages().append(bad_pages(pages)),
-        ],
-    )
-
-
-def bad_pages(pages: DataFrame) -> DataFrame:
-    """The responses that give no records, with the ``reason`` and their body as ``record``."""
-    reason = """CASE
-        WHEN http_status IS NULL THEN 'timeout'
-        WHEN http_status <> 200 THEN 'http_' || http_status
-        ELSE 'unreadable_body'
-    END AS reason"""
-    failed = open_pages(pages).where("page_records IS NULL").withColumn("record", quoted("body"))
-    return failed.selectExpr(
-        reason, "page_id", "run_id", "page_offset", "to_date(since_ts) AS since_date", "record"
+    opened = open_pages(spread).withColumns(
+        {"since_date": F.to_date("since_ts"), "body": F.when(F.isnull("page_records"), pages.body)}
     )
+    with cached(opened) as read:
+        records = read.selectExpr("*", "posexplode(page_records) AS (page_position, record)")
+        warehouse.archive("pages").append(records)
+        failed = read.where("page_records IS NULL").selectExpr("*", f"{_FAILURE} AS reason")
+        warehouse.bad_pages().append(failed.withColumn("record", quoted("body")))
 
 
 def replay(warehouse: Warehouse, origin: str, run_time: datetime) -> None:
@@ -66,5 +53,5 @@ def replay(warehouse: Warehouse, origin: str, run_time: datetime) -> None:
         keyless = records.where("trip_id IS NULL").selectExpr(
             "*", "'no_trip_id' AS reason", f"to_json(struct({', '.join(TRIP_FIELDS)})) AS record"
         )
-        warehouse.quarantine(origin).append(keyless.hint("rebalance"), run_id_of(run_time))
+        warehouse.quarantine(origin).append(keyless, run_id_of(run_time))
     staging.publish()

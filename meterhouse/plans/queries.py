@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.fingerprint import fingerprint
-from meterhouse.operators.json_text import quoted
 from meterhouse.functions.metrics import measures
 from meterhouse.operators import cursors
-from meterhouse.operators.ordering import join_groups
+from meterhouse.operators.json_text import quoted
 from meterhouse.operators.records import conform, read_bodies, type_fields
 from meterhouse.plans import archive, dashboards, ingest, rebuild, setup
 from meterhouse.plans.nightly import run_nightly
@@ -126,12 +125,12 @@ def backfill_date_range(
 
 
 def _staging_by_date(warehouse: Warehouse, upsert: Upsert) -> DataFrame:
-    schema = pa.schema({"dt": pa.date32(), "inserted": pa.int64(), "replaced": pa.int64()})
-    counts = [{"dt": day, **counts._asdict()} for day, counts in upsert.days.items()]
+    schema = pa.schema({"day": pa.date32(), "inserted": pa.int64(), "replaced": pa.int64()})
+    counts = [{"day": day, **counts._asdict()} for day, counts in upsert.days.items()]
     loaded = warehouse.spark.createDataFrame(pa.Table.from_pylist(counts, schema))
     by_date = warehouse.read(STAGING).groupBy(F.expr(_START_DATE))
     stored = by_date.agg(*measures("trips", "revenue_total"))
-    return join_groups(stored, loaded, ["dt"], "left").selectExpr(
+    return stored.join(loaded, F.expr("dt <=> day"), "left").selectExpr(
         "dt",
         "trips",
         "coalesce(inserted, 0) AS inserted_trips",

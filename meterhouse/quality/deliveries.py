@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.changes import CHANGED_COLUMNS, DIFFERS, REVENUE_DELTA, pair_versions
 from meterhouse.operators.fact import TRIP_SPEED
+from meterhouse.operators.matching import possible_matches
 from meterhouse.operators.records import conform, latest_deliveries, type_fields
 from meterhouse.schemas import TEXT_LIMITS, TRIP_FIELDS
 
@@ -36,7 +37,8 @@ def _value_violations(records: DataFrame) -> DataFrame:
         for name, rule, broken, text in checks
     )
     typed = type_fields(records.selectExpr("*", "struct(*) AS raw"))
-    found = typed.selectExpr("arrival_no", f"explode(array_compact(array({findings}))) AS finding")
+    checked = typed.selectExpr("arrival_no", f"array({findings}) AS findings")
+    found = checked.selectExpr("arrival_no", "explode(array_compact(findings)) AS finding")
     return found.selectExpr(
         "arrival_no", "finding[0] AS column_name", "finding[1] AS rule", "finding[2] AS raw_value"
     )
@@ -55,7 +57,8 @@ def _superseded(records: DataFrame) -> DataFrame:
 def change_set(batch: DataFrame, staged: DataFrame) -> DataFrame:
     """What merging the batch would do to each of its trips, and to revenue."""
     versions = batch.groupBy("trip_id").agg(F.expr("count(DISTINCT arrival_no) AS versions"))
-    pairs = pair_versions(latest_deliveries(batch).join(versions, "trip_id"), staged)
+    latest = latest_deliveries(batch).join(versions, "trip_id")
+    pairs = pair_versions(latest, possible_matches(staged, batch))
     return pairs.selectExpr(
         "trip_id",
         "arrival_no",

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.arithmetic import ratio
-from meterhouse.operators.json_text import read_layout
 from meterhouse.operators.changes import DIFFERS, REVENUE_DELTA, pair_versions
+from meterhouse.operators.json_text import read_layout
+from meterhouse.operators.matching import possible_matches
 from meterhouse.operators.records import latest_versions, open_pages, read_bodies, type_fields
 from meterhouse.schemas import START, TRIP_FIELDS
 from meterhouse.scratch import lookup_table, materialize
@@ -60,15 +61,14 @@ def missed_by_cursor(feed: DataFrame, staged: DataFrame, state: DataFrame) -> Da
     published = read_bodies(feed).select("record_no", "dataset", *TRIP_FIELDS)
     latest = latest_versions(type_fields(published), ["record_no"])
     cursors = state.where("last_watermark_ts IS NOT NULL").select("dataset", "last_watermark_ts")
-    behind = latest.join(lookup_table(cursors), "dataset").where(
-        f"({START} > last_watermark_ts) IS NOT TRUE"
-    )
+    cursored = latest.join(lookup_table(cursors), "dataset")
+    behind = materialize(cursored.where(f"({START} > last_watermark_ts) IS NOT TRUE"))
     reason = f"""CASE
         WHEN new.{START} IS NULL THEN 'no_start'
         WHEN new.{START} = last_watermark_ts THEN 'at_cursor'
         ELSE 'before_cursor'
     END"""
-    missed = pair_versions(behind, staged).where(DIFFERS)
+    missed = pair_versions(behind, possible_matches(staged, behind)).where(DIFFERS)
     return missed.selectExpr(
         "trip_id",
         "dataset",

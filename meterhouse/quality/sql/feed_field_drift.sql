@@ -19,7 +19,8 @@ SELECT
     min(published_at) AS first_seen,
     max(published_at) AS last_seen,
     field_name IN (
-        SELECT column_name FROM (DESCRIBE SELECT * EXCLUDE (ingested_at, source_hash) FROM stg_trips)
+        SELECT column_name
+        FROM (DESCRIBE SELECT * EXCLUDE (ingested_at, source_hash) FROM stg_trips)
     ) AS expected
 FROM fields
 GROUP BY 1, 2, 3

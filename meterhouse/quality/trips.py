@@ -14,13 +14,15 @@ from meterhouse.scratch import lookup_table, materialize
 
 MAX_SPEED_MPH = 100
 
-_SURCHARGE_CENTS = " + ".join(
-    f"coalesce({to_units(name, 2)}, 0)" for name in ("tips", "tolls", "extras")
+# What the total holds beyond its parts, in cents. Missing tips, tolls and extras count as zero.
+UNEXPLAINED_CENTS = " - ".join(
+    [to_units("trip_total", 2), to_units("fare", 2)]
+    + [f"coalesce({to_units(name, 2)}, 0)" for name in ("tips", "tolls", "extras")]
 )
 
 # What makes a well-typed trip implausible. A null result counts as passing.
 CHECKS = {
-    "total_mismatch": f"{to_units('trip_total', 2)} <> {to_units('fare', 2)} + {_SURCHARGE_CENTS}",
+    "total_mismatch": f"{UNEXPLAINED_CENTS} <> 0",
     "negative_amount": "least(fare, tips, tolls, extras, trip_total) < 0",
     "ends_before_start": f"trip_end_timestamp < {START}",
     "no_duration": "trip_seconds <= 0",

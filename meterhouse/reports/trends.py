@@ -35,7 +35,7 @@ def rolling_revenue(by_date: DataFrame) -> DataFrame:
 
 
 def revenue_anomalies(by_date: DataFrame, tolerance: Decimal = Decimal("0.4")) -> DataFrame:
-    """Judge each date's revenue against the same weekday of the four weeks before.
+    """Compare each date's revenue with the same weekday of the four weeks before.
 
     A date needs three such peers with trips, and is expected to earn their lower median. Dates
     without trips are listed too, as 'no_data': a missing load is the likeliest anomaly.

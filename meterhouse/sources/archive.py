@@ -10,17 +10,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.schemas import ddl
 from meterhouse.files import Location, reader
+from meterhouse.schemas import ddl
 
 
 @dataclass(frozen=True)
 class RecordLog:
-    """JSON lines filed by the ``folders`` columns and labelled with the ``labels`` columns."""
+    """JSON lines filed by the ``folders`` columns and labelled with the ``labels`` columns.
+
+    The lines of a ``sparse`` log are gathered before writing, or every task leaves a tiny file.
+    """
 
     location: Location
     folders: Mapping[str, str]
     labels: Mapping[str, str]
+    sparse: bool = False
 
     def append(self, records: DataFrame, run_id: int | None = None) -> None:
         """Add rows that have the folder and label columns and the JSON text ``record``.
@@ -40,6 +44,8 @@ class RecordLog:
             folders = list(self.folders)
             beside = filed.join(records.select(*folders).distinct(), folders, "left_semi")
             lines = lines.join(beside.distinct(), lines.columns, "left_anti")
+        if self.sparse:
+            lines = lines.hint("rebalance", *self.folders)
         lines.write.mode("append").partitionBy(*self.folders).text(self.location.path)
 
     def read(self, record_type: str = "string") -> DataFrame:

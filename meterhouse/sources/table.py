@@ -14,9 +14,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from meterhouse.files import Location, reader, writer
 from meterhouse.functions.times import is_one_of
 from meterhouse.schemas import TableSpec, casts, ddl
-from meterhouse.files import Location, reader, writer
 
 Days = Collection[date | None]
 
@@ -90,10 +90,18 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
-    @property
-    def clustered(self) -> bool:
-        """Whether the rows of a day are known to lie together in the files."""
-        return not any(part.adopted for part in self.parts)
+    def is_clustered(self) -> bool:
+        """Whether the rows of a day lie together, so that writing them by day needs no shuffle.
+
+        Adopted files are measured, by reading one column, unless they are too small to matter.
+        """
+        if not any(part.adopted for part in self.parts):
+            return True
+        days = self.read().selectExpr("spark_partition_id() AS task", f"{self._derived_day} AS day")
+        if days.rdd.getNumPartitions() < self.location.spark.sparkContext.defaultParallelism:
+            return False
+        few_files = "count(*) <= 4 * (count(DISTINCT task) + count(DISTINCT day))"
+        return days.distinct().selectExpr(few_files).first()[0]
 
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those of ``days``; the files of other days are skipped."""

@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.files import Location
 from meterhouse.schemas import TableSpec
 from meterhouse.sources.archive import RecordLog
-from meterhouse.files import Location
 from meterhouse.sources.table import Table
 
 _BY_RUN = {"run_id": "bigint"}
@@ -63,12 +63,13 @@ class Warehouse:
     def quarantine(self, origin: str) -> RecordLog:
         """What arrived from ``origin`` and could not be loaded, with the reason, by run."""
         labels = {"reason": "string", **_ORIGINS[origin]}
-        return RecordLog(self.root / "quarantine" / origin, _BY_RUN, labels)
+        return RecordLog(self.root / "quarantine" / origin, _BY_RUN, labels, sparse=True)
 
     def bad_pages(self) -> RecordLog:
         """The captured responses that gave no records, with the reason."""
         labels = {"reason": "string", "page_id": "bigint", "page_offset": "bigint", **_BY_RUN}
-        return RecordLog(self.root / "quarantine" / "responses", {"since_date": "date"}, labels)
+        folder = self.root / "quarantine" / "responses"
+        return RecordLog(folder, {"since_date": "date"}, labels, sparse=True)
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table's current version reads, for a retention job to remove."""

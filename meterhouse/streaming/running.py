@@ -64,7 +64,10 @@ def start(
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, table: TableSpec, apply: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: TableSpec,
+    apply: Callable[[DataFrame, int], None],
 ) -> DataStreamWriter:
     """A writer that hands each batch to ``apply``, once the table it keeps has been created."""
     if not warehouse.table(table).exists:

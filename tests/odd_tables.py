@@ -6,15 +6,17 @@ from datetime import datetime, timedelta
 
 from tests.support import feed_record, page, trip
 
-COMPANIES = ["Acme", "acme ", " Ácme", "A  cme", "", " ", None, '霧 "Cab"\\', "Zed", "😀", "～"]
+COMPANIES = ["Acme", "acme ", " Ácme", "A \n cme", "", " ", None, '霧 "Cab",\\', "Zed", "😀", "～"]
 PAYMENTS = ["Cash", "Cash ", "cash", "Unknown", None, "", "Credit Card"]
 AREAS = [1, 1, 1, 2, 2, 3, 0, 999, -4, None]
 PLACES = [(36.5, -43.1), (36.505, -43.105), (36.51, -43.1), (0, 0), (-0.001, 0.0000001), (1, None)]
+WITH_UNKNOWN_FIELDS = trip("extra", Company="x", quote={"fare": 1, "list": [{}, {}]}, pooled=True)
 
 
 def _random_trip(draw: random.Random, trip_id: str, start: datetime | None) -> dict:
     latitude, longitude = draw.choice(PLACES)
     to_latitude, to_longitude = draw.choice(PLACES)
+    cheap, dear = draw.randrange(100), draw.randrange(20_000)
     return trip(
         trip_id,
         start and start.isoformat(),
@@ -29,7 +31,7 @@ def _random_trip(draw: random.Random, trip_id: str, start: datetime | None) -> d
         tips=draw.choice([None, 0, 2, "-0.01"]),
         tolls=draw.choice([None, 0]),
         extras=draw.choice([None, 0, "1.50"]),
-        total=draw.choice([None, 0, 10, 10, 10, "-5.25", draw.randrange(100), draw.randrange(20_000)]),
+        total=draw.choice([None, 0, 10, 10, 10, "-5.25", cheap, dear]),
         latitude=latitude,
         longitude=longitude,
         dropoff_centroid_latitude=to_latitude,
@@ -70,41 +72,57 @@ def _deliveries(draw: random.Random, staged: list[dict]) -> list[dict]:
     ]
 
 
-def odd_tables() -> dict[str, list[dict]]:
-    draw = random.Random(7)
-    staged = _staged(draw)
-    sent = _deliveries(draw, staged)
+def _repeated_and_shuffled(draw: random.Random, rows: list[dict]) -> list[dict]:
+    return draw.sample(rows + rows[:9], len(rows) + 9)
+
 
-    batch = [fields | {"arrival_no": 3 * n, "received_at": "2024-05-01"} for n, fields in enumerate(sent)]
+def _feed(draw: random.Random, sent: list[dict]) -> list[dict]:
     broken = [None, "", "null", "[{}]", '{"trip_id": "cut', '{"trip_id": "x"} tail', "{}"]
-    extra = trip("extra") | {"Company": "x", "quote": {"fare": 1, "list": [{}, {}]}, "pooled": True}
-    feed = [
-        feed_record(7 * n, body, draw.choice(["main", "main", "new", "Main"]), f"2024-04-0{n % 3 + 1}")
-        for n, body in enumerate([*sent, *broken, extra])
+    datasets = ["main", "main", "new", "Main"]
+    records = [
+        feed_record(7 * n, body, draw.choice(datasets), f"2024-04-0{n % 3 + 1}")
+        for n, body in enumerate([*sent, *broken, WITH_UNKNOWN_FIELDS])
     ]
-    feed.append(feed_record(-1, trip("undated", None), "no-starts"))
+    return [*records, feed_record(-1, trip("undated", None), "no-starts")]
 
-    pages = [page(n, sent[2 * n : 2 * n + 2], n // 5, n % 5 * 2) for n in range(40) if n != 7]
-    pages += [
+
+def _pages(sent: list[dict]) -> list[dict]:
+    extra = WITH_UNKNOWN_FIELDS
+    return [
         page(100, [], 0, 10),
         page(101, [], 1, 10),
         page(102, "[{}, 1]", 2, 10),
         page(103, json.dumps([extra])[:-1], 3, 10),
         page(104, [extra], 4, 10, http_status=500),
         page(105, None, 9, 0, http_status=None),
-        page(106, json.dumps([extra, extra, {}], indent=1), 10, 4),
         page(107, sent[-4:], 10, 3_000_000),
+        page(106, json.dumps([extra, extra, {}], indent=1), 10, 4),
+        *(page(n, sent[2 * n : 2 * n + 2], n // 5, n % 5 * 2) for n in range(40) if n != 7),
     ]
 
-    legacy = [*staged[:40], staged[41] | {"trip_total": 1}, staged[42] | {"trip_start_timestamp": None}]
-    legacy += [trip("gone", "2024-03-01T00:00:00", total=4), trip("bare", "2024-03-02T00:00:00")]
+
+def _legacy(staged: list[dict]) -> list[dict]:
+    return [
+        *staged[:40],
+        staged[41] | {"trip_total": 1},
+        staged[42] | {"trip_start_timestamp": None},
+        trip("gone", "2024-03-01T00:00:00", total=4),
+        trip("bare", "2024-03-02T00:00:00"),
+    ]
+
+
+def odd_tables() -> dict[str, list[dict]]:
+    draw = random.Random(7)
+    staged = _staged(draw)
+    sent = _deliveries(draw, staged)
     loaded = {"ingested_at": "2024-04-01T06:00:00", "source_hash": "0" * 32}
+    batch = [row | {"arrival_no": 3 * n, "received_at": "2024-05-01"} for n, row in enumerate(sent)]
     return {
-        "stg_trips": [fields | loaded for fields in staged],
-        "legacy_fact_trips": legacy,
-        "raw_trips": draw.sample(batch + batch[:9], len(batch) + 9),
-        "trip_feed": draw.sample(feed + feed[:9], len(feed) + 9),
-        "api_pages": draw.sample(pages, len(pages)),
+        "stg_trips": [row | loaded for row in staged],
+        "legacy_fact_trips": _legacy(staged),
+        "raw_trips": _repeated_and_shuffled(draw, batch),
+        "trip_feed": _repeated_and_shuffled(draw, _feed(draw, sent)),
+        "api_pages": _pages(sent),
         "ingestion_state": [
             {"dataset": "main", "last_watermark_ts": "2024-03-31T23:45:00", "notes": "kept"},
             {"dataset": "Main"},

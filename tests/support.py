@@ -122,11 +122,10 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def exact_first(row: tuple) -> list:
-        ordered = sorted(range(len(row)), key=lambda at: pa.types.is_floating(table.field(at).type))
-        return [(row[at] is not None, row[at]) for at in ordered]
-
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=exact_first)
+    doubles = [pa.types.is_floating(data_type) for data_type in table.schema.types]
+    exact_first = sorted(range(len(doubles)), key=doubles.__getitem__)
+    listed = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(listed, key=lambda row: [(row[at] is not None, row[at]) for at in exact_first])
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:

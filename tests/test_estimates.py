@@ -14,7 +14,12 @@ from meterhouse.schemas import START
 from meterhouse.sources.inputs import read_trips
 from tests.support import feed_record, frame, rows, trip, write_inputs
 
-SIZES = {date(2024, 1, 30): 30_000, date(2024, 1, 31): 101, date(2024, 2, 1): 100, date(2024, 2, 2): 1}
+SIZES = {
+    date(2024, 1, 30): 30_000,
+    date(2024, 1, 31): 101,
+    date(2024, 2, 1): 100,
+    date(2024, 2, 2): 1,
+}
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +28,8 @@ def trips() -> list[dict]:
 
     def total():
         usual = Decimal(int(draw.lognormvariate(7.5, 1))) / 100
-        return draw.choices([usual, -usual, 0, None, Decimal("99999999.99")], [900, 30, 30, 30, 1])[0]
+        choices = [usual, -usual, 0, None, Decimal("99999999.99")]
+        return draw.choices(choices, [900, 30, 30, 30, 1])[0]
 
     days = [day for day, size in SIZES.items() for _ in range(size)]
     return [
@@ -58,7 +64,9 @@ def test_daily_percentiles_are_close_in_rank(spark, trips, folder):
 
 def test_stored_summaries_answer_within_half_a_percent(spark, trips, folder):
     exact = sorted_totals(
-        trips, lambda day, company: (company, day.replace(day=1)), lambda _, company: (company, None)
+        trips,
+        lambda day, company: (company, day.replace(day=1)),
+        lambda _, company: (company, None),
     )
     found = {row[:2]: row[2:] for row in rows(queries.approx_company_percentiles(spark, folder))}
     assert found.keys() == exact.keys()

@@ -10,7 +10,7 @@ import pytest
 
 from meterhouse.fleet import network, pickups
 from meterhouse.operators.communities import greedy_communities
-from meterhouse.operators.graphs import connected_components, shortest_paths
+from meterhouse.operators.graphs import connected_components, page_rank, shortest_paths
 from tests.support import fact_of, rows, table_of, trip
 
 
@@ -31,27 +31,42 @@ def neighbourhood_routes(seed: int) -> list[tuple[int, int]]:
     return local + [tuple(draw.sample(range(20), 2)) for _ in range(60)]
 
 
+GRAPHS = {
+    "dead-end": [(1, 2)],
+    "loops-and-islands": [(-1, 2), (2, -1), (2, 2), (3, 2), (3, 9), (3, 9), (5, 5)],
+    "city": neighbourhood_routes(1),
+}
+
+
 def modularity(routes, district: dict) -> float:
     ends = Counter(district[area] for route in routes for area in route)
     inside = sum(district[a] == district[b] for a, b in routes)
     return inside / len(routes) - sum((n / (2 * len(routes))) ** 2 for n in ends.values())
 
 
-@pytest.mark.parametrize(
-    "routes",
-    [[(1, 2)], [(-1, 2), (2, -1), (2, 2), (3, 2), (3, 9), (3, 9), (5, 5)], neighbourhood_routes(1)],
-    ids=["dead-end", "loops-and-islands", "city"],
-)
-def test_attraction_is_the_stationary_distribution(spark, routes):
+def stationary_shares(routes) -> dict[int, float]:
+    """Where a cab is after very many steps."""
     areas = sorted({area for route in routes for area in route})
     counts = np.array([[routes.count((a, b)) for b in areas] for a in areas])
     out = counts.sum(axis=1, keepdims=True)
     follow = np.where(out > 0, counts / np.maximum(out, 1), 1 / len(areas))
-    exact = np.linalg.solve(np.eye(len(areas)) - 0.85 * follow.T, np.full(len(areas), 0.15))
+    return dict(zip(areas, np.linalg.matrix_power(0.85 * follow + 0.15 / len(areas), 500)[0]))
+
 
+@pytest.mark.parametrize("routes", GRAPHS.values(), ids=GRAPHS)
+def test_attraction_is_the_stationary_distribution(spark, routes):
+    shares = stationary_shares(routes)
+    departures, arrivals = (Counter(side) for side in zip(*routes))
     found = rows(network.attraction_rank(riding(spark, routes)))
-    assert [row[:3] for row in found] == list(zip(areas, counts.sum(axis=1), counts.sum(axis=0)))
-    assert [row[3] for row in found] == pytest.approx(exact / len(areas), abs=1e-10)
+    assert [row[:3] for row in found] == [(at, departures[at], arrivals[at]) for at in shares]
+    assert {row[0]: row[3] for row in found} == pytest.approx(shares, abs=1e-10)
+
+
+@pytest.mark.parametrize("routes", GRAPHS.values(), ids=GRAPHS)
+def test_a_large_graph_is_ranked_on_spark(spark, routes):
+    counted = [(*route, trips) for route, trips in Counter(routes).items()]
+    ranked = page_rank(table_of(spark, "src int, dst int, weight bigint", counted), matrix_limit=0)
+    assert dict(rows(ranked)) == pytest.approx(stationary_shares(routes), abs=1e-10)
 
 
 def test_long_chains_are_one_component(spark):
@@ -62,7 +77,8 @@ def test_long_chains_are_one_component(spark):
 
 
 def test_paths_of_any_length_take_the_least_cost_then_the_fewest_legs(spark):
-    edges = [(n, n + 1, 1) for n in range(11)] + [(0, 2, 2), (3, 9, 50), (6, 4, 1), (20, 21, 2**31 - 1)]
+    edges = [(n, n + 1, 1) for n in range(11)]
+    edges += [(0, 2, 2), (3, 9, 50), (6, 4, 1), (20, 21, 2**31 - 1)]
     best = {(src, dst): (cost, 1) for src, dst, cost in edges}
     for via in range(22):
         into = [(src, way) for (src, dst), way in best.items() if dst == via]
@@ -94,10 +110,10 @@ def test_districts_are_as_good_as_merging_one_pair_at_a_time(spark):
 def test_a_large_graph_is_shrunk_on_spark_first(spark):
     routes = neighbourhood_routes(4)
     edges = table_of(spark, "src int, dst int, weight bigint", [(*route, 1) for route in routes])
-    found = dict(rows(greedy_communities(edges, exact_limit=12), "node", "community"))
+    found = dict(rows(greedy_communities(edges, matrix_limit=12), "node", "community"))
     planted = {area: area - area % 5 for area in range(20)}
     assert modularity(routes, found) >= 0.95 * modularity(routes, planted)
-    assert all(name == min(area for area in found if found[area] == name) for name in found.values())
+    assert all(found[name] == name <= area for area, name in found.items())
 
 
 def test_stands_sit_at_their_trips_mean_and_beat_the_busiest_positions(spark):

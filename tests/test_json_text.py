@@ -25,7 +25,8 @@ OBJECTS = {
     "{}": (True, None, None),
 }
 NOT_OBJECTS = [
-    *(None, "", " ", "null", "12", '"text"', '""', '[{"a":"x"}]', "<html>", '{"a":"x"', '{"a":"x",}'),
+    *(None, "", " ", "null", "12", '"text"', '""', '[{"a":"x"}]', "<html>"),
+    *('{"a":"x"', '{"a":"x",}'),
     *('{"a":"x"} tail', '{"a":"x"}{"a":"y"}', '{"a":"x"},{"a":"y"}', '{"a":"x"}]}', "{'a':'x'}"),
     *('{"a":NaN}', '{"a":01}', '{"a":1.}', '{"a":"tab\there"}', r'{"c":"\q","a":"x"}', "{a:1}"),
 ]
@@ -74,7 +75,8 @@ def test_array_elements_keep_their_text(spark):
         '[ {"a":"},{"}, {"b":[{},{}]} ]': ['{"a":"},{"}', '{"b":[{},{}]}'],
         f'[{{"a":{DEEP},"b":"}},{{"}}]': [f'{{"a":{DEEP},"b":"}},{{"}}'],
     }
-    expected |= dict.fromkeys([None, "", "{}", "[1]", "[{},null]", '["{}"]', "[[]]", "[{}] x", "[{}"])
+    expected |= dict.fromkeys([None, "", "{}", "[{}] x", "[{}"])
+    expected |= dict.fromkeys(["[1]", "[{},null]", '["{}"]', "[[]]"])
     assert dict(rows(read_array(texts(spark, expected), "text", "elements"))) == expected
 
 

@@ -115,7 +115,8 @@ def test_speed_rounds_once_and_is_null_when_it_does_not_fit(spark):
 
 def test_a_ratio_just_below_a_half_is_not_rounded_up(spark):
     pairs = [(1, 20_000), (-1, 20_000), (10**13, 2 * 10**17 + 1), (1, 0), (None, 3), (10**15, 1)]
-    given = table_of(spark, "n int, a bigint, b bigint", [(n, *pair) for n, pair in enumerate(pairs)])
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    given = table_of(spark, "n int, a bigint, b bigint", numbered)
     found = rows(given.selectExpr("n", rounded_ratio("a", "b", 4)))
     assert [ratio for _, ratio in found] == [Decimal("1e-4"), Decimal("-1e-4"), 0, None, None, None]
 
@@ -129,7 +130,8 @@ def test_fingerprint_is_the_md5_of_canonical_json(spark):
     name = 'Táxi "霧"\\u001F\x1f\n\x00\x7f😀'
     given = trip("t", "2024-03-10T02:30:00.9", company=name, seconds=-3, fare=100, tips="0.50")
     given |= {"tolls": 0, "pickup_centroid_latitude": "0.0000001"}
-    text, digest = frame(spark, "stg_trips", [given]).select(canonical_json(), fingerprint()).first()
+    staged = frame(spark, "stg_trips", [given])
+    text, digest = staged.select(canonical_json(), fingerprint()).first()
 
     spelled = dict.fromkeys(TRIP_FIELDS) | given
     spelled |= {"trip_start_timestamp": "2024-03-10 02:30:00", "fare": 100.0, "tips": 0.5}

@@ -35,7 +35,8 @@ def test_quantiles_are_exact(groups, values, fraction):
         (key, members[math.ceil(fraction * len(members)) - 1], len(members))
         for key, members in groups.items()
     ]
-    assert rows(group_quantile(values, ["key"], "value", fraction, "q")) == [*expected, (8, None, 0)]
+    found = rows(group_quantile(values, ["key"], "value", fraction, "quantile"))
+    assert found == [*expected, (8, None, 0)]
 
 
 @pytest.mark.parametrize("count", [7, 100])

@@ -103,7 +103,7 @@ def test_requests_use_https_the_timeout_and_a_token_header(monkeypatch):
 
 @pytest.mark.parametrize(
     "outcome",
-    [TimeoutError("timed out"), HTTPError("", 503, "busy", {}, None), "[{", '{"error": true}', "[1]"],
+    [TimeoutError(), HTTPError("", 503, "busy", {}, None), "[{", '{"error": true}', "[1]"],
 )
 def test_a_failed_request_raises(outcome):
     def send(request, timeout):

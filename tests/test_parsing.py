@@ -54,7 +54,8 @@ NOT_TIMES = [
 NUMBERS = [
     *("12", "12.0", "12.", ".5", "+7", "-0", " 3 ", "1e3", "15350E-1", "1.005", "-1.005", "007"),
     *("2147483647", "2147483648", "-2147483648", "99999999.994", "99999999.995", "1e40", "0e99"),
-    *("1e-400", "12." + "0" * 40 + "1", "1.004" + "9" * 40, "0" * 50 + "1", "1" + "0" * 50 + "e-50"),
+    *("1e-400", "12." + "0" * 40 + "1", "1.004" + "9" * 40),
+    *("0" * 50 + "1", "1" + "0" * 50 + "e-50"),
     *("", " ", ".", "-", "e3", "1e", "NaN", "Infinity", "$5", "1,000", "１２", "7.5.0", "1 2"),
     *("\t3", "3\n", "0x10", "1d", "1f", "1L", "1_000", "--1", "1e1.5", "3\x7f", "\x7f3"),
 ]
@@ -111,7 +112,8 @@ def test_extreme_exponents_are_never_expanded(spark):
 
 
 def test_any_frame_conforms_to_the_trip_fields(spark):
-    given = table_of(spark, "other int, fare double, trip_id int", [(1, 2.5, 7), (1, float("nan"), 8)])
+    values = [(1, 2.5, 7), (1, float("nan"), 8)]
+    given = table_of(spark, "other int, fare double, trip_id int", values)
     typed = type_fields(conform(given))
     assert typed.dtypes == list(TRIP_FIELDS.items())
     assert rows(typed, "trip_id", "fare", "tips") == [("7", 2.5, None), ("8", None, None)]

@@ -39,7 +39,8 @@ def deliver(spark, warehouse, tmp_path):
     def run(name: str, *records: dict) -> None:
         job = STREAM_JOBS[name]
         if records:
-            pq.write_table(arrow_table(INPUTS[job.reads], records), inbox / f"{uuid.uuid4()}.parquet")
+            arrived = inbox / f"{uuid.uuid4()}.parquet"
+            pq.write_table(arrow_table(INPUTS[job.reads], records), arrived)
         job.start(watch_folder(spark, str(inbox), job.reads), warehouse, None).awaitTermination()
 
     return run
