@@ -65,7 +65,9 @@ def _ingest(args: Namespace) -> bool:
 
 def _nightly(args: Namespace) -> bool:
     """Create, ingest, rebuild and count in one run."""
-    run = nightly.run_nightly(_warehouse(args), _source(args), args.run_time, **_load_options(args))
+    run = nightly.run_nightly(
+        _warehouse(args), _source(args), args.run_time, args.incremental, **_load_options(args)
+    )
     return bool(run.load.failed_datasets)
 
 
@@ -104,6 +106,11 @@ def _rebuild(args: Namespace) -> None:
     rebuild.rebuild(_warehouse(args), args.run_time)
 
 
+def _refresh(args: Namespace) -> None:
+    """Redo the fact and the KPI tables for the days that changed in staging."""
+    rebuild.refresh(_warehouse(args), args.run_time)
+
+
 def _extend_fact(args: Namespace) -> None:
     """Widen an old fact table and add the staged trips that it lacks."""
     rebuild.extend_fact(_warehouse(args))
@@ -255,7 +262,7 @@ def _parser() -> ArgumentParser:
     command("create", _create, "warehouse")
     command("ingest", _ingest, "warehouse", "run", "source", "cursor")
     command("rebuild", _rebuild, "warehouse", "run")
-    command("nightly", _nightly, "warehouse", "run", "source", "cursor")
+    command("refresh", _refresh, "warehouse", "run")
     command("count", _count, "warehouse")
     command("check", _check, "warehouse")
     command("extend-fact", _extend_fact, "warehouse")
@@ -264,6 +271,9 @@ def _parser() -> ArgumentParser:
     command("unused-folders", _unused_folders, "warehouse")
     command("queries", _queries)
 
+    argument = command("nightly", _nightly, "warehouse", "run", "source", "cursor")
+    argument("--incremental", action="store_true", help="rebuild only the days that changed")
+
     argument = command("query", _query)
     argument("name", choices=QUERIES, metavar="name")
     argument("folder")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from meterhouse.plans.ingest import Load, ingest
-from meterhouse.plans.rebuild import rebuild
+from meterhouse.plans.rebuild import rebuild, refresh
 from meterhouse.plans.setup import create_tables
 from meterhouse.quality.tables import row_counts
 from meterhouse.sources.feed import TripSource
@@ -23,12 +23,20 @@ class NightlyRun:
 
 
 def run_nightly(
-    warehouse: Warehouse, source: TripSource, run_time: datetime, **load_options
+    warehouse: Warehouse,
+    source: TripSource,
+    run_time: datetime,
+    incremental: bool = False,
+    **load_options,
 ) -> NightlyRun:
-    """Create absent tables, ingest, rebuild and count. ``load_options`` go to :func:`ingest`."""
+    """Create absent tables, ingest, rebuild and count. ``load_options`` go to :func:`ingest`.
+
+    An ``incremental`` run rebuilds only the days that changed, so history costs it little.
+    """
     create_tables(warehouse)
     load = ingest(warehouse, source, run_time, **load_options)
-    rebuild(warehouse, run_time)
+    derive = refresh if incremental else rebuild
+    derive(warehouse, run_time)
     counts = dict(row_counts(warehouse).collect())
     logger.info("rows after the rebuild: %s", counts)
     return NightlyRun(load, counts)

@@ -4,7 +4,7 @@ Each takes a data folder, works on a private warehouse that starts from the fold
 returns what it stored there. See :mod:`meterhouse.sources.trial`.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ from meterhouse.schemas import (
 from meterhouse.scratch import lookup_table, materialize
 from meterhouse.sources.feed import FeedTable
 from meterhouse.sources.inputs import read_for_parsing, read_input, read_trips
-from meterhouse.sources.trial import TRIAL_TIME, trial_warehouse
+from meterhouse.sources.trial import EARLIER_TRIAL_TIME, TRIAL_TIME, trial_warehouse
 from meterhouse.sources.warehouse import Warehouse, run_id_of
 
 _START_DATE = f"CAST({START} AS DATE) AS dt"
@@ -243,12 +243,10 @@ def check_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(warehouse)
 
 
-def refresh_changed_days(
-    spark: SparkSession, data_dir: str, last_rebuild: datetime = datetime(2024, 4, 1, 7, 0)
-) -> DataFrame:
+def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after a batch; ``refreshed_at`` shows which days had to be redone."""
     warehouse = trial_warehouse(spark, data_dir, "stg_trips")
-    rebuild.rebuild(warehouse, last_rebuild)
+    rebuild.rebuild(warehouse, EARLIER_TRIAL_TIME)
     rebuild.upsert_and_refresh(warehouse, read_input(spark, data_dir, "raw_trips"), TRIAL_TIME)
     return warehouse.read(DAILY_KPIS)
 
@@ -260,6 +258,14 @@ def source_to_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DAILY_KPIS)
 
 
+def refresh_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table after a nightly run that rebuilds only the days its load wrote to."""
+    warehouse = trial_warehouse(spark, data_dir, "stg_trips", "ingestion_state")
+    rebuild.rebuild(warehouse, EARLIER_TRIAL_TIME)
+    run_nightly(warehouse, _feed(spark, data_dir), TRIAL_TIME, incremental=True)
+    return warehouse.read(DAILY_KPIS)
+
+
 def publish_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each of the twelve dashboard datasets after storing them all."""
     output = trial_warehouse(spark, data_dir)

@@ -7,13 +7,11 @@ from meterhouse.functions.arithmetic import ratio
 from meterhouse.operators.changes import DIFFERS, REVENUE_DELTA, pair_versions
 from meterhouse.operators.json_text import read_layout
 from meterhouse.operators.matching import possible_matches
+from meterhouse.operators.ordering import in_blocks
 from meterhouse.operators.records import latest_versions, open_pages, read_bodies, type_fields
 from meterhouse.schemas import START, TRIP_FIELDS
 from meterhouse.scratch import lookup_table, materialize
 
-# A run's pages are put in order in stretches of this many records.
-_OFFSET_BLOCK = 1_000_000
-
 
 def field_drift(feed: DataFrame) -> DataFrame:
     """Each top-level field and JSON type that a dataset sends, how often and since when.
@@ -106,7 +104,8 @@ def audit_runs(pages: DataFrame) -> DataFrame:
         "page_offset + page_limit AS next_offset",
         "records AS last_records",
     )
-    blocks = _chain(stretches, ["run_id", f"page_offset DIV {_OFFSET_BLOCK}"])
+    # A long run is put in order block by block, and then its blocks are.
+    blocks = _chain(in_blocks(stretches, ["run_id", "page_offset", "page_id"]), ["run_id", "block"])
     runs = _chain(blocks, ["run_id"]).withColumn("gaps", F.expr("gaps + if(page_offset > 0, 1, 0)"))
     outcome = """CASE
         WHEN bad_pages > 0 THEN 'failed'
@@ -127,7 +126,7 @@ def _chain(stretches: DataFrame, group: list[str]) -> DataFrame:
     order = "page_offset, page_id"
     expected = f"lag(next_offset) OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
     linked = stretches.selectExpr("*", f"page_offset > {expected} AS after_gap")
-    return linked.groupBy(*map(F.expr, group)).agg(
+    return linked.groupBy(*group).agg(
         F.expr("min(page_offset) AS page_offset"),
         F.expr(f"min_by(page_id, struct({order})) AS page_id"),
         *(F.expr(f"sum({name}) AS {name}") for name in ("pages", "bad_pages", "records")),

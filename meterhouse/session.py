@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def session_builder(app_name: str = "meterhouse") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs; master and sizing are the caller's."""
@@ -21,6 +23,8 @@ def session_builder(app_name: str = "meterhouse") -> SparkSession.Builder:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

@@ -2,11 +2,11 @@
 
 import gzip
 import json
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from itertools import count, pairwise
+from http.client import HTTPException
+from typing import NamedTuple
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
@@ -24,6 +24,15 @@ class SourceError(RuntimeError):
     """A request failed, timed out or was not answered with a list of records."""
 
 
+class Span(NamedTuple):
+    """The records that start in ``(after, until]``, from one offset to another or to the end."""
+
+    after: datetime
+    until: datetime
+    first_offset: int = 0
+    end_offset: int | None = None
+
+
 def send_over_https(request: Request, timeout: float) -> str:
     """The response body; any status other than success raises."""
     with urlopen(request, timeout=timeout) as response:
@@ -54,40 +63,43 @@ class OpenDataService:
         return answer[0].get("last_start") if answer else None
 
     def spans(
-        self, dataset: str, after: datetime, until: datetime | None, records_per_span: int
-    ) -> Iterator[tuple[datetime, datetime]]:
-        """Spans ``(after, until]`` that cover the records published so far, without overlap.
+        self, dataset: str, after: datetime, until: datetime | None, pages: int
+    ) -> Iterator[Span]:
+        """Spans of about ``pages`` pages at most that cover the records published so far.
 
-        Only days that hold records get spans, and a busy day gets several. The last span ends at
-        the newest start, so trips that begin during the scan wait for the next one.
+        The time is halved until its records are few enough, so busy hours get short spans and
+        empty years none. The last span ends at the newest start: trips that begin during the
+        scan wait for the next one.
         """
-        bounds = f"min({START}) AS first_start, max({START}) AS last_start"
-        query = {
-            "$select": f"date_trunc_ymd({START}) AS start_day, {bounds}, count(*) AS records",
-            "$where": _starts_between(after, until),
-            "$group": "start_day",
-            "$order": "start_day",
-        }
-        for _, _, days in self._all_pages(dataset, query):
-            for day in days:
-                first = _wall_clock(day["first_start"]) - _TICK
-                ticks = (_wall_clock(day["last_start"]) - first) // _TICK
-                parts = min(ticks, math.ceil(int(day["records"]) / records_per_span))
-                yield from pairwise(first + _TICK * (ticks * n // parts) for n in range(parts + 1))
-
-    def pages(self, dataset: str, after: datetime, until: datetime) -> Iterator[tuple[int, str]]:
+        extent = f"min({START}) AS first_start, max({START}) AS last_start, count(*) AS records"
+        _, [found] = self._get(dataset, {"$select": extent, "$where": _between(after, until)})
+        records, most = int(found["records"]), pages * self.page_size
+        if records == 0:
+            return
+        first, last = _wall_clock(found["first_start"]), _wall_clock(found["last_start"])
+        if records > most and first < last:
+            middle = first + (last - first) // _TICK // 2 * _TICK
+            yield from self.spans(dataset, after, middle, pages)
+            yield from self.spans(dataset, middle, last, pages)
+            return
+        # Records of one instant can only be shared out by offset. Each share reads a page into
+        # the next, in case newly published records push some of its own across the border.
+        for offset in range(0, records, most):
+            end = offset + most + self.page_size if offset + most < records else None
+            yield Span(after, last, offset, end)
+
+    def pages(self, dataset: str, span: Span) -> Iterator[tuple[int, str]]:
         """The offset and body of each page of a span, in an order without ties."""
         order = f"{START}, trip_id, {self.sequence_field or ':id'}"
-        query = {"$where": _starts_between(after, until), "$order": order}
-        return ((offset, body) for offset, body, _ in self._all_pages(dataset, query))
-
-    def _all_pages(self, dataset: str, query: dict) -> Iterator[tuple[int, str, list[dict]]]:
-        for offset in count(0, self.page_size):
+        query = {"$where": _between(span.after, span.until), "$order": order}
+        offset = span.first_offset
+        while span.end_offset is None or offset < span.end_offset:
             page = {"$limit": self.page_size, "$offset": offset}
             body, records = self._get(dataset, query | page)
             if not records:
                 return
-            yield offset, body, records
+            yield offset, body
+            offset += len(records)
 
     def _get(self, dataset: str, query: dict) -> tuple[str, list[dict]]:
         url = f"https://{self.domain}/resource/{quote(dataset, safe='')}.json?{urlencode(query)}"
@@ -97,7 +109,7 @@ class OpenDataService:
         try:
             body = self.send(request, self.timeout)
             records = json.loads(body, parse_constant=_reject)
-        except (OSError, ValueError) as error:
+        except (OSError, EOFError, HTTPException, ValueError) as error:
             raise SourceError(f"GET {url} failed: {error}") from error
         if not isinstance(records, list) or not all(isinstance(item, dict) for item in records):
             raise SourceError(f"GET {url} did not return a list of records")
@@ -112,7 +124,7 @@ def _wall_clock(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=None)
 
 
-def _starts_between(after: datetime, until: datetime | None) -> str:
+def _between(after: datetime, until: datetime | None) -> str:
     bounds = ((">", after), ("<=", until))
     return " AND ".join(
         f"{START} {sign} '{moment.isoformat(timespec='milliseconds')}'"

@@ -23,7 +23,7 @@ from meterhouse.schemas import START, TRIP_FIELDS
 from meterhouse.scratch import materialize
 from meterhouse.sources import open_data
 from meterhouse.sources.feed import WINDOW
-from meterhouse.sources.open_data import PAGE_SIZE, OpenDataService
+from meterhouse.sources.open_data import PAGE_SIZE, OpenDataService, Span
 
 # The request code is sent along with the tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(open_data)
@@ -45,13 +45,13 @@ class PagedSource:
         service: OpenDataService,
         datasets: Sequence[str],
         connections: int = 8,
-        pages_per_span: int = 10,
+        pages_per_span: int = 4,
     ):
         self._spark = spark
         self._service = service
         self._datasets = datasets
         self._connections = connections
-        self._records_per_span = pages_per_span * service.page_size
+        self._pages_per_span = pages_per_span
 
     def datasets(self) -> DataFrame:
         return named_datasets(self._spark, self._datasets)
@@ -79,15 +79,17 @@ class PagedSource:
         )
 
     def _spans(self, windows: DataFrame) -> DataFrame:
-        service, size = self._service, self._records_per_span
+        service, pages = self._service, self._pages_per_span
 
         def plan(dataset, window_start, window_end):
-            for span_no, span in enumerate(service.spans(dataset, window_start, window_end, size)):
-                yield dataset, window_start, span_no, *span
+            base_no = 0
+            for span in service.spans(dataset, window_start, window_end, pages):
+                base_no += _NUMBERS_PER_SPAN if span.first_offset == 0 else 0
+                yield dataset, window_start, base_no, *span
 
         schema = (
-            "dataset string, window_start timestamp_ntz, span_no bigint, "
-            "after timestamp_ntz, until timestamp_ntz"
+            "dataset string, window_start timestamp_ntz, base_no bigint, "
+            "after timestamp_ntz, until timestamp_ntz, first_offset bigint, end_offset bigint"
         )
         asked = windows.where("window_start IS NOT NULL").select(*WINDOW)
         # Written down, so that a retried task reads the same span as the one it replaces.
@@ -96,9 +98,9 @@ class PagedSource:
     def _pages(self, spans: DataFrame) -> DataFrame:
         service = self._service
 
-        def download(dataset, window_start, span_no, after, until):
-            for offset, page in service.pages(dataset, after, until):
-                yield dataset, window_start, span_no * _NUMBERS_PER_SPAN + offset, page
+        def download(dataset, window_start, base_no, **span):
+            for offset, page in service.pages(dataset, Span(**span)):
+                yield dataset, window_start, base_no + offset, page
 
         schema = "dataset string, window_start timestamp_ntz, first_no bigint, page string"
         return _for_each(spans.repartition(self._connections), download, schema)

@@ -43,13 +43,11 @@ class Part:
     replaced: frozenset[date | None] = frozenset()
 
     def to_json(self) -> dict:
-        days = sorted((day and day.isoformat() for day in self.replaced), key=str)
-        return {"folder": self.folder, "adopted": self.adopted, "replaced": days}
+        return {"folder": self.folder, "adopted": self.adopted, "replaced": _texts(self.replaced)}
 
     @classmethod
     def from_json(cls, entry: dict) -> "Part":
-        days = frozenset(day and date.fromisoformat(day) for day in entry["replaced"])
-        return cls(entry["folder"], entry["adopted"], days)
+        return cls(entry["folder"], entry["adopted"], _dates(entry["replaced"]))
 
 
 @dataclass(frozen=True)
@@ -57,7 +55,8 @@ class Table:
     """One unchanging version of a stored table.
 
     The ``with_`` methods write any data and return the table as it would become. Other readers
-    see that only after :meth:`publish`.
+    see that only after :meth:`publish`. Until then ``changed`` gathers the days that differ, or is
+    ``None`` if any may. A derived table can note the version it was ``built_from``.
     """
 
     spec: TableSpec
@@ -65,6 +64,8 @@ class Table:
     version: int
     columns: Mapping[str, str]
     parts: tuple[Part, ...] = ()
+    built_from: int | None = None
+    changed: frozenset[date | None] | None = frozenset()
 
     @classmethod
     def open(cls, spec: TableSpec, location: Location) -> "Table":
@@ -72,19 +73,34 @@ class Table:
         latest = (location / "_versions").last_name("*.json")
         if latest is None:
             return cls(spec, location, 0, spec.columns)
-        stored = json.loads((location / "_versions" / latest).read_text())
+        version = int(latest.removesuffix(".json"))
+        stored = json.loads(_version_file(location, version).read_text())
         parts = tuple(map(Part.from_json, stored["parts"]))
-        return cls(spec, location, int(latest.removesuffix(".json")), stored["columns"], parts)
+        return cls(spec, location, version, stored["columns"], parts, stored["built_from"])
 
     def publish(self) -> "Table":
         """Make this the version that readers get, in one step."""
-        version = self.version + 1
-        stored = {"columns": dict(self.columns), "parts": [part.to_json() for part in self.parts]}
+        stored = {
+            "columns": dict(self.columns),
+            "parts": [part.to_json() for part in self.parts],
+            "built_from": self.built_from,
+            "changed": None if self.changed is None else _texts(self.changed),
+        }
         try:
-            (self.location / "_versions" / f"{version:010}.json").create_text(json.dumps(stored))
+            _version_file(self.location, self.version + 1).create_text(json.dumps(stored))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.spec.name} changed while this job ran") from error
-        return replace(self, version=version)
+        return replace(self, version=self.version + 1, changed=frozenset())
+
+    def changed_since(self, version: int) -> Days | None:
+        """The days in which this version may differ from an earlier one; ``None`` for all."""
+        days = frozenset()
+        for later in range(version + 1, self.version + 1):
+            changed = json.loads(_version_file(self.location, later).read_text())["changed"]
+            if changed is None:
+                return None
+            days |= _dates(changed)
+        return days
 
     @property
     def exists(self) -> bool:
@@ -109,20 +125,22 @@ class Table:
 
     def emptied(self) -> "Table":
         """No rows, and the columns of the spec whatever was stored before."""
-        return replace(self, columns=self.spec.columns, parts=())
+        return self._anew(self.spec.columns)
 
     def with_rows(self, rows: DataFrame, clustered: bool = False) -> "Table":
         """Only these rows. If they are ``clustered`` by day already, they are not shuffled."""
-        return replace(self, parts=(self._write(rows, clustered),))
+        return self._anew(self.columns, self._write(rows, clustered))
 
     def with_days(self, days: Days, rows: DataFrame, clustered: bool = False) -> "Table":
         """These rows in place of all rows of ``days``. Other days keep their files."""
         kept = [replace(part, replaced=part.replaced.union(days)) for part in self.parts]
-        return replace(self, parts=(*self._compacted(kept), self._write(rows, clustered)))
+        parts = (*self._compacted(kept), self._write(rows, clustered))
+        changed = None if self.changed is None else self.changed.union(days)
+        return replace(self, parts=parts, changed=changed)
 
     def with_added_rows(self, rows: DataFrame) -> "Table":
         """The stored rows and these."""
-        return self.with_days((), rows)
+        return replace(self.with_days((), rows), changed=None)
 
     def with_columns(self, columns: Mapping[str, str]) -> "Table":
         """Add the columns that are absent; stored rows read null in them.
@@ -141,7 +159,7 @@ class Table:
         """
         files = Location(self.location.spark, path)
         columns = columns or dict(files.spark.read.parquet(path).dtypes)
-        return replace(self, columns=columns, parts=(Part(files.uri, adopted=True),))
+        return self._anew(columns, Part(files.uri, adopted=True))
 
     def unused_folders(self) -> list[str]:
         """The table's own folders that this version does not read, for a retention job."""
@@ -149,6 +167,9 @@ class Table:
         names = self.location.names("rows-*")
         return [(self.location / name).path for name in names if name not in used]
 
+    def _anew(self, columns: Mapping[str, str], *parts: Part) -> "Table":
+        return replace(self, columns=columns, parts=parts, built_from=None, changed=None)
+
     @property
     def _day(self) -> str | None:
         dated_by = self.spec.dated_by
@@ -196,3 +217,15 @@ class Table:
             return parts
         small = sorted(own, key=lambda part: (self.location / part.folder).size())[: len(own) // 2]
         return [*(part for part in parts if part not in small), self._write(self._read(small))]
+
+
+def _version_file(table: Location, version: int) -> Location:
+    return table / "_versions" / f"{version:010}.json"
+
+
+def _texts(days: Days) -> list[str | None]:
+    return sorted((day and day.isoformat() for day in days), key=str)
+
+
+def _dates(texts: list[str | None]) -> frozenset[date | None]:
+    return frozenset(text and date.fromisoformat(text) for text in texts)

@@ -13,8 +13,9 @@ from meterhouse.scratch import scratch_folder
 from meterhouse.sources.inputs import INPUTS, input_path
 from meterhouse.sources.warehouse import Warehouse
 
-# Trial runs stamp their rows with a fixed time, so that two of them can be compared.
+# Trial runs stamp their rows with fixed times, so that two of them can be compared.
 TRIAL_TIME = datetime(2024, 5, 10, 6, 0)
+EARLIER_TRIAL_TIME = datetime(2024, 4, 1, 7, 0)
 
 _BECOMES: Mapping[str, TableSpec] = {
     "stg_trips": STAGING,

@@ -2,5 +2,6 @@
 
 Each takes a streaming DataFrame from any source and keeps a table current. Progress is saved in
 the warehouse, so a restarted job resumes where it stopped, and a batch that is delivered twice
-changes nothing. No job has a watermark: a trip counts however late it comes.
+changes nothing. No job has a watermark: a trip counts however late it comes. Spark's state holds
+only totals; whatever has to be remembered of single records lies in tables.
 """

@@ -13,7 +13,7 @@ from meterhouse.plans.upsert import prepare_upsert
 from meterhouse.schemas import STAGING, STREAM_VERSION, TRIP_FIELDS
 from meterhouse.session import cached, run_together
 from meterhouse.sources.warehouse import Warehouse
-from meterhouse.streaming.running import for_each_batch, start
+from meterhouse.streaming.running import start
 
 
 def start_ingest(
@@ -27,7 +27,7 @@ def start_ingest(
     def load(records: DataFrame, batch_id: int) -> None:
         ingest_batch(warehouse, records, batch_id, clock())
 
-    return start(for_each_batch(feed, warehouse, STAGING, load), warehouse, STAGING.name, interval)
+    return start(feed, warehouse, STAGING, load, interval)
 
 
 def ingest_batch(

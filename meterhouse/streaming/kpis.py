@@ -11,7 +11,7 @@ from meterhouse.operators.records import latest_versions, type_fields
 from meterhouse.plans.upsert import prepare_upsert
 from meterhouse.schemas import HOURLY_KPIS, PAYMENT_KPIS, START, TableSpec
 from meterhouse.sources.warehouse import Warehouse
-from meterhouse.streaming.running import for_each_batch, keep_totals, start
+from meterhouse.streaming.running import keep_totals, start
 
 ZONE_DEMAND = TableSpec(
     "zone_demand",
@@ -68,8 +68,7 @@ def start_payment_kpis(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         apply_payments(warehouse, batch)
 
-    writer = for_each_batch(deliveries, warehouse, PAYMENT_KPIS, apply)
-    return start(writer, warehouse, PAYMENT_KPIS.name, interval)
+    return start(deliveries, warehouse, PAYMENT_KPIS, apply, interval)
 
 
 def apply_payments(warehouse: Warehouse, batch: DataFrame) -> None:

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.operators.quantiles import P99, quantile_with_overall
 from meterhouse.operators.records import read_bodies, type_fields
-from meterhouse.schemas import START, TableSpec, casts, ddl
+from meterhouse.schemas import START, TableSpec, casts
 from meterhouse.scratch import lookup_table
+from meterhouse.sources.table import Days, Table
 from meterhouse.sources.warehouse import Warehouse
-from meterhouse.streaming.running import keep_totals, start
+from meterhouse.streaming.running import start_by_day
 
 # An area needs this many past totals for a threshold of its own.
 MIN_AREA_HISTORY = 100
@@ -25,8 +26,17 @@ PREMIUM_ALERTS = TableSpec(
         "trip_total": "decimal(10,2)",
         "threshold": "decimal(10,2)",
         "basis": "string",
+        "received_at": "timestamp_ntz",
     },
     key=("arrival_no",),
+    dated_by="received_at",
+)
+
+RECORD_LAGS = TableSpec(
+    "record_lags",
+    {"record_no": "bigint", "dataset": "string", "published_date": "date", "lag": "bigint"},
+    key=("record_no",),
+    dated_by="published_date",
 )
 
 FEED_LATENESS = TableSpec(
@@ -50,15 +60,14 @@ def start_premium_alerts(
 ) -> StreamingQuery:
     """Alert on each flat text record whose total is above the P99 of its pickup area's history.
 
-    Areas with little history, and records without an area, use the P99 of all ``history``. Alerts
-    are only ever added, so they go to Spark's own exactly-once file sink.
+    Areas with little history, and records without an area, use the P99 of all ``history``.
     """
     area = "pickup_community_area"
     limits = quantile_with_overall(history, area, "trip_total", P99)
     overall = limits.selectExpr("max(overall_quantile)").first()[0]
     own = limits.where(f"observations >= {MIN_AREA_HISTORY}").select(area, "quantile")
     keyed = deliveries.where("trip_id IS NOT NULL")
-    typed = type_fields(keyed.select("arrival_no", "trip_id", area, "trip_total"))
+    typed = type_fields(keyed.select("arrival_no", "trip_id", area, "trip_total", "received_at"))
     judged = typed.join(lookup_table(own), area, "left").withColumns(
         {
             "threshold": F.coalesce("quantile", F.lit(overall)),
@@ -66,15 +75,11 @@ def start_premium_alerts(
         }
     )
     alerts = judged.where("trip_total > threshold").selectExpr(*casts(PREMIUM_ALERTS.columns))
-    folder = (warehouse.root / PREMIUM_ALERTS.name).path
-    writer = alerts.dropDuplicates(["arrival_no"]).writeStream.format("parquet")
-    return start(writer.option("path", folder), warehouse, PREMIUM_ALERTS.name, interval)
 
+    def store(raised: DataFrame, days: Days) -> None:
+        _with_unseen(warehouse.table(PREMIUM_ALERTS), raised, days).publish()
 
-def read_premium_alerts(warehouse: Warehouse) -> DataFrame:
-    """The alerts of all finished batches."""
-    folder = warehouse.root / PREMIUM_ALERTS.name
-    return warehouse.spark.read.schema(ddl(PREMIUM_ALERTS.columns)).parquet(folder.path)
+    return start_by_day(alerts, warehouse, PREMIUM_ALERTS, store, interval)
 
 
 def start_feed_lateness(
@@ -88,12 +93,25 @@ def start_feed_lateness(
     lags = type_fields(read_bodies(feed, [START])).selectExpr(
         "record_no", "dataset", "CAST(published_at AS DATE) AS published_date", f"{lag} AS lag"
     )
-    days = lags.dropDuplicates(["record_no"]).groupBy(*FEED_LATENESS.key)
-    lateness = days.agg(
+
+    def store(arrived: DataFrame, days: Days) -> None:
+        seen = _with_unseen(warehouse.table(RECORD_LAGS), arrived, days).publish()
+        warehouse.table(FEED_LATENESS).with_days(days, _lateness(seen.read(days))).publish()
+
+    return start_by_day(lags, warehouse, FEED_LATENESS, store, interval)
+
+
+def _lateness(lags: DataFrame) -> DataFrame:
+    return lags.groupBy(*FEED_LATENESS.key).agg(
         F.expr("count(*) AS records"),
         F.expr("count_if(lag IS NULL) AS undated_records"),
         F.expr(f"count_if(lag > {_DAY_SECONDS}) AS late_1d"),
         F.expr(f"count_if(lag > {3 * _DAY_SECONDS}) AS late_3d"),
         F.expr("max(lag) AS max_lag_seconds"),
     )
-    return keep_totals(lateness, warehouse, FEED_LATENESS, interval)
+
+
+def _with_unseen(table: Table, rows: DataFrame, days: Days) -> Table:
+    """Add each row once. A repeat is an exact copy, so only its own day has to be searched."""
+    key = list(table.spec.key)
+    return table.with_added_rows(rows.distinct().join(table.read(days), key, "left_anti"))

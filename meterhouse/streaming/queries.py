@@ -44,7 +44,7 @@ def stream_premium_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     deliveries, history = replay_input(spark, data_dir, "raw_trips"), read_trips(spark, data_dir)
     monitors.start_premium_alerts(deliveries, history, warehouse).awaitTermination()
-    return monitors.read_premium_alerts(warehouse)
+    return warehouse.read(monitors.PREMIUM_ALERTS).drop("received_at")
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,23 +4,15 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.plans.upsert import merge_into_days
 from meterhouse.schemas import TableSpec, ddl
 from meterhouse.scratch import materialized, scratch_folder
-from meterhouse.session import set_default
 from meterhouse.sources.inputs import INPUTS, input_path, read_input
+from meterhouse.sources.table import Days
 from meterhouse.sources.warehouse import Warehouse
 
-# Some jobs remember every record they have seen, so state is kept on disk and not on the heap.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _FILES_PER_REPLAYED_BATCH = 4
 
 
@@ -49,30 +41,44 @@ def replay_input(spark: SparkSession, data_dir: str, name: str, batches: int = 3
 
 
 def start(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None = None
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: TableSpec,
+    apply: Callable[[DataFrame, int], None],
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Start a job with its progress saved under ``name``.
+    """Start the job that keeps ``table`` by handing each batch, with its number, to ``apply``.
 
     With an ``interval`` such as '1 minute' it keeps running; without, it stops once it has caught
     up, which suits a scheduler.
     """
-    for key, value in _STATE_STORE.items():
-        set_default(warehouse.spark, key, value)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = warehouse.root / "streams" / name
-    return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+    if not warehouse.table(table).exists:
+        warehouse.table(table).publish()
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", (warehouse.root / "streams" / table.name).path)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
+    )
 
 
-def for_each_batch(
+def start_by_day(
     stream: DataFrame,
     warehouse: Warehouse,
     table: TableSpec,
-    apply: Callable[[DataFrame, int], None],
-) -> DataStreamWriter:
-    """A writer that hands each batch to ``apply``, once the table it keeps has been created."""
-    if not warehouse.table(table).exists:
-        warehouse.table(table).publish()
-    return stream.writeStream.outputMode("update").foreachBatch(apply)
+    store: Callable[[DataFrame, Days], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """:func:`start` for a job that needs each batch computed once, with the days it falls on."""
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        with materialized(batch) as rows:
+            dates = rows.selectExpr(f"CAST({table.dated_by} AS DATE)").distinct()
+            if days := [row[0] for row in dates.collect()]:
+                store(rows, days)
+
+    return start(stream, warehouse, table, apply, interval)
 
 
 def keep_totals(
@@ -84,10 +90,7 @@ def keep_totals(
     a second time is harmless.
     """
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        with materialized(changed) as rows:
-            dates = rows.selectExpr(f"CAST({table.dated_by} AS DATE)").distinct()
-            if days := [row[0] for row in dates.collect()]:
-                merge_into_days(warehouse.table(table), days, rows).publish()
+    def store(changed: DataFrame, days: Days) -> None:
+        merge_into_days(warehouse.table(table), days, changed).publish()
 
-    return start(for_each_batch(totals, warehouse, table, store), warehouse, table.name, interval)
+    return start_by_day(totals, warehouse, table, store, interval)

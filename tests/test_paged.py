@@ -6,7 +6,6 @@ import json
 import re
 import sys
 from datetime import datetime
-from itertools import groupby
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
@@ -16,7 +15,7 @@ from pyspark import cloudpickle
 from meterhouse.plans.ingest import ingest, plan_windows
 from meterhouse.schemas import STAGING, START, STATE
 from meterhouse.sources import open_data
-from meterhouse.sources.open_data import OpenDataService, SourceError
+from meterhouse.sources.open_data import OpenDataService, SourceError, Span
 from meterhouse.sources.paged import PagedSource, number_pages
 from tests.support import RUN_TIME, rows, trip
 
@@ -41,12 +40,9 @@ class Publisher:
             return json.dumps([{"last_start": found[-1][START]} if found else {}])
         bounds = dict(re.findall(r"(>|<=) '(.*?)'", query["$where"]))
         found = [record for record in found if bounds[">"] < record[START] <= bounds.get("<=", "9")]
-        if "$group" in query:
-            days = (list(day) for _, day in groupby(found, lambda record: record[START][:10]))
-            found = [
-                {"first_start": day[0][START], "last_start": day[-1][START], "records": len(day)}
-                for day in days
-            ]
+        if "$select" in query:
+            ends = {"first_start": found[0][START], "last_start": found[-1][START]} if found else {}
+            return json.dumps([ends | {"records": str(len(found))}])
         return json.dumps(found[int(query["$offset"]) :][: int(query["$limit"])])
 
 
@@ -64,26 +60,41 @@ def served_ids(pages) -> list[str]:
 
 def test_pages_are_requested_until_one_is_empty():
     publisher = Publisher([published(name) for name in "abcd"])
-    assert served_ids(service(publisher).pages("cabs", MARCH, MAY)) == list("abcd")
+    assert served_ids(service(publisher).pages("cabs", Span(MARCH, MAY))) == list("abcd")
     assert [query["$offset"] for query in publisher.queries] == ["0", "2", "4"]
 
 
 def test_a_record_published_during_the_scan_makes_no_other_get_lost():
     publisher = Publisher([published(name) for name in "bcde"])
-    pages = service(publisher).pages("cabs", MARCH, MAY)
+    pages = service(publisher).pages("cabs", Span(MARCH, MAY))
     first = next(pages)
     publisher.records.append(published("a"))
     assert set(served_ids([first, *pages])) == set("bcde")
 
 
-def test_spans_cover_every_record_once_and_skip_empty_days():
+def test_spans_cover_every_record_once_and_skip_empty_years():
     records = [published(hour, hour=hour) for hour in range(9)]
-    records += [trip("future", "2042-01-01T00:00:00.000")] * 5
+    records += [trip("future", "2042-01-01T00:00:00.000")]
     api = service(Publisher(records))
-    spans = list(api.spans("cabs", MARCH, None, records_per_span=3))
-    assert len(spans) == 4
-    served = [trip_id for span in spans for trip_id in served_ids(api.pages("cabs", *span))]
-    assert served == [record["trip_id"] for record in records]
+    served = [served_ids(api.pages("cabs", span)) for span in api.spans("cabs", MARCH, None, 2)]
+    assert all(0 < len(ids) <= 4 for ids in served)
+    assert sum(served, []) == [record["trip_id"] for record in records]
+
+
+def test_a_crowded_instant_is_shared_out_and_survives_a_new_record():
+    publisher = Publisher([published(name) for name in "bcdefghijk"])
+    api = service(publisher)
+    first, *others = api.spans("cabs", MARCH, None, 2)
+    served = [served_ids(api.pages("cabs", span)) for span in others]
+    publisher.records.append(published("a"))
+    served.append(served_ids(api.pages("cabs", first)))
+    assert len(served) == 3 and set(sum(served, [])) == set("abcdefghijk")
+
+
+def test_a_service_that_sends_short_pages_loses_nothing():
+    publisher = Publisher([published(name) for name in "abc"])
+    api = service(lambda *request: json.dumps(json.loads(publisher(*request))[:1]))
+    assert served_ids(api.pages("cabs", Span(MARCH, MAY))) == list("abc")
 
 
 def test_requests_use_https_the_timeout_and_a_token_header(monkeypatch):
@@ -112,7 +123,7 @@ def test_a_failed_request_raises(outcome):
         return outcome
 
     with pytest.raises(SourceError) as raised:
-        list(service(send).pages("cabs", MARCH, MAY))
+        list(service(send).pages("cabs", Span(MARCH, MAY)))
     assert TOKEN not in str(raised.value)
 
 

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from meterhouse.plans.rebuild import extend_fact, rebuild, rebuild_fact, upsert_and_refresh
+from meterhouse.plans.rebuild import extend_fact, rebuild, rebuild_fact, refresh, upsert_and_refresh
 from meterhouse.plans.upsert import upsert_batch
 from meterhouse.quality.tables import BrokenKeyError, reconcile
 from meterhouse.schemas import DAILY_KPIS, FACT, HOURLY_KPIS, STAGING
@@ -108,6 +108,24 @@ def test_a_stopped_rebuild_is_completed_by_running_it_again(spark, built):
     assert statuses(built) == {"ok"}
 
 
+def test_a_refresh_catches_up_with_every_load_since_even_across_a_stop(spark, built):
+    upsert_batch(built, batch(spark, CORRECTIONS[1:3]), LATER_RUN_TIME)
+    upsert_batch(built, batch(spark, CORRECTIONS[3:]), LATER_RUN_TIME)
+    with stop_before_publishing(HOURLY_KPIS), pytest.raises(Stopped):
+        refresh(built, LATER_RUN_TIME)
+    refresh(built, LATER_RUN_TIME)
+    assert rows(built.read(DAILY_KPIS), "dt", "revenue_total", "refreshed_at") == REFRESHED
+    assert statuses(built) == {"ok"}
+
+    version = built.table(FACT).version
+    refresh(built, LATER_RUN_TIME)
+    assert built.table(FACT).version == version
+
+    built.table(STAGING).with_rows(frame(spark, "stg_trips", [trip("only")])).publish()
+    refresh(built, LATER_RUN_TIME)
+    assert rows(built.read(DAILY_KPIS), "dt", "trips") == [(date(2024, 4, 2), 1)]
+
+
 def test_reconciling_refuses_tables_with_repeated_keys(built):
     daily = built.table(DAILY_KPIS)
     daily.with_added_rows(daily.read()).publish()

@@ -15,7 +15,7 @@ from meterhouse.sources.inputs import INPUTS
 from meterhouse.streaming.ingest import ingest_batch
 from meterhouse.streaming.jobs import STREAM_JOBS
 from meterhouse.streaming.kpis import COUNTED_PAYMENTS, ZONE_DEMAND
-from meterhouse.streaming.monitors import FEED_LATENESS, read_premium_alerts
+from meterhouse.streaming.monitors import FEED_LATENESS, PREMIUM_ALERTS
 from meterhouse.streaming.running import watch_folder
 from tests.support import (
     LATER_RUN_TIME,
@@ -129,9 +129,9 @@ def test_an_alert_is_raised_once_against_the_right_threshold(spark, warehouse, d
     warehouse.table(FACT).with_rows(fact_of(spark, history)).publish()
     first = arrival(1, "a", pickup=1, total="99.01")
     deliver("premium-alerts", first, arrival(2, "b", pickup=2, total=500))
-    forget_first_batch_was_done(warehouse, "premium_alerts")
+    forget_first_batch_was_done(warehouse, PREMIUM_ALERTS.name)
     deliver("premium-alerts", first, arrival(3, "a", total=501), arrival(4, None, total=900))
-    alerts = rows(read_premium_alerts(warehouse), "arrival_no", "threshold", "basis")
+    alerts = rows(warehouse.read(PREMIUM_ALERTS), "arrival_no", "threshold", "basis")
     assert alerts == [(1, 99, "area"), (3, 500, "overall")]
 
 
