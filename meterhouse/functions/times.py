@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
+from itertools import groupby
 
 
 def time_literal(moment: datetime) -> str:
@@ -20,7 +21,14 @@ def month_of(day: str) -> str:
 
 
 def is_one_of(day: str, days: Collection[date | None]) -> str:
-    """Whether a date is in ``days``, where ``None`` stands for a null date. Never null."""
-    listed = ", ".join(f"DATE '{known.isoformat()}'" for known in sorted(set(days) - {None}))
-    matches = f"{day} IN ({listed})" if listed else "false"
-    return f"({day} IS NULL OR {matches})" if None in days else f"({day} IS NOT NULL AND {matches})"
+    """Whether a date is in ``days``, where ``None`` stands for a null date. Never null.
+
+    Consecutive days become ranges, on which Parquet can skip data even if the test is negated.
+    """
+    known = sorted(set(days) - {None})
+    tests = []
+    for _, run in groupby(enumerate(known), lambda entry: entry[1].toordinal() - entry[0]):
+        first, *rest = (f"DATE '{member.isoformat()}'" for _, member in run)
+        tests.append(f"{day} >= {first} AND {day} <= {rest[-1]}" if rest else f"{day} = {first}")
+    listed = f"({' OR '.join(tests) or 'false'})"
+    return f"({day} IS NULL OR {listed})" if None in days else f"({day} IS NOT NULL AND {listed})"

@@ -21,13 +21,16 @@ logger = logging.getLogger(__name__)
 
 
 class RowCounts(NamedTuple):
+    """A day's rows with a new key, its rows with a known key, and the old rows that it lost."""
+
     inserted: int
     replaced: int
+    removed: int
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """A table ``before`` and ``after`` a merge, and the rows that went into each rewritten day."""
+    """A table ``before`` and ``after`` a merge, and what happened on each day it changed."""
 
     before: Table
     after: Table
@@ -56,7 +59,7 @@ def prepare_upsert(table: Table, rows: DataFrame, version: str | None = None) ->
     With a ``version`` column, a row replaces only one whose version is lower or null.
 
     A correction can move a row to another day, so the old days are found by scanning the stored
-    keys alone. Only those days and the new ones are then read in full and rewritten.
+    keys alone. Only days that lose a row are then rewritten; the others are added to.
     """
     key, day = list(table.spec.key), f"CAST({table.spec.dated_by} AS DATE)"
     stored = f"named_struct('day', {day}, 'version', {version or 0}) AS stored"
@@ -71,22 +74,24 @@ def prepare_upsert(table: Table, rows: DataFrame, version: str | None = None) ->
         days = _count_by_day(matched, day)
         if not days:
             return Upsert(table, table, {})
-        return Upsert(table, merge_into_days(table, days, batch), days)
+        losing = [day for day, counts in days.items() if counts.removed]
+        return Upsert(table, merge_into_days(table, losing, batch, adding_to=days), days)
 
 
-def merge_into_days(table: Table, days: Days, rows: DataFrame) -> Table:
+def merge_into_days(table: Table, days: Days, rows: DataFrame, adding_to: Days = ()) -> Table:
     """Rewrite ``days`` with ``rows`` in place of the stored rows that have their keys."""
     key = list(table.spec.key)
     kept = table.read(days).join(rows.select(*key), key, "left_anti")
-    return table.with_days(days, kept.unionByName(rows, allowMissingColumns=True))
+    merged = kept.unionByName(rows, allowMissingColumns=True)
+    return table.with_days(days, merged, adding_to=adding_to)
 
 
 def _count_by_day(matched: DataFrame, day: str) -> dict[date | None, RowCounts]:
     """The days that rows go to or come from. The calendar bounds how many there are."""
-    arriving = f"{day}, stored IS NULL, stored IS NOT NULL"
-    leaving = f"if(stored IS NULL, {day}, stored.day), false, false"
-    moves = matched.selectExpr(f"stack(2, {arriving}, {leaving}) AS (day, inserted, replaced)")
-    counts = moves.groupBy("day").agg(F.count_if("inserted"), F.count_if("replaced"))
+    arriving = f"{day}, stored IS NULL, stored IS NOT NULL, false"
+    leaving = f"if(stored IS NULL, {day}, stored.day), false, false, stored IS NOT NULL"
+    moves = matched.selectExpr(f"stack(2, {arriving}, {leaving})").toDF("day", *RowCounts._fields)
+    counts = moves.groupBy("day").agg(*map(F.count_if, RowCounts._fields))
     return {row[0]: RowCounts(*row[1:]) for row in counts.collect()}
 
 

@@ -35,19 +35,28 @@ class ConcurrentWriteError(RuntimeError):
 class Part:
     """One folder of a table, less its ``replaced`` days.
 
-    An ``adopted`` folder was written by someone else, so nothing is assumed of its layout.
+    ``days`` are those it can hold, if that is known. An ``adopted`` folder was written by someone
+    else, so nothing is assumed of its layout.
     """
 
     folder: str
     adopted: bool = False
+    days: frozenset[date | None] | None = None
     replaced: frozenset[date | None] = frozenset()
 
+    def may_hold(self, days: Days | None) -> bool:
+        """Whether it can still have rows of these days, or of any."""
+        if self.days is None:
+            return True
+        live = self.days - self.replaced
+        return bool(live if days is None else live.intersection(days))
+
     def to_json(self) -> dict:
-        return {"folder": self.folder, "adopted": self.adopted, "replaced": _texts(self.replaced)}
+        return vars(self) | {"days": _texts(self.days), "replaced": _texts(self.replaced)}
 
     @classmethod
     def from_json(cls, entry: dict) -> "Part":
-        return cls(entry["folder"], entry["adopted"], _dates(entry["replaced"]))
+        return cls(**entry | {"days": _dates(entry["days"]), "replaced": _dates(entry["replaced"])})
 
 
 @dataclass(frozen=True)
@@ -84,7 +93,7 @@ class Table:
             "columns": dict(self.columns),
             "parts": [part.to_json() for part in self.parts],
             "built_from": self.built_from,
-            "changed": None if self.changed is None else _texts(self.changed),
+            "changed": _texts(self.changed),
         }
         try:
             _version_file(self.location, self.version + 1).create_text(json.dumps(stored))
@@ -121,7 +130,7 @@ class Table:
 
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those of ``days``; the files of other days are skipped."""
-        return self._read(self.parts, days)
+        return self._read([part for part in self.parts if part.may_hold(days)], days)
 
     def emptied(self) -> "Table":
         """No rows, and the columns of the spec whatever was stored before."""
@@ -131,16 +140,23 @@ class Table:
         """Only these rows. If they are ``clustered`` by day already, they are not shuffled."""
         return self._anew(self.columns, self._write(rows, clustered))
 
-    def with_days(self, days: Days, rows: DataFrame, clustered: bool = False) -> "Table":
-        """These rows in place of all rows of ``days``. Other days keep their files."""
-        kept = [replace(part, replaced=part.replaced.union(days)) for part in self.parts]
-        parts = (*self._compacted(kept), self._write(rows, clustered))
-        changed = None if self.changed is None else self.changed.union(days)
+    def with_days(
+        self, days: Days, rows: DataFrame, clustered: bool = False, adding_to: Days = ()
+    ) -> "Table":
+        """These rows in place of all rows of ``days``. Other days keep their files.
+
+        The rows must fall on those days, or on the days that they are merely ``adding_to``.
+        """
+        written = frozenset({*days, *adding_to})
+        older = (replace(part, replaced=part.replaced.union(days)) for part in self.parts)
+        kept = self._compacted([part for part in older if part.may_hold(None)])
+        parts = (*kept, replace(self._write(rows, clustered), days=written))
+        changed = None if self.changed is None else self.changed | written
         return replace(self, parts=parts, changed=changed)
 
     def with_added_rows(self, rows: DataFrame) -> "Table":
-        """The stored rows and these."""
-        return replace(self.with_days((), rows), changed=None)
+        """The stored rows and these, on whichever days they fall."""
+        return replace(self, parts=(*self._compacted(self.parts), self._write(rows)), changed=None)
 
     def with_columns(self, columns: Mapping[str, str]) -> "Table":
         """Add the columns that are absent; stored rows read null in them.
@@ -211,7 +227,7 @@ class Table:
         writer(rows).parquet((self.location / part.folder).path, partitionBy=folders)
         return part
 
-    def _compacted(self, parts: list[Part]) -> list[Part]:
+    def _compacted(self, parts: Sequence[Part]) -> Sequence[Part]:
         own = [part for part in parts if not part.adopted]
         if len(own) < MAX_PARTS:
             return parts
@@ -223,9 +239,9 @@ def _version_file(table: Location, version: int) -> Location:
     return table / "_versions" / f"{version:010}.json"
 
 
-def _texts(days: Days) -> list[str | None]:
-    return sorted((day and day.isoformat() for day in days), key=str)
+def _texts(days: Days | None) -> list[str | None] | None:
+    return None if days is None else sorted((day and day.isoformat() for day in days), key=str)
 
 
-def _dates(texts: list[str | None]) -> frozenset[date | None]:
-    return frozenset(text and date.fromisoformat(text) for text in texts)
+def _dates(texts: list[str | None] | None) -> frozenset[date | None] | None:
+    return None if texts is None else frozenset(text and date.fromisoformat(text) for text in texts)

@@ -113,5 +113,5 @@ def _lateness(lags: DataFrame) -> DataFrame:
 
 def _with_unseen(table: Table, rows: DataFrame, days: Days) -> Table:
     """Add each row once. A repeat is an exact copy, so only its own day has to be searched."""
-    key = list(table.spec.key)
-    return table.with_added_rows(rows.distinct().join(table.read(days), key, "left_anti"))
+    unseen = rows.distinct().join(table.read(days), list(table.spec.key), "left_anti")
+    return table.with_days((), unseen, adding_to=days)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.schemas import HOURLY_KPIS, PAYMENT_KPIS, STAGING, TRIP_FIELDS
+from meterhouse.schemas import HOURLY_KPIS, PAYMENT_KPIS, STAGING, START, TRIP_FIELDS
 from meterhouse.sources.inputs import read_trips
 from meterhouse.sources.trial import TRIAL_TIME, trial_warehouse
 from meterhouse.streaming import ingest, kpis, monitors
@@ -20,14 +20,18 @@ def stream_ingest_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly KPI table, kept current as the staged trips arrive."""
     warehouse = trial_warehouse(spark, data_dir)
-    kpis.start_hourly_kpis(replay_input(spark, data_dir, "stg_trips"), warehouse).awaitTermination()
+    needed = [START, "trip_seconds", "trip_miles", "trip_total"]
+    staged = replay_input(spark, data_dir, "stg_trips", needed)
+    kpis.start_hourly_kpis(staged, warehouse).awaitTermination()
     return warehouse.read(HOURLY_KPIS)
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per pickup area in sliding one-hour windows."""
     warehouse = trial_warehouse(spark, data_dir)
-    kpis.start_zone_demand(replay_input(spark, data_dir, "stg_trips"), warehouse).awaitTermination()
+    needed = [START, "pickup_community_area", "trip_total"]
+    staged = replay_input(spark, data_dir, "stg_trips", needed)
+    kpis.start_zone_demand(staged, warehouse).awaitTermination()
     return warehouse.read(kpis.ZONE_DEMAND)
 
 

@@ -1,7 +1,7 @@
 """Opening streams of files and starting the jobs on them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +13,7 @@ from meterhouse.sources.inputs import INPUTS, input_path, read_input
 from meterhouse.sources.table import Days
 from meterhouse.sources.warehouse import Warehouse
 
-_FILES_PER_REPLAYED_BATCH = 4
+_FILES_PER_REPLAYED_BATCH = 6
 
 
 def watch_folder(
@@ -26,17 +26,21 @@ def watch_folder(
     return files.parquet(folder)
 
 
-def replay_input(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """A whole input table as a stream of about ``batches`` batches.
+def replay_input(
+    spark: SparkSession, data_dir: str, name: str, needed: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """All rows of an input table as a stream of about ``batches`` batches.
 
-    A file is never split between batches, so a table of too few files is cut into more first.
+    A file is never split between batches, so of a table with too few files the ``needed`` columns
+    are first copied into more.
     """
     table, folder = read_input(spark, data_dir, name), input_path(data_dir, name)
     files = len(table.inputFiles())
     if files < max(batches, 2):
-        files = batches * _FILES_PER_REPLAYED_BATCH
-        folder = (scratch_folder(spark, "replay") / name).path
-        table.repartition(files).write.parquet(folder)
+        copy = scratch_folder(spark, "replay") / name
+        per_file = math.ceil(table.count() / (batches * _FILES_PER_REPLAYED_BATCH))
+        table.select(*needed).write.option("maxRecordsPerFile", per_file).parquet(copy.path)
+        folder, files = copy.path, len(copy.names("part-*"))
     return watch_folder(spark, folder, name, math.ceil(files / batches))
 
 

@@ -67,6 +67,14 @@ def test_the_last_version_replaces_the_whole_row(spark, warehouse):
     assert json.loads(record)["trip_total"] == "100"
 
 
+def test_new_trips_are_added_without_rewriting_their_day(spark, warehouse):
+    for trip_id in ("first", "second"):
+        upsert_batch(warehouse, batch(spark, [trip(trip_id)]), RUN_TIME)
+    every_file = spark.read.parquet(f"{warehouse.root.path}/stg_trips/rows-*")
+    assert rows(every_file, "trip_id") == rows(warehouse.read(STAGING), "trip_id")
+    assert every_file.count() == 2
+
+
 def test_pieces_repeats_and_empty_batches_give_the_same_staging(spark, warehouse):
     whole = batch(spark, FIRST_BATCH + CORRECTIONS)
     for piece in ("arrival_no < 6", "arrival_no >= 6"):

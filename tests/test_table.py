@@ -43,6 +43,13 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, warehouse):
     assert files < set(current.read().inputFiles())
 
 
+def test_a_folder_whose_days_were_all_replaced_is_no_longer_read(spark, warehouse):
+    table = warehouse.table(STAGING).with_days([FIRST], staged(spark, a=FIRST))
+    table.with_days([FIRST, SECOND], staged(spark, b=SECOND)).publish()
+    assert (len(warehouse.table(STAGING).parts), len(warehouse.unused_folders())) == (1, 1)
+    assert warehouse.table(STAGING).changed_since(0) == {FIRST, SECOND}
+
+
 def test_the_second_of_two_concurrent_writers_is_refused(spark, warehouse):
     opened = warehouse.table(STAGING)
     opened.with_rows(staged(spark, a=FIRST)).publish()
