@@ -130,7 +130,10 @@ def _any_nested(texts: Sequence[str]) -> str:
 
 
 def _any_like_a_double(texts: Sequence[str]) -> str:
-    """Whether any text could be the parser's spelling of a number that was written otherwise."""
+    """Whether any text could be the parser's spelling of a number that was written otherwise.
+
+    That has a decimal point and no colon, or is ``0`` for ``-0`` or ``"Infinity"``.
+    """
     like = """contains({0}, '.') AND NOT contains({0}, ':') OR {0} = '0' OR endswith({0}, 'y"')"""
     return "({})".format(" OR ".join(map(like.format, texts)))
 

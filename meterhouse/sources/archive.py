@@ -6,6 +6,7 @@ fields before it say where it came from, so the archive can be replayed in order
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from random import randrange
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,9 @@ class RecordLog:
             lines = lines.join(beside.distinct(), lines.columns, "left_anti")
         if self.sparse:
             lines = lines.hint("rebalance", *self.folders)
-        lines.write.mode("append").partitionBy(*self.folders).text(self.location.path)
+        # Under its own attempt number, a write does not pick up the files of one that was killed.
+        attempt = lines.write.option("mapreduce.job.application.attempt.id", randrange(1, 2**31))
+        attempt.mode("append").partitionBy(*self.folders).text(self.location.path)
 
     def read(self, record_type: str = "string") -> DataFrame:
         """Every line's folders, labels and ``record``: as its JSON text, or against a schema."""

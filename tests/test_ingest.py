@@ -1,14 +1,17 @@
 """Loading by cursor: windows, state, archive, quarantine and recovery."""
 
 import json
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from meterhouse.plans.archive import land_pages, replay
 from meterhouse.plans.ingest import backfill, ingest
+from meterhouse.plans.queries import land_raw_pages
 from meterhouse.schemas import STAGING, START, STATE, TRIP_FIELDS
 from meterhouse.sources.feed import FeedTable
+from tests.odd_tables import odd_tables
 from tests.support import (
     LATER_RUN_TIME,
     RUN_TIME,
@@ -19,6 +22,7 @@ from tests.support import (
     rows,
     stop_before_publishing,
     trip,
+    write_inputs,
 )
 
 CURSOR = datetime(2024, 3, 31, 23, 45)
@@ -132,6 +136,9 @@ def test_pages_are_landed_once_as_json_lines_and_bad_ones_are_listed(spark, ware
         page(5, None, run_id=2, http_status=None),
     ]
     land_pages(warehouse, frame(spark, "api_pages", captured[:3]))
+    killed = tmp_path / "warehouse/raw/pages/_temporary/0/task_0/since_date=2024-04-01/run_id=2"
+    killed.mkdir(parents=True)
+    (killed / "part-left-behind.txt").write_text('{"record":{}}\n')
     land_pages(warehouse, frame(spark, "api_pages", captured))
 
     def filed(run_id: int) -> list[dict]:
@@ -146,3 +153,18 @@ def test_pages_are_landed_once_as_json_lines_and_bad_ones_are_listed(spark, ware
     replay(warehouse, "pages", RUN_TIME)
     assert rows(warehouse.read(STAGING), "trip_id") == [("é",)]
     assert rows(warehouse.quarantine("pages").read(), "page_id", "page_position") == [(2, 0)]
+
+
+def test_the_archive_gives_back_every_record_of_the_good_pages(spark, tmp_path):
+    captured, expected = odd_tables()["api_pages"], []
+    for response in sorted(captured, key=lambda response: response["page_id"]):
+        with suppress(TypeError, ValueError):
+            records = json.loads(response["body"])
+            if response["http_status"] == 200 and all(isinstance(item, dict) for item in records):
+                filed = (response["run_id"], date(2024, 4, 1))
+                expected += [
+                    (response["page_id"], place, *filed, record.get("trip_id"), len(record), record)
+                    for place, record in enumerate(records)
+                ]
+    found = rows(land_raw_pages(spark, write_inputs(tmp_path, api_pages=captured)))
+    assert [(*row[:-1], json.loads(row[-1])) for row in found] == expected

@@ -10,6 +10,7 @@ from meterhouse.plans.setup import create_tables, widen_fact
 from meterhouse.schemas import FACT, STAGING, WAREHOUSE_TABLES
 from meterhouse.sources import table as table_module
 from meterhouse.sources.table import ConcurrentWriteError
+from meterhouse.sources.warehouse import Warehouse
 from tests.support import frame, rows, trip, write_inputs
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
@@ -90,6 +91,17 @@ def test_widening_adds_only_absent_columns(warehouse, tmp_path):
         widened.with_columns({"trip_hour": "string"})
 
 
+@pytest.mark.parametrize(("day", "clustered"), [("id DIV 60", True), ("id % 60", False)])
+def test_adopted_files_are_measured_for_clustering(spark, tmp_path, day, clustered):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    start = f"TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int({day})) AS trip_start_timestamp"
+    files = max(20, spark.sparkContext.defaultParallelism)
+    session.range(60 * files, numPartitions=files).selectExpr(start).write.parquet(f"{tmp_path}/in")
+    table = Warehouse(session, str(tmp_path)).table(STAGING).with_files(f"{tmp_path}/in")
+    assert table.is_clustered() is clustered
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_passing_results_are_removed(spark):
     with scratch.materialized(spark.range(3)) as kept:
         stored = Path(kept.inputFiles()[0].removeprefix("file://"))
