@@ -9,7 +9,7 @@ A regular expression costs several times as much as the parse, so plain searches
 rows need one.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,18 +48,25 @@ def quoted(column: str) -> Column:
     return F.expr(_quoted(column))
 
 
-def read_fields(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+def read_fields(
+    rows: DataFrame, column: str, names: Sequence[str], scales: Mapping[str, int] | None = None
+) -> DataFrame:
     """Add ``readable`` and the named top-level fields of a JSON object, as text.
 
     Strings give their content and other values their JSON text as written. Of a repeated name
     the last counts. Unless the text is one valid object, every field is null.
+
+    Fields in ``scales`` are going to be read as numbers with that many decimals. They may keep
+    the parser's spelling where that gives the same number, which spares most rows a search.
     """
+    scales = scales or {}
     schema = "struct<{}>".format(", ".join(f"{name}: string" for name in (*names, _END)))
-    texts = [f"document.{name}" for name in names]
+    texts = [f"document.{name}" for name in names if name not in scales]
+    doubtful = " OR ".join(_may_be_respelled(f"document.{n}", scales.get(n)) for n in names)
     exact = f"""CASE
         WHEN {_any_nested(texts)} AND {column} RLIKE r'{_TRACEABLE}'
             THEN from_json({_with_values_quoted(column)}, '{schema}')
-        WHEN {_any_like_a_double(texts)} AND {_may_hold_bare_number(column)}
+        WHEN ({doubtful}) AND {_may_hold_bare_number(column)}
             THEN from_json(regexp_replace({column}, r'{_NAMED_NUMBER}', '$1"$2"'), '{schema}')
         ELSE document
     END"""
@@ -125,17 +132,20 @@ def _computed_once(rows: DataFrame, name: str, value: str) -> DataFrame:
 
 
 def _any_nested(texts: Sequence[str]) -> str:
-    joined = f"concat_ws('{_MARK}', '', {', '.join(texts)})"
+    joined = f"concat_ws('{_MARK}', '', array({', '.join(texts)}))"
     return let("joined", joined, _contains_any("joined", (_MARK + "{", _MARK + "[")))
 
 
-def _any_like_a_double(texts: Sequence[str]) -> str:
-    """Whether any text could be the parser's spelling of a number that was written otherwise.
+def _may_be_respelled(text: str, scale: int | None) -> str:
+    """Whether a text could be the parser's spelling of a number, in a way that matters.
 
-    That has a decimal point and no colon, or is ``0`` for ``-0`` or ``"Infinity"``.
+    That has a decimal point and no colon, or is ``0`` for ``-0``, or ``"Infinity"``. With no more
+    decimals than the scale it is far from a tie, so what was written is the same stored number.
     """
-    like = """contains({0}, '.') AND NOT contains({0}, ':') OR {0} = '0' OR endswith({0}, 'y"')"""
-    return "({})".format(" OR ".join(map(like.format, texts)))
+    if scale is None:
+        return f"""contains({text}, '.') AND NOT contains({text}, ':')
+            OR {text} = '0' OR endswith({text}, 'Infinity"')"""
+    return f"instr(reverse({text}), '.') > {scale + 1} OR contains({text}, 'E')"
 
 
 def _may_hold_bare_number(column: str) -> str:

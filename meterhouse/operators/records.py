@@ -12,6 +12,13 @@ from meterhouse.functions.times import time_literal
 from meterhouse.operators.json_text import read_array, read_fields
 from meterhouse.schemas import TRIP_FIELDS
 
+# The number of decimals that each numeric trip field is stored with.
+_SCALES = {
+    name: 0 if data_type == "int" else int(data_type.rstrip(")").partition(",")[2])
+    for name, data_type in TRIP_FIELDS.items()
+    if data_type.startswith(("int", "decimal"))
+}
+
 
 def read_bodies(records: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
     """Add ``readable`` and the trip fields of each JSON ``body``, as text.
@@ -21,6 +28,11 @@ def read_bodies(records: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS))
     return read_fields(records, "body", fields)
 
 
+def typed_bodies(records: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
+    """:func:`read_bodies`, with the trip fields in their stored types."""
+    return type_fields(read_fields(records, "body", fields, _SCALES))
+
+
 def conform(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` and exactly the trip fields, as text: absent ones are null, others are dropped."""
     present = set(records.columns)

@@ -8,7 +8,7 @@ from meterhouse.operators.changes import DIFFERS, REVENUE_DELTA, pair_versions
 from meterhouse.operators.json_text import read_layout
 from meterhouse.operators.matching import possible_matches
 from meterhouse.operators.ordering import in_blocks
-from meterhouse.operators.records import latest_versions, open_pages, read_bodies, type_fields
+from meterhouse.operators.records import latest_versions, open_pages, read_bodies, typed_bodies
 from meterhouse.schemas import START, TRIP_FIELDS
 from meterhouse.scratch import lookup_table, materialize
 
@@ -56,8 +56,8 @@ def missed_by_cursor(feed: DataFrame, staged: DataFrame, state: DataFrame) -> Da
     A load asks only for starts after the cursor, so late trips and corrections are lost to it. An
     overlap or a backfill recovers those that have a start.
     """
-    published = read_bodies(feed).select("record_no", "dataset", *TRIP_FIELDS)
-    latest = latest_versions(type_fields(published), ["record_no"])
+    published = typed_bodies(feed).select("record_no", "dataset", *TRIP_FIELDS)
+    latest = latest_versions(published, ["record_no"])
     cursors = state.where("last_watermark_ts IS NOT NULL").select("dataset", "last_watermark_ts")
     cursored = latest.join(lookup_table(cursors), "dataset")
     behind = materialize(cursored.where(f"({START} > last_watermark_ts) IS NOT TRUE"))

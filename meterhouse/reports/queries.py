@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.operators.fact import zone_ends
 from meterhouse.operators.totals import totals
 from meterhouse.reports import companies, demand, estimates, executive, geography, trends
-from meterhouse.sources.inputs import read_input, read_trips
+from meterhouse.sources.inputs import read_for_parsing, read_trips
 from meterhouse.sources.trial import trial_warehouse
 
 
@@ -161,7 +161,7 @@ def approx_company_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different trips the source published, against its deliveries."""
-    return estimates.distinct_trips(read_input(spark, data_dir, "trip_feed"))
+    return estimates.distinct_trips(read_for_parsing(spark, data_dir, "trip_feed"))
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:

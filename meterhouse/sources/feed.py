@@ -1,12 +1,13 @@
 """Where a load gets its records from."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.records import read_bodies, type_fields
-from meterhouse.schemas import START
+from meterhouse.operators.records import typed_bodies
+from meterhouse.schemas import START, TRIP_FIELDS
 
 WINDOW = ("dataset", "window_start", "window_end")
 
@@ -20,11 +21,11 @@ class TripSource(Protocol):
     def latest_starts(self, datasets: DataFrame) -> DataFrame:
         """The ``latest_start`` of each given ``dataset``; null or absent if it has none."""
 
-    def fetch(self, windows: DataFrame) -> DataFrame:
+    def fetch(self, windows: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
         """Each dataset's records that start after ``window_start``, up to any ``window_end``.
 
         Rows have ``dataset``, ``window_start``, ``record_no`` (greater is later), the JSON
-        ``body`` and the typed trip fields.
+        ``body`` and the typed trip ``fields``, which must include the start.
         """
 
 
@@ -39,10 +40,10 @@ class FeedTable:
 
     def latest_starts(self, datasets: DataFrame) -> DataFrame:
         asked = self._records.join(datasets, "dataset", "left_semi")
-        starts = type_fields(read_bodies(asked, [START]))
+        starts = typed_bodies(asked, [START])
         return starts.groupBy("dataset").agg(F.expr(f"max({START}) AS latest_start"))
 
-    def fetch(self, windows: DataFrame) -> DataFrame:
-        trips = type_fields(read_bodies(self._records.join(windows.select(*WINDOW), "dataset")))
+    def fetch(self, windows: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
+        trips = typed_bodies(self._records.join(windows.select(*WINDOW), "dataset"), fields)
         inside = f"{START} > window_start AND (window_end IS NULL OR {START} <= window_end)"
         return trips.where(inside).drop("window_end", "readable")

@@ -18,7 +18,7 @@ from meterhouse.functions.parsing import parse_time
 from meterhouse.operators.cursors import named_datasets
 from meterhouse.operators.json_text import read_array
 from meterhouse.operators.ordering import in_blocks, running_sums
-from meterhouse.operators.records import read_bodies, type_fields
+from meterhouse.operators.records import typed_bodies
 from meterhouse.schemas import START, TRIP_FIELDS
 from meterhouse.scratch import materialize
 from meterhouse.sources import open_data
@@ -65,17 +65,16 @@ class PagedSource:
         answers = _for_each(datasets.select("dataset"), ask, "dataset string, answer string")
         return answers.selectExpr("dataset", f"{parse_time('answer')} AS latest_start")
 
-    def fetch(self, windows: DataFrame) -> DataFrame:
+    def fetch(self, windows: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
         pages = read_array(self._pages(self._spans(windows)), "page", "served")
         served = F.coalesce("served", F.raise_error("a page could not be read"))
         records = pages.select(
             "dataset", "window_start", "first_no", F.posexplode(served).alias("position", "body")
         )
         sequence = self._service.sequence_field
-        fields = [*TRIP_FIELDS, sequence] if sequence else list(TRIP_FIELDS)
         record_no = f"CAST({sequence} AS BIGINT)" if sequence else "first_no + position"
-        return type_fields(read_bodies(records, fields)).selectExpr(
-            "dataset", "window_start", f"{record_no} AS record_no", "body", *TRIP_FIELDS
+        return typed_bodies(records, [*fields, sequence] if sequence else fields).selectExpr(
+            "dataset", "window_start", f"{record_no} AS record_no", "body", *fields
         )
 
     def _spans(self, windows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.operators.json_text import quoted
-from meterhouse.operators.records import latest_versions, read_bodies, stamp, type_fields
+from meterhouse.operators.records import latest_versions, stamp, typed_bodies
 from meterhouse.plans.upsert import prepare_upsert
 from meterhouse.schemas import STAGING, STREAM_VERSION, TRIP_FIELDS
 from meterhouse.session import cached, run_together
@@ -37,7 +37,7 @@ def ingest_batch(
 
     For that, staging gains the column ``record_no``; it is null in rows that other loads wrote.
     """
-    parsed = type_fields(read_bodies(records))
+    parsed = typed_bodies(records)
     intact = F.when(F.col("readable"), F.col("body")).otherwise(quoted("body"))
     with cached(parsed.withColumn("record", intact).drop("body")) as batch:
         since = batch.selectExpr("CAST(min(published_at) AS DATE)").first()[0]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.operators.quantiles import P99, quantile_with_overall
-from meterhouse.operators.records import read_bodies, type_fields
+from meterhouse.operators.records import type_fields, typed_bodies
 from meterhouse.schemas import START, TableSpec, casts
 from meterhouse.scratch import lookup_table
 from meterhouse.sources.table import Days, Table
@@ -90,7 +90,7 @@ def start_feed_lateness(
     That shows how much overlap the batch load needs. A repeated record counts once.
     """
     lag = f"timestampdiff(SECOND, {START}, CAST(left(published_at, 19) AS TIMESTAMP_NTZ))"
-    lags = type_fields(read_bodies(feed, [START])).selectExpr(
+    lags = typed_bodies(feed, [START]).selectExpr(
         "record_no", "dataset", "CAST(published_at AS DATE) AS published_date", f"{lag} AS lag"
     )
 

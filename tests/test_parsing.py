@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 
 from meterhouse.functions.parsing import parse
-from meterhouse.operators.records import conform, type_fields
+from meterhouse.operators.records import conform, type_fields, typed_bodies
 from meterhouse.schemas import TRIP_FIELDS
 from tests.support import rows, table_of
 
@@ -111,6 +111,19 @@ def test_extreme_exponents_are_never_expanded(spark):
     assert parsed(spark, texts, "int") == dict(zip(texts, [None, None, 0, None]))
 
 
+def test_a_bare_json_number_is_typed_like_the_same_number_in_quotes(spark):
+    numbers = ["22.0", "1.005", "-0", "1e3", "1e400", "1e-400", "12345678.9", "2147483647.0"]
+    numbers += [f"{start}{'9' * 30}" for start in ("1.004", "0.0004", "0.00000004", "11.", "1.00")]
+    names = ["trip_seconds", "trip_miles", "fare", "pickup_centroid_latitude", "company"]
+
+    def typed(quote: str):
+        bodies = [(n, name, f'{{"{name}":{quote}{n}{quote}}}') for n in numbers for name in names]
+        given = table_of(spark, "number string, name string, body string", bodies)
+        return rows(typed_bodies(given), "number", "name", *names)
+
+    assert typed("") == typed('"')
+
+
 def test_any_frame_conforms_to_the_trip_fields(spark):
     values = [(1, 2.5, 7), (1, float("nan"), 8)]
     given = table_of(spark, "other int, fare double, trip_id int", values)

@@ -7,7 +7,7 @@ import pytest
 
 from meterhouse.catalog import QUERIES
 from meterhouse.operators.kpis import kpi_rows
-from meterhouse.operators.records import latest_deliveries, read_bodies, type_fields
+from meterhouse.operators.records import latest_deliveries, typed_bodies
 from meterhouse.plans.rebuild import rebuild_fact
 from meterhouse.schemas import KPI_TABLES, STAGING, START
 from meterhouse.sources.inputs import read_input, read_trips
@@ -38,7 +38,7 @@ def test_a_kpi_table_is_one_pruned_scan_and_one_shuffle_of_partial_sums(spark, f
 
 
 def test_a_filter_on_typed_fields_does_not_repeat_the_json_parse(spark, folder):
-    typed = type_fields(read_bodies(read_input(spark, folder, "trip_feed")))
+    typed = typed_bodies(read_input(spark, folder, "trip_feed"))
     filtered = plan(typed.where(f"{START} > '2024-04-01' AND trip_id IS NOT NULL"))
     assert filtered.count("from_json") == plan(typed).count("from_json")
     assert not re.search("Python|Pandas|Arrow", filtered)
