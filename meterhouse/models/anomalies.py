@@ -13,7 +13,7 @@ from meterhouse.functions.arithmetic import rank_of
 from meterhouse.operators.quantiles import MEDIAN, P99, value_counts
 from meterhouse.quality.trips import CHECKS, UNEXPLAINED_CENTS
 from meterhouse.schemas import ROUTE
-from meterhouse.scratch import lookup_table, materialize
+from meterhouse.scratch import broadcast_if_small, materialize
 
 _MILES, _FARE, _TOTAL = (f"CAST({name} AS DOUBLE)" for name in ("trip_miles", "fare", "trip_total"))
 
@@ -34,6 +34,8 @@ MIN_ROUTE_TRIPS = 20
 
 # Signals are counted in steps of 2%, which bounds a histogram at about 2,000 bins.
 _STEP = 0.02
+
+# A spread is the interquartile range over that of a normal distribution, and at least this.
 _LEAST_SPREAD = 0.15
 _NORMAL_IQR = 1.349
 
@@ -63,7 +65,7 @@ def score_trips(trips: DataFrame) -> DataFrame:
     """
     measured = trips.selectExpr("*", f"array({', '.join(SIGNALS.values())}) AS signals")
     norms = materialize(_norms(measured))
-    routes = lookup_table(norms.where("NOT citywide").select(*ROUTE, "norms"))
+    routes = broadcast_if_small(norms.where("NOT citywide").select(*ROUTE, "norms"))
     city = norms.where("citywide").select("norms").scalar()
     compared = measured.join(routes, list(ROUTE), "left").withColumn("city", city)
     deviations = (

@@ -19,6 +19,9 @@ _PRIOR_TRIPS = 40
 # A weekday's level leans on the other weekdays with this weight, which matters if it is unseen.
 _OTHER_WEEKDAYS = 1 / 128
 
+# An hour this many times as busy as that hour of a busy day is a one-off, not a pattern.
+_SURGE = 3
+
 _BASELINE_DAYS = 28
 
 
@@ -35,7 +38,8 @@ def forecast_demand(trips: DataFrame, first_day: date, days: int = 14) -> DataFr
     age = f"datediff(DATE '{first_day}', dt)"
     # Weights that are binary fractions keep the sums exact, whatever order they are added in.
     weight = f"rint(1 + 4096 * pow(0.5, {age} / {HALF_LIFE_DAYS})) / 4096"
-    history = counts.selectExpr("*", f"{age} AS age", f"{weight} AS weight").where("age > 0")
+    past = counts.selectExpr("*", f"{age} AS age", f"{weight} AS weight").where("age > 0")
+    history = materialize(_with_surges_levelled(past))
 
     horizon = f"explode(sequence(DATE '{first_day}', date_add(DATE '{first_day}', {days - 1})))"
     grid = _area_shares(history).selectExpr("*", f"{horizon} AS dt")
@@ -62,12 +66,22 @@ def store_forecast(
     return stored.read()
 
 
+def _with_surges_levelled(past: DataFrame) -> DataFrame:
+    """Add each cell's ``weighted`` trips, with a surge scaled down to that hour's usual level."""
+    hours = past.groupBy("dt", "hour").agg(F.expr("sum(trips) AS citywide"))
+    usual, busy = (f"percentile(citywide, {at}) OVER (PARTITION BY hour)" for at in (0.5, 0.9))
+    scale = f"if(citywide > {_SURGE} * {busy}, {usual} / citywide, 1) AS scale"
+    scaled = past.join(hours.selectExpr("dt", "hour", scale), ["dt", "hour"])
+    return scaled.selectExpr(*past.columns, "rint(trips * scale * 256) / 256 * weight AS weighted")
+
+
 def _city_levels(history: DataFrame) -> DataFrame:
     """Pickups per weekday and hour, averaged over the days that have data at all."""
-    days = history.select("dt", "weight").distinct().selectExpr(
+    active = history.select("dt", "weight").distinct()
+    days = active.selectExpr(
         "dt", "weight AS exposure", "0D AS trips", "explode(sequence(0Y, 23Y)) AS hour"
     )
-    seen = history.selectExpr("dt", "0D AS exposure", "trips * weight AS trips", "hour").union(days)
+    seen = history.selectExpr("dt", "0D AS exposure", "weighted AS trips", "hour").union(days)
     cells = seen.groupBy(F.expr("weekday(dt) AS source"), "hour").agg(
         F.expr("sum(trips) AS trips"), F.expr("sum(exposure) AS exposure")
     )
@@ -78,7 +92,7 @@ def _city_levels(history: DataFrame) -> DataFrame:
 
 def _area_shares(history: DataFrame) -> DataFrame:
     """Each area's share of the city's pickups in each of the 24 hours, and its baseline."""
-    observed = F.expr("sum(trips * weight) AS observed")
+    observed = F.expr("sum(weighted) AS observed")
     recent = f"sum(if(age <= {_BASELINE_DAYS}, trips, 0)) / {_BASELINE_DAYS * 24} AS baseline"
     areas = history.groupBy("community_area").agg(observed, F.expr(recent))
     areas = areas.select(

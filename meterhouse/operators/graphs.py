@@ -1,7 +1,7 @@
-"""Graph algorithms as repeated joins over edges ``(src, dst)``.
+"""Graph algorithms over edges ``(src, dst)``.
 
-Each pass is written to the shared scratch folder, which keeps plans short and survives the loss
-of executors. All of them run until they are done; none has a limit on passes.
+They repeat joins until they are done, with no limit on passes. Each pass is written to the shared
+scratch folder, which keeps plans short and survives the loss of executors.
 """
 
 import numpy as np

@@ -17,7 +17,7 @@ from meterhouse.operators.cursors import LOOKBACK
 from meterhouse.operators.records import latest_versions, stamp
 from meterhouse.plans.upsert import Upsert, prepare_upsert
 from meterhouse.schemas import STAGING, START, STATE, TRIP_FIELDS
-from meterhouse.scratch import lookup_table, materialize
+from meterhouse.scratch import materialize
 from meterhouse.session import run_together
 from meterhouse.sources.feed import TripSource
 from meterhouse.sources.table import Table
@@ -98,7 +98,7 @@ def backfill(
         f"{time_literal(begin - _BEFORE_ROUNDING_UP)} AS window_start",
         f"{time_literal(end - _BEFORE_ROUNDING_UP)} AS window_end",
     )
-    fetched = materialize(source.fetch(lookup_table(windows)))
+    fetched = materialize(source.fetch(materialize(windows)))
     return Load(fetched, _store(warehouse, fetched, run_time))
 
 
@@ -115,7 +115,7 @@ def plan_windows(
     state = warehouse.table(STATE).read().selectExpr("*", "true AS registered")
     chosen = materialize(_chosen(warehouse, source, datasets).join(state, "dataset", "left"))
     latest_starts = source.latest_starts(chosen.where("last_watermark_ts IS NULL"))
-    return lookup_table(cursors.with_windows(chosen, latest_starts, lookback, overlap))
+    return materialize(cursors.with_windows(chosen, latest_starts, lookback, overlap))
 
 
 def register(warehouse: Warehouse, windows: DataFrame) -> tuple[Table, tuple[str, ...]]:

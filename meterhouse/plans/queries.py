@@ -32,7 +32,7 @@ from meterhouse.schemas import (
     ZONE_KPIS,
     TableSpec,
 )
-from meterhouse.scratch import lookup_table, materialize
+from meterhouse.scratch import materialize
 from meterhouse.sources.feed import FeedTable
 from meterhouse.sources.inputs import read_for_parsing, read_input, read_trips
 from meterhouse.sources.trial import EARLIER_TRIAL_TIME, TRIAL_TIME, trial_warehouse
@@ -163,7 +163,7 @@ def advance_ingest_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     source = _feed(spark, data_dir)
     windows = ingest.plan_windows(warehouse, source)
     state, _ = ingest.register(warehouse, windows)
-    progress = lookup_table(cursors.progress(source.fetch(windows, [START])))
+    progress = materialize(cursors.progress(source.fetch(windows, [START])))
     state = state.with_rows(cursors.advance(state.read(), progress, TRIAL_TIME)).publish()
     began = state.read().join(windows.select("dataset", "window_start"), "dataset", "left")
     return began.join(progress, "dataset", "left").selectExpr(

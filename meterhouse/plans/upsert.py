@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.records import latest_deliveries, stamp
 from meterhouse.schemas import STAGING
-from meterhouse.scratch import materialized
+from meterhouse.scratch import broadcast_if_small, materialized
 from meterhouse.session import run_together
 from meterhouse.sources.table import Days, Table
 from meterhouse.sources.warehouse import Warehouse, run_id_of
@@ -65,7 +65,8 @@ def prepare_upsert(table: Table, rows: DataFrame, version: str | None = None) ->
     stored = f"named_struct('day', {day}, 'version', {version or 0}) AS stored"
     with ExitStack() as scratch:
         batch = scratch.enter_context(materialized(rows))
-        matches = table.read().selectExpr(*key, stored).join(batch.select(*key), key, "left_semi")
+        keys = broadcast_if_small(batch.select(*key))
+        matches = table.read().selectExpr(*key, stored).join(keys, key, "left_semi")
         matched = batch.join(matches, key, "left")
         if version and table.parts:
             newer = matched.where(f"(stored.version >= {version}) IS NOT TRUE")
@@ -79,9 +80,9 @@ def prepare_upsert(table: Table, rows: DataFrame, version: str | None = None) ->
 
 
 def merge_into_days(table: Table, days: Days, rows: DataFrame, adding_to: Days = ()) -> Table:
-    """Rewrite ``days`` with ``rows`` in place of the stored rows that have their keys."""
+    """Rewrite ``days`` with materialized ``rows`` in place of the stored rows with their keys."""
     key = list(table.spec.key)
-    kept = table.read(days).join(rows.select(*key), key, "left_anti")
+    kept = table.read(days).join(broadcast_if_small(rows.select(*key)), key, "left_anti")
     merged = kept.unionByName(rows, allowMissingColumns=True)
     return table.with_days(days, merged, adding_to=adding_to)
 

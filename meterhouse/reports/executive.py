@@ -16,7 +16,7 @@ from meterhouse.operators.quantiles import (
     value_counts,
 )
 from meterhouse.operators.totals import roll_up, summed_measures, totals, with_overall
-from meterhouse.scratch import lookup_table, materialize
+from meterhouse.scratch import broadcast_if_small, materialize
 
 COMPONENTS = ("fare_total", "tips_total", "tolls_total", "extras_total")
 
@@ -109,7 +109,7 @@ def premium_trips(trips: DataFrame) -> DataFrame:
     limits = quantile_with_overall(priced, "trip_date", "trip_total", P99).selectExpr(
         "trip_date", "quantile AS day_p99", "overall_quantile AS overall_p99"
     )
-    judged = priced.join(lookup_table(limits), "trip_date").selectExpr(
+    judged = priced.join(broadcast_if_small(limits), "trip_date").selectExpr(
         "trip_id",
         "trip_date",
         "company",

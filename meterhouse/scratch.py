@@ -7,6 +7,7 @@ own, which is removed when the application ends at the latest.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +35,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write(rows, folder)
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize the smaller side of a join, marked for broadcast if it measures small.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if the folders that they are selected from measure small.
 
-    Knowing this before the join is planned spares the large side its shuffle. Beyond the bound
-    the join shuffles, and adaptive execution splits any hot key.
+    Knowing this before a join is planned spares the large side its shuffle. Beyond the bound the
+    join shuffles, and adaptive execution splits any hot key.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    stored = _write(rows, folder)
-    return F.broadcast(stored) if folder.size() <= BROADCAST_MAX_BYTES else stored
+    folders = {unquote(path.rpartition("/")[0]) for path in stored.inputFiles()}
+    size = sum(Location(stored.sparkSession, folder).size() for folder in folders)
+    return F.broadcast(stored) if folders and size <= BROADCAST_MAX_BYTES else stored
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join first, so that its size can be checked."""
+    return broadcast_if_small(materialize(rows))
 
 
 def _write(rows: DataFrame, folder: Location) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.records import typed_bodies
 from meterhouse.schemas import START, TRIP_FIELDS
+from meterhouse.scratch import broadcast_if_small
 
 WINDOW = ("dataset", "window_start", "window_end")
 
@@ -39,11 +40,12 @@ class FeedTable:
         return self._records.select("dataset").distinct()
 
     def latest_starts(self, datasets: DataFrame) -> DataFrame:
-        asked = self._records.join(datasets, "dataset", "left_semi")
+        asked = self._records.join(broadcast_if_small(datasets), "dataset", "left_semi")
         starts = typed_bodies(asked, [START])
         return starts.groupBy("dataset").agg(F.expr(f"max({START}) AS latest_start"))
 
     def fetch(self, windows: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
-        trips = typed_bodies(self._records.join(windows.select(*WINDOW), "dataset"), fields)
+        asked = self._records.join(broadcast_if_small(windows.select(*WINDOW)), "dataset")
+        trips = typed_bodies(asked, fields)
         inside = f"{START} > window_start AND (window_end IS NULL OR {START} <= window_end)"
         return trips.where(inside).drop("window_end", "readable")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterhouse.operators.quantiles import P99, quantile_with_overall
 from meterhouse.operators.records import type_fields, typed_bodies
 from meterhouse.schemas import START, TableSpec, casts
-from meterhouse.scratch import lookup_table
+from meterhouse.scratch import broadcast_if_small
 from meterhouse.sources.table import Days, Table
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.running import start_by_day
@@ -68,7 +68,7 @@ def start_premium_alerts(
     own = limits.where(f"observations >= {MIN_AREA_HISTORY}").select(area, "quantile")
     keyed = deliveries.where("trip_id IS NOT NULL")
     typed = type_fields(keyed.select("arrival_no", "trip_id", area, "trip_total", "received_at"))
-    judged = typed.join(lookup_table(own), area, "left").withColumns(
+    judged = typed.join(broadcast_if_small(own), area, "left").withColumns(
         {
             "threshold": F.coalesce("quantile", F.lit(overall)),
             "basis": F.expr("if(quantile IS NULL, 'overall', 'area')"),

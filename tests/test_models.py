@@ -106,6 +106,13 @@ def test_the_forecast_beats_a_flat_line_and_ignores_later_trips(trips, warehouse
     assert rows(blind, *cell) == rows(forecast, *cell)
 
 
+def test_one_day_with_a_third_of_all_trips_does_not_spoil_the_forecast(trips, warehouse):
+    surge = trips.where("trip_date = '2024-02-14'").selectExpr("*", "explode(sequence(1, 28))")
+    store_forecast(trips.union(surge.select(trips.columns)), CUTOFF, warehouse)
+    report = warehouse.read_named("demand_forecast_report").first()
+    assert report.model_error < 0.5 * report.baseline_error
+
+
 def test_a_single_old_trip_gives_a_full_grid_of_small_forecasts(spark):
     forecast = forecast_demand(fact_of(spark, [trip("a", "1970-01-01", pickup=4)]), CUTOFF)
     found = [value for (value,) in rows(forecast, "forecast_trips")]
