@@ -1 +1,5 @@
-"""Column expressions. All of them run inside the JVM; none calls back into Python."""
+"""Column expressions. All of them run inside the JVM; none calls back into Python.
+
+Most are built as SQL text. Each step of the Column API is a call into the JVM, and for the
+hundreds of steps that typing a trip takes, those calls would add seconds to every job.
+"""
