@@ -5,8 +5,8 @@ own, which is removed when the application ends at the latest.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from meterhouse.files import Location, writer
 # A join's side is broadcast only if its Parquet files are no larger than this.
 BROADCAST_MAX_BYTES = 10 * 1024 * 1024
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder that all executors can reach."""
@@ -35,6 +37,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write(rows, folder)
 
 
+@contextmanager
+def workspace() -> Iterator[Keep]:
+    """A :func:`materialize` whose results are all released at the end of the block."""
+    with ExitStack() as held:
+        yield lambda rows: held.enter_context(materialized(rows))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark rows for broadcast if the folders that they are selected from measure small.
 
