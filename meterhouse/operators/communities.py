@@ -1,42 +1,121 @@
-"""Splitting a weighted graph into communities by greedy modularity merging.
+"""Splitting a weighted graph into communities of high modularity, on Spark at every size.
 
-Follows Clauset, Newman and Moore, "Finding community structure in very large networks" (2004).
-Their merges depend on one another, so they are made one by one only once the graph is down to a
-checked size. A larger graph is first shrunk on Spark, by many merges at once.
+First, communities that are each other's best partner merge, many at once, until no merge gains.
+Gains are weighed against both partners' size (Schuetz and Caflisch, 2008), so that a hub does not
+absorb its neighbours one pass at a time. Then single nodes move to neighbouring communities for as
+long as that raises modularity. All sums are whole numbers, so the same graph gives the same split.
 """
 
-from itertools import count
+from decimal import Decimal
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.graphs import MATRIX_LIMIT, weight_matrix
-from meterhouse.scratch import materialize
+from meterhouse.scratch import (
+    Keep,
+    broadcast_if_small,
+    materialize,
+    materialized,
+    passes,
+)
 
+_WIDE = "DECIMAL(19,0)"
+# Moves are judged one by one and can spoil each other. Then fewer of them are tried.
+_MOVES_TO_TRY = ("true", "to_larger", "is_best")
 
-def greedy_communities(edges: DataFrame, matrix_limit: int = MATRIX_LIMIT) -> DataFrame:
+
+def greedy_communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``degree`` and the least node of its ``community``.
 
     ``edges`` has ``src``, ``dst`` and a whole ``weight``; direction and loops are ignored.
     """
     both = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    links = materialize(_summed(both.where("src <> dst")))
-    members = _degrees(links).selectExpr("src AS node", "degree", "src AS community")
-    for attempt in count():
-        if _degrees(links).count() <= matrix_limit:
-            members = _relabel(members, "community", _final_merges(links))
-            break
-        partners = materialize(_best_partners(links))
-        if partners.isEmpty():
-            break
-        # A coin toss makes each community a joiner or a host, so that no merges form a chain.
-        joins = partners.where(f"xxhash64(old, {attempt}) < 0 AND xxhash64(new, {attempt}) >= 0")
-        members = materialize(_relabel(members, "community", joins))
-        links = materialize(_summed(_relabel(_relabel(links, "src", joins), "dst", joins)))
-    names = members.groupBy(F.expr("community AS old")).agg(F.expr("min(node) AS new"))
-    return _relabel(members, "community", names)
+    with materialized(_summed(both.where("src <> dst"))) as links, passes() as advance:
+        ends = links.selectExpr("coalesce(sum(weight), 0)").first()[0]
+        members = advance(_degrees(links).selectExpr("src AS node", "degree", "src AS community"))
+        members = _move_nodes(links, _merge_pairs(links, members, ends, advance), ends, advance)
+        names = members.groupBy("community").agg(F.min("node"))
+        return materialize(_relabel(members, "community", names))
+
+
+def _merge_pairs(links: DataFrame, members: DataFrame, ends: int, advance: Keep) -> DataFrame:
+    """The best pair of all is always mutual, so every pass merges at least that one."""
+    with passes() as contract:
+        while True:
+            with materialized(_mutual_partners(links, ends)) as merges:
+                if merges.isEmpty():
+                    return members
+                merges = broadcast_if_small(merges)
+                members = advance(_relabel(members, "community", merges))
+                links = contract(_summed(_relabel(_relabel(links, "src", merges), "dst", merges)))
+
+
+def _mutual_partners(links: DataFrame, ends: int) -> DataFrame:
+    """The greater and the lesser of each two communities that gain most from one another."""
+    degrees = _degrees(links)
+    pairs = links.where("src <> dst").join(degrees, "src").join(degrees.toDF("dst", "other"), "dst")
+    gains = pairs.selectExpr("*", f"{_surplus(ends, 'weight', 'degree', 'other')} AS gain")
+    # Ties go by a hash, or a chain of equal links would merge from one end, a pair per pass.
+    pair = "greatest(src, dst), least(src, dst)"
+    order = f"struct(gain / sqrt(double(degree) * other), xxhash64({pair}), {pair})"
+    best = gains.where("gain > 0").groupBy("src").agg(F.expr(f"max_by(dst, {order}) AS dst"))
+    chosen = best.groupBy(F.expr("greatest(src, dst) AS old"), F.expr("least(src, dst) AS new"))
+    return chosen.count().where("count = 2").drop("count")
+
+
+def _move_nodes(links: DataFrame, members: DataFrame, ends: int, advance: Keep) -> DataFrame:
+    """The best single move always gains, so this ends only when no node wants to move."""
+    reached = _modularity(links, members, ends)
+    while True:
+        with materialized(_best_moves(links, members, ends)) as moves:
+            if moves.isEmpty():
+                return members
+            best = moves.selectExpr("max_by(node, struct(gain, node))").first()[0]
+            wishes = members.join(moves.withColumn("is_best", F.col("node") == best), "node", "left")
+            for allowed in _MOVES_TO_TRY:
+                community = f"if({allowed} AND gain > 0, target, community) AS community"
+                moved = wishes.selectExpr("node", "degree", community)
+                if (modularity := _modularity(links, moved, ends)) > reached:
+                    break
+            members, reached = advance(moved), modularity
+
+
+def _best_moves(links: DataFrame, members: DataFrame, ends: int) -> DataFrame:
+    """Each ``node`` that would ``gain`` by moving alone, with its best ``target``."""
+    volumes = members.groupBy(F.col("community").alias("dst")).agg(F.sum("degree").alias("volume"))
+    at_home = members.selectExpr("node AS src", "community AS dst", "0L AS weight")
+    ties = _relabel(links, "dst", members.select("node", "community")).unionByName(at_home)
+    others = "volume - if(dst = community, degree, 0)"
+    options = (
+        _summed(ties)
+        .join(members, F.col("src") == F.col("node"))
+        .join(volumes, "dst")
+        .selectExpr("*", f"struct({_surplus(ends, 'weight', 'degree', others)} AS fit, volume, dst) o")
+    )
+    compared = options.groupBy("node").agg(
+        F.expr("max(o) AS best"), F.expr("max(o) FILTER (WHERE dst = community) AS home")
+    )
+    return compared.where("best.fit > home.fit").selectExpr(
+        "node",
+        "best.dst AS target",
+        "best.fit - home.fit AS gain",
+        "(best.volume, best.dst) > (home.volume, home.dst) AS to_larger",
+    )
+
+
+def _modularity(links: DataFrame, members: DataFrame, ends: int) -> Decimal | None:
+    """The split's modularity, times the square of the summed degrees."""
+    labels = members.select("node", "community")
+    communities = _relabel(_relabel(links, "src", labels), "dst", labels).groupBy("src")
+    sums = communities.agg(
+        F.expr("sum(if(src = dst, weight, 0)) AS inside"), F.expr("sum(weight) AS volume")
+    )
+    return sums.selectExpr(f"sum({_surplus(ends, 'inside', 'volume', 'volume')})").first()[0]
+
+
+def _surplus(ends: int, weight: str, degree: str, other: str) -> str:
+    """How far a weight exceeds what two degrees suggest by chance, times the summed degrees."""
+    return f"CAST({weight} AS {_WIDE}) * {ends} - CAST({degree} AS {_WIDE}) * ({other})"
 
 
 def _summed(links: DataFrame) -> DataFrame:
@@ -47,32 +126,6 @@ def _degrees(links: DataFrame) -> DataFrame:
     return links.groupBy("src").agg(F.expr("sum(weight) AS degree"))
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    matched = rows.join(merges.withColumnRenamed("old", column), column, "left")
+def _relabel(rows: DataFrame, column: str, old_and_new: DataFrame) -> DataFrame:
+    matched = rows.join(old_and_new.toDF(column, "new"), column, "left")
     return matched.withColumn(column, F.coalesce("new", column)).drop("new")
-
-
-def _best_partners(links: DataFrame) -> DataFrame:
-    """For each community ``old``, the neighbour ``new`` that raises modularity most, if any."""
-    degrees = _degrees(links)
-    pairs = links.where("src <> dst").join(degrees, "src").join(degrees.toDF("dst", "other"), "dst")
-    gains = pairs.withColumn("ends", links.agg(F.sum("weight")).scalar()).selectExpr(
-        "src AS old", "dst", "weight - degree / ends * other AS gain"
-    )
-    best = F.expr("min_by(dst, struct(-gain, dst)) AS new")
-    return gains.where("gain > 0").groupBy("old").agg(best)
-
-
-def _final_merges(links: DataFrame) -> DataFrame:
-    """Keep merging the pair that raises modularity most; ties go to the least pair."""
-    codes, weights = weight_matrix(links)
-    degrees = weights.sum(axis=1)
-    gains = weights * degrees.sum() - np.outer(degrees, degrees)
-    np.fill_diagonal(gains, -np.inf)
-    owners = np.arange(len(codes))
-    while gains.max(initial=0) > 0:
-        host, joiner = np.unravel_index(gains.argmax(), gains.shape)
-        gains[host, :] = gains[:, host] = gains[host] + gains[joiner]
-        gains[joiner, :] = gains[:, joiner] = -np.inf
-        owners[owners == joiner] = host
-    return links.sparkSession.createDataFrame(pa.table({"old": codes, "new": codes[owners]}))

@@ -1,18 +1,14 @@
 """Graph algorithms over edges ``(src, dst)``.
 
 They repeat joins until they are done, with no limit on passes. Each pass is written to the shared
-scratch folder, which keeps plans short and survives the loss of executors.
+scratch folder, which keeps plans short and survives the loss of executors, and is released as soon
+as the next is written.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.scratch import lookup_table, materialize
-
-# A graph of at most this many nodes fits an 8 MB matrix, and is not worth dozens of Spark jobs.
-MATRIX_LIMIT = 1000
+from meterhouse.scratch import broadcast_if_small, materialize, passes, workspace
 
 # Random walks jump through this extra node, which no 32-bit code can collide with.
 _HUB = -(2**62)
@@ -20,59 +16,44 @@ _STEPS_PER_PASS = 8
 _TOLERANCE = 1e-10
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, matrix_limit: int = MATRIX_LIMIT
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """The long-run ``score`` of each ``node`` for a walk along distinct edges with a ``weight``.
 
-    With probability ``1 - damping``, and always at a dead end, the walk jumps to any node. Up to
-    ``matrix_limit`` nodes that is one small linear system; a larger graph is iterated on Spark.
-    ``edges`` is read several times.
+    With probability ``1 - damping``, and always at a dead end, the walk jumps to any node. This
+    is power iteration; routing the jumps through one hub makes every step the same join and sum.
+    ``edges`` is read twice.
     """
     outflows = edges.selectExpr("stack(2, src, weight, dst, 0L) AS (src, weight)").groupBy("src")
-    nodes = outflows.agg(F.expr("sum(weight) AS outflow"))
-    count = nodes.count()
-    if count > matrix_limit:
-        return _walk(edges, materialize(nodes), count, damping)
-    codes, weights = weight_matrix(edges)
-    chances = damping * weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.solve(np.eye(count) - chances.T, np.ones(count))
-    scores = pa.table({"node": codes, "score": visits / visits.sum()})
-    return edges.sparkSession.createDataFrame(scores)
-
-
-def weight_matrix(edges: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted nodes and their square of weights. Callers check the number of nodes first."""
-    src, dst, weight = map(np.asarray, edges.select("src", "dst", "weight").toArrow().columns)
-    codes = np.union1d(src, dst)
-    weights = np.zeros((len(codes), len(codes)))
-    weights[np.searchsorted(codes, src), np.searchsorted(codes, dst)] = weight
-    return codes, weights
-
-
-def _walk(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
-    """Power iteration. Routing the jumps through one hub makes every step the same join and sum."""
-    scores = nodes.selectExpr("CAST(src AS BIGINT) AS node", f"1 / {count} AS score")
+    target, inflow = F.expr("dst AS node"), F.expr("sum(score * chance) AS score")
+    with workspace() as keep, passes() as advance:
+        nodes = keep(outflows.agg(F.expr("sum(weight) AS outflow")))
+        count = max(nodes.count(), 1)
+        moves = broadcast_if_small(keep(_moves(edges, nodes, count, damping)))
+
+        def step(current: DataFrame) -> DataFrame:
+            return current.join(moves, "node").groupBy(target).agg(inflow)
+
+        scores = nodes.selectExpr("CAST(src AS BIGINT) AS node", f"1 / {count} AS score")
+        change = 1.0
+        while change * damping / (1 - damping) > _TOLERANCE:
+            for _ in range(_STEPS_PER_PASS):
+                scores = step(scores)
+            scores = advance(scores)
+            both = scores.join(step(scores).withColumnRenamed("score", "next_score"), "node")
+            change = both.selectExpr("coalesce(sum(abs(next_score - score)), 0)").first()[0]
+        real = scores.where(f"node <> {_HUB}")
+        share = F.col("score") / real.agg(F.sum("score")).scalar()
+        return materialize(real.select("node", share.alias("score")))
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
+    """The ``chance`` of stepping from each ``node`` to each ``dst``, the hub included."""
     along = edges.join(nodes, "src").selectExpr("src", "dst", f"{damping}D * weight / outflow")
     jumps = nodes.selectExpr(f"""stack(3,
         CAST(src AS BIGINT), {_HUB}, if(outflow = 0, 1D, {1 - damping}D),
         {_HUB}, CAST(src AS BIGINT), {damping}D / {count},
         {_HUB}, {_HUB}, {1 - damping}D / {count})""")
-    moves = lookup_table(jumps.union(along).toDF("node", "dst", "chance"))
-    target, inflow = F.expr("dst AS node"), F.expr("sum(score * chance) AS score")
-
-    def step(current: DataFrame) -> DataFrame:
-        return current.join(moves, "node").groupBy(target).agg(inflow)
-
-    change = 1.0
-    while change * damping / (1 - damping) > _TOLERANCE:
-        for _ in range(_STEPS_PER_PASS):
-            scores = step(scores)
-        scores = materialize(scores)
-        both = scores.join(step(scores).withColumnRenamed("score", "next_score"), "node")
-        change = both.selectExpr("sum(abs(next_score - score))").first()[0]
-    real = scores.where(f"node <> {_HUB}")
-    return real.select("node", (F.col("score") / real.agg(F.sum("score")).scalar()).alias("score"))
+    return jumps.union(along).toDF("node", "dst", "chance")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -82,16 +63,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), so a long chain takes a logarithmic number of passes.
     """
     downward = edges.where("src <> dst").selectExpr("greatest(src, dst)", "least(src, dst)")
-    links = materialize(downward.toDF("node", "other").distinct())
-    while not _are_stars(links):
-        both = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        least = both.groupBy("node").agg(F.expr("least(node, min(other)) AS least"))
-        large = both.where("other > node").join(least, "node").select("other", "least")
-        large = large.toDF("node", "other").distinct()
-        least = large.groupBy("node").agg(F.expr("min(other) AS least"))
-        small = large.join(least, "node").selectExpr("if(other = least, node, other)", "least")
-        links = materialize(small.toDF("node", "other").distinct())
-    return links.withColumnRenamed("other", "root")
+    with passes() as advance:
+        links = advance(downward.toDF("node", "other").distinct())
+        while not _are_stars(links):
+            both = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+            least = both.groupBy("node").agg(F.expr("least(node, min(other)) AS least"))
+            large = both.where("other > node").join(least, "node").select("other", "least")
+            large = large.toDF("node", "other").distinct()
+            least = large.groupBy("node").agg(F.expr("min(other) AS least"))
+            small = large.join(least, "node").selectExpr("if(other = least, node, other)", "least")
+            links = advance(small.toDF("node", "other").distinct())
+        return materialize(links.withColumnRenamed("other", "root"))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -106,13 +88,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Costs must be positive. Each pass extends the best paths of the longest length known so far by
     another best path, which doubles that length.
     """
-    paths = materialize(edges.selectExpr("src", "dst", "CAST(cost AS BIGINT) AS cost", "1 AS legs"))
-    reach = 1
-    while not paths.where(f"legs = {reach}").isEmpty():
-        first = paths.where(f"legs = {reach}").selectExpr("src", "dst AS via", "cost AS to_via")
-        longer = first.join(paths.withColumnRenamed("src", "via"), "via").where("src <> dst")
-        known = paths.union(longer.selectExpr("src", "dst", "to_via + cost", f"{reach} + legs"))
-        cheapest = known.groupBy("src", "dst", "legs").agg(F.expr("min(cost) AS cost"))
-        best = cheapest.groupBy("src", "dst").agg(F.expr("min(struct(cost, legs)) AS best"))
-        paths, reach = materialize(best.select("src", "dst", "best.*")), reach * 2
-    return paths
+    with passes() as advance:
+        paths = advance(edges.selectExpr("src", "dst", "CAST(cost AS BIGINT) AS cost", "1 AS legs"))
+        reach = 1
+        while not paths.where(f"legs = {reach}").isEmpty():
+            first = paths.where(f"legs = {reach}").selectExpr("src", "dst AS via", "cost AS to_via")
+            longer = first.join(paths.withColumnRenamed("src", "via"), "via").where("src <> dst")
+            known = paths.union(longer.selectExpr("src", "dst", "to_via + cost", f"{reach} + legs"))
+            cheapest = known.groupBy("src", "dst", "legs").agg(F.expr("min(cost) AS cost"))
+            best = cheapest.groupBy("src", "dst").agg(F.expr("min(struct(cost, legs)) AS best"))
+            paths, reach = advance(best.select("src", "dst", "best.*")), reach * 2
+        return materialize(paths)

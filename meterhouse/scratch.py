@@ -44,15 +44,32 @@ def workspace() -> Iterator[Keep]:
         yield lambda rows: held.enter_context(materialized(rows))
 
 
+@contextmanager
+def passes() -> Iterator[Keep]:
+    """A :func:`materialize` for the state of a loop: storing a pass releases the one before."""
+    with ExitStack() as held:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                return held.enter_context(materialized(rows))
+
+        yield advance
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether the folders that these rows are selected from measure small enough to broadcast."""
+    folders = {unquote(path.rpartition("/")[0]) for path in stored.inputFiles()}
+    size = sum(Location(stored.sparkSession, folder).size() for folder in folders)
+    return bool(folders) and size <= BROADCAST_MAX_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if the folders that they are selected from measure small.
+    """Mark rows for broadcast if they are :func:`is_small`.
 
     Knowing this before a join is planned spares the large side its shuffle. Beyond the bound the
     join shuffles, and adaptive execution splits any hot key.
     """
-    folders = {unquote(path.rpartition("/")[0]) for path in stored.inputFiles()}
-    size = sum(Location(stored.sparkSession, folder).size() for folder in folders)
-    return F.broadcast(stored) if folders and size <= BROADCAST_MAX_BYTES else stored
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

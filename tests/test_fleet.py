@@ -8,10 +8,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from meterhouse.fleet import network, pickups
+from meterhouse.fleet import network, pickups, queries
 from meterhouse.operators.communities import greedy_communities
 from meterhouse.operators.graphs import connected_components, page_rank, shortest_paths
-from tests.support import fact_of, rows, table_of, trip
+from meterhouse.schemas import ROUTE
+from meterhouse.sources.inputs import read_trips
+from tests.support import fact_of, rows, table_of, trip, write_inputs
 
 
 def riding(spark, routes):
@@ -47,7 +49,8 @@ def modularity(routes, district: dict) -> float:
 def stationary_shares(routes) -> dict[int, float]:
     """Where a cab is after very many steps."""
     areas = sorted({area for route in routes for area in route})
-    counts = np.array([[routes.count((a, b)) for b in areas] for a in areas])
+    trips = Counter(routes)
+    counts = np.array([[trips[a, b] for b in areas] for a in areas])
     out = counts.sum(axis=1, keepdims=True)
     follow = np.where(out > 0, counts / np.maximum(out, 1), 1 / len(areas))
     return dict(zip(areas, np.linalg.matrix_power(0.85 * follow + 0.15 / len(areas), 500)[0]))
@@ -63,9 +66,9 @@ def test_attraction_is_the_stationary_distribution(spark, routes):
 
 
 @pytest.mark.parametrize("routes", GRAPHS.values(), ids=GRAPHS)
-def test_a_large_graph_is_ranked_on_spark(spark, routes):
+def test_weighted_edges_are_ranked_like_repeated_ones(spark, routes):
     counted = [(*route, trips) for route, trips in Counter(routes).items()]
-    ranked = page_rank(table_of(spark, "src int, dst int, weight bigint", counted), matrix_limit=0)
+    ranked = page_rank(table_of(spark, "src int, dst int, weight bigint", counted))
     assert dict(rows(ranked)) == pytest.approx(stationary_shares(routes), abs=1e-10)
 
 
@@ -107,15 +110,51 @@ def test_districts_are_as_good_as_merging_one_pair_at_a_time(spark):
     assert found == [(area, split[area], ends[area]) for area in range(20)]
 
 
-def test_a_large_graph_is_shrunk_on_spark_first(spark):
+def test_planted_communities_are_found_whatever_the_partitioning(spark):
     routes = neighbourhood_routes(4)
     edges = table_of(spark, "src int, dst int, weight bigint", [(*route, 1) for route in routes])
-    found = dict(rows(greedy_communities(edges, matrix_limit=12), "node", "community"))
+    found = dict(rows(greedy_communities(edges), "node", "community"))
+    assert dict(rows(greedy_communities(edges.repartition(3)), "node", "community")) == found
     planted = {area: area - area % 5 for area in range(20)}
     assert modularity(routes, found) >= 0.95 * modularity(routes, planted)
     assert all(found[name] == name <= area for area, name in found.items())
 
 
+def merged_one_pair_at_a_time(routes) -> dict:
+    split = {area: area for route in routes for area in route}
+    while True:
+        ends = Counter(split[area] for route in routes for area in route)
+        between = Counter(tuple(sorted((split[a], split[b]))) for a, b in routes)
+        losses = [(ends[a] * ends[b] - 2 * len(routes) * n, a, b) for (a, b), n in between.items()]
+        loss, host, joiner = min((entry for entry in losses if entry[1] != entry[2]), default=[0] * 3)
+        if loss >= 0:
+            return split
+        split = {area: host if own == joiner else own for area, own in split.items()}
+
+
+def hub_routes() -> list[tuple[int, int]]:
+    """Neighbourhoods, and a third of all trips to one airport."""
+    return neighbourhood_routes(5) + [(area % 20, 99) for area in range(130)]
+
+
+@pytest.mark.parametrize(
+    "routes", [hub_routes(), [*pairwise(range(30)), (29, 0)], None], ids=["hub", "ring", "sample"]
+)
+def test_the_named_queries_meet_their_bounds(spark, test_data, tmp_path, routes):
+    if routes is None:
+        folder = str(test_data / "sf0.01")
+        routes = rows(read_trips(spark, folder).select(*ROUTE).dropna())
+        scores = dict(rows(queries.zone_attraction_rank(spark, folder), "community_area", "score"))
+        assert scores == pytest.approx(stationary_shares(routes), abs=1e-10)
+    else:
+        staged = [trip(n, pickup=a, dropoff=b) for n, (a, b) in enumerate(routes)]
+        folder = write_inputs(tmp_path, stg_trips=staged)
+    crossing = [(a, b) for a, b in routes if a != b]
+    found = dict(rows(queries.service_districts(spark, folder), "community_area", "district"))
+    baseline = modularity(crossing, merged_one_pair_at_a_time(crossing))
+    assert modularity(crossing, found) >= 0.95 * baseline
+
+
 def test_stands_sit_at_their_trips_mean_and_beat_the_busiest_positions(spark):
     draw = random.Random(6)
     spots = [(round(draw.gauss(36, 0.1), 4), round(draw.gauss(-43, 0.1), 4)) for _ in range(60)]
