@@ -9,6 +9,7 @@ A regular expression costs several times as much as the parse, so plain searches
 rows need one.
 """
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.binding import let
 
-_VALUES, _END, _FAULT = "_strict_values", "_strict_end", "_strict_fault"
+# No text can forge a name that it cannot know.
+_VALUES, _END, _FAULT = (f"_{name}_{secrets.token_hex(8)}" for name in ("values", "end", "fault"))
 _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     f"'columnNameOfCorruptRecord', '{_FAULT}')"
@@ -27,20 +29,8 @@ _MARK = r"\u0001"
 # A quote that follows a word character can only close a name, so this never matches in a string.
 _NAMED_NUMBER = r'("(?<=\w")\s*+:\s*+)(-?\d[\d.eE+-]*+)'
 
-# The next patterns find where the values of a valid text begin and end. Values nested deeper than
-# they follow are still read, in the parser's own spelling.
-_DEPTH = 16
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
-
-
-def _bracketed(depth: int) -> str:
-    nested = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{nested})*+[\]}}]'
-
-
-_TRACEABLE = rf"\A\s*+{_bracketed(_DEPTH)}"
-_NEXT_MEMBER = rf"\G\s*+[{{,]\s*+({_STRING})\s*+:\s*+({_STRING}|[\w.+-]++|{_bracketed(_DEPTH)})"
-_NEXT_ELEMENT = rf"\G\s*+[\[,]\s*+({_bracketed(_DEPTH)})"
+_TOKEN = rf'{_STRING}|[\[\]{{}},:]|[^"\[\]{{}},:]++'
 
 
 def quoted(column: str) -> Column:
@@ -64,7 +54,7 @@ def read_fields(
     texts = [f"document.{name}" for name in names if name not in scales]
     doubtful = " OR ".join(_may_be_respelled(f"document.{n}", scales.get(n)) for n in names)
     exact = f"""CASE
-        WHEN {_any_nested(texts)} AND {column} RLIKE r'{_TRACEABLE}'
+        WHEN {_any_nested(texts)}
             THEN from_json({_with_values_quoted(column)}, '{schema}')
         WHEN ({doubtful}) AND {_may_hold_bare_number(column)}
             THEN from_json(regexp_replace({column}, r'{_NAMED_NUMBER}', '$1"$2"'), '{schema}')
@@ -85,12 +75,9 @@ def read_array(rows: DataFrame, column: str, name: str) -> DataFrame:
     spaced = _contains_any("inner", ("} ", r"}\t", " {", r"\t{"))
     marked = rf"""if({spaced},
         regexp_replace(inner, r'\}}\s*+,\s*+\{{', '}}\n{{'), replace(inner, '}},{{', '}}\n{{'))"""
-    elements = f"from_json({column}, 'array<string>')"
-    for attempt in (
-        f"regexp_extract_all({column}, r'{_NEXT_ELEMENT}', 1)",
-        let("inner", inner, rf"split({marked}, '\n')"),
-    ):
-        elements = let("pieces", attempt, f"if(size(pieces) = size(document), pieces, {elements})")
+    pieces = let("inner", inner, rf"split({marked}, '\n')")
+    traced = f"slice({_top_level(column)}, 1, size(document))"
+    elements = let("pieces", pieces, f"if(size(pieces) = size(document), pieces, {traced})")
     objects = f"CASE WHEN forall(document, element -> element IS NOT NULL) THEN {elements} END"
     parsed = _parse(rows, column, f"array<struct<{_END}: string>>")
     return _computed_once(parsed, name, objects).drop("document")
@@ -121,7 +108,8 @@ def _parse(rows: DataFrame, text: str, schema: str) -> DataFrame:
         marker, found = f"[{marker}]", f"get({found}, 0)"
     wrapped = f"""concat('{{"{_VALUES}":[', {text}, ',{marker}]}}')"""
     parsed = f"from_json({wrapped}, '{_VALUES} array<{schema}>, {_FAULT} string', {_OPTIONS})"
-    whole = f"parsed.{_FAULT} IS NULL AND {found}['{_END}'] IS NOT NULL"
+    reached = f"size(parsed.{_VALUES}) = 2 AND {found}['{_END}'] IS NOT NULL"
+    whole = f"parsed.{_FAULT} IS NULL AND {reached}"
     document = f"CASE WHEN {whole} THEN parsed.{_VALUES}[0] END AS document"
     return _computed_once(rows, "parsed", parsed).selectExpr(*rows.columns, document)
 
@@ -157,12 +145,30 @@ def _may_hold_bare_number(column: str) -> str:
 
 
 def _with_values_quoted(column: str) -> str:
-    members = f"""zip_with(
-        regexp_extract_all({column}, r'{_NEXT_MEMBER}', 1),
-        regexp_extract_all({column}, r'{_NEXT_MEMBER}', 2),
-        (name, value) -> name || ':'
-            || if(value = 'null' OR startswith(value, '"'), value, {_quoted("value")}))"""
-    return f"'{{' || array_join({members}, ',') || '}}'"
+    written = f"""transform({_top_level(column)}, (part, at) ->
+        if(part = 'null' OR startswith(part, '"'), part, {_quoted("part")})
+        || if(at % 2 = 0, ':', ','))"""
+    return f"'{{' || trim(TRAILING ',' FROM array_join({written}, '')) || '}}'"
+
+
+def _top_level(column: str) -> str:
+    """The elements of a valid array, or an object's names and values in turn, as written.
+
+    A counter follows the nesting, and notes the outermost brackets and the separators between.
+    """
+    opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
+    is_cut = f"if({opens}, seen.depth = 0, seen.depth = 1 AND ({closes} OR token IN (',', ':')))"
+    part = "CAST(substring(raw, seen.cuts[at] + 1, cut - seen.cuts[at] - 1) AS STRING)"
+    parts = f"""aggregate(
+        regexp_extract_all({column}, r'{_TOKEN}', 0),
+        named_struct('depth', 0, 'bytes', 0, 'cuts', CAST(array() AS ARRAY<INT>)),
+        (seen, token) -> named_struct(
+            'depth', seen.depth + int({opens}) - int({closes}),
+            'bytes', seen.bytes + octet_length(token),
+            'cuts', if({is_cut}, concat(seen.cuts, array(seen.bytes + 1)), seen.cuts)),
+        seen -> transform(slice(seen.cuts, 2, size(seen.cuts)),
+            (cut, at) -> trim(BOTH '{"".join(_SPACES)}' FROM {part})))"""
+    return let("raw", f"CAST({column} AS BINARY)", parts)
 
 
 def _contains_any(text: str, needles: Iterable[str]) -> str:

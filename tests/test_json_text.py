@@ -22,6 +22,7 @@ OBJECTS = {
     '{"A":"case","other":{"a":"nested"}}': (True, None, None),
     f'{{"other":{DEEP},"a":"deep"}}': (True, "deep", None),
     f'{{"a":{DEEP}}}': (True, DEEP, None),
+    f'{{"a":{{"x": 1.50}},"é":{DEEP},"b":[ "é" ]}}': (True, '{"x": 1.50}', '[ "é" ]'),
     "{}": (True, None, None),
 }
 NOT_OBJECTS = [
@@ -29,6 +30,7 @@ NOT_OBJECTS = [
     *('{"a":"x"', '{"a":"x",}'),
     *('{"a":"x"} tail', '{"a":"x"}{"a":"y"}', '{"a":"x"},{"a":"y"}', '{"a":"x"}]}', "{'a':'x'}"),
     *('{"a":NaN}', '{"a":01}', '{"a":1.}', '{"a":"tab\there"}', r'{"c":"\q","a":"x"}', "{a:1}"),
+    *('{"a":"x"},{"_strict_end":""}', '{"a":"x"},{"_end":""}]}'),
 ]
 
 
@@ -75,7 +77,11 @@ def test_array_elements_keep_their_text(spark):
         '[ {"a":"},{"}, {"b":[{},{}]} ]': ['{"a":"},{"}', '{"b":[{},{}]}'],
         f'[{{"a":{DEEP},"b":"}},{{"}}]': [f'{{"a":{DEEP},"b":"}},{{"}}'],
     }
-    expected |= dict.fromkeys([None, "", "{}", "[{}] x", "[{}"])
+    expected[f'[{{"a":{DEEP},"b":"}},{{"}},{{"c": 1.50}}]'] = [
+        f'{{"a":{DEEP},"b":"}},{{"}}',
+        '{"c": 1.50}',
+    ]
+    expected |= dict.fromkeys([None, "", "{}", "[{}] x", "[{}", '[{"a":1}],[{"_strict_end":""}]'])
     expected |= dict.fromkeys(["[1]", "[{},null]", '["{}"]', "[[]]"])
     assert dict(rows(read_array(texts(spark, expected), "text", "elements"))) == expected
 
