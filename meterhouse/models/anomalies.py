@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.arithmetic import rank_of
 from meterhouse.operators.quantiles import MEDIAN, P99, value_counts
 from meterhouse.quality.trips import CHECKS, UNEXPLAINED_CENTS
-from meterhouse.schemas import ROUTE
+from meterhouse.schemas import ROUTE, START
 from meterhouse.scratch import broadcast_if_small, materialize
 
 _MILES, _FARE, _TOTAL = (f"CAST({name} AS DOUBLE)" for name in ("trip_miles", "fare", "trip_total"))
@@ -61,7 +61,8 @@ def score_trips(trips: DataFrame) -> DataFrame:
     The score is the largest deviation of a signal, plus ``THRESHOLD`` for an error. Verdicts:
     'billing_error' (amounts that contradict each other or the ride), 'meter_fault' (an impossible
     time or pace), 'premium_ride' (among the dearest 1%, and consistent), 'unusual_ride' (far off
-    its route's usual, but consistent) and 'normal'.
+    its route's usual, but consistent), 'normal' and 'unscored' (too few values for any signal; its
+    score is null). No signal needs a start, so staged rows will do.
     """
     measured = trips.selectExpr("*", f"array({', '.join(SIGNALS.values())}) AS signals")
     norms = materialize(_norms(measured))
@@ -82,15 +83,20 @@ def score_trips(trips: DataFrame) -> DataFrame:
         *deviations,
         f"signals[{total}] > city[{total}].top AS dear",
     ).selectExpr(
-        "*", f"greatest({', '.join(SIGNALS)}, 0D) AS deviation", f"CASE {findings} END AS fault"
+        "*", f"greatest({', '.join(SIGNALS)}) AS deviation", f"CASE {findings} END AS fault"
     )
-    sound = f"if(dear, 'premium_ride', if(deviation >= {THRESHOLD}, 'unusual_ride', 'normal'))"
+    sound = f"""CASE
+        WHEN deviation IS NULL THEN 'unscored'
+        WHEN dear THEN 'premium_ride'
+        WHEN deviation >= {THRESHOLD} THEN 'unusual_ride'
+        ELSE 'normal'
+    END"""
     return judged.selectExpr(
         "trip_id",
-        "trip_date",
+        f"CAST({START} AS DATE) AS trip_date",
         "company",
         "trip_total",
-        f"deviation + if(fault IS NULL, 0, {THRESHOLD}) AS anomaly_score",
+        f"if(fault IS NULL, deviation, coalesce(deviation, 0) + {THRESHOLD}) AS anomaly_score",
         f"coalesce(fault[0], {sound}) AS verdict",
         "fault[1] AS main_reason",
     )

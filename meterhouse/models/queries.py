@@ -8,7 +8,7 @@ from meterhouse.models.anomalies import score_trips
 from meterhouse.models.forecast import store_forecast
 from meterhouse.models.training import TripModel, train
 from meterhouse.models.trip_models import DURATION, FARE, TIP, tipping_benchmark
-from meterhouse.sources.inputs import read_trips
+from meterhouse.sources.inputs import read_staged, read_trips
 from meterhouse.sources.trial import trial_warehouse
 
 # Trial runs learn from the trips before this date and predict those from it on.
@@ -51,4 +51,4 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTO
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip is, and whether it looks like an error or a premium ride."""
-    return score_trips(read_trips(spark, data_dir))
+    return score_trips(read_staged(spark, data_dir))

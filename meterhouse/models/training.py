@@ -10,6 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.files import Location
+from meterhouse.scratch import broadcast_if_small
 from meterhouse.session import run_together
 from meterhouse.sources.table import Table
 from meterhouse.sources.warehouse import Warehouse
@@ -19,12 +21,37 @@ logger = logging.getLogger(__name__)
 _ERRORS = {"mean_absolute_error": "avg(abs({}))", "mean_squared_error": "avg(pow({}, 2))"}
 
 
+@dataclass(frozen=True)
+class Fitted:
+    """A trained pipeline and, if it needs one, a stored table of figures for each ``company``."""
+
+    pipeline: PipelineModel
+    companies: DataFrame | None = None
+
+    def transform(self, trips: DataFrame) -> DataFrame:
+        if self.companies is not None:
+            known = broadcast_if_small(self.companies.withColumnRenamed("company", "known_company"))
+            trips = trips.join(known, F.expr("company <=> known_company"), "left")
+        return self.pipeline.transform(trips)
+
+    def save(self, folder: Location) -> None:
+        self.pipeline.write().session(folder.spark).save(folder.path)
+        if self.companies is not None:
+            self.companies.write.parquet((folder / "companies").path)
+
+    @classmethod
+    def load(cls, folder: Location) -> "Fitted":
+        table = folder / "companies"
+        companies = folder.spark.read.parquet(table.path) if table.exists() else None
+        return cls(PipelineModel.load(folder.path), companies)
+
+
 @dataclass(frozen=True)
 class TripModel:
     """How to learn one figure of a trip.
 
     ``usable`` selects the fact rows to learn from and be judged on, and ``actual`` is their true
-    figure. ``fit`` gives a pipeline that adds the column ``prediction``; ``baseline`` gives the
+    figure. ``fit`` gives a model that adds the column ``prediction``; ``baseline`` gives the
     naive prediction that it has to beat. Both see the training trips only.
     """
 
@@ -33,7 +60,7 @@ class TripModel:
     actual: str
     prediction: str
     metric: str
-    fit: Callable[[DataFrame], PipelineModel]
+    fit: Callable[[DataFrame], Fitted]
     baseline: Callable[[DataFrame], Column]
 
 
@@ -50,15 +77,15 @@ def train(model: TripModel, trips: DataFrame, cutoff: date, warehouse: Warehouse
         logger.warning("%s has no trips before %s to learn from", model.name, cutoff)
         return held_out.where("false").withColumn(model.prediction, F.lit(None).cast("double"))
 
-    pipeline, folder = model.fit(training), f"models/{model.name}-{uuid.uuid4().hex[:12]}"
-    scored = pipeline.transform(held_out).select(*trips.columns, model.prediction)
+    fitted, folder = model.fit(training), f"models/{model.name}-{uuid.uuid4().hex[:12]}"
+    scored = fitted.transform(held_out).select(*trips.columns, model.prediction)
     compared = scored.withColumn("baseline", model.baseline(training))
     errors = held_out_errors(compared, model.actual, model.prediction, model.metric)
     errors = errors.selectExpr("*", f"DATE '{cutoff}' AS cutoff", f"'{folder}' AS model_folder")
     _, report = run_together(
         warehouse.spark,
         [
-            lambda: pipeline.write().session(warehouse.spark).save((warehouse.root / folder).path),
+            lambda: fitted.save(warehouse.root / folder),
             lambda: warehouse.draft(f"{model.name}_report", errors),
         ],
     )
@@ -69,8 +96,8 @@ def train(model: TripModel, trips: DataFrame, cutoff: date, warehouse: Warehouse
 def score(model: TripModel, trips: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The usable trips with the prediction of the model that was trained last."""
     folder = warehouse.read_named(f"{model.name}_report").first().model_folder
-    pipeline = PipelineModel.load((warehouse.root / folder).path)
-    return pipeline.transform(trips.where(model.usable)).select(*trips.columns, model.prediction)
+    fitted = Fitted.load(warehouse.root / folder)
+    return fitted.transform(trips.where(model.usable)).select(*trips.columns, model.prediction)
 
 
 def held_out_errors(rows: DataFrame, actual: str, prediction: str, metric: str) -> DataFrame:

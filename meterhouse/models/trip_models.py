@@ -1,11 +1,13 @@
 """The models of a trip's fare, duration and tip, as MLlib pipelines.
 
 Trips that look alike to a model are first averaged into one weighted row, so the regressions see
-a table that does not grow with the trips. Categories are hashed: no vocabulary is collected, and
-an unseen value needs no special case.
+a table that does not grow with the trips. Areas, hours and ways of paying are hashed, so an unseen
+value needs no special case. Companies are too many for that, and get a table of their own.
 """
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
@@ -14,20 +16,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.arithmetic import ratio
-from meterhouse.models.training import TripModel
+from meterhouse.models.training import Fitted, TripModel
 from meterhouse.operators.fact import ORDINARY_RIDE
-from meterhouse.scratch import materialized
+from meterhouse.operators.quantiles import (
+    MEDIAN,
+    group_quantile,
+    quantile,
+    rank_values,
+    value_counts,
+)
+from meterhouse.scratch import materialize, materialized
+
+# Logarithms are counted in these steps, so that their quantiles are exact and cheap.
+_STEPS_PER_UNIT = 256
+# One absurd fare cannot be the median of this many.
+_MIN_COMPANY_TRIPS = 3
 
 
-def _fit_fare(training: DataFrame) -> PipelineModel:
+def _fit_fare(training: DataFrame) -> Fitted:
     """A citywide tariff of flag fall, miles and minutes, times a factor for each company.
 
-    Both fits limit what a single fare can count for, so that an absurd one cannot bend them.
+    An absurd fare bends neither: the tariff counts it only up to the outlier fence of all rates,
+    and a company's factor is its median markup, drawn toward 1 if it has few trips.
     """
-    size = "(1 + miles + minutes / 4)"
     metered = training.selectExpr(
-        "*", "double(trip_miles) AS miles", "trip_seconds / 60 AS minutes"
-    ).selectExpr("*", f"least(double(fare), 8 * {size}) AS label")
+        "*",
+        "double(trip_miles) AS miles",
+        "trip_seconds / 60 AS minutes",
+        "1 + miles + minutes / 4 AS size",
+    )
+    fence = _upper_fence(metered, "fare / size")
+    metered = metered.selectExpr("*", f"least(double(fare), {fence}D * size) AS label")
     meter = VectorAssembler(inputCols=["miles", "minutes"], outputCol="features")
     bands = ["floor(4 * log2(1 + miles))", "floor(4 * log2(1 + minutes))"]
     _, line = _regress(metered, bands, ["miles", "minutes"], meter)
@@ -35,13 +54,28 @@ def _fit_fare(training: DataFrame) -> PipelineModel:
     due = f"{line.intercept}D + {per_mile}D * trip_miles + {per_minute}D * trip_seconds / 60"
 
     tariff = _adding(f"greatest({due}, 0.01) AS tariff")
-    markup = "least(greatest(fare / tariff, 0.5), 1.5) AS label"
-    markups = tariff.transform(training).selectExpr("company", markup)
-    factor = _regress(markups, ["company"], [], _hashing(["company"], 512))
-    return PipelineModel([tariff, *factor, _adding("tariff * prediction AS predicted_fare")])
+    markups = tariff.transform(training).selectExpr("company", _log_steps("fare / tariff"))
+    medians = group_quantile(markups, ["company"], "steps", MEDIAN, "steps")
+    factors = medians.where(f"observations >= {_MIN_COMPANY_TRIPS}").selectExpr(
+        "company", f"exp(steps / {_STEPS_PER_UNIT} * observations / (observations + 1)) AS factor"
+    )
+    priced = _adding("tariff * coalesce(factor, 1) AS predicted_fare")
+    return Fitted(PipelineModel([tariff, priced]), materialize(factors))
+
+
+def _upper_fence(rows: DataFrame, value: str) -> float:
+    """Three interquartile ranges above the upper quartile of a positive value's logarithm."""
+    counts = value_counts(rows.selectExpr(_log_steps(value)), [], "steps")
+    quartiles = (quantile("steps", Fraction(n, 4)) for n in (1, 3))
+    lower, upper = rank_values(counts, [], "steps").agg(*quartiles).first()
+    return math.exp((upper + 3 * (upper - lower) + 1) / _STEPS_PER_UNIT)
+
+
+def _log_steps(value: str) -> str:
+    return f"int(rint(ln(double({value})) * {_STEPS_PER_UNIT})) AS steps"
 
 
-def _fit_duration(training: DataFrame) -> PipelineModel:
+def _fit_duration(training: DataFrame) -> Fitted:
     """A power of the distance, times factors for the hour, the kind of day and both areas."""
     categories, numbers = ["time_slot", "origin", "destination"], ["log_miles", "log_long_miles"]
     describe = _adding(
@@ -55,10 +89,10 @@ def _fit_duration(training: DataFrame) -> PipelineModel:
     alike = [*categories, "floor(log_miles)"]
     factors = _regress(timed, alike, numbers, _hashing([*numbers, *categories], 1024))
     seconds = _adding("exp(least(greatest(prediction, 0), 12)) AS predicted_seconds")
-    return PipelineModel([describe, *factors, seconds])
+    return Fitted(PipelineModel([describe, *factors, seconds]))
 
 
-def _fit_tip(training: DataFrame) -> PipelineModel:
+def _fit_tip(training: DataFrame) -> Fitted:
     """The share of tipped trips by way of paying, fare band and time of day.
 
     The company is left out on purpose: the prediction is what any company's riders would do.
@@ -72,7 +106,7 @@ def _fit_tip(training: DataFrame) -> PipelineModel:
     tipped = describe.transform(training).selectExpr("*", "double(tips > 0) AS label")
     shares = _regress(tipped, categories, [], _hashing(categories, 512))
     probability = _adding("least(greatest(prediction, 0), 1) AS tip_probability")
-    return PipelineModel([describe, *shares, probability])
+    return Fitted(PipelineModel([describe, *shares, probability]))
 
 
 def _regress(

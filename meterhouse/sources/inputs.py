@@ -57,6 +57,12 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return rows.repartition(cores, rows.columns[0]) if small else rows
 
 
+def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged trips of a data folder or a warehouse, those without a start too."""
+    staging = Warehouse(spark, str(data_dir)).table(STAGING)
+    return staging.read() if staging.exists else read_input(spark, data_dir, "stg_trips")
+
+
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows, derived from the folder's staged trips; a warehouse gives its stored fact."""
     fact = Warehouse(spark, str(data_dir)).table(FACT)

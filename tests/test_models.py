@@ -90,6 +90,26 @@ def test_one_training_trip_is_enough_and_none_gives_no_rows(spark, warehouse, mo
     assert train(model, trips, date(2020, 1, 1), warehouse).isEmpty()
 
 
+def test_each_of_many_companies_gets_its_own_tariff_however_dear(spark, warehouse):
+    fares = {f"Cab {n}": 900 * (4 if n % 100 == 0 else 1 + n % 3 / 10) for n in range(600)}
+    staged = [
+        trip("t", start, company=company, miles=2, seconds=600, fare=round(fare))
+        for company, fare in fares.items()
+        for start in ["2024-01-01"] * 40 + ["2024-04-01"]
+    ]
+    train(FARE, fact_of(spark, staged), CUTOFF, warehouse)
+    scored = score(FARE, fact_of(spark, staged[::41]), warehouse)
+    assert dict(rows(scored, "company", "predicted_fare")) == pytest.approx(fares, rel=0.04)
+
+
+def test_a_trip_without_a_start_is_scored_too(spark, tmp_path):
+    draw = random.Random(1)
+    staged = [ride(draw, n) for n in range(50)] + [ride(draw, "undated", start=None, total=999)]
+    scored = queries.trip_anomaly_scores(spark, write_inputs(tmp_path, stg_trips=staged))
+    verdicts = dict(rows(scored, "trip_id", "verdict"))
+    assert (len(verdicts), verdicts["undated"]) == (51, "billing_error")
+
+
 def test_the_tipping_benchmark_singles_out_the_company_that_earns_fewer_tips(spark, folder):
     z_scores = dict(rows(queries.company_tipping_benchmark(spark, folder), "company", "z_score"))
     assert [company for company, z_score in z_scores.items() if z_score < -3] == ["Rude"]
@@ -128,7 +148,7 @@ def test_errors_are_told_from_premium_rides(trips):
     assert judged["wrong-sum"][:2] == ("billing_error", "total_mismatch")
     assert judged["stuck-meter"][0] == "meter_fault"
     assert judged["airport"][0] == "premium_ride"
-    assert judged["blank"] == ("normal", None, 0)
+    assert judged["blank"] == ("unscored", None, None)
     honest = [judged[str(n)] for n in range(8000)]
     assert {verdict for verdict, *_ in honest} == {"normal", "premium_ride"}
     assert max(score for *_, score in honest) < judged["wrong-sum"][2]
