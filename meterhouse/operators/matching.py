@@ -1,20 +1,48 @@
-"""Narrowing a large table to the trips of a batch before the two are joined."""
+"""Narrowing a large table to the keys of a batch before the two are joined.
 
-from pyspark.sql import DataFrame
+The batch's keys are summed up in a blocked Bloom filter: a table of 64-bit words, of which a key
+sets a few bits in one. The table has a fixed greatest size, so it can always be broadcast, and the
+stored rows are tested where they are read.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The hashes of this many ids make a broadcast table of about 200 MB.
-MAX_BROADCAST_IDS = 3_000_000
+from meterhouse.scratch import is_small
+
+# At most this many words, or 64 MB of rows. Of the keys that are not in a batch of 4, 30 and 100
+# million, about 0.01%, 3% and 35% pass.
+FILTER_WORDS = 2**22
+_BITS_PER_KEY = 4
+
 
+def possible_matches(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str] = ("trip_id",)
+) -> DataFrame:
+    """The stored rows whose key is in the batch, and a few others. Nothing stored is shuffled."""
+    return stored.join(*_filter(batch, key), "left_semi")
 
-def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows whose ``trip_id`` is in the batch, and possibly others.
 
-    Hashes are far smaller than rows, so this spares the table its shuffle for batches that are
-    much too large to be broadcast themselves. For a still larger one all rows are returned.
-    ``batch`` is counted, so it should be cheap to read.
+def without_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is not in a materialized batch.
+
+    If the batch is too large to broadcast, only the rows that pass its filter are shuffled.
     """
-    if batch.count() > MAX_BROADCAST_IDS:
-        return stored
-    hashes = F.broadcast(batch.selectExpr("xxhash64(trip_id) AS id_hash"))
-    return stored.join(hashes, F.expr("xxhash64(trip_id) = id_hash"), "left_semi")
+    keys = batch.select(*key)
+    if is_small(keys):
+        return stored.join(F.broadcast(keys), list(key), "left_anti")
+    doubtful = possible_matches(stored, keys, key).join(keys, list(key), "left_anti")
+    return stored.join(*_filter(keys, key), "left_anti").unionByName(doubtful)
+
+
+def _filter(batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The filter's non-zero words, and the condition on which a row with such a key passes."""
+    hashed = f"xxhash64({', '.join(key)})"
+    word = f"pmod(shiftright({hashed}, 32), {FILTER_WORDS})"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)
+    )
+    words = batch.groupBy(F.expr(f"{word} AS word_no")).agg(F.expr(f"bit_or({bits}) AS word"))
+    return F.broadcast(words), F.expr(f"{word} = word_no AND (({bits}) & ~word) = 0")

@@ -1,8 +1,7 @@
 """Merging rows into a stored table by key, rewriting only the days that change."""
 
 import logging
-from collections.abc import Mapping
-from contextlib import ExitStack
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
@@ -10,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.matching import possible_matches, without_keys
 from meterhouse.operators.records import latest_deliveries, stamp
 from meterhouse.schemas import STAGING
-from meterhouse.scratch import broadcast_if_small, materialized
+from meterhouse.scratch import Keep, broadcast_if_small, workspace
 from meterhouse.session import run_together
 from meterhouse.sources.table import Days, Table
 from meterhouse.sources.warehouse import Warehouse, run_id_of
@@ -53,46 +53,69 @@ class Upsert:
         return self
 
 
+class Changes(NamedTuple):
+    """The rows that are ``arriving`` in a table, and the stored ones that they replace.
+
+    ``leaving`` has the latter's key and some of their columns, and the ``new_day`` of the trip.
+    """
+
+    arriving: DataFrame
+    leaving: DataFrame
+
+
 def prepare_upsert(table: Table, rows: DataFrame, version: str | None = None) -> Upsert:
     """Write the table as it is with ``rows``, one per key, inserted or replacing whole rows.
 
     With a ``version`` column, a row replaces only one whose version is lower or null.
+    """
+    with workspace() as keep:
+        return apply_changes(table, find_changes(table, keep(rows), keep, version))
+
+
+def find_changes(
+    table: Table, batch: DataFrame, keep: Keep, version: str | None = None, also: Sequence[str] = ()
+) -> Changes:
+    """What a materialized batch changes. The leaving rows come with the columns in ``also``.
 
-    A correction can move a row to another day, so the old days are found by scanning the stored
-    keys alone. Only days that lose a row are then rewritten; the others are added to.
+    A correction can move a row to another day, so all stored keys are scanned. Only those that
+    pass the batch's Bloom filter are shuffled.
     """
-    key, day = list(table.spec.key), f"CAST({table.spec.dated_by} AS DATE)"
-    stored = f"named_struct('day', {day}, 'version', {version or 0}) AS stored"
-    with ExitStack() as scratch:
-        batch = scratch.enter_context(materialized(rows))
-        keys = broadcast_if_small(batch.select(*key))
-        matches = table.read().selectExpr(*key, stored).join(keys, key, "left_semi")
-        matched = batch.join(matches, key, "left")
-        if version and table.parts:
-            newer = matched.where(f"(stored.version >= {version}) IS NOT TRUE")
-            matched = scratch.enter_context(materialized(newer))
-            batch = matched.drop("stored")
-        days = _count_by_day(matched, day)
-        if not days:
-            return Upsert(table, table, {})
-        losing = [day for day, counts in days.items() if counts.removed]
-        return Upsert(table, merge_into_days(table, losing, batch, adding_to=days), days)
-
-
-def merge_into_days(table: Table, days: Days, rows: DataFrame, adding_to: Days = ()) -> Table:
-    """Rewrite ``days`` with materialized ``rows`` in place of the stored rows with their keys."""
-    key = list(table.spec.key)
-    kept = table.read(days).join(broadcast_if_small(rows.select(*key)), key, "left_anti")
-    merged = kept.unionByName(rows, allowMissingColumns=True)
+    key, dated_by = list(table.spec.key), table.spec.dated_by
+    stored = table.read().selectExpr(*key, dated_by, *also, f"{version or 0} AS old_version")
+    news = batch.selectExpr(*key, f"{_day(table)} AS new_day", f"{version or 0} AS new_version")
+    known = keep(possible_matches(stored, batch, key).join(broadcast_if_small(news), key))
+    if version and not (outdated := known.where("old_version >= new_version")).isEmpty():
+        newer = keep(without_keys(batch, outdated, key))
+        return Changes(newer, known.where("(old_version >= new_version) IS NOT TRUE"))
+    return Changes(batch, known)
+
+
+def apply_changes(table: Table, changes: Changes) -> Upsert:
+    """Write the changed table. Only days that lose a row are rewritten; others are added to."""
+    days = _count_by_day(changes, _day(table))
+    if not days:
+        return Upsert(table, table, {})
+    losing = [day for day, counts in days.items() if counts.removed]
+    return Upsert(table, merge_into_days(table, losing, changes, adding_to=days), days)
+
+
+def merge_into_days(table: Table, days: Days, changes: Changes, adding_to: Days = ()) -> Table:
+    """Rewrite ``days`` without the leaving rows' keys and with the arriving rows."""
+    kept = without_keys(table.read(days), changes.leaving, table.spec.key)
+    merged = kept.unionByName(changes.arriving, allowMissingColumns=True)
     return table.with_days(days, merged, adding_to=adding_to)
 
 
-def _count_by_day(matched: DataFrame, day: str) -> dict[date | None, RowCounts]:
+def _day(table: Table) -> str:
+    return f"CAST({table.spec.dated_by} AS DATE)"
+
+
+def _count_by_day(changes: Changes, day: str) -> dict[date | None, RowCounts]:
     """The days that rows go to or come from. The calendar bounds how many there are."""
-    arriving = f"{day}, stored IS NULL, stored IS NOT NULL, false"
-    leaving = f"if(stored IS NULL, {day}, stored.day), false, false, stored IS NOT NULL"
-    moves = matched.selectExpr(f"stack(2, {arriving}, {leaving})").toDF("day", *RowCounts._fields)
-    counts = moves.groupBy("day").agg(*map(F.count_if, RowCounts._fields))
+    arrivals = changes.arriving.selectExpr(day, "1", "0", "0")
+    replacements = changes.leaving.selectExpr(f"stack(2, new_day, -1, 1, 0, {day}, 0, 0, 1)")
+    moves = arrivals.union(replacements).toDF("day", *RowCounts._fields)
+    counts = moves.groupBy("day").agg(*map(F.sum, RowCounts._fields))
     return {row[0]: RowCounts(*row[1:]) for row in counts.collect()}
 
 

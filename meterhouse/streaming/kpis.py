@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.metrics import measures
 from meterhouse.operators.fact import derive_fact
-from meterhouse.operators.kpis import hourly_kpis, payment_kpis
+from meterhouse.operators.kpis import hourly_kpis
 from meterhouse.operators.records import latest_versions, type_fields
-from meterhouse.plans.upsert import prepare_upsert
+from meterhouse.operators.totals import roll_up, totals
+from meterhouse.plans.upsert import apply_changes, find_changes
 from meterhouse.schemas import HOURLY_KPIS, PAYMENT_KPIS, START, TableSpec
+from meterhouse.scratch import workspace
 from meterhouse.sources.warehouse import Warehouse
-from meterhouse.streaming.running import keep_totals, start
+from meterhouse.streaming.running import add_once, keep_totals, start
 
 ZONE_DEMAND = TableSpec(
     "zone_demand",
@@ -40,6 +42,14 @@ COUNTED_PAYMENTS = TableSpec(
     dated_by="trip_date",
 )
 
+# The payment table with the count that tells a revenue of zero from none.
+PAYMENT_SUMS = TableSpec(
+    "payment_sums",
+    {**PAYMENT_KPIS.columns, "trips_with_total": "bigint"},
+    key=PAYMENT_KPIS.key,
+    dated_by="dt",
+)
+
 
 def start_hourly_kpis(
     staged: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -72,16 +82,33 @@ def start_payment_kpis(
 
 
 def apply_payments(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Let newer versions of trips replace older ones, and total the days they affect afresh.
+    """Add the batch's newer versions of trips to the totals, and withdraw those they replace.
 
-    So a withdrawn trip leaves no trace, and a group without trips no row. The totals are
-    published first: after a stop in between, the batch still counts as new and is redone.
+    No day is totalled again, and a group that loses all its trips loses its row.
     """
     typed = type_fields(batch.select("trip_id", "arrival_no", START, "payment_type", "trip_total"))
     dated = typed.withColumn("trip_date", F.to_date(START)).drop(START)
-    counted = warehouse.table(COUNTED_PAYMENTS)
-    upsert = prepare_upsert(counted, latest_versions(dated, ["arrival_no"]), version="arrival_no")
-    if upsert.days:
-        trips = upsert.after.read(upsert.days).where("trip_date IS NOT NULL")
-        warehouse.table(PAYMENT_KPIS).with_days(upsert.days, payment_kpis(trips)).publish()
+    counted, sums = warehouse.table(COUNTED_PAYMENTS), warehouse.table(PAYMENT_SUMS)
+    if counted.exists and not sums.exists:
+        sums = sums.with_rows(_payment_sums(counted.read(), 1))
+    with workspace() as keep:
+        latest = keep(latest_versions(dated, ["arrival_no"]))
+        changes = find_changes(counted, latest, keep, "arrival_no", ["payment_type", "trip_total"])
+        upsert = apply_changes(counted, changes)
+        deltas = _payment_sums(changes.arriving, 1).union(_payment_sums(changes.leaving, -1))
+
+        def add(stored: DataFrame) -> DataFrame:
+            groups = roll_up(stored.unionByName(deltas), PAYMENT_SUMS.key).where("trips > 0")
+            revenue = F.expr("if(trips_with_total > 0, revenue_total, NULL)")
+            return groups.withColumn("revenue_total", revenue)
+
+        if days := upsert.days:
+            current = add_once(sums, counted, days, add).read(days)
+            warehouse.table(PAYMENT_KPIS).with_days(days, current, clustered=True).publish()
     upsert.publish()
+
+
+def _payment_sums(trips: DataFrame, sign: int) -> DataFrame:
+    sums = totals(trips.where("trip_date IS NOT NULL"), PAYMENT_SUMS.key, "trips_with_total")
+    signed = (f"{sign} * {name} AS {name}" for name in sums.drop(*PAYMENT_SUMS.key).columns)
+    return sums.selectExpr(*PAYMENT_SUMS.key, *signed)

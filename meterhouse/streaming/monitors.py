@@ -1,16 +1,19 @@
 """Watching the source as it delivers: very large totals, and records that come late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterhouse.operators.matching import possible_matches
 from meterhouse.operators.quantiles import P99, quantile_with_overall
 from meterhouse.operators.records import type_fields, typed_bodies
 from meterhouse.schemas import START, TableSpec, casts
-from meterhouse.scratch import broadcast_if_small
+from meterhouse.scratch import broadcast_if_small, materialized
 from meterhouse.sources.table import Days, Table
 from meterhouse.sources.warehouse import Warehouse
-from meterhouse.streaming.running import start_by_day
+from meterhouse.streaming.running import add_once, start_by_day
 
 # An area needs this many past totals for a threshold of its own.
 MIN_AREA_HISTORY = 100
@@ -77,7 +80,8 @@ def start_premium_alerts(
     alerts = judged.where("trip_total > threshold").selectExpr(*casts(PREMIUM_ALERTS.columns))
 
     def store(raised: DataFrame, days: Days) -> None:
-        _with_unseen(warehouse.table(PREMIUM_ALERTS), raised, days).publish()
+        table = warehouse.table(PREMIUM_ALERTS)
+        table.with_days((), _unseen(table, raised, days), adding_to=days).publish()
 
     return start_by_day(alerts, warehouse, PREMIUM_ALERTS, store, interval)
 
@@ -95,23 +99,29 @@ def start_feed_lateness(
     )
 
     def store(arrived: DataFrame, days: Days) -> None:
-        seen = _with_unseen(warehouse.table(RECORD_LAGS), arrived, days).publish()
-        warehouse.table(FEED_LATENESS).with_days(days, _lateness(seen.read(days))).publish()
+        seen = warehouse.table(RECORD_LAGS)
+        with materialized(_unseen(seen, arrived, days)) as new:
+            add_once(warehouse.table(FEED_LATENESS), seen, days, partial(_add_lags, new))
+            seen.with_days((), new, adding_to=days).publish()
 
     return start_by_day(lags, warehouse, FEED_LATENESS, store, interval)
 
 
-def _lateness(lags: DataFrame) -> DataFrame:
-    return lags.groupBy(*FEED_LATENESS.key).agg(
-        F.expr("count(*) AS records"),
-        F.expr("count_if(lag IS NULL) AS undated_records"),
-        F.expr(f"count_if(lag > {_DAY_SECONDS}) AS late_1d"),
-        F.expr(f"count_if(lag > {3 * _DAY_SECONDS}) AS late_3d"),
-        F.expr("max(lag) AS max_lag_seconds"),
-    )
-
-
-def _with_unseen(table: Table, rows: DataFrame, days: Days) -> Table:
-    """Add each row once. A repeat is an exact copy, so only its own day has to be searched."""
-    unseen = rows.distinct().join(table.read(days), list(table.spec.key), "left_anti")
-    return table.with_days((), unseen, adding_to=days)
+def _add_lags(lags: DataFrame, lateness: DataFrame) -> DataFrame:
+    counts = {
+        "records": "true",
+        "undated_records": "lag IS NULL",
+        "late_1d": f"lag > {_DAY_SECONDS}",
+        "late_3d": f"lag > {3 * _DAY_SECONDS}",
+    }
+    ones = (f"if({test}, 1L, 0L) AS {name}" for name, test in counts.items())
+    added = lags.selectExpr(*FEED_LATENESS.key, *ones, "lag AS max_lag_seconds")
+    groups = lateness.unionByName(added).groupBy(*FEED_LATENESS.key)
+    sums = (F.sum(name).alias(name) for name in counts)
+    return groups.agg(*sums, F.expr("max(max_lag_seconds) AS max_lag_seconds"))
+
+
+def _unseen(table: Table, rows: DataFrame, days: Days) -> DataFrame:
+    """Each new row once. A repeat is an exact copy, so only its own day has to be searched."""
+    key = list(table.spec.key)
+    return rows.distinct().join(possible_matches(table.read(days), rows, key), key, "left_anti")

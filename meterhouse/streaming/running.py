@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.plans.upsert import merge_into_days
+from meterhouse.plans.upsert import Changes, merge_into_days
 from meterhouse.schemas import TableSpec, ddl
 from meterhouse.scratch import materialized, scratch_folder
 from meterhouse.sources.inputs import INPUTS, input_path, read_input
-from meterhouse.sources.table import Days
+from meterhouse.sources.table import Days, Table
 from meterhouse.sources.warehouse import Warehouse
 
 _FILES_PER_REPLAYED_BATCH = 6
@@ -95,6 +96,20 @@ def keep_totals(
     """
 
     def store(changed: DataFrame, days: Days) -> None:
-        merge_into_days(warehouse.table(table), days, changed).publish()
+        merge_into_days(warehouse.table(table), days, Changes(changed, changed)).publish()
 
     return start_by_day(totals, warehouse, table, store, interval)
+
+
+def add_once(
+    totals: Table, ledger: Table, days: Days, add: Callable[[DataFrame], DataFrame]
+) -> Table:
+    """Publish the totals with a batch added to those of ``days``, unless it has been already.
+
+    The ``ledger`` lists the records that were counted, and the caller publishes it last. The
+    totals note the version it will then have, which tells a batch that is redone after a stop.
+    """
+    if totals.built_from == ledger.version + 1:
+        return totals
+    added = totals.with_days(days, add(totals.read(days)))
+    return replace(added, built_from=ledger.version + 1).publish()

@@ -15,7 +15,7 @@ from meterhouse.sources.inputs import INPUTS
 from meterhouse.streaming.ingest import ingest_batch
 from meterhouse.streaming.jobs import STREAM_JOBS
 from meterhouse.streaming.kpis import COUNTED_PAYMENTS, ZONE_DEMAND
-from meterhouse.streaming.monitors import FEED_LATENESS, PREMIUM_ALERTS
+from meterhouse.streaming.monitors import FEED_LATENESS, PREMIUM_ALERTS, RECORD_LAGS
 from meterhouse.streaming.running import watch_folder
 from tests.support import (
     LATER_RUN_TIME,
@@ -140,3 +140,21 @@ def test_a_record_repeated_in_a_later_batch_counts_once(warehouse, deliver):
     deliver("feed-lateness", on_time, feed_record(2, None))
     deliver("feed-lateness", on_time, feed_record(3, trip("b", "2024-04-29T23:59:59")))
     assert rows(warehouse.read(FEED_LATENESS)) == [("main", date(2024, 5, 1), 3, 1, 1, 0, 86_401)]
+
+
+def test_lateness_adds_a_batch_once_across_a_stop_and_a_repeat(warehouse, deliver):
+    with stop_before_publishing(RECORD_LAGS), pytest.raises(StreamingQueryException):
+        deliver("feed-lateness", feed_record(1, None))
+    deliver("feed-lateness")
+    forget_first_batch_was_done(warehouse, FEED_LATENESS.name)
+    deliver("feed-lateness", feed_record(2, None))
+    assert rows(warehouse.read(FEED_LATENESS), "records", "undated_records") == [(2, 2)]
+
+
+def test_a_repeated_batch_adds_nothing_and_the_last_total_withdrawn_leaves_none(warehouse, deliver):
+    deliver("payment-kpis", arrival(1, "a", total=5), arrival(2, "b"))
+    forget_first_batch_was_done(warehouse, PAYMENT_KPIS.name)
+    deliver("payment-kpis")
+    assert rows(warehouse.read(PAYMENT_KPIS), "trips", "revenue_total") == [(2, 5)]
+    deliver("payment-kpis", arrival(3, "a"))
+    assert rows(warehouse.read(PAYMENT_KPIS), "trips", "revenue_total") == [(2, None)]
