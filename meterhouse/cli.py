@@ -96,6 +96,11 @@ def _land_pages(args: Namespace) -> None:
     archive.land_pages(_warehouse(args), _parquet(args.pages))
 
 
+def _compact(args: Namespace) -> None:
+    """Merge one raw archive's small files into a few per date."""
+    _warehouse(args).archive(args.origin).compact()
+
+
 def _replay(args: Namespace) -> None:
     """Replace staging from one raw archive."""
     archive.replay(_warehouse(args), args.origin, args.run_time)
@@ -103,7 +108,7 @@ def _replay(args: Namespace) -> None:
 
 def _rebuild(args: Namespace) -> None:
     """Replace the fact and the KPI tables from staging."""
-    rebuild.rebuild(_warehouse(args), args.run_time)
+    rebuild.rebuild(_warehouse(args), args.run_time, args.merge_spellings)
 
 
 def _refresh(args: Namespace) -> None:
@@ -135,8 +140,9 @@ def _check(args: Namespace) -> bool:
 
 
 def _publish(args: Namespace) -> None:
-    """Store the twelve dashboard datasets from the current fact."""
-    dashboards.publish_dashboards(_warehouse(args).read(FACT), Warehouse(_spark(), args.output))
+    """Store the twelve dashboard datasets from the current fact and KPI tables."""
+    job = dashboards.publish_from_kpis if args.kpis_only else dashboards.publish_from_warehouse
+    job(_warehouse(args), Warehouse(_spark(), args.output))
 
 
 def _import_staging(args: Namespace) -> None:
@@ -176,7 +182,7 @@ def _forecast(args: Namespace) -> None:
 
 
 def _unused_folders(args: Namespace) -> None:
-    """List the data folders that no current table version reads."""
+    """List the data folders that no table or archive reads any more."""
     print(*_warehouse(args).unused_folders(), sep="\n")
 
 
@@ -261,7 +267,6 @@ def _parser() -> ArgumentParser:
 
     command("create", _create, "warehouse")
     command("ingest", _ingest, "warehouse", "run", "source", "cursor")
-    command("rebuild", _rebuild, "warehouse", "run")
     command("refresh", _refresh, "warehouse", "run")
     command("count", _count, "warehouse")
     command("check", _check, "warehouse")
@@ -271,6 +276,9 @@ def _parser() -> ArgumentParser:
     command("unused-folders", _unused_folders, "warehouse")
     command("queries", _queries)
 
+    argument = command("rebuild", _rebuild, "warehouse", "run")
+    argument("--merge-spellings", action="store_true", help="ignore payment types' case and accents")
+
     argument = command("nightly", _nightly, "warehouse", "run", "source", "cursor")
     argument("--incremental", action="store_true", help="rebuild only the days that changed")
 
@@ -301,8 +309,12 @@ def _parser() -> ArgumentParser:
     argument = command("replay", _replay, "warehouse", "run")
     argument("origin", choices=archive.REPLAY_ORDER)
 
+    argument = command("compact", _compact, "warehouse")
+    argument("origin", choices=archive.REPLAY_ORDER)
+
     argument = command("publish", _publish, "warehouse")
     argument("output")
+    argument("--kpis-only", action="store_true", help="only the six datasets that need no trips")
 
     argument = command("stream", _stream, "warehouse")
     argument("job", choices=STREAM_JOBS)

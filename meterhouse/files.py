@@ -45,10 +45,9 @@ class Location:
         """The sorted names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, without fetching the others."""
-        entries = self._matches(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def has(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return len(self._matches(pattern)) > 0
 
     def _matches(self, pattern: str):
         return self._fs.globStatus((self / pattern)._path) or []

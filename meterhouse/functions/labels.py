@@ -4,12 +4,17 @@
 PAYMENT_LABEL = "coalesce(payment_type, 'Unknown')"
 
 
-def spelling_key(name: str) -> str:
-    """A name without accents, in lower case and with single inner spaces; null if none is left.
+def folded(name: str) -> str:
+    """A name that is not null, without accents and in lower case.
 
     Spark has no Unicode normalisation function, so this calls the libraries that it ships with.
     """
-    decomposed = f"reflect('com.ibm.icu.text.Normalizer', 'decompose', coalesce({name}, ''), false)"
+    decomposed = f"reflect('com.ibm.icu.text.Normalizer', 'decompose', {name}, false)"
     unmarked = rf"regexp_replace({decomposed}, r'\p{{Mn}}', '')"
-    lowered = f"reflect('org.apache.commons.lang3.StringUtils', 'toRootLowerCase', {unmarked})"
+    return f"reflect('org.apache.commons.lang3.StringUtils', 'toRootLowerCase', {unmarked})"
+
+
+def spelling_key(name: str) -> str:
+    """A name :func:`folded` and with single inner spaces; null if none is left."""
+    lowered = folded(f"coalesce({name}, '')")
     return rf"nullif(trim(regexp_replace({lowered}, r'\s+', ' ')), '')"

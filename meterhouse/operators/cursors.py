@@ -22,14 +22,14 @@ def named_datasets(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 def with_windows(
     state: DataFrame, latest_starts: DataFrame, lookback: timedelta, overlap: timedelta
 ) -> DataFrame:
-    """Add to each dataset the ``window_start`` that a load fetches strictly after.
+    """Each dataset of ``latest_starts`` with its state and the ``window_start`` to fetch after.
 
     It is the cursor less ``overlap`` or, without a cursor, the source's ``latest_start`` less
     ``lookback``; the clock plays no part. It is null if there is neither. ``window_end`` is open.
     """
     resumed = f"last_watermark_ts - {interval(overlap)}"
     first = f"latest_start - {interval(lookback)}"
-    return state.join(latest_starts, "dataset", "left").selectExpr(
+    return latest_starts.join(state, "dataset", "left").selectExpr(
         *state.columns,
         f"coalesce({resumed}, {first}) AS window_start",
         "CAST(NULL AS TIMESTAMP_NTZ) AS window_end",

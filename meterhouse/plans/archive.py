@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.json_text import quoted
-from meterhouse.operators.records import latest_versions, open_pages, stamp, type_fields
-from meterhouse.schemas import STAGING, START, STREAM_VERSION, TRIP_FIELDS, ddl
+from meterhouse.operators.records import latest_versions, open_pages, stamp, typed_bodies
+from meterhouse.schemas import STAGING, START, STREAM_VERSION
 from meterhouse.session import cached, task_count
 from meterhouse.sources.warehouse import Warehouse, run_id_of
 
@@ -24,8 +24,6 @@ _FAILURE = """CASE
     ELSE 'unreadable_body'
 END"""
 
-_TEXT_RECORD = f"struct<{ddl(dict.fromkeys(TRIP_FIELDS, 'string'))}>"
-
 
 def land_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Archive every record of the good pages, and list the other pages in the quarantine."""
@@ -43,15 +41,14 @@ def land_pages(warehouse: Warehouse, pages: DataFrame) -> None:
 
 def replay(warehouse: Warehouse, origin: str, run_time: datetime) -> None:
     """Replace staging with each trip's last record in one archive. The source is not asked."""
-    archived = warehouse.archive(origin).read(_TEXT_RECORD)
-    with cached(archived.selectExpr("* EXCEPT (record)", "record.*")) as records:
-        trips = latest_versions(type_fields(records), REPLAY_ORDER[origin])
+    archived = typed_bodies(warehouse.archive(origin).read().withColumnRenamed("record", "body"))
+    keyless_body = "if(trip_id IS NULL, body, NULL) AS record"
+    with cached(archived.selectExpr("* EXCEPT (body)", keyless_body)) as records:
+        trips = latest_versions(records.drop("record"), REPLAY_ORDER[origin])
         staging = warehouse.table(STAGING).emptied()
         if origin == "stream":
             staging = staging.with_columns(STREAM_VERSION)
         staging = staging.with_rows(stamp(trips, run_time))
-        keyless = records.where("trip_id IS NULL").selectExpr(
-            "*", "'no_trip_id' AS reason", f"to_json(struct({', '.join(TRIP_FIELDS)})) AS record"
-        )
+        keyless = records.where("trip_id IS NULL").selectExpr("*", "'no_trip_id' AS reason")
         warehouse.quarantine(origin).append(keyless, run_id_of(run_time))
     staging.publish()

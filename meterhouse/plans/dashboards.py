@@ -1,14 +1,25 @@
 """Storing the twelve datasets behind the four dashboards."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.operators.fact import zone_ends
 from meterhouse.operators.totals import totals
 from meterhouse.reports import companies, demand, executive, geography
+from meterhouse.schemas import (
+    DAILY_KPIS,
+    FACT,
+    HOURLY_KPIS,
+    KPI_TABLES,
+    PAYMENT_KPIS,
+    ZONE_KPIS,
+    TableSpec,
+)
 from meterhouse.scratch import materialize
 from meterhouse.session import run_together
 from meterhouse.sources.table import Table
@@ -16,29 +27,47 @@ from meterhouse.sources.warehouse import Warehouse
 
 
 class Dataset(NamedTuple):
-    """A chart's table: the ``report`` over trips, or over their totals at a shared ``grain``."""
+    """A chart's table: the ``report`` over trips, or over their totals at a shared ``grain``.
+
+    If a KPI table holds all that the report needs, ``kpis`` names it.
+    """
 
     dashboard: str
     name: str
-    report: Callable[[DataFrame], DataFrame]
+    report: Callable[..., DataFrame]
     grain: str | None = None
+    kpis: TableSpec | None = None
+    needs_trips: bool = False
 
 
 DATASETS = (
-    Dataset("executive", "executive_daily_trend", executive.daily_trend),
-    Dataset("executive", "monthly_comparison", executive.monthly_comparison, "hours"),
-    Dataset("executive", "payment_mix", executive.payment_mix, "companies"),
-    Dataset("executive", "premium_trips", executive.premium_trips),
+    Dataset("executive", "executive_daily_trend", executive.trend_of_days, "days"),
+    Dataset("executive", "monthly_comparison", executive.monthly_comparison, "hours", DAILY_KPIS),
+    Dataset("executive", "payment_mix", executive.payment_mix, "companies", PAYMENT_KPIS),
+    Dataset("executive", "premium_trips", executive.premium_trips, "days", needs_trips=True),
     Dataset("companies", "top_companies", companies.top_companies, "companies"),
     Dataset("companies", "company_scorecard", companies.scorecard, "companies"),
-    Dataset("time", "demand_by_hour", demand.demand_by_hour, "hours"),
+    Dataset("time", "demand_by_hour", demand.demand_by_hour, "hours", HOURLY_KPIS),
     Dataset("time", "speed_and_duration_by_hour", demand.speed_and_duration_by_hour, "hours"),
-    Dataset("time", "revenue_by_weekday", demand.revenue_by_weekday, "hours"),
-    Dataset("geography", "top_zones", geography.top_zones, "zones"),
-    Dataset("geography", "zone_average_ticket", geography.zone_average_ticket, "zones"),
+    Dataset("time", "revenue_by_weekday", demand.revenue_by_weekday, "hours", DAILY_KPIS),
+    Dataset("geography", "top_zones", geography.top_zones, "zones", ZONE_KPIS),
+    Dataset("geography", "zone_average_ticket", geography.zone_average_ticket, "zones", ZONE_KPIS),
     Dataset("geography", "centroid_demand", geography.centroid_demand),
 )
 
+# For each dataset that KPI tables can feed: what a row is about, and its main figure.
+_ZONE = "zone_type || ':' || community_area"
+_FIGURES = {
+    "monthly_comparison": ("month_start", "revenue_growth"),
+    "payment_mix": ("payment_type", "revenue_share"),
+    "demand_by_hour": ("hour", "trip_share"),
+    "revenue_by_weekday": ("weekday", "revenue_per_day"),
+    "top_zones": (_ZONE, "zone_rank"),
+    "zone_average_ticket": (_ZONE, "avg_ticket"),
+}
+
+_Step = Callable[[], list[Table]]
+
 
 def publish_dashboards(trips: DataFrame, output: Warehouse) -> None:
     """Replace every dataset in ``output``, each as a table named after it.
@@ -47,39 +76,83 @@ def publish_dashboards(trips: DataFrame, output: Warehouse) -> None:
     whatever is loaded meanwhile. Datasets of the same grain share one pass over the trips, and
     none is published before all are written.
     """
-    grains = {
-        "hours": totals(trips, ["dt", "hour"], *demand.PACE_MEASURES),
-        "companies": totals(
-            trips, ["month_start", "company", "payment_type"], *companies.SCORECARD_MEASURES
-        ),
-        "zones": totals(zone_ends(trips), geography.ZONE),
-    }
+    _publish(output, _from_trips(trips, DATASETS, output))
 
-    def draft(dataset: Dataset, rows: DataFrame) -> Table:
-        return output.draft(dataset.name, dataset.report(rows))
 
-    def draft_grain(grain: str | None) -> list[Table]:
-        rows = materialize(grains[grain]) if grain else trips
-        datasets = (dataset for dataset in DATASETS if dataset.grain == grain)
-        return run_together(output.spark, [partial(draft, dataset, rows) for dataset in datasets])
+def publish_from_kpis(warehouse: Warehouse, output: Warehouse) -> None:
+    """Replace only the six datasets that the KPI tables can feed. No trip is read."""
+    _publish(output, _from_kpis([warehouse.existing(spec) for spec in KPI_TABLES], output))
 
-    steps = [partial(draft_grain, grain) for grain in (None, *grains)]
-    for tables in run_together(output.spark, steps):
-        for table in tables:
-            table.publish()
+
+def publish_from_warehouse(warehouse: Warehouse, output: Warehouse) -> None:
+    """Replace every dataset, reading each KPI table that reflects the current fact in its stead."""
+    fact = warehouse.existing(FACT)
+    kpis = [table for table in map(warehouse.table, KPI_TABLES) if table.built_from == fact.version]
+    rest = [dataset for dataset in DATASETS if dataset.kpis not in [table.spec for table in kpis]]
+    _publish(output, _from_kpis(kpis, output) + _from_trips(fact.read(), rest, output))
 
 
 def describe_dashboards(output: Warehouse) -> DataFrame:
     """Per stored dataset, its dashboard, its rows and the trips they stand for."""
 
-    def describe(dataset: Dataset) -> DataFrame:
+    def counted(dataset: Dataset) -> DataFrame:
         rows = output.read_named(dataset.name)
-        trips = "coalesce(sum(trips), 0)" if "trips" in rows.columns else "count(*)"
-        return rows.selectExpr(
-            f"'{dataset.name}' AS dataset_name",
-            f"'{dataset.dashboard}' AS dashboard",
-            "count(*) AS row_count",
-            f"{trips} AS trips",
+        trips = "trips" if "trips" in rows.columns else "1L"
+        return rows.selectExpr(f"'{dataset.name}'", f"'{dataset.dashboard}'", "1L", trips)
+
+    zeros = ", ".join(f"('{dataset.name}', '{dataset.dashboard}', 0L, 0L)" for dataset in DATASETS)
+    listed = output.spark.sql(f"VALUES {zeros} AS listed(dataset_name, dashboard, row_count, trips)")
+    datasets = reduce(DataFrame.union, map(counted, DATASETS), listed)
+    return datasets.groupBy("dataset_name", "dashboard").agg(
+        F.expr("sum(row_count) AS row_count"), F.expr("sum(trips) AS trips")
+    )
+
+
+def list_kpi_figures(output: Warehouse) -> DataFrame:
+    """Every stored row of :func:`publish_from_kpis`, with its ``item`` and main ``figure``."""
+    listed = (
+        output.read_named(name).selectExpr(
+            f"'{name}' AS dataset_name",
+            f"string({item}) AS item",
+            "trips",
+            "revenue_total",
+            f"double({figure}) AS figure",
         )
+        for name, (item, figure) in _FIGURES.items()
+    )
+    return reduce(DataFrame.union, listed)
+
+
+def _from_kpis(tables: Sequence[Table], output: Warehouse) -> list[_Step]:
+    def draft(dataset: Dataset, table: Table) -> list[Table]:
+        return [output.draft(dataset.name, dataset.report(table.read()))]
 
-    return reduce(DataFrame.union, map(describe, DATASETS))
+    pairs = product(DATASETS, tables)
+    return [partial(draft, dataset, table) for dataset, table in pairs if dataset.kpis == table.spec]
+
+
+def _from_trips(trips: DataFrame, datasets: Sequence[Dataset], output: Warehouse) -> list[_Step]:
+    by_company = ["month_start", "company", "payment_type"]
+    grains = {
+        "days": lambda: executive.totals_with_p99(trips, "dt"),
+        "hours": lambda: totals(trips, ["dt", "hour"], *demand.PACE_MEASURES),
+        "companies": lambda: totals(trips, by_company, *companies.SCORECARD_MEASURES),
+        "zones": lambda: totals(zone_ends(trips), geography.ZONE),
+    }
+
+    def draft(dataset: Dataset, rows: DataFrame) -> Table:
+        inputs = (trips, rows) if dataset.needs_trips else (rows,)
+        return output.draft(dataset.name, dataset.report(*inputs))
+
+    def draft_grain(grain: str | None) -> list[Table]:
+        rows = materialize(grains[grain]()) if grain else trips
+        sharing = (dataset for dataset in datasets if dataset.grain == grain)
+        return run_together(output.spark, [partial(draft, dataset, rows) for dataset in sharing])
+
+    return [partial(draft_grain, grain) for grain in {dataset.grain for dataset in datasets}]
+
+
+def _publish(output: Warehouse, steps: list[_Step]) -> None:
+    for tables in run_together(output.spark, steps):
+        for table in tables:
+            table.publish()

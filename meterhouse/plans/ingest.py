@@ -17,7 +17,7 @@ from meterhouse.operators.cursors import LOOKBACK
 from meterhouse.operators.records import latest_versions, stamp
 from meterhouse.plans.upsert import Upsert, prepare_upsert
 from meterhouse.schemas import STAGING, START, STATE, TRIP_FIELDS
-from meterhouse.scratch import materialize
+from meterhouse.scratch import materialize, workspace
 from meterhouse.session import run_together
 from meterhouse.sources.feed import TripSource
 from meterhouse.sources.table import Table
@@ -33,9 +33,8 @@ _BEFORE_ROUNDING_UP = timedelta(milliseconds=501)
 
 @dataclass(frozen=True)
 class Load:
-    """What a load ``fetched``, its ``upsert``, and the datasets it found no start time for."""
+    """A load's ``upsert``, and the datasets that it found no start time for."""
 
-    fetched: DataFrame
     upsert: Upsert
     failed_datasets: tuple[str, ...] = ()
 
@@ -69,16 +68,23 @@ def load_new_records(
 ) -> tuple[Load, Table]:
     """All of :func:`ingest` but its last step: the advanced state is returned unpublished."""
     windows = plan_windows(warehouse, source, datasets, lookback, overlap)
-    (state, failed), fetched = run_together(
-        warehouse.spark,
-        [lambda: register(warehouse, windows), lambda: materialize(source.fetch(windows))],
-    )
-    advanced = cursors.advance(state.read(), cursors.progress(fetched), run_time)
-    upsert, state = run_together(
-        warehouse.spark,
-        [lambda: _store(warehouse, fetched, run_time), lambda: state.with_rows(advanced)],
-    )
-    return Load(fetched, upsert, failed), state
+    with workspace() as keep:
+        (state, failed), fetched = run_together(
+            warehouse.spark,
+            [lambda: register(warehouse, windows), lambda: keep(source.fetch(windows))],
+        )
+        advanced = cursors.advance(state.read(), cursors.progress(fetched), run_time)
+        upsert, state = run_together(
+            warehouse.spark,
+            [lambda: _store(warehouse, fetched, run_time), lambda: state.with_rows(advanced)],
+        )
+    return Load(upsert, failed), state
+
+
+def landed(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """The records that the load at this time fetched, typed, from the raw archive."""
+    archived = warehouse.archive("feed").read(run_id_of(run_time))
+    return typed_bodies(archived.withColumnRenamed("record", "body"))
 
 
 def backfill(
@@ -98,8 +104,8 @@ def backfill(
         f"{time_literal(begin - _BEFORE_ROUNDING_UP)} AS window_start",
         f"{time_literal(end - _BEFORE_ROUNDING_UP)} AS window_end",
     )
-    fetched = materialize(source.fetch(materialize(windows)))
-    return Load(fetched, _store(warehouse, fetched, run_time))
+    with workspace() as keep:
+        return Load(_store(warehouse, keep(source.fetch(keep(windows))), run_time))
 
 
 def plan_windows(
@@ -113,9 +119,9 @@ def plan_windows(
     if lookback < NO_OVERLAP or overlap < NO_OVERLAP:
         raise ValueError("lookback and overlap must not be negative")
     state = warehouse.table(STATE).read().selectExpr("*", "true AS registered")
-    chosen = materialize(_chosen(warehouse, source, datasets).join(state, "dataset", "left"))
-    latest_starts = source.latest_starts(chosen.where("last_watermark_ts IS NULL"))
-    return materialize(cursors.with_windows(chosen, latest_starts, lookback, overlap))
+    resumed = state.where("last_watermark_ts IS NOT NULL").select("dataset").collect()
+    latest_starts = source.survey(datasets, {row.dataset for row in resumed})
+    return materialize(cursors.with_windows(state, latest_starts, lookback, overlap))
 
 
 def register(warehouse: Warehouse, windows: DataFrame) -> tuple[Table, tuple[str, ...]]:

@@ -4,6 +4,7 @@ Each takes a data folder, works on a private warehouse that starts from the fold
 returns what it stored there. See :mod:`meterhouse.sources.trial`.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.fingerprint import fingerprint
+from meterhouse.functions.labels import folded
 from meterhouse.functions.metrics import measures
 from meterhouse.operators import cursors
 from meterhouse.operators.json_text import quoted
@@ -146,8 +148,8 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.load_new_records(stopped, source, TRIAL_TIME)
 
     restarted = Warehouse(spark, stopped.root.path)
-    load = ingest.ingest(restarted, source, TRIAL_TIME)
-    loaded = load.fetched.where("trip_id IS NOT NULL").selectExpr("trip_id", "true AS loaded")
+    ingest.ingest(restarted, source, TRIAL_TIME)
+    loaded = ingest.landed(restarted, TRIAL_TIME).selectExpr("trip_id", "true AS loaded")
     staged = restarted.read(STAGING).join(loaded.distinct(), "trip_id", "left")
     return staged.groupBy(F.expr(_START_DATE)).agg(
         *measures("trips"),
@@ -177,6 +179,27 @@ def land_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the captured pages, read back from the raw archive."""
     warehouse = trial_warehouse(spark, data_dir)
     archive.land_pages(warehouse, read_input(spark, data_dir, "api_pages"))
+    return _archived_pages(warehouse)
+
+
+def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archive holds per date after merging its files and landing the same pages again."""
+    warehouse, pages = trial_warehouse(spark, data_dir), read_input(spark, data_dir, "api_pages")
+    archive.land_pages(warehouse, pages)
+    warehouse.archive("pages").compact()
+    archive.land_pages(warehouse, pages)
+    records = _archived_pages(warehouse, "input_file_name() AS file")
+    return records.groupBy("since_date").agg(
+        F.expr("count(DISTINCT run_id) AS runs"),
+        F.expr("count(DISTINCT page_id) AS pages"),
+        F.expr("count(*) AS records"),
+        F.expr("count(DISTINCT trip_id) AS distinct_trips"),
+        F.expr("sum(field_count) AS field_total"),
+        F.expr("count(DISTINCT file) AS files"),
+    )
+
+
+def _archived_pages(warehouse: Warehouse, *also: str) -> DataFrame:
     archived = warehouse.archive("pages").read().withColumnRenamed("record", "body")
     return read_bodies(archived, ["trip_id"]).selectExpr(
         "page_id",
@@ -186,6 +209,7 @@ def land_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "trip_id",
         "size(array_distinct(json_object_keys(body))) AS field_count",
         "body AS record_json",
+        *also,
     )
 
 
@@ -197,6 +221,21 @@ def replay_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STAGING).select(*TRIP_FIELDS)
 
 
+def replay_feed_archive(
+    spark: SparkSession,
+    data_dir: str,
+    earlier_loads: Sequence[date] = (date(2024, 4, 11), date(2024, 4, 21)),
+) -> DataFrame:
+    """A recovery drill: staging rebuilt from nothing but what successive loads have landed."""
+    warehouse = trial_warehouse(spark, data_dir, "ingestion_state")
+    feed = read_for_parsing(spark, data_dir, "trip_feed")
+    seen = [feed.where(f"published_at < TIMESTAMP_NTZ '{day}'") for day in earlier_loads]
+    for number, published in enumerate([*seen, feed]):
+        ingest.ingest(warehouse, FeedTable(published), TRIAL_TIME + timedelta(hours=number))
+    archive.replay(warehouse, "feed", TRIAL_TIME + timedelta(days=1))
+    return warehouse.read(STAGING).select(*TRIP_FIELDS)
+
+
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, trips and revenue per table and date after a full rebuild over a stale fact."""
     warehouse = trial_warehouse(spark, data_dir, "stg_trips", "legacy_fact_trips")
@@ -230,6 +269,15 @@ def rebuild_payment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rebuilt(spark, data_dir, PAYMENT_KPIS)
 
 
+def payment_spelling_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored payment table when it is rebuilt regardless of case and accents."""
+    warehouse, trips = trial_warehouse(spark, data_dir), read_trips(spark, data_dir)
+    rebuild.rebuild_kpis(warehouse, trips, TRIAL_TIME, [PAYMENT_KPIS], merge_spellings=True)
+    return warehouse.read(PAYMENT_KPIS).selectExpr(
+        "dt", f"{folded('payment_type')} AS payment_key", "payment_type", "trips", "revenue_total"
+    )
+
+
 def rebuild_zone_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of trips and revenue per date and pickup or dropoff area."""
     return _rebuilt(spark, data_dir, ZONE_KPIS)
@@ -271,3 +319,11 @@ def publish_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     output = trial_warehouse(spark, data_dir)
     dashboards.publish_dashboards(read_trips(spark, data_dir), output)
     return dashboards.describe_dashboards(output)
+
+
+def dashboards_from_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the six dashboard datasets that are fed from the stored KPI tables alone."""
+    warehouse, output = trial_warehouse(spark, data_dir), trial_warehouse(spark, data_dir)
+    rebuild.rebuild_kpis(warehouse, read_trips(spark, data_dir), TRIAL_TIME)
+    dashboards.publish_from_kpis(warehouse, output)
+    return dashboards.list_kpi_figures(output)

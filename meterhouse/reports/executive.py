@@ -11,7 +11,6 @@ from meterhouse.operators.quantiles import (
     P99,
     equal_count_buckets,
     quantile,
-    quantile_with_overall,
     rank_values,
     value_counts,
 )
@@ -21,29 +20,32 @@ from meterhouse.scratch import broadcast_if_small, materialize
 COMPONENTS = ("fare_total", "tips_total", "tolls_total", "extras_total")
 
 
+def totals_with_p99(trips: DataFrame, key: str, *also: str) -> DataFrame:
+    """The :func:`totals` and exact ``p99_total`` per date or month, and of all trips under null.
+
+    Both levels are stacked, so the trips are scanned once and their totals ranked once.
+    """
+    by_total = totals(trips, [key, "trip_total"], *also)
+    stacked = by_total.withColumn(key, F.explode(F.array(key, F.lit(None))))
+    no_trips = trips.sparkSession.range(1, numPartitions=1).selectExpr("0L AS trips")
+    levels = stacked.unionByName(no_trips, allowMissingColumns=True)
+    counts = materialize(roll_up(levels, [key, "trip_total"]))
+    ranked = rank_values(counts.selectExpr("*", "trips AS frequency"), [key], "trip_total")
+    p99 = quantile("trip_total", P99).alias("p99_total")
+    return ranked.groupBy(key).agg(*summed_measures(counts), p99)
+
+
 def headline_metrics(trips: DataFrame) -> DataFrame:
     """The business metrics for each month, and for all trips under a null ``month_start``."""
     needed = ("tips_total", "miles_total", "seconds_total", "trips_with_seconds")
-    by_total = materialize(totals(trips, ["month_start", "trip_total"], *needed))
-
-    def summarise(counts: DataFrame, keys: list[str]) -> DataFrame:
-        ranked = rank_values(counts.selectExpr("*", "trips AS frequency"), keys, "trip_total")
-        p99 = quantile("trip_total", P99).alias("p99_total")
-        return ranked.groupBy(*keys).agg(*summed_measures(counts), p99)
-
-    overall = summarise(roll_up(by_total, ["trip_total"]), []).fillna({"trips": 0})
-    return (
-        summarise(by_total, ["month_start"])
-        .unionByName(overall, allowMissingColumns=True)
-        .select(
-            "month_start",
-            "trips",
-            "revenue_total",
-            "tips_total",
-            *metrics("avg_ticket", "tip_rate"),
-            "p99_total",
-            *metrics("avg_minutes", "speed_mph", "revenue_per_mile"),
-        )
+    return totals_with_p99(trips, "month_start", *needed).select(
+        "month_start",
+        "trips",
+        "revenue_total",
+        "tips_total",
+        *metrics("avg_ticket", "tip_rate"),
+        "p99_total",
+        *metrics("avg_minutes", "speed_mph", "revenue_per_mile"),
     )
 
 
@@ -51,11 +53,15 @@ def daily_trend(trips: DataFrame) -> DataFrame:
     """Trips, revenue, average ticket and the exact 99th percentile of totals per date."""
     counts = value_counts(trips.withColumnRenamed("trip_date", "dt"), ["dt"], "trip_total")
     days = rank_values(counts, ["dt"], "trip_total").groupBy("dt")
-    return days.agg(
-        F.expr("sum(frequency) AS trips"),
-        F.expr(f"{money('sum(trip_total * frequency)')} AS revenue_total"),
-        quantile("trip_total", P99).alias("p99_total"),
-    ).select("dt", "trips", "revenue_total", *metrics("avg_ticket"), "p99_total")
+    revenue = F.expr(f"{money('sum(trip_total * frequency)')} AS revenue_total")
+    p99 = quantile("trip_total", P99).alias("p99_total")
+    return trend_of_days(days.agg(F.expr("sum(frequency) AS trips"), revenue, p99))
+
+
+def trend_of_days(days: DataFrame) -> DataFrame:
+    """:func:`daily_trend` from :func:`totals_with_p99` by ``dt``."""
+    dated = days.where("dt IS NOT NULL")
+    return dated.select("dt", "trips", "revenue_total", *metrics("avg_ticket"), "p99_total")
 
 
 def monthly_comparison(by_date: DataFrame) -> DataFrame:
@@ -103,11 +109,16 @@ def payment_components(trips: DataFrame) -> DataFrame:
     )
 
 
-def premium_trips(trips: DataFrame) -> DataFrame:
-    """The trips whose total is above the exact 99th percentile of their date or of all trips."""
+def premium_trips(trips: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """The trips whose total is above the exact 99th percentile of their date or of all trips.
+
+    ``days`` are their stored :func:`totals_with_p99` by ``dt``, if those are at hand.
+    """
     priced = trips.where("trip_total IS NOT NULL")
-    limits = quantile_with_overall(priced, "trip_date", "trip_total", P99).selectExpr(
-        "trip_date", "quantile AS day_p99", "overall_quantile AS overall_p99"
+    if days is None:
+        days = materialize(totals_with_p99(priced, "dt"))
+    limits = days.selectExpr("dt AS trip_date", "p99_total AS day_p99").withColumn(
+        "overall_p99", days.where("dt IS NULL").select("p99_total").scalar()
     )
     judged = priced.join(broadcast_if_small(limits), "trip_date").selectExpr(
         "trip_id",

@@ -2,17 +2,44 @@
 
 Each line is an object whose last field, ``record``, is the record exactly as it arrived. The
 fields before it say where it came from, so the archive can be replayed in order.
+
+Compacting merges the runs' small files by date. One version file then switches readers to the
+merged files and writers to a new, empty landing folder, so a stop loses and doubles nothing.
 """
 
-from collections.abc import Mapping
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from random import randrange
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.files import Location, reader
+from meterhouse.files import Location, reader, writer
 from meterhouse.schemas import ddl
+from meterhouse.sources.versions import (
+    ConcurrentWriteError,
+    latest_version,
+    read_version,
+    write_version,
+)
+
+MERGED_FILE_BYTES = 128_000_000
+
+_RECORD_FIELD = ',"record":'
+_HEAD = f"substring_index(value, '{_RECORD_FIELD}', 1)"
+_RECORD = f"substring(left(value, length(value) - 1), length({_HEAD}) + {len(_RECORD_FIELD) + 1})"
+
+
+class _Layout(NamedTuple):
+    """After ``version`` compactions: where lines land, and each merged date's folder."""
+
+    version: int
+    landing: Location
+    merged: Mapping[str, str]
 
 
 @dataclass(frozen=True)
@@ -30,36 +57,132 @@ class RecordLog:
     def append(self, records: DataFrame, run_id: int | None = None) -> None:
         """Add rows that have the folder and label columns and the JSON text ``record``.
 
-        Lines that a run has filed before are skipped, so repeating a run adds no copies. If all
-        rows belong to one run, pass its ``run_id``: only that run's folders are then listed.
+        Lines that a run has filed before are skipped, so repeating a run adds no copies. Only the
+        folders being added to are read for that. If all rows belong to one run, pass ``run_id``.
         """
         if run_id is not None:
             records = records.withColumn("run_id", F.lit(run_id).cast("bigint"))
         labels = f"to_json(struct({', '.join(self.labels)}), map('ignoreNullFields', 'false'))"
         # Valid JSON has line breaks only between tokens, where a space means the same.
         record = r"replace(replace(record, '\n', ' '), '\r', ' ')"
-        line = f"""concat(trim(TRAILING '}}' FROM {labels}), ',"record":', {record}, '}}')"""
-        lines = records.selectExpr(f"{line} AS value", *self.folders)
-        filed = self._filed_lines(run_id)
-        if filed is not None:
-            folders = list(self.folders)
-            beside = filed.join(records.select(*folders).distinct(), folders, "left_semi")
-            lines = lines.join(beside.distinct(), lines.columns, "left_anti")
+        line = f"concat(trim(TRAILING '}}' FROM {labels}), '{_RECORD_FIELD}', {record}, '}}')"
+        lines, layout = records.selectExpr(f"{line} AS value", *self.folders), self._layout()
+        if layout.merged or layout.landing.has(self._pattern(run_id)):
+            lines = lines.join(self._lines_beside(layout, lines), lines.columns, "left_anti")
         if self.sparse:
             lines = lines.hint("rebalance", *self.folders)
         # Under its own attempt number, a write does not pick up the files of one that was killed.
         attempt = lines.write.option("mapreduce.job.application.attempt.id", randrange(1, 2**31))
-        attempt.mode("append").partitionBy(*self.folders).text(self.location.path)
+        attempt.mode("append").partitionBy(*self.folders).text(layout.landing.path)
+        if latest_version(self._compacted) != layout.version:
+            self.append(records, run_id)
+
+    def read(self, run_id: int | None = None) -> DataFrame:
+        """The labels, JSON text ``record`` and folders of every line, or of one run's."""
+        layout, pattern = self._layout(), self._pattern(run_id)
+        lines = self._landed(layout.landing, [pattern]).union(self._merged(layout.merged))
+        if run_id is not None:
+            lines = lines.where(F.col("run_id") == run_id)
+        labels = f"inline(array(from_json({_HEAD} || '}}', '{ddl(self.labels)}')))"
+        return lines.selectExpr(labels, f"{_RECORD} AS record", *self.folders)
+
+    def compact(self, file_bytes: int = MERGED_FILE_BYTES) -> None:
+        """Merge the lines of each ``since_date`` that has new ones into files of ``file_bytes``.
+
+        A merged line names its ``run_id``. The merged files are read back and compared with the
+        old ones, which are then no longer read and are listed by :meth:`unused_folders`.
+        """
+        layout, everything = self._layout(), [self._pattern(None)]
+        landed = self._landed(layout.landing, everything)
+        dates = {str(row[0]) for row in landed.select("since_date").distinct().collect()}
+        if not dates:
+            return
+        lines = landed.union(self._merged(layout.merged, dates))
+        summary = _summary(lines)
+        name = f"merged-{layout.version + 1:010}-{uuid.uuid4().hex[:12]}"
+        files = {day: 1 + size // file_bytes for day, (size, *_) in summary.items()}
+        _write_merged(lines, files, self._compacted / name)
+        merged = {**layout.merged, **dict.fromkeys(dates, name)}
+        if _summary(self._merged(merged, dates)) != summary:
+            raise RuntimeError(f"the merged files of {self.location.path} differ from the old ones")
+        if set(self._landed(layout.landing, everything).inputFiles()) != set(landed.inputFiles()):
+            raise ConcurrentWriteError(f"{self.location.path} changed while this job ran")
+        write_version(self._compacted, layout.version + 1, merged)
+
+    def unused_folders(self) -> list[str]:
+        """The folders whose lines have all been merged into others, for a retention job."""
+        layout = self._layout()
+        used = {layout.landing, *(self._compacted / name for name in layout.merged.values())}
+        own = [self._compacted / name for name in self._compacted.names("{landed,merged}-*")]
+        return [old.path for old in (self.location, *own) if old not in used and old.exists()]
+
+    @property
+    def _compacted(self) -> Location:
+        return Location(self.location.spark, f"{self.location.path}.compacted")
 
-    def read(self, record_type: str = "string") -> DataFrame:
-        """Every line's folders, labels and ``record``: as its JSON text, or against a schema."""
-        columns = {**self.labels, "record": record_type, **self.folders}
-        return reader(self.location.spark, ddl(columns)).json(self.location.path)
+    def _layout(self) -> _Layout:
+        if not (version := latest_version(self._compacted)):
+            return _Layout(0, self.location, {})
+        landing = self._compacted / f"landed-{version:010}"
+        return _Layout(version, landing, read_version(self._compacted, version))
 
-    def _filed_lines(self, run_id: int | None) -> DataFrame | None:
+    def _pattern(self, run_id: int | None) -> str:
         wanted = dict.fromkeys(self.folders, "*") | ({} if run_id is None else {"run_id": run_id})
-        pattern = "/".join(f"{name}={value}" for name, value in wanted.items())
-        if self.location.last_name(pattern) is None:
-            return None
-        lines = reader(self.location.spark, ddl({"value": "string", **self.folders}))
-        return lines.option("basePath", self.location.path).text((self.location / pattern).path)
+        return "/".join(f"{name}={value}" for name, value in wanted.items())
+
+    def _lines_beside(self, layout: _Layout, lines: DataFrame) -> DataFrame:
+        """The lines filed in the folders that these go to, whose names a write gathers anyway."""
+        targets = lines.select(*self.folders).distinct()
+        *outer, inner = self.folders
+        below, listed = defaultdict(list), targets.collect()
+        for row in listed:
+            below["".join(f"{name}={row[name]}/" for name in outer)].append(str(row[inner]))
+        patterns = [f"{parent}{inner}={{{','.join(names)}}}" for parent, names in below.items()]
+        merged = self._merged(layout.merged, {str(row[0]) for row in listed})
+        same_runs = merged.join(targets, list(self.folders), "left_semi")
+        return self._landed(layout.landing, patterns).unionByName(same_runs).distinct()
+
+    def _landed(self, landing: Location, patterns: list[str]) -> DataFrame:
+        columns, spark = {"value": "string", **self.folders}, self.location.spark
+        paths = [(landing / pattern).path for pattern in patterns if landing.has(pattern)]
+        if not paths:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return spark.range(0).selectExpr(*nulls).where("false")
+        return reader(spark, ddl(columns)).option("basePath", landing.path).text(paths)
+
+    def _merged(self, merged: Mapping[str, str], dates: Collection[str] | None = None) -> DataFrame:
+        """The merged lines of some or all dates, as they were when they landed."""
+        paths = defaultdict(list)
+        for day, name in merged.items():
+            if dates is None or day in dates:
+                paths[name].append((self._compacted / name / f"since_date={day}").path)
+        parts = (
+            reader(self.location.spark, "value string, since_date date")
+            .option("basePath", (self._compacted / name).path)
+            .text(folders)
+            .selectExpr(
+                "'{' || substring(value, instr(value, ',') + 1) AS value",
+                "since_date",
+                "bigint(substring_index(substring_index(value, ',', 1), ':', -1)) AS run_id",
+            )
+            for name, folders in paths.items()
+        )
+        return reduce(DataFrame.union, parts, self._landed(self.location, []))
+
+
+def _summary(lines: DataFrame) -> dict[str, tuple]:
+    """For each date, its records' bytes, its lines and a checksum that ignores their order."""
+    dates = lines.groupBy("since_date").agg(
+        F.expr(f"sum(octet_length({_RECORD}))"),
+        F.count("*"),
+        F.expr("sum(CAST(xxhash64(run_id, value) AS DECIMAL(38,0)))"),
+    )
+    return {str(row[0]): row[1:] for row in dates.collect()}
+
+
+def _write_merged(lines: DataFrame, files: Mapping[str, int], folder: Location) -> None:
+    count = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
+    file = F.pmod(F.xxhash64("run_id", "value"), count[F.col("since_date").cast("string")])
+    named = """concat('{"run_id":', run_id, ',', substring(value, 2)) AS value"""
+    spread = lines.repartition("since_date", file).sortWithinPartitions("since_date", "run_id")
+    writer(spread.selectExpr(named, "since_date")).partitionBy("since_date").text(folder.path)

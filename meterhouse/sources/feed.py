@@ -1,11 +1,12 @@
 """Where a load gets its records from."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.cursors import named_datasets
 from meterhouse.operators.records import typed_bodies
 from meterhouse.schemas import START, TRIP_FIELDS
 from meterhouse.scratch import broadcast_if_small
@@ -16,12 +17,15 @@ WINDOW = ("dataset", "window_start", "window_end")
 class TripSource(Protocol):
     """Datasets of JSON trip records that can be asked for by start time."""
 
+    def survey(self, names: Sequence[str] | None, resumed: Collection[str]) -> DataFrame:
+        """Each named ``dataset``, or each that the source offers, with its ``latest_start``.
+
+        That is null if it has none, and is not looked up for the ``resumed`` datasets.
+        """
+
     def datasets(self) -> DataFrame:
         """One row for each ``dataset`` that the source offers."""
 
-    def latest_starts(self, datasets: DataFrame) -> DataFrame:
-        """The ``latest_start`` of each given ``dataset``; null or absent if it has none."""
-
     def fetch(self, windows: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
         """Each dataset's records that start after ``window_start``, up to any ``window_end``.
 
@@ -39,10 +43,14 @@ class FeedTable:
     def datasets(self) -> DataFrame:
         return self._records.select("dataset").distinct()
 
-    def latest_starts(self, datasets: DataFrame) -> DataFrame:
-        asked = self._records.join(broadcast_if_small(datasets), "dataset", "left_semi")
-        starts = typed_bodies(asked, [START])
-        return starts.groupBy("dataset").agg(F.expr(f"max({START}) AS latest_start"))
+    def survey(self, names: Sequence[str] | None, resumed: Collection[str]) -> DataFrame:
+        records, listed = self._records, self._records.select("dataset")
+        if names is not None:
+            listed = named_datasets(records.sparkSession, names)
+            records = records.where(F.col("dataset").isin(*names))
+        starts = typed_bodies(records.where(~F.col("dataset").isin(*resumed)), [START])
+        both = starts.select("dataset", START).unionByName(listed, allowMissingColumns=True)
+        return both.groupBy("dataset").agg(F.expr(f"max({START}) AS latest_start"))
 
     def fetch(self, windows: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
         asked = self._records.join(broadcast_if_small(windows.select(*WINDOW)), "dataset")

@@ -15,6 +15,7 @@ from meterhouse.schemas import START
 PAGE_SIZE = 10_000
 TIMEOUT_SECONDS = 90
 TOKEN_HEADER = "X-App-Token"
+ROW_ID = ":id"
 
 # The finest difference between two of the service's times.
 _TICK = timedelta(milliseconds=1)
@@ -25,12 +26,15 @@ class SourceError(RuntimeError):
 
 
 class Span(NamedTuple):
-    """The records that start in ``(after, until]``, from one offset to another or to the end."""
+    """The records that start in ``(after, until]`` and have a key in ``(after_key, until_key]``.
+
+    A bound of ``None`` is open.
+    """
 
     after: datetime
-    until: datetime
-    first_offset: int = 0
-    end_offset: int | None = None
+    until: datetime | None
+    after_key: str | None = None
+    until_key: str | None = None
 
 
 def send_over_https(request: Request, timeout: float) -> str:
@@ -47,7 +51,8 @@ class OpenDataService:
 
     The token travels in a header only, so it is in no URL, plan, message or landed file.
     ``sequence_field`` names a field that numbers the records in order of publication, if the
-    datasets have one. ``send`` performs a request and can be swapped, for instance for a proxy.
+    datasets have one; otherwise a record's key is the service's own row id. ``send`` performs a
+    request and can be swapped, for instance for a proxy.
     """
 
     domain: str
@@ -62,44 +67,63 @@ class OpenDataService:
         _, answer = self._get(dataset, {"$select": f"max({START}) AS last_start"})
         return answer[0].get("last_start") if answer else None
 
-    def spans(
-        self, dataset: str, after: datetime, until: datetime | None, pages: int
-    ) -> Iterator[Span]:
-        """Spans of about ``pages`` pages at most that cover the records published so far.
+    def divide(self, dataset: str, span: Span, pages: int) -> list[Span]:
+        """No span if this one is empty, one if it fits ``pages`` pages, else its two halves.
 
-        The time is halved until its records are few enough, so busy hours get short spans and
-        empty years none. The last span ends at the newest start: trips that begin during the
-        scan wait for the next one.
+        Time is halved, so busy hours get short spans and empty years none; one crowded instant
+        is halved at its middle key. Any border is right, since the halves cover the span. The
+        result ends at the newest start: trips that begin during the scan wait for the next one.
         """
         extent = f"min({START}) AS first_start, max({START}) AS last_start, count(*) AS records"
-        _, [found] = self._get(dataset, {"$select": extent, "$where": _between(after, until)})
-        records, most = int(found["records"]), pages * self.page_size
-        if records == 0:
-            return
+        _, [found] = self._get(dataset, {"$select": extent, "$where": self._within(span)})
+        if (records := int(found["records"])) == 0:
+            return []
         first, last = _wall_clock(found["first_start"]), _wall_clock(found["last_start"])
-        if records > most and first < last:
+        span = span._replace(until=last)
+        if records <= pages * self.page_size:
+            return [span]
+        if first < last:
             middle = first + (last - first) // _TICK // 2 * _TICK
-            yield from self.spans(dataset, after, middle, pages)
-            yield from self.spans(dataset, middle, last, pages)
-            return
-        # Records of one instant can only be shared out by offset. Each share reads a page into
-        # the next, in case newly published records push some of its own across the border.
-        for offset in range(0, records, most):
-            end = offset + most + self.page_size if offset + most < records else None
-            yield Span(after, last, offset, end)
+            return [span._replace(until=middle), span._replace(after=middle)]
+        _, border = self._get(dataset, self._page(span, 1) | {"$offset": (records - 1) // 2})
+        if not border:
+            return [span]
+        key = self._key_of(border[0])
+        return [span._replace(until_key=key), span._replace(after_key=key)]
 
     def pages(self, dataset: str, span: Span) -> Iterator[tuple[int, str]]:
-        """The offset and body of each page of a span, in an order without ties."""
-        order = f"{START}, trip_id, {self.sequence_field or ':id'}"
-        query = {"$where": _between(span.after, span.until), "$order": order}
-        offset = span.first_offset
-        while span.end_offset is None or offset < span.end_offset:
-            page = {"$limit": self.page_size, "$offset": offset}
-            body, records = self._get(dataset, query | page)
+        """Each page of a span, after the number of records that came before it.
+
+        A request asks for what follows the last key received, never for an offset. So whatever
+        is published, corrected or withdrawn meanwhile, no other record is lost or served twice.
+        """
+        served = 0
+        while True:
+            body, records = self._get(dataset, self._page(span, self.page_size))
             if not records:
                 return
-            yield offset, body
-            offset += len(records)
+            yield served, body
+            served += len(records)
+            span = span._replace(after_key=self._key_of(records[-1]))
+
+    @property
+    def _key(self) -> str:
+        return self.sequence_field or ROW_ID
+
+    def _key_of(self, record: dict) -> str:
+        if record.get(self._key) is None:
+            raise SourceError(f"a record lacks its key {self._key}")
+        return str(record[self._key])
+
+    def _page(self, span: Span, limit: int) -> dict:
+        query = {"$where": self._within(span), "$order": self._key, "$limit": limit}
+        return query if self.sequence_field else query | {"$select": f"{ROW_ID}, *"}
+
+    def _within(self, span: Span) -> str:
+        times = [moment and moment.isoformat(timespec="milliseconds") for moment in span[:2]]
+        tests = (f"{START} >", f"{START} <=", f"{self._key} >", f"{self._key} <=")
+        bounds = zip(tests, (*times, span.after_key, span.until_key))
+        return " AND ".join(f"{test} {_literal(text)}" for test, text in bounds if text is not None)
 
     def _get(self, dataset: str, query: dict) -> tuple[str, list[dict]]:
         url = f"https://{self.domain}/resource/{quote(dataset, safe='')}.json?{urlencode(query)}"
@@ -124,10 +148,5 @@ def _wall_clock(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=None)
 
 
-def _between(after: datetime, until: datetime | None) -> str:
-    bounds = ((">", after), ("<=", until))
-    return " AND ".join(
-        f"{START} {sign} '{moment.isoformat(timespec='milliseconds')}'"
-        for sign, moment in bounds
-        if moment is not None
-    )
+def _literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"

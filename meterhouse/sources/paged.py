@@ -1,11 +1,11 @@
 """A distributed scan of a paged service.
 
-Each load window is cut into spans of start time, and the executors page through the spans side
-by side, holding one page at a time. Offsets stay shallow, and a record published during the scan
-can at worst push another one onto a second page, which the upsert absorbs.
+The executors cut each load window into spans of start time, then page through the spans side by
+side, holding one page at a time. Pages follow one another by key, so a record that is not itself
+changed during the scan is served exactly once.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,16 +20,21 @@ from meterhouse.operators.json_text import read_array
 from meterhouse.operators.ordering import in_blocks, running_sums
 from meterhouse.operators.records import typed_bodies
 from meterhouse.schemas import START, TRIP_FIELDS
-from meterhouse.scratch import materialize
+from meterhouse.scratch import materialize, passes
 from meterhouse.sources import open_data
-from meterhouse.sources.feed import WINDOW
 from meterhouse.sources.open_data import PAGE_SIZE, OpenDataService, Span
 
 # The request code is sent along with the tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(open_data)
 
 # Without a sequence field, records are numbered as served; each span has this many numbers.
-_NUMBERS_PER_SPAN = 2**40
+_NUMBERS_PER_SPAN = 2**32
+# A task halves a span this often before the parts are dealt out to all connections again.
+_HALVINGS_PER_PASS = 5
+_SPANS = (
+    "dataset string, window_start timestamp_ntz, path string, ready boolean, "
+    "after timestamp_ntz, until timestamp_ntz, after_key string, until_key string"
+)
 
 
 class PagedSource:
@@ -56,13 +61,14 @@ class PagedSource:
     def datasets(self) -> DataFrame:
         return named_datasets(self._spark, self._datasets)
 
-    def latest_starts(self, datasets: DataFrame) -> DataFrame:
+    def survey(self, names: Sequence[str] | None, resumed: Collection[str]) -> DataFrame:
         service = self._service
 
         def ask(dataset):
-            yield dataset, service.latest_start(dataset)
+            yield dataset, None if dataset in resumed else service.latest_start(dataset)
 
-        answers = _for_each(datasets.select("dataset"), ask, "dataset string, answer string")
+        datasets = self.datasets() if names is None else named_datasets(self._spark, names)
+        answers = _for_each(datasets, ask, "dataset string, answer string")
         return answers.selectExpr("dataset", f"{parse_time('answer')} AS latest_start")
 
     def fetch(self, windows: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
@@ -78,28 +84,41 @@ class PagedSource:
         )
 
     def _spans(self, windows: DataFrame) -> DataFrame:
+        """Small spans, each with the ``path`` of halves that leads to it from its window."""
         service, pages = self._service, self._pages_per_span
 
-        def plan(dataset, window_start, window_end):
-            base_no = 0
-            for span in service.spans(dataset, window_start, window_end, pages):
-                base_no += _NUMBERS_PER_SPAN if span.first_offset == 0 else 0
-                yield dataset, window_start, base_no, *span
-
-        schema = (
-            "dataset string, window_start timestamp_ntz, base_no bigint, "
-            "after timestamp_ntz, until timestamp_ntz, first_offset bigint, end_offset bigint"
+        def plan(dataset, window_start, path, ready, levels=_HALVINGS_PER_PASS, **span):
+            if ready or not levels:
+                yield dataset, window_start, path, ready, *Span(**span)
+                return
+            parts = service.divide(dataset, Span(**span), pages)
+            for half, part in enumerate(parts):
+                step = (f"{path}{half}", len(parts) == 1, levels - 1)
+                yield from plan(dataset, window_start, *step, **part._asdict())
+
+        spans = windows.where("window_start IS NOT NULL").selectExpr(
+            "dataset",
+            "window_start",
+            "'' AS path",
+            "false AS ready",
+            "window_start AS after",
+            "window_end AS until",
         )
-        asked = windows.where("window_start IS NOT NULL").select(*WINDOW)
         # Written down, so that a retried task reads the same span as the one it replaces.
-        return materialize(_for_each(asked, plan, schema))
+        with passes() as advance:
+            while True:
+                spans = advance(_for_each(spans.repartition(self._connections), plan, _SPANS))
+                if spans.where("NOT ready").isEmpty():
+                    break
+            number = f"row_number() OVER (PARTITION BY dataset ORDER BY path) * {_NUMBERS_PER_SPAN}"
+            return materialize(spans.selectExpr("* EXCEPT (path, ready)", f"{number} AS base_no"))
 
     def _pages(self, spans: DataFrame) -> DataFrame:
         service = self._service
 
         def download(dataset, window_start, base_no, **span):
-            for offset, page in service.pages(dataset, Span(**span)):
-                yield dataset, window_start, base_no + offset, page
+            for served, page in service.pages(dataset, Span(**span)):
+                yield dataset, window_start, base_no + served, page
 
         schema = "dataset string, window_start timestamp_ntz, first_no bigint, page string"
         return _for_each(spans.repartition(self._connections), download, schema)

@@ -5,7 +5,6 @@ every write goes to a new folder, and a small numbered JSON file then says which
 the table and which of their days have been replaced since. Nothing is overwritten or deleted.
 """
 
-import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 from meterhouse.files import Location, reader, writer
 from meterhouse.functions.times import is_one_of
 from meterhouse.schemas import TableSpec, casts, ddl
+from meterhouse.sources.versions import latest_version, read_version, write_version
 
 Days = Collection[date | None]
 
@@ -27,10 +27,6 @@ MAX_PARTS = 32
 _STORED_DAY = "stored_day"
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job published the table after this one opened it."""
-
-
 @dataclass(frozen=True)
 class Part:
     """One folder of a table, less its ``replaced`` days.
@@ -79,11 +75,9 @@ class Table:
     @classmethod
     def open(cls, spec: TableSpec, location: Location) -> "Table":
         """The latest published version, or an empty table if there is none."""
-        latest = (location / "_versions").last_name("*.json")
-        if latest is None:
+        if not (version := latest_version(location)):
             return cls(spec, location, 0, spec.columns)
-        version = int(latest.removesuffix(".json"))
-        stored = json.loads(_version_file(location, version).read_text())
+        stored = read_version(location, version)
         parts = tuple(map(Part.from_json, stored["parts"]))
         return cls(spec, location, version, stored["columns"], parts, stored["built_from"])
 
@@ -95,17 +89,14 @@ class Table:
             "built_from": self.built_from,
             "changed": _texts(self.changed),
         }
-        try:
-            _version_file(self.location, self.version + 1).create_text(json.dumps(stored))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.spec.name} changed while this job ran") from error
+        write_version(self.location, self.version + 1, stored)
         return replace(self, version=self.version + 1, changed=frozenset())
 
     def changed_since(self, version: int) -> Days | None:
         """The days in which this version may differ from an earlier one; ``None`` for all."""
         days = frozenset()
         for later in range(version + 1, self.version + 1):
-            changed = json.loads(_version_file(self.location, later).read_text())["changed"]
+            changed = read_version(self.location, later)["changed"]
             if changed is None:
                 return None
             days |= _dates(changed)
@@ -235,10 +226,6 @@ class Table:
         return [*(part for part in parts if part not in small), self._write(self._read(small))]
 
 
-def _version_file(table: Location, version: int) -> Location:
-    return table / "_versions" / f"{version:010}.json"
-
-
 def _texts(days: Days | None) -> list[str | None] | None:
     return None if days is None else sorted((day and day.isoformat() for day in days), key=str)
 

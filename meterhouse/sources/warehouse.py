@@ -72,6 +72,7 @@ class Warehouse:
         return RecordLog(folder, {"since_date": "date"}, labels, sparse=True)
 
     def unused_folders(self) -> list[str]:
-        """The data folders that no table's current version reads, for a retention job to remove."""
-        tables = (self.table(TableSpec(name, {})) for name in self.root.names("*"))
-        return [folder for table in tables for folder in table.unused_folders()]
+        """The data folders that no table or archive reads now, for a retention job to remove."""
+        tables = [self.table(TableSpec(name, {})) for name in self.root.names("*")]
+        stores = (*tables, *map(self.archive, _ORIGINS))
+        return [folder for store in stores for folder in store.unused_folders()]

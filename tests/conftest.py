@@ -6,7 +6,7 @@ import pytest
 from meterhouse.session import session_builder
 from meterhouse.sources.warehouse import Warehouse
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support", "tests.worked")
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +30,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds one data folder for each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def worked(spark, tmp_path):
+    """Imported late, so that its assertions are rewritten to show the rows that differ."""
+    from tests.worked import Worked
+
+    return Worked(spark, tmp_path)

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from meterhouse.plans.ingest import ingest, plan_windows
 from meterhouse.schemas import STAGING, START, STATE
 from meterhouse.sources import open_data
-from meterhouse.sources.open_data import OpenDataService, SourceError, Span
+from meterhouse.sources.open_data import ROW_ID, OpenDataService, SourceError, Span
 from meterhouse.sources.paged import PagedSource, number_pages
 from tests.support import RUN_TIME, rows, trip
 
@@ -26,24 +26,35 @@ MARCH, MAY = datetime(2024, 3, 1), datetime(2024, 5, 1)
 
 
 class Publisher:
-    """Answers requests from a list of records, and remembers them."""
+    """Answers requests from a list of records, each under a row id, and remembers them."""
 
     def __init__(self, records: list[dict]):
-        self.records = records
+        self.records = [{ROW_ID: f"row-{n + 500}"} | record for n, record in enumerate(records)]
         self.queries = []
 
     def __call__(self, request, timeout) -> str:
         query = dict(parse_qsl(urlsplit(request.full_url).query))
         self.queries.append(query)
-        found = sorted(self.records, key=lambda record: (record[START], record["trip_id"] or "~"))
-        if "$where" not in query:
-            return json.dumps([{"last_start": found[-1][START]} if found else {}])
-        bounds = dict(re.findall(r"(>|<=) '(.*?)'", query["$where"]))
-        found = [record for record in found if bounds[">"] < record[START] <= bounds.get("<=", "9")]
-        if "$select" in query:
-            ends = {"first_start": found[0][START], "last_start": found[-1][START]} if found else {}
-            return json.dumps([ends | {"records": str(len(found))}])
-        return json.dumps(found[int(query["$offset"]) :][: int(query["$limit"])])
+        found = self.records
+        for name, sign, bound in re.findall(r"(\S+) (>|<=) '(.*?)'", query.get("$where", "")):
+            found = [record for record in found if (str(record[name]) > bound) == (sign == ">")]
+        if "$order" in query:
+            found = sorted(found, key=lambda record: record[query["$order"]])
+            return json.dumps(found[int(query.get("$offset", 0)) :][: int(query["$limit"])])
+        starts = [record[START] for record in found]
+        ends = {"first_start": min(starts), "last_start": max(starts)} if found else {}
+        return json.dumps([ends | {"records": str(len(found))}])
+
+    def upset(self, trip_ids: list[str]) -> None:
+        """Withdraw one of these trips, move the others away and publish pages of new ones."""
+        withdrawn, *moved = trip_ids
+        self.records = [
+            record | published(record["trip_id"], day=9) if record["trip_id"] in moved else record
+            for record in self.records
+            if record["trip_id"] != withdrawn
+        ]
+        if len(self.queries) % 2:
+            self.records += [published("new") | {ROW_ID: f"row-1{withdrawn}{n}"} for n in range(7)]
 
 
 def published(trip_id, day=2, hour=8, **fields) -> dict:
@@ -58,37 +69,52 @@ def served_ids(pages) -> list[str]:
     return [record["trip_id"] for _, body in pages for record in json.loads(body)]
 
 
-def test_pages_are_requested_until_one_is_empty():
+def planned(api: OpenDataService, span: Span = Span(MARCH, None)) -> list[Span]:
+    parts = api.divide("cabs", span, 2)
+    return parts if len(parts) < 2 else [small for part in parts for small in planned(api, part)]
+
+
+def test_pages_are_requested_by_key_until_one_is_empty():
     publisher = Publisher([published(name) for name in "abcd"])
     assert served_ids(service(publisher).pages("cabs", Span(MARCH, MAY))) == list("abcd")
-    assert [query["$offset"] for query in publisher.queries] == ["0", "2", "4"]
+    resumed = [re.findall(r"row-\d+", query["$where"]) for query in publisher.queries]
+    assert resumed == [[], ["row-501"], ["row-503"]]
 
 
-def test_a_record_published_during_the_scan_makes_no_other_get_lost():
-    publisher = Publisher([published(name) for name in "bcde"])
-    pages = service(publisher).pages("cabs", Span(MARCH, MAY))
-    first = next(pages)
-    publisher.records.append(published("a"))
-    assert set(served_ids([first, *pages])) == set("bcde")
+@pytest.mark.parametrize("hours", [1, 5], ids=["one-instant", "several-hours"])
+def test_moving_withdrawing_and_publishing_during_the_scan_loses_no_other_record(hours):
+    names = "abcdefghijklmnopq"
+    publisher = Publisher([published(name, hour=n % hours) for n, name in enumerate(names)])
+    api, served = service(publisher), []
+    for span in planned(api):
+        for page in api.pages("cabs", span):
+            if known := [name for name in served_ids([page]) if name != "new"]:
+                served += known
+                publisher.upset(known)
+    assert sorted(served) == list(names)
 
 
 def test_spans_cover_every_record_once_and_skip_empty_years():
     records = [published(hour, hour=hour) for hour in range(9)]
     records += [trip("future", "2042-01-01T00:00:00.000")]
     api = service(Publisher(records))
-    served = [served_ids(api.pages("cabs", span)) for span in api.spans("cabs", MARCH, None, 2)]
+    served = [served_ids(api.pages("cabs", span)) for span in planned(api)]
     assert all(0 < len(ids) <= 4 for ids in served)
     assert sum(served, []) == [record["trip_id"] for record in records]
 
 
-def test_a_crowded_instant_is_shared_out_and_survives_a_new_record():
-    publisher = Publisher([published(name) for name in "bcdefghijk"])
-    api = service(publisher)
-    first, *others = api.spans("cabs", MARCH, None, 2)
-    served = [served_ids(api.pages("cabs", span)) for span in others]
-    publisher.records.append(published("a"))
-    served.append(served_ids(api.pages("cabs", first)))
-    assert len(served) == 3 and set(sum(served, [])) == set("abcdefghijk")
+def test_a_crowded_instant_is_shared_out_even_if_its_trip_ids_are_all_alike():
+    trip_ids = [None] * 6 + ["0"] * 7
+    api = service(Publisher([published(trip_id) for trip_id in trip_ids]))
+    served = [served_ids(api.pages("cabs", span)) for span in planned(api)]
+    assert all(len(ids) <= 4 for ids in served) and sum(served, []) == trip_ids
+
+
+def test_planning_takes_as_many_passes_as_the_window_needs(spark, warehouse):
+    records = [published(n, hour=n % 2) for n in range(9)] + [published("late", day=30)]
+    source = PagedSource(spark, service(Publisher(records)), ["cabs"], 2, pages_per_span=1)
+    found = dict(rows(source.fetch(plan_windows(warehouse, source)), "record_no", "trip_id"))
+    assert list(found.values()) == [*"024681357", "late"]
 
 
 def test_a_service_that_sends_short_pages_loses_nothing():
@@ -144,7 +170,7 @@ def test_one_failed_page_fails_the_load_and_moves_no_cursor(spark, warehouse):
     publisher = Publisher([published(name) for name in "abc"])
 
     def send(request, timeout):
-        if "offset=2" in request.full_url and "group" not in request.full_url:
+        if "row-501" in request.full_url:
             raise TimeoutError("timed out")
         return publisher(request, timeout)
 

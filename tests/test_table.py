@@ -9,7 +9,7 @@ from meterhouse import scratch
 from meterhouse.plans.setup import create_tables, widen_fact
 from meterhouse.schemas import FACT, STAGING, WAREHOUSE_TABLES
 from meterhouse.sources import table as table_module
-from meterhouse.sources.table import ConcurrentWriteError
+from meterhouse.sources.versions import ConcurrentWriteError, latest_version, write_version
 from meterhouse.sources.warehouse import Warehouse
 from tests.support import frame, rows, trip, write_inputs
 
@@ -59,6 +59,12 @@ def test_the_second_of_two_concurrent_writers_is_refused(spark, warehouse):
     assert ids(warehouse.read(STAGING)) == "a"
 
 
+def test_the_latest_version_is_found_in_a_history_of_any_length(warehouse):
+    for number in range(20):
+        assert latest_version(warehouse.root) == number
+        write_version(warehouse.root, number + 1, {})
+
+
 def test_many_small_writes_are_merged(spark, warehouse, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PARTS", 4)
     table = warehouse.table(STAGING)
@@ -111,6 +117,16 @@ def test_scratch_lies_in_the_checkpoint_folder_and_passing_results_are_removed(s
     assert not stored.parent.exists()
 
 
+def test_a_pass_is_released_once_the_next_is_written(spark):
+    with scratch.passes() as advance:
+        first = advance(spark.range(3))
+        files = first.inputFiles()[:1]
+        files += advance(first.selectExpr("id + 1 AS id")).inputFiles()[:1]
+        stored = [Path(file.removeprefix("file://")) for file in files]
+        assert [file.exists() for file in stored] == [False, True]
+    assert not stored[1].exists()
+
+
 def test_a_lookup_table_is_broadcast_only_within_the_bound(spark, monkeypatch):
     def is_hinted() -> bool:
         return "broadcast" in str(scratch.lookup_table(spark.range(9))._jdf.logicalPlan())
