@@ -47,12 +47,12 @@ def column_profile(staged: DataFrame) -> DataFrame:
     """Per month and trip field: rows, nulls, exact distinct values and the numeric range.
 
     Fields of one type are stacked and counted per value in one pass over just those columns. The
-    key has no nulls or repeats, so it is not shuffled at all.
+    key is counted like any other field, so a broken one shows.
     """
     dated = staged.selectExpr("*", f"{month_of(f'CAST({START} AS DATE)')} AS month_start")
 
     def profile(data_type: str) -> DataFrame:
-        names = [name for name in TRIP_DETAILS if TRIP_FIELDS[name] == data_type]
+        names = [name for name, kind in TRIP_FIELDS.items() if kind == data_type]
         numeric = "value" if data_type.startswith(("int", "decimal")) else "NULL"
         values = dated.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (field, value)")
         counts = value_counts(values, ["month_start", "field"], "value")
@@ -64,13 +64,7 @@ def column_profile(staged: DataFrame) -> DataFrame:
             F.expr(f"max(CAST({numeric} AS DECIMAL(18,7))) AS max_value"),
         )
 
-    keys = dated.groupBy("month_start", F.expr("'trip_id' AS column_name")).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("0L AS null_count"),
-        F.expr("count(*) AS distinct_count"),
-    )
-    others = reduce(DataFrame.union, map(profile, dict.fromkeys(TRIP_FIELDS.values())))
-    return others.unionByName(keys, allowMissingColumns=True)
+    return reduce(DataFrame.union, map(profile, dict.fromkeys(TRIP_FIELDS.values())))
 
 
 def _possible_copies(trips: DataFrame) -> DataFrame:
