@@ -277,7 +277,7 @@ def _parser() -> ArgumentParser:
     command("queries", _queries)
 
     argument = command("rebuild", _rebuild, "warehouse", "run")
-    argument("--merge-spellings", action="store_true", help="ignore payment types' case and accents")
+    argument("--merge-spellings", action="store_true", help="fold payment case and accents")
 
     argument = command("nightly", _nightly, "warehouse", "run", "source", "cursor")
     argument("--incremental", action="store_true", help="rebuild only the days that changed")

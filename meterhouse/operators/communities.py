@@ -11,17 +11,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.scratch import (
-    Keep,
-    broadcast_if_small,
-    materialize,
-    materialized,
-    passes,
-)
+from meterhouse.scratch import Keep, broadcast_if_small, materialize, materialized, passes
 
 _WIDE = "DECIMAL(19,0)"
 # Moves are judged one by one and can spoil each other. Then fewer of them are tried.
-_MOVES_TO_TRY = ("true", "to_larger", "is_best")
+_MOVES_TO_TRY = ("true", "to_larger", "best")
 
 
 def greedy_communities(edges: DataFrame) -> DataFrame:
@@ -71,7 +65,7 @@ def _move_nodes(links: DataFrame, members: DataFrame, ends: int, advance: Keep)
             if moves.isEmpty():
                 return members
             best = moves.selectExpr("max_by(node, struct(gain, node))").first()[0]
-            wishes = members.join(moves.withColumn("is_best", F.col("node") == best), "node", "left")
+            wishes = members.join(moves, "node", "left").selectExpr("*", f"node = {best} AS best")
             for allowed in _MOVES_TO_TRY:
                 community = f"if({allowed} AND gain > 0, target, community) AS community"
                 moved = wishes.selectExpr("node", "degree", community)
@@ -85,15 +79,15 @@ def _best_moves(links: DataFrame, members: DataFrame, ends: int) -> DataFrame:
     volumes = members.groupBy(F.col("community").alias("dst")).agg(F.sum("degree").alias("volume"))
     at_home = members.selectExpr("node AS src", "community AS dst", "0L AS weight")
     ties = _relabel(links, "dst", members.select("node", "community")).unionByName(at_home)
-    others = "volume - if(dst = community, degree, 0)"
+    fit = _surplus(ends, "weight", "degree", "volume - if(dst = community, degree, 0)")
     options = (
         _summed(ties)
         .join(members, F.col("src") == F.col("node"))
         .join(volumes, "dst")
-        .selectExpr("*", f"struct({_surplus(ends, 'weight', 'degree', others)} AS fit, volume, dst) o")
+        .selectExpr("*", f"struct({fit} AS fit, volume, dst) AS option")
     )
     compared = options.groupBy("node").agg(
-        F.expr("max(o) AS best"), F.expr("max(o) FILTER (WHERE dst = community) AS home")
+        F.expr("max(option) AS best"), F.expr("max(option) FILTER (WHERE dst = community) AS home")
     )
     return compared.where("best.fit > home.fit").selectExpr(
         "node",

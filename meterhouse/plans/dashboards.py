@@ -101,7 +101,7 @@ def describe_dashboards(output: Warehouse) -> DataFrame:
         return rows.selectExpr(f"'{dataset.name}'", f"'{dataset.dashboard}'", "1L", trips)
 
     zeros = ", ".join(f"('{dataset.name}', '{dataset.dashboard}', 0L, 0L)" for dataset in DATASETS)
-    listed = output.spark.sql(f"VALUES {zeros} AS listed(dataset_name, dashboard, row_count, trips)")
+    listed = output.spark.sql(f"VALUES {zeros} AS zeros(dataset_name, dashboard, row_count, trips)")
     datasets = reduce(DataFrame.union, map(counted, DATASETS), listed)
     return datasets.groupBy("dataset_name", "dashboard").agg(
         F.expr("sum(row_count) AS row_count"), F.expr("sum(trips) AS trips")
@@ -127,8 +127,11 @@ def _from_kpis(tables: Sequence[Table], output: Warehouse) -> list[_Step]:
     def draft(dataset: Dataset, table: Table) -> list[Table]:
         return [output.draft(dataset.name, dataset.report(table.read()))]
 
-    pairs = product(DATASETS, tables)
-    return [partial(draft, dataset, table) for dataset, table in pairs if dataset.kpis == table.spec]
+    return [
+        partial(draft, dataset, table)
+        for dataset, table in product(DATASETS, tables)
+        if dataset.kpis == table.spec
+    ]
 
 
 def _from_trips(trips: DataFrame, datasets: Sequence[Dataset], output: Warehouse) -> list[_Step]:

@@ -1,7 +1,9 @@
 WITH loads (load_no, seen_before) AS (
     VALUES (1, TIMESTAMP '2024-04-11'), (2, TIMESTAMP '2024-04-21'), (3, TIMESTAMP 'infinity')
 ),
-seen AS (SELECT load_no, feed.* FROM {{typed_feed}} AS feed JOIN loads ON published_at < seen_before),
+seen AS (
+    SELECT load_no, feed.* FROM {{typed_feed}} AS feed JOIN loads ON published_at < seen_before
+),
 newest AS (SELECT load_no, dataset, max(trip_start_timestamp) AS latest FROM seen GROUP BY ALL),
 windows AS (
     SELECT load_no, dataset, coalesce(

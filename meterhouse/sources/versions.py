@@ -11,7 +11,7 @@ class ConcurrentWriteError(RuntimeError):
 
 
 def latest_version(dataset: Location) -> int:
-    """The last version's number, or 0. There are no gaps, so a few probes find it in any history."""
+    """The last version's number, or 0. There are no gaps, so a few probes find it."""
     beyond = 1
     while _file(dataset, beyond).exists():
         beyond *= 2

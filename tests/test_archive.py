@@ -38,7 +38,8 @@ def test_compacting_keeps_every_record_and_later_landings_add_only_new_ones(ware
     files = set(archive.read().inputFiles())
     land(warehouse, *PAGES)
     archive.compact()
-    assert (rows(archive.read()), set(archive.read().inputFiles()), len(files)) == (before, files, 2)
+    assert rows(archive.read()) == before
+    assert set(archive.read().inputFiles()) == files and len(files) == 2
     assert warehouse.unused_folders() == [archive.location.path]
     lines = Path(min(files).removeprefix("file://")).read_text(encoding="utf-8").splitlines()
     assert [json.loads(line)["run_id"] for line in lines] == [1, 1, 1, 2]

@@ -126,7 +126,7 @@ def merged_one_pair_at_a_time(routes) -> dict:
         ends = Counter(split[area] for route in routes for area in route)
         between = Counter(tuple(sorted((split[a], split[b]))) for a, b in routes)
         losses = [(ends[a] * ends[b] - 2 * len(routes) * n, a, b) for (a, b), n in between.items()]
-        loss, host, joiner = min((entry for entry in losses if entry[1] != entry[2]), default=[0] * 3)
+        loss, host, joiner = min((one for one in losses if one[1] != one[2]), default=(0, 0, 0))
         if loss >= 0:
             return split
         split = {area: host if own == joiner else own for area, own in split.items()}

@@ -125,12 +125,14 @@ def test_staging_column_profile_shows_a_broken_key_too(worked):
 
 def test_trip_plausibility_report(worked):
     worked.given(
-        trip("sound", company="A", fare=5, tips=1, total=6, miles=1, seconds=36, end=f"{DAY}T08:15"),
+        trip("sound", DAY, end=DAY, company="A", fare=5, tips=1, total=6, miles=1, seconds=36),
         trip("blank", company="A", total=6),
         trip("cent-off-and-fast", fare=5, total=5.01, miles=1.001, seconds=36),
         trip("refund", tolls=-1, seconds=0, end=DAY),
     )
-    worked.expect("trip_plausibility_report", (None, 2, 1, 1, 1, 1, 1, 2), ("A", 2, 0, 0, 0, 0, 0, 0))
+    worked.expect(
+        "trip_plausibility_report", (None, 2, 1, 1, 1, 1, 1, 2), ("A", 2, 0, 0, 0, 0, 0, 0)
+    )
 
 
 def test_duplicate_groups_and_surplus_copies(worked):

@@ -3,6 +3,7 @@
 Unless a trip says otherwise, it starts on Tuesday 2024-04-02 at 08:15.
 """
 
+from collections import Counter
 from datetime import date, timedelta
 
 from tests.support import trip
@@ -162,7 +163,10 @@ def test_speed_and_duration_by_hour(worked):
 
 def test_revenue_by_weekday(worked):
     worked.given(
-        trip("a", APRIL, total=4), trip("b", APRIL, total=5), trip("c", "2024-04-15"), trip("d", "2024-04-07")
+        trip("a", APRIL, total=4),
+        trip("b", APRIL, total=5),
+        trip("c", "2024-04-15"),
+        trip("d", "2024-04-07"),
     )
     worked.expect("revenue_by_weekday", (0, 3, 9, 2, 4.5), (6, 1, None, 1, None))
 
@@ -211,7 +215,9 @@ def test_traffic_delay_index(worked):
 
 
 def test_zone_average_ticket(worked):
-    worked.given(trip("a", pickup=1, dropoff=1, total=9), trip("b", MAY, pickup=1), trip("c", dropoff=2))
+    worked.given(
+        trip("a", pickup=1, dropoff=1, total=9), trip("b", MAY, pickup=1), trip("c", dropoff=2)
+    )
     worked.expect(
         "zone_average_ticket",
         ("dropoff", 1, 1, 9, 9),
@@ -293,7 +299,7 @@ def test_daily_revenue_anomalies(worked):
 def test_pickup_hotspots(worked):
     # Eight trips in four cells make two the mean. The sparse cell joins nothing.
     places = {(-0.001, -0.001): 2, (0, 0.004): 3, (0.005, 0.005): 1, (0.01, 0.01): 2, (0, 0): 9}
-    worked.given(*(trip("t", latitude=y, longitude=x) for y, x in places for _ in range(places[y, x])))
+    worked.given(*(trip("t", latitude=y, longitude=x) for y, x in Counter(places).elements()))
     worked.expect(
         "pickup_hotspots", (-1, -1, 2, -1, -1, 2, 5), (0, 0, 3, -1, -1, 2, 5), (2, 2, 2, 2, 2, 1, 2)
     )
