@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 # A task works on so much at a time; a longer text is a slice of its own.
 _SLICE_BYTES = 4 * 1024 * 1024
 _SLICE_ROWS = 2048
+# A memo that outgrows this keeps only its latest chunks.
+_MEMO_BYTES = 48 * 1024 * 1024
 
 
 class Pieces(NamedTuple):
@@ -25,6 +27,27 @@ class Pieces(NamedTuple):
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
+class ChunkMemo:
+    """Remembers, in bounded memory, what ``compute`` gives for each of an array of chunks."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
+        self._compute, self._chunks, self._results = compute, None, None
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        if self._chunks is None:
+            self._chunks, self._results = distinct, self._compute(distinct)
+            return self._results
+        places = pc.index_in(distinct, self._chunks).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        results = self._results.take(places)
+        if self._chunks.nbytes + self._results.nbytes > _MEMO_BYTES:
+            self._chunks, self._results = distinct, results
+        return results
+
+
 def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The same texts in slices of bounded size."""
     for texts in batches:

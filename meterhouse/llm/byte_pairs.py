@@ -7,12 +7,12 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import pre_tokenizers
 
 from meterhouse.llm.batches import Pieces, ascii_mask, character_mask, cut_bytes, flat_bytes
 
@@ -20,8 +20,6 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Vocabularies are broadcast, so their files are bounded.
 _MAX_FILE_BYTES = 64 * 1024 * 1024
-# A memo starts afresh when its chunks, each with this overhead, exceed the limit.
-_MEMO_BYTES, _ENTRY_BYTES = 64 * 1024 * 1024, 100
 
 
 def read_vocabulary(path: str | None, default_name: str) -> str:
@@ -34,9 +32,10 @@ def read_vocabulary(path: str | None, default_name: str) -> str:
 
 @dataclass(frozen=True)
 class BytePairs:
-    """The ``definition`` of a tokenizer in JSON, and the strings that are tokens by themselves."""
+    """A tokenizer's JSON ``definition``, its merges by rank, and the strings that are one token."""
 
     definition: str
+    merges: tuple[tuple[str, str], ...]
     specials: tuple[str, ...]
 
     @classmethod
@@ -52,12 +51,15 @@ class BytePairs:
             or parsed["normalizer"]
             or splitter["add_prefix_space"]
             or not splitter.get("use_regex", True)
+            or not model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
             or any(model.get(option) for option in options)
             or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         ):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        return cls(definition, tuple(longest_first))
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        return cls(definition, tuple(sorted(ranks, key=ranks.get)), tuple(longest_first))
 
     def chunks(self, texts: pa.Array) -> Pieces:
         """Texts cut so that their chunks' tokens, one after another, are exactly their own.
@@ -84,19 +86,3 @@ class BytePairs:
             return []
         search = re.compile("|".join(map(re.escape, self.specials)).encode()).finditer
         return [found.span() for text in zip(bounds, bounds[1:]) for found in search(data, *text)]
-
-
-class ChunkMemo:
-    """Remembers, in bounded memory, what ``compute`` gives for each of a list of chunks."""
-
-    def __init__(self, compute: Callable[[list[str]], list]) -> None:
-        self._compute, self._known, self._size = compute, {}, 0
-
-    def __call__(self, distinct: pa.Array) -> list:
-        if self._size > _MEMO_BYTES:
-            self._known, self._size = {}, 0
-        chunks, known = distinct.to_numpy(zero_copy_only=False).tolist(), self._known
-        if new := [chunk for chunk in chunks if chunk not in known]:
-            known.update(zip(new, self._compute(new)))
-            self._size += sum(map(len, new)) + _ENTRY_BYTES * len(new)
-        return [known[chunk] for chunk in chunks]

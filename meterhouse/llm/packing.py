@@ -12,16 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from meterhouse.llm.batches import bounds_of, cut_bytes, flat_bytes, owners, row_slices
+from meterhouse.llm.batches import ChunkMemo, bounds_of, cut_bytes, flat_bytes, owners, row_slices
 from meterhouse.llm.bin_slack import Placement, plan_windows
-from meterhouse.llm.byte_pairs import BytePairs, ChunkMemo
+from meterhouse.llm.byte_pairs import BytePairs
 from meterhouse.llm.corpus import Shared, identified, limit_batches, literal_table
+from meterhouse.llm.token_ids import ID, ChunkEncoder
 from meterhouse.operators.ordering import block_offsets
 from meterhouse.scratch import lookup_table, materialize
 
-_ID = np.dtype("<u4")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, number long"
 
 
@@ -68,9 +67,9 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
         "pieces.length AS lengths",
         "aggregate(pieces.ids, X'', (so_far, ids) -> concat(so_far, ids)) AS ids",
     )
-    tokens = (F.octet_length("ids") / _ID.itemsize).cast("int")
+    tokens = (F.octet_length("ids") / ID.itemsize).cast("int")
     missing = F.when(F.bit_count(tokens) == 1, 0).otherwise(capacity - tokens)
-    padding = F.unhex(F.repeat(F.lit(np.array(pad_id, _ID).tobytes().hex()), missing))
+    padding = F.unhex(F.repeat(F.lit(np.array(pad_id, ID).tobytes().hex()), missing))
     return joined.withColumn("ids", F.concat("ids", padding))
 
 
@@ -80,13 +79,13 @@ def _pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: BytePairs) -
     shared = Shared(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen = _chunk_encoder(shared.value), Counter()
+        encode, seen = ChunkMemo(ChunkEncoder(shared.value)), Counter()
         for batch in row_slices(batches):
             chunks = shared.value.chunks(batch["text"])
-            encoded = pa.array(encode(chunks.distinct), pa.large_binary())
+            encoded = encode(chunks.distinct).cast(pa.large_binary())
             data, chunk_bounds = flat_bytes(encoded.take(chunks.codes))
-            text_bounds = chunk_bounds[chunks.bounds] // _ID.itemsize
-            ids = np.insert(data.view(_ID), text_bounds[1:], end_id)
+            text_bounds = chunk_bounds[chunks.bounds] // ID.itemsize
+            ids = np.insert(data.view(ID), text_bounds[1:], end_id)
             tokens = np.diff(text_bounds) + 1
             piece_bounds = bounds_of(-(-tokens // capacity))
             doc = owners(piece_bounds)
@@ -113,20 +112,6 @@ def _count_off(lengths: list[int], seen: Counter[int]) -> Iterator[int]:
         seen[length] += 1
 
 
-def _chunk_encoder(definition: BytePairs) -> ChunkMemo:
-    tokenizer = Tokenizer.from_str(definition.definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        encoded = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(encoded.word_ids, minlength=len(chunks))
-        packed = cut_bytes(np.array(encoded.ids, _ID), bounds_of(sizes))
-        return packed.to_numpy(zero_copy_only=False).tolist()
-
-    return ChunkMemo(encode)
-
-
 def _numbered(pieces: DataFrame) -> DataFrame:
     """Make ``number`` run through all blocks. However common a length is, nothing is sorted."""
     offsets = block_offsets(pieces, ["length"], {"pieces": "1"}).drop("pieces_overall")
@@ -147,7 +132,7 @@ def _positioned(pieces: DataFrame, plan: list[Placement]) -> DataFrame:
 
 
 def _cut_at_borders(pieces: DataFrame, capacity: int) -> DataFrame:
-    size = _ID.itemsize
+    size = ID.itemsize
     return (
         pieces.withColumn("fits", F.expr(f"least(length, {capacity} - position % {capacity})"))
         .withColumn("skip", F.expr("explode(if(fits < length, array(0L, fits), array(0L)))"))

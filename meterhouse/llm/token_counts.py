@@ -1,6 +1,5 @@
 """Exact token counts by byte-pair merging, without ever producing a token id."""
 
-import json
 from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -11,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from meterhouse.llm.batches import bounds_of, text_slices
-from meterhouse.llm.byte_pairs import BytePairs, ChunkMemo
+from meterhouse.llm.batches import ChunkMemo, bounds_of, text_slices
+from meterhouse.llm.byte_pairs import BytePairs
 from meterhouse.llm.corpus import Shared, limit_batches, whole_text
 
 
@@ -31,7 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
         counts = _chunk_counter(shared.value)
         for texts in text_slices(batches):
             chunks = shared.value.chunks(texts)
-            before = bounds_of(np.array(counts(chunks.distinct), np.int64)[chunks.codes])
+            before = bounds_of(counts(chunks.distinct).to_numpy()[chunks.codes])
             yield pa.array(np.diff(before[chunks.bounds]))
 
     return docs.withColumn("n_tokens", token_count(whole_text(docs["text"])))
@@ -68,9 +67,7 @@ def count_merges(word: str, ranks: Mapping[tuple[str, str], int]) -> int:
 
 
 def _chunk_counter(tokenizer: BytePairs) -> ChunkMemo:
-    merges = json.loads(tokenizer.definition)["model"]["merges"]
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
-    ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+    ranks = {pair: rank for rank, pair in enumerate(tokenizer.merges)}
     specials = frozenset(tokenizer.specials)
     byte_words = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
 
@@ -79,4 +76,4 @@ def _chunk_counter(tokenizer: BytePairs) -> ChunkMemo:
             return 1
         return sum(len(word) - count_merges(word, ranks) for word, _ in byte_words(chunk))
 
-    return ChunkMemo(lambda chunks: [count(chunk) for chunk in chunks])
+    return ChunkMemo(lambda chunks: pa.array(map(count, chunks.to_pylist()), pa.int64()))
