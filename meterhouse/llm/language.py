@@ -5,7 +5,7 @@ fitted by expectation maximisation on Spark, and a text's likelihood under each
 the forward algorithm over all its words. The model's size does not depend on the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.batches import owners, row_slices, text_slices
+from meterhouse.llm.batches import ChunkMemo, owners, row_slices, text_slices
 from meterhouse.llm.byte_pairs import read_vocabulary
 from meterhouse.llm.corpus import Shared, limit_batches, literal_table, whole_text
 from meterhouse.llm.segmentations import Lattice, PieceTrie
@@ -42,27 +42,33 @@ class LanguageModel(NamedTuple):
     priors: np.ndarray
     probabilities: np.ndarray
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text, and its posterior probability."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-        if self.languages and known.any():
-            evidence = self._log_joint(texts.filter(known))
-            best = evidence[:-1].argmax(axis=0)
-            names[known] = np.array(self.languages, object)[best]
-            scores[known] = np.exp(evidence[:-1].max(axis=0) - np.logaddexp.reduce(evidence))
-        columns = [pa.array(names, pa.string()), pa.array(scores.round(6))]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
-
-    def _log_joint(self, texts: pa.Array) -> np.ndarray:
-        """A row per language, and a last one for any other language, where pieces are uniform."""
-        words = split_words(texts, _LETTERS_AND_MARKS)
-        lattice, text = Lattice(words.distinct, self.trie), owners(words.bounds)
-        likelihoods = [
-            np.bincount(text, lattice.log_likelihoods(row)[words.codes], len(texts))
-            for row in (*self.probabilities, np.full(self.trie.size, 1 / self.trie.size))
-        ]
-        return np.array(likelihoods) + np.log([*self.priors, _OTHER_PRIOR])[:, None]
+    def predict(self, slices: Iterable[pa.Array]) -> Iterator[pa.StructArray]:
+        """For each array of texts, each one's likeliest language and its posterior probability."""
+        score_words = ChunkMemo(self._score_words)
+        for texts in slices:
+            names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+            known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+            if self.languages and known.any():
+                evidence = self._log_joint(texts.filter(known), score_words)
+                names[known] = np.array(self.languages, object)[evidence[:-1].argmax(axis=0)]
+                scores[known] = np.exp(evidence[:-1].max(axis=0) - np.logaddexp.reduce(evidence))
+            columns = [pa.array(names, pa.string()), pa.array(scores.round(6))]
+            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+
+    def _log_joint(self, texts: pa.Array, score_words: ChunkMemo) -> np.ndarray:
+        """A row for each language and a last one for any other, with a column for each text."""
+        words, priors = split_words(texts, _LETTERS_AND_MARKS), [*self.priors, _OTHER_PRIOR]
+        scored = score_words(words.distinct).flatten().to_numpy().reshape(-1, len(priors))
+        text = owners(words.bounds)
+        sums = [np.bincount(text, row[words.codes], len(texts)) for row in scored.T.copy()]
+        return np.array(sums) + np.log(priors)[:, None]
+
+    def _score_words(self, words: pa.Array) -> pa.Array:
+        """Each word's log-likelihood in each language, and in another whose pieces are uniform."""
+        lattice, uniform = Lattice(words, self.trie), np.full(self.trie.size, 1 / self.trie.size)
+        columns = [lattice.log_likelihoods(row) for row in (*self.probabilities, uniform)]
+        values = pa.array(np.column_stack(columns).ravel(), pa.float64())
+        return pa.FixedSizeListArray.from_arrays(values, len(columns))
 
 
 def fit_language_model(
@@ -128,8 +134,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
-            yield shared.value.predict(texts)
+        yield from shared.value.predict(text_slices(batches))
 
     return predict(whole_text(docs["text"]))
 

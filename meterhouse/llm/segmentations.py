@@ -53,52 +53,60 @@ class PieceTrie(NamedTuple):
 class Lattice:
     """Every piece that occurs in some words, each read with a space before it.
 
-    A state is a place in a word. Edges are listed by the place they leave, so one sweep in either
-    direction completes a state before it is used.
+    Words are ordered by falling length, so those that reach a place are one compact array. Edges
+    are listed by the place they leave, so a sweep either way completes a place before it is used.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie) -> None:
         data, bounds = flat_bytes(pc.binary_join_element_wise(b"", words.cast(pa.binary()), b" "))
         cuts = _cut_long_words(data, bounds)
-        lengths = np.diff(cuts)
+        starts = cuts[np.argsort(-np.diff(cuts).astype(np.int8), kind="stable")]
         self._count = len(words)
-        self._word = np.searchsorted(bounds, cuts[:-1], "right") - 1
-        self._first = cuts[:-1] + np.arange(len(lengths))
-        self._last = self._first + lengths
-        # No step of the trie is negative, so every walk stops at the end of its word.
-        following = np.insert(data.astype(np.int64), cuts[1:], np.iinfo(np.int64).min)
-        self._states, self._edges = len(following), []
-        for place in range(lengths.max(initial=0)):
-            sources, nodes, width = self._first[lengths > place] + place, 0, 0
-            while len(sources):
-                steps = trie.steps.get_indexer(256 * nodes + following[sources + width])
+        self._word = np.searchsorted(bounds, starts, "right") - 1
+        self._reaching = np.cumsum(np.bincount(np.diff(cuts), minlength=1)[::-1])[::-1].tolist()
+        letters = [data[starts[:count] + place] for place, count in enumerate(self._reaching[1:])]
+        self._edges = []
+        for start in range(len(letters)):
+            rows = np.arange(len(letters[start]))
+            nodes = np.zeros_like(rows)
+            for end, letter in enumerate(letters[start:], start + 1):
+                rows = rows[: np.searchsorted(rows, len(letter))]
+                if not len(rows):
+                    break
+                steps = trie.steps.get_indexer(256 * nodes[: len(rows)] + letter[rows])
                 going = np.flatnonzero(steps >= 0)
-                sources, nodes, width = sources[going], steps[going] + 1, width + 1
+                rows, nodes = rows[going], steps[going] + 1
                 pieces = trie.pieces[nodes - 1]
                 spelled = np.flatnonzero(pieces >= 0)
-                self._edges.append((sources[spelled], width, pieces[spelled]))
+                chosen = slice(len(letter)) if len(spelled) == len(letter) else rows[spelled]
+                self._edges.append((start, end, chosen, pieces[spelled]))
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """The logarithm of each word's sum over all segmentations."""
-        return np.bincount(self._word, np.log(self._forward(probabilities)[self._last]), self._count)
+        return np.bincount(self._word, np.log(self._forward(probabilities)[1]), self._count)
 
     def expected_counts(self, probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over the segmentations of these words."""
-        ahead, behind = self._forward(probabilities), np.zeros(self._states)
-        behind[self._last] = occurrences[self._word] / ahead[self._last]
+        ahead, sums = self._forward(probabilities)
+        weights, behind = occurrences[self._word] / sums, list(map(np.zeros, self._reaching))
+        for place, longer in zip(behind, [*self._reaching[1:], 0]):
+            place[longer:] = weights[longer : len(place)]
         counts = np.zeros(len(probabilities))
-        for sources, width, pieces in reversed(self._edges):
-            onward = probabilities[pieces] * behind[sources + width]
-            behind[sources] += onward
-            np.add.at(counts, pieces, ahead[sources] * onward)
+        for start, end, rows, pieces in reversed(self._edges):
+            onward = probabilities[pieces] * behind[end][rows]
+            behind[start][rows] += onward
+            np.add.at(counts, pieces, ahead[start][rows] * onward)
         return counts
 
-    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
-        ahead = np.zeros(self._states)
-        ahead[self._first] = 1
-        for sources, width, pieces in self._edges:
-            ahead[width:][sources] += ahead[sources] * probabilities[pieces]
-        return ahead
+    def _forward(self, probabilities: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The sums over all ways to reach each place of the words, and to reach their ends."""
+        ahead, sums = list(map(np.zeros, self._reaching)), np.empty(self._reaching[0])
+        ahead[0] += 1
+        for start, end, rows, pieces in self._edges:
+            ahead[end][rows] += ahead[start][rows] * probabilities[pieces]
+        for place in ahead:
+            sums[: len(place)] = place
+        return ahead, sums
 
 
 def _cut_long_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
