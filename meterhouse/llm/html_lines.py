@@ -80,6 +80,15 @@ class Box:
     depth: int = 0
     layout: int = 0
     article: "Box | None" = None
+    in_main: bool = False
+
+    def child(self, tag: str, attributes: dict[str, str]) -> "Box":
+        layout = hash((self.layout, tag, attributes.get("class")))
+        in_main = self.in_main or "main" in (tag, attributes.get("role"))
+        box = Box(self, self.depth + 1, layout, self.article, in_main)
+        if tag == "article" or (attributes.get("itemprop") == "articleBody" and not self.article):
+            box.article = box
+        return box
 
 
 class Line(NamedTuple):
@@ -158,11 +167,10 @@ class _Page:
             return
         _, block, box = self._open[-1]
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        is_furniture = _is_furniture(tag, values, box.article is not None)
+        # In a listing, a class such as "comment" is only syntax colouring.
+        is_furniture = block != "pre" and _is_furniture(tag, values, box.article is not None)
         if tag in _BOXES or tag in _CELLS:
-            box = Box(box, box.depth + 1, hash((box.layout, tag, values.get("class"))), box.article)
-            if not box.article and (tag == "article" or values.get("itemprop") == "articleBody"):
-                box.article = box
+            box = box.child(tag, values)
         if tag == "a":
             self._in_link = "href" in values
         self._open.append(_Element(tag, tag if tag in _BLOCKS else block, box))
@@ -195,12 +203,17 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         return True
     # The id of a heading or paragraph is an anchor made of its words, not a role.
     keys = ("class", "role") if tag in _PROSE else ("class", "role", "id")
-    names = (name for key in keys for name in attributes.get(key, "").split())
-    return any(_names_furniture(name, in_article) for name in names)
+    names = [_words(name) for key in keys for name in attributes.get(key, "").split()]
+    # On content, a compound name describes its surroundings, as in "post comments-open".
+    if any(words and words <= _CONTENT_WORDS for words in names):
+        names = [words for words in names if len(words) == 1]
+    return any(_names_furniture(words, in_article) for words in names)
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
 
 
-def _names_furniture(name: str, in_article: bool) -> bool:
-    words = {word.lower() for word in _NAME_WORD.findall(name)}
-    if in_article or words & _CONTENT_WORDS:
-        words.discard("header")
-    return bool(words & _FURNITURE_WORDS) and not words & _STATE_WORDS
+def _names_furniture(words: set[str], in_article: bool) -> bool:
+    own_header = {"header"} if in_article or words & _CONTENT_WORDS else set()
+    return bool(words & _FURNITURE_WORDS - own_header) and not words & _STATE_WORDS

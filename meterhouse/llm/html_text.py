@@ -6,7 +6,7 @@ over a sliding window, their lengths surge where an article begins and dive to z
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,18 +17,20 @@ from meterhouse.llm.batches import text_slices
 from meterhouse.llm.corpus import limit_batches, whole_text
 from meterhouse.llm.html_lines import Line, strip_markup
 
-# The blank lines that the start or end of a box leaves, however the source was formatted.
+# The blank lines that the start or end of a box leaves, however the source was formatted. After a
+# title that leads into a paragraph it leaves only one.
 _BLANKS_PER_EDGE = 2
 _MENU_LINK_SHARE = 0.7
-# In choosing between rises, text in a declared article counts this many times.
-_ARTICLE_WEIGHT = 8
+# In choosing between rises, a title and lying in an article or in ``main`` each count so often.
+_DECLARED_WEIGHT = 5
 
 
 class _Rise(NamedTuple):
-    """The lines from a surge to the next dive, their weight and the layout that most text has."""
+    """The lines from a surge to the next dive, with the layout that most of their text has."""
 
     surge: int
     dive: int
+    peak: int
     weight: int
     layout: tuple
 
@@ -53,8 +55,8 @@ def main_text(html: str, window: int = 3, surge: int = 120) -> str:
     """The article of a page: its blocks in order, joined by an empty line.
 
     A rise counts if some ``window`` lines hold ``surge`` characters. The heaviest rise, the first
-    of equals, counts in any case, so that a short article is found too. The text runs from the
-    first surge to the last dive among the rises that are laid out like the heaviest.
+    of equals, counts in any case, and so does any other in its ``article`` element. The text runs
+    from the first surge to the last dive among the rises that are laid out like the heaviest.
     """
     column = _column(strip_markup(html), window)
     lengths = [_length(line) for line in column]
@@ -63,30 +65,34 @@ def main_text(html: str, window: int = 3, surge: int = 120) -> str:
     if not rises:
         return ""
     main = max(rises, key=lambda rise: rise.weight)
-    parts = [
-        rise
-        for rise in rises
-        if rise is main or (rise.layout == main.layout and max(sums[rise.surge : rise.dive]) >= surge)
-    ]
+    least = 1 if column[main.surge].box.article else surge
+    alike = (rise for rise in rises if rise.layout == main.layout)
+    parts = [rise for rise in alike if rise is main or rise.peak >= least]
     between = column[parts[0].surge : parts[-1].dive]
     return "\n\n".join(line.text for line in between if line and (line.is_prose or _length(line)))
 
 
 def _column(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines with the blanks between them, of which more than a window's worth say no more."""
     column = lines[:1]
-    for above, below in zip(lines, lines[1:]):
-        one, other, blanks = above.box, below.box, 0
-        if one.article is not other.article:
-            blanks = window
-        elif not one.article and _layout(above) != _layout(below):
-            while one is not other and blanks < window:
-                one, other = (one.parent, other) if one.depth > other.depth else (one, other.parent)
-                blanks += _BLANKS_PER_EDGE
-        column += [None] * blanks + [below]
+    for above, below in pairwise(lines):
+        column += [None] * _blanks(above, below, window) + [below]
     return column
 
 
+def _blanks(above: Line, below: Line, window: int) -> int:
+    """How many blank lines the markup between two lines leaves; a window's worth at most."""
+    one, other, blanks = above.box, below.box, 0
+    if one.article is not other.article:
+        return window
+    if one.article or _layout(above) == _layout(below):
+        return 0
+    leads_in = above.tag == "h1" and below.tag == "p"
+    while one is not other and blanks < window:
+        one, other = (one.parent, other) if one.depth > other.depth else (one, other.parent)
+        blanks += 1 if leads_in else _BLANKS_PER_EDGE
+    return min(blanks, window)
+
+
 def _length(line: Line | None) -> int:
     """A line of links is as good as blank, unless it is a heading or paragraph of an article."""
     if line and (line.link_share < _MENU_LINK_SHARE or (line.is_prose and line.box.article)):
@@ -101,8 +107,16 @@ def _layout(line: Line) -> tuple:
 def _rises(column: list[Line | None], lengths: list[int], sums: list[int]) -> Iterator[_Rise]:
     for has_text, places in groupby(range(len(sums)), key=lambda at: sums[at] > 0):
         if has_text:
-            filled, weights = [at for at in places if lengths[at]], Counter()
+            places, layouts = list(places), Counter()
+            filled = [at for at in places if lengths[at]]
             for at in filled:
-                factor = _ARTICLE_WEIGHT if column[at].box.article else 1
-                weights[_layout(column[at])] += factor * lengths[at]
-            yield _Rise(filled[0], filled[-1] + 1, weights.total(), max(weights, key=weights.get))
+                layouts[_layout(column[at])] += lengths[at]
+            box, has_title = column[filled[0]].box, any(column[at].tag == "h1" for at in filled)
+            yield _Rise(
+                surge=filled[0],
+                dive=filled[-1] + 1,
+                peak=max(sums[at] for at in places),
+                weight=layouts.total()
+                * _DECLARED_WEIGHT ** (has_title + box.in_main + bool(box.article)),
+                layout=max(layouts, key=layouts.get),
+            )

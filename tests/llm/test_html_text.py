@@ -27,6 +27,11 @@ LAYOUTS = {
     "in-sections": f"""<div class=part><h1>Title</h1><p>{ONE}</div>
         <div class=part><h2>Ok.</h2><p>{TWO}</div><div><p>{OTHER[:150]}</div>""",
     "wrapped-and-unclosed": f"<form><nav>Home<article>{STORY}</article>Send</form><footer>x",
+    "long-unnamed-replies": f"<div class=a>{STORY}</div>" + f"<div class=b><p>{OTHER}</div>" * 6,
+    "nested-replies": f"<article>{STORY}<article><p>{OTHER * 4}</article></article>",
+    "title-apart": f"""<div class="post comments-open"><div class=a>{STORY[:14]}</div>
+        <div class=b>{STORY[14:]}</div></div>""",
+    "short-ending": f"<article><h1>Title</h1><ul>{LINKS}</ul>{STORY[14:]}</article>",
     "own-header": f"<article><header><h1><a href=/>Title</a></h1></header>{STORY[14:]}</article>",
 }
 
