@@ -29,7 +29,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
     ramp = fresh * (GAP << _START_BITS)
     row, best = fresh, Alignment(0, 0, 0)
     for word in item:
-        paired = row[:-1] + np.where(passage == word, MATCH << _START_BITS, -MISMATCH << _START_BITS)
+        paired = row[:-1] + (np.where(passage == word, MATCH, -MISMATCH) << _START_BITS)
         row = np.maximum(row - (GAP << _START_BITS), fresh)
         np.maximum(row[1:], paired, out=row[1:])
         row = np.maximum.accumulate(row + ramp) - ramp

@@ -1,6 +1,7 @@
 """Reading a corpus, and telling its rows apart without trusting their ids."""
 
 import json
+import string
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 from typing import Any
@@ -16,7 +17,6 @@ from meterhouse.sources.inputs import input_path
 
 _ARROW_BATCH_BYTES = 4 * 1024 * 1024
 _BYTES_PER_TASK = 4 * 1024 * 1024
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 class Shared:
@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to process. Only one too small to fill the cores is shuffled."""
+    """A table of costly rows. Only one too small to fill the cores is shuffled."""
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     files = Location(spark, input_path(data_dir, name))
     small = len(rows.inputFiles()) < cores and files.size() < cores * _BYTES_PER_TASK
@@ -64,16 +64,14 @@ def whole_text(text: Column) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. Pure ASCII takes the faster built-in."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def identified(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and its ``digest``, which tells rows apart if ids are null or reused."""
-    text = whole_text(docs["text"])
-    return docs.select(
-        docs["doc_id"].cast("long").alias("doc_id"), _digest(text).alias("digest"), text.alias("text")
-    )
+    doc_id, text = docs["doc_id"].cast("long"), whole_text(docs["text"])
+    return docs.select(doc_id.alias("doc_id"), _digest(text).alias("digest"), text.alias("text"))
 
 
 def listed(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -98,8 +98,10 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
         for texts in text_slices(batches):
             hashes, bounds = word_hashes(texts)
             grams = rolling_hashes(np.pad(hashes, (0, width - 1)), width)
-            columns = [long_lists(hashes, bounds), long_lists(grams, bounds), cut_bytes(hashes, bounds)]
-            yield pa.StructArray.from_arrays(columns, ["words", "grams", "packed"])
+            yield pa.StructArray.from_arrays(
+                [long_lists(hashes, bounds), long_lists(grams, bounds), cut_bytes(hashes, bounds)],
+                ["words", "grams", "packed"],
+            )
 
     return (
         benchmark.select("item_id", hashed(whole_text(benchmark["text"])).alias("hashed"))
@@ -132,7 +134,7 @@ def _seeds(items: DataFrame, counts: DataFrame, strictness: Strictness, keep: Ke
     word_bits = F.log2(total / (F.coalesce("n", F.lit(0)) + 1))
     ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, strictness.seed_words - 1)
     grams = keep(
-        items.select("item", "size", F.posexplode(F.arrays_zip("words", "grams")).alias("at", "here"))
+        items.selectExpr("item", "size", "posexplode(arrays_zip(words, grams)) AS (at, here)")
         .selectExpr("item", "size", "at", "here.words AS word", "here.grams AS gram")
         .join(broadcast_if_small(counts), "word", "left")
         .withColumn("bits", F.sum(word_bits).over(ahead))
@@ -194,11 +196,11 @@ def _aligned(pairs: DataFrame) -> DataFrame:
         ]
         return pa.array(found, pa.struct(dict.fromkeys(("score", "start", "end"), pa.int64())))
 
-    near = F.expr(
-        f"substring(words, int(8 * (origin - start) + 1), int(8 * (high + {_REACH} * size - origin)))"
-    )
-    windowed = pairs.withColumn("origin", F.expr(f"greatest(low - {_REACH} * size, start)"))
-    return windowed.withColumn("found", alignment("packed", near))
+    reach = _REACH * F.col("size")
+    origin = F.greatest(F.col("low") - reach, "start")
+    skipped, taken = origin - F.col("start"), F.col("high") + reach - origin
+    near = F.substring("words", (8 * skipped + 1).cast("int"), (8 * taken).cast("int"))
+    return pairs.withColumns({"origin": origin, "found": alignment("packed", near)})
 
 
 def _best(aligned: DataFrame, strictness: Strictness) -> DataFrame:

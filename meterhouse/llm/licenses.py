@@ -45,7 +45,7 @@ def find_licenses(
     verified = _verify(spans, gram_words - 1)
     match = F.struct("first_word", "last_word", "template", "label", "similarity")
     found = verified.groupBy(*_DOCUMENT).agg(
-        F.array_sort(F.collect_list(F.when(F.col("similarity").isNotNull(), match))).alias("matches"),
+        F.array_sort(F.collect_list(F.when(F.isnotnull("similarity"), match))).alias("matches"),
         F.max(F.when(F.col("template").isNull(), F.col("rows"))).alias("copies"),
     )
     return repeat_rows(found, "copies").drop("text_hash")

@@ -169,9 +169,9 @@ def _shingles_of(
         for batch in text_slices(batches):
             yield cut_bytes(*shingles(batch, likeness.shingle_words))
 
-    wanted = texts.join(cells, "node", "left_semi").selectExpr("node", "doc_id AS id", "digest AS d")
-    same = F.expr("doc_id <=> id AND digest = d")
-    found = rows.join(broadcast_if_small(keep(wanted)), same).select("node", "text").distinct()
+    wanted = keep(texts.select("node", "doc_id", "digest").join(cells, "node", "left_semi"))
+    same = rows["doc_id"].eqNullSafe(wanted["doc_id"]) & (rows["digest"] == wanted["digest"])
+    found = rows.join(broadcast_if_small(wanted), same).select("node", "text").distinct()
     return found.select("node", packed_shingles("text").alias("shingles"))
 
 
@@ -208,7 +208,8 @@ def _across_tiles(members: DataFrame, likeness: Likeness, keep: Keep) -> DataFra
     partners = F.col("loose") + F.when(loose, F.col("settled")).otherwise(0)
     return (
         members.join(broadcast_if_small(keep(counts.where("loose > 0"))), "pivot")
-        .select("*", chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("to"))
+        .withColumn("chunk", chunk)
+        .withColumn("to", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("tile", F.expr("least(chunk, to) * (loose + settled) + greatest(chunk, to)"))
         .select("pivot", "tile", "node", "bands", "component")
     )

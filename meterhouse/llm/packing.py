@@ -127,7 +127,7 @@ def _positioned(pieces: DataFrame, plan: list[Placement]) -> DataFrame:
         pieces.join(F.broadcast(places), "length")
         .where("number >= `first` AND number < `end`")
         .withColumn("nth", F.col("number") - F.col("first"))
-        .withColumn("position", F.expr("origin + nth div together * stride + nth % together * length"))
+        .selectExpr("*", "origin + nth div together * stride + nth % together * length AS position")
     )
 
 

@@ -100,7 +100,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all the others."""
     vectors = integer_vectors(read_table(spark, data_dir, "embeddings"))
-    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_inner_products(asked, vectors, NEIGHBOURS)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +115,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of the packed corpus: where each piece lies, with a checksum of its ids."""
     pieces = pack_documents(read_spread(spark, data_dir, "documents"), CONTEXT_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
 def _text_bytes() -> Column:

@@ -33,9 +33,8 @@ class PieceTrie(NamedTuple):
     @classmethod
     def of(cls, vocabulary: list[bytes]) -> "PieceTrie":
         """Single bytes are added if they are missing, so that every word can be spelled."""
-        vocabulary = list(dict.fromkeys([*filter(None, vocabulary), *map(int.to_bytes, range(256))]))
         nodes, ends = {}, []
-        for piece in vocabulary:
+        for piece in dict.fromkeys([*filter(None, vocabulary), *map(int.to_bytes, range(256))]):
             node = 0
             for byte in piece:
                 node = nodes.setdefault(256 * node + byte, len(nodes) + 1)

@@ -80,7 +80,7 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
 
 
 def _children(parents: list[tuple], weights: Counter) -> Column:
-    """For each parent in order, its children's ``seed``, ``weight`` and ``index`` in their level."""
+    """Per parent, its children's ``seed``, ``weight`` and ``index`` in their level."""
     below = defaultdict(list)
     for index, (path, weight) in enumerate(weights.items()):
         seed = int.from_bytes(hashlib.sha256(repr(path).encode()).digest()[:7])

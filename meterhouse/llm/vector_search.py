@@ -55,7 +55,8 @@ def top_inner_products(
     if k < 1 or not 1 <= cell_bits <= 8:
         raise ValueError("k must be positive and cell_bits from 1 to 8")
     queries, candidates = _usable(queries).distinct(), _usable(candidates)
-    sizes = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, candidates)]
+    extent = F.count("*"), F.max(F.size("vector"))
+    sizes = [rows.agg(*extent).first() for rows in (queries, candidates)]
     dimensions = max(width or 1 for _, width in sizes)
     query_blocks, blocks = (math.ceil(n * dimensions / block_components) or 1 for n, _ in sizes)
     blocks = max(blocks, candidates.sparkSession.sparkContext.defaultParallelism // query_blocks)

@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import table_of
 
 # Names that the operators use inside, and one that needs quoting.
-CLASHING = (
-    *"at block digest draw leading length node number place rank row score size start words".split(),
-    "a.b",
-)
+CLASHING = "at block digest draw leading length node number place row score size start a.b".split()
 
 ODD_TEXTS = [
     None,

@@ -59,8 +59,8 @@ def test_exact_edited_and_partial_copies_are_found_and_phrases_are_not(
         8: ITEM[11:18] + filler[:50] + ITEM[18:],
         9: ITEM[::-1],
     }
-    found = find_leaks(documents(spark, texts.items()), benchmark(spark, [(0, ITEM), (1, LONG_ITEM)]))
-    assert rows(found) == [
+    items = benchmark(spark, [(0, ITEM), (1, LONG_ITEM)])
+    assert rows(find_leaks(documents(spark, texts.items()), items)) == [
         (1, 0, 5, 28, 48, 1.0),
         (2, 0, 0, 23, 33, 33 / 48),
         (3, 0, 0, 24, 39, 39 / 48),

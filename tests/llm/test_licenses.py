@@ -21,7 +21,8 @@ def test_names_are_found_at_exactly_the_places_where_their_words_stand(spark):
     draw = random.Random(1)
     parts = "CC by cc-BY MIT License apache gnu General_Public license mİt LİCENSE licenseé".split()
     texts = [" ".join(draw.choices(parts, k=30)) for _ in range(200)]
-    texts += [*ODD_TEXTS, "cc by " * 3000, " ".join(prose(1, 100_000)) + " GNU general public\nlicense"]
+    texts += [*ODD_TEXTS, "cc by " * 3000]
+    texts += [" ".join(prose(1, 100_000)) + " GNU general public\nlicense"]
     found = find_licenses(documents(spark, enumerate(texts)), FAMILY_NAMES)
     matches, counts = spans(found), dict(rows(found, "doc_id", "n_words"))
     for key, text in enumerate(texts):

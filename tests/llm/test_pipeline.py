@@ -7,7 +7,12 @@ from tests.llm.samples import edited, prose, with_clashes
 from tests.support import rows, table_of
 
 ITEM, STORY = prose(1, 30), prose(2, 600)
-KEPT = [(1, STORY, "xx"), (2, prose(3, 80), None), (None, prose(4, 50), "xx"), (3, prose(5, 9), "xx")]
+KEPT = [
+    (1, STORY, "xx"),
+    (2, prose(3, 80), None),
+    (3, prose(5, 9), "xx"),
+    (None, prose(4, 50), "xx"),
+]
 DROPPED = [
     (1, STORY, "xx"),
     (4, STORY, "xx"),

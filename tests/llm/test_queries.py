@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterhouse.llm import queries, statements
+from meterhouse.llm.__main__ import main
 from tests.support import rows
 
 
@@ -40,13 +41,14 @@ def test_a_query_matches_its_statement(spark, folder, query, statement):
     assert found.dtypes == expected.dtypes and rows(found) == rows(expected)
 
 
-def test_page_texts_are_the_blocks_of_the_articles(spark, folder):
+def test_stored_page_texts_are_the_blocks_of_the_articles(spark, folder, tmp_path):
     expected = []
     for page in table(folder, "pages"):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         text = "\n\n".join(filter(None, (" ".join(html.unescape(one).split()) for one in blocks)))
         expected.append((page["page_id"], page["url"], text, len(text)))
-    assert rows(queries.page_texts(spark, folder)) == expected
+    main(["page_texts", folder, f"{tmp_path}/texts"])
+    assert rows(spark.read.parquet(f"{tmp_path}/texts")) == expected
 
 
 def test_the_shard_manifest_describes_every_document(spark, folder):

@@ -42,7 +42,7 @@ def test_rows_move_only_into_subtrees_that_gained_weight(spark):
 def test_slots_are_gapless_and_rows_pass_unchanged(spark):
     odd = [(None, "a"), (None, "a"), (5, "again"), (-1, "x" * 2_000_000), *enumerate(ODD_TEXTS)]
     docs = documents(spark, odd + [(n, "copy") for n in range(100, 600)])
-    assigned = assign_shards(docs.withColumns({"shard": F.lit("x"), "slot": F.lit("y")}), even_layout(3))
+    assigned = assign_shards(docs.selectExpr("*", "'x' AS shard", "'y' AS slot"), even_layout(3))
     sizes = Counter(shard for (shard,) in rows(assigned, "shard"))
     assert rows(assigned, "shard", "slot") == [(n, at) for n in range(3) for at in range(sizes[n])]
     assert rows(assigned.drop("shard", "slot")) == rows(docs)

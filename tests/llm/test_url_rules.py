@@ -39,7 +39,8 @@ def judged(url: str | None) -> tuple:
 
 
 def pages(spark, listed):
-    return with_clashes(table_of(spark, "page_id long, url string, host string, rule string", listed))
+    schema = "page_id long, url string, host string, rule string"
+    return with_clashes(table_of(spark, schema, listed))
 
 
 @pytest.mark.parametrize("prefix_bytes", [4, 1], ids=["broadcast", "colliding-and-shuffled"])
@@ -54,7 +55,8 @@ def test_verdicts_equal_trying_every_rule(spark, monkeypatch, prefix_bytes):
 
 def test_contradicting_void_and_absent_rules(spark):
     one = pages(spark, [(1, "http://a.org/x")])
-    odd = [("A.org/", "allow"), ("a.org/", "block"), (None, "allow"), ("a.org/x", None), ("/x", "allow")]
+    odd = [("A.org/", "allow"), ("a.org/", "block")]
+    odd += [(None, "allow"), ("a.org/x", None), ("/x", "allow")]
     rules = table_of(spark, "rule string, verdict string", odd * 2)
     assert rows(judge_urls(one, rules), "rule", "verdict") == [("a.org/", "block")]
     assert rows(judge_urls(one, rules.limit(0)), "rule", "verdict") == [(None, "allow")]

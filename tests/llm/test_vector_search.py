@@ -18,7 +18,8 @@ def brute_force(queries, candidates, k: int) -> list[tuple]:
     found = []
     for own, query in queries:
         products = ((math.sumprod(query[: len(v)], v[: len(query)]), key) for key, v in candidates)
-        scored = sorted((-min(max(s, -(2**63)), 2**63 - 1), key) for s, key in products if key != own)
+        longs = ((min(max(score, -(2**63)), 2**63 - 1), key) for score, key in products)
+        scored = sorted((-score, key) for score, key in longs if key != own)
         found += [(own, rank, key, -loss) for rank, (loss, key) in enumerate(scored[:k], 1)]
     return sorted(found)
 
@@ -27,7 +28,8 @@ def brute_force(queries, candidates, k: int) -> list[tuple]:
 def test_results_equal_brute_force_with_ties_and_a_hot_vector(spark, cell_bits, block_components):
     listed = list(enumerate(np.random.default_rng(1).integers(-3, 4, (400, 8)).tolist()))
     listed += [(key, [3] * 8) for key in range(400, 600)] + [(7, listed[7][1])] * 9
-    listed += [(600, [0] * 8), (610, []), (620, [5, 5]), (630, [2**62] * 8), (640, [-(2**40) - 1] * 8)]
+    listed += [(600, [0] * 8), (610, []), (620, [5, 5])]
+    listed += [(630, [2**62] * 8), (640, [-(2**40) - 1] * 8)]
     queries = [row for row in listed if row[0] % 10 == 0]
     asked, stored = vectors(spark, queries * 2), vectors(spark, [*listed, (None, [9]), (9, None)])
     found = top_inner_products(asked, stored, 5, cell_bits, block_components)
