@@ -8,7 +8,6 @@ whatever further columns these have, and an empty table passes through as an emp
 """
 
 import sys
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +16,7 @@ from meterhouse.llm.decontamination import drop_leaks
 from meterhouse.llm.language import fit_language_model, keep_identified
 from meterhouse.llm.near_duplicates import drop_near_duplicates
 from meterhouse.llm.packing import assemble_sequences, pack_documents
-from meterhouse.scratch import materialized
+from meterhouse.scratch import passes
 from meterhouse.session import session_builder
 
 
@@ -58,14 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     What a stage keeps is written as Parquet to the shared checkpoint folder, read again by the
     next, and released once that one has stored its own result.
     """
-    docs, previous = read_spread(spark, sf_dir, "documents"), ExitStack()
+    docs = read_spread(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with ExitStack() as held:
+    with passes() as advance:
         for _, stage in filters:
-            current = held.enter_context(ExitStack())
-            docs = current.enter_context(materialized(stage(spark, docs, sf_dir)))
-            previous.close()
-            previous = current
+            docs = advance(stage(spark, docs, sf_dir))
         return last(spark, docs, sf_dir)
 
 
