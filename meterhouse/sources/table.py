@@ -213,7 +213,7 @@ class Table:
         rows = rows.selectExpr(*stored)
         if day and not clustered:
             # Unlike a repartition, a rebalance splits a very large day over several tasks.
-            rows = rows.hint("rebalance", day).sortWithinPartitions(day)
+            rows = rows.hint("rebalance", day).sortWithinPartitions(day, self.spec.dated_by)
         folders = day if self.spec.partitioned else None
         writer(rows).parquet((self.location / part.folder).path, partitionBy=folders)
         return part
