@@ -34,14 +34,14 @@ def greedy_communities(edges: DataFrame) -> DataFrame:
 
 def _merge_pairs(links: DataFrame, members: DataFrame, ends: int, advance: Keep) -> DataFrame:
     """The best pair of all is always mutual, so every pass merges at least that one."""
-    with passes() as contract:
+    with passes() as shrink:
         while True:
             with materialized(_mutual_partners(links, ends)) as merges:
                 if merges.isEmpty():
                     return members
                 merges = broadcast_if_small(merges)
                 members = advance(_relabel(members, "community", merges))
-                links = contract(_summed(_relabel(_relabel(links, "src", merges), "dst", merges)))
+                links = shrink(_summed(_relabel(_relabel(links, "src", merges), "dst", merges)))
 
 
 def _mutual_partners(links: DataFrame, ends: int) -> DataFrame:

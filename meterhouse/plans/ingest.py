@@ -120,7 +120,7 @@ def plan_windows(
         raise ValueError("lookback and overlap must not be negative")
     state = warehouse.table(STATE).read().selectExpr("*", "true AS registered")
     resumed = state.where("last_watermark_ts IS NOT NULL").select("dataset").collect()
-    latest_starts = source.survey(datasets, {row.dataset for row in resumed})
+    latest_starts = source.latest_starts(datasets, {row.dataset for row in resumed})
     return materialize(cursors.with_windows(state, latest_starts, lookback, overlap))
 
 

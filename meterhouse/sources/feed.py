@@ -17,7 +17,7 @@ WINDOW = ("dataset", "window_start", "window_end")
 class TripSource(Protocol):
     """Datasets of JSON trip records that can be asked for by start time."""
 
-    def survey(self, names: Sequence[str] | None, resumed: Collection[str]) -> DataFrame:
+    def latest_starts(self, names: Sequence[str] | None, resumed: Collection[str]) -> DataFrame:
         """Each named ``dataset``, or each that the source offers, with its ``latest_start``.
 
         That is null if it has none, and is not looked up for the ``resumed`` datasets.
@@ -43,7 +43,7 @@ class FeedTable:
     def datasets(self) -> DataFrame:
         return self._records.select("dataset").distinct()
 
-    def survey(self, names: Sequence[str] | None, resumed: Collection[str]) -> DataFrame:
+    def latest_starts(self, names: Sequence[str] | None, resumed: Collection[str]) -> DataFrame:
         records, listed = self._records, self._records.select("dataset")
         if names is not None:
             listed = named_datasets(records.sparkSession, names)

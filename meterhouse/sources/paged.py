@@ -61,7 +61,7 @@ class PagedSource:
     def datasets(self) -> DataFrame:
         return named_datasets(self._spark, self._datasets)
 
-    def survey(self, names: Sequence[str] | None, resumed: Collection[str]) -> DataFrame:
+    def latest_starts(self, names: Sequence[str] | None, resumed: Collection[str]) -> DataFrame:
         service = self._service
 
         def ask(dataset):
