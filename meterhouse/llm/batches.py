@@ -8,10 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works on so much at a time; a longer text is a slice of its own.
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 2560 * 1024
 _SLICE_ROWS = 2048
 # A memo that outgrows this keeps only its latest chunks.
-_MEMO_BYTES = 48 * 1024 * 1024
+_MEMO_BYTES = 32 * 1024 * 1024
 
 
 class Pieces(NamedTuple):
@@ -112,4 +112,7 @@ def _ranges(texts: pa.Array) -> Iterator[slice]:
     before = bounds_of(sizes)
     count = -(-before[-1] // _SLICE_BYTES)
     cuts = np.unique(np.searchsorted(before, np.linspace(0, before[-1], count + 1))).tolist()
-    return map(slice, cuts, cuts[1:])
+    for rows in map(slice, cuts, cuts[1:]):
+        yield rows
+        # Arrow keeps freed memory for itself, where NumPy and the next task cannot use it.
+        pa.default_memory_pool().release_unused()

@@ -15,7 +15,7 @@ from meterhouse.scratch import broadcast_if_small
 from meterhouse.session import set_default
 from meterhouse.sources.inputs import input_path
 
-_ARROW_BATCH_BYTES = 4 * 1024 * 1024
+_ARROW_BATCH_BYTES = 2 * 1024 * 1024
 _BYTES_PER_TASK = 4 * 1024 * 1024
 
 
