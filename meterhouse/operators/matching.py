@@ -25,6 +25,11 @@ def possible_matches(
     return stored.join(*_filter(batch, key), "left_semi")
 
 
+def certain_misses(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that :func:`possible_matches` leaves out."""
+    return stored.join(*_filter(batch, key), "left_anti")
+
+
 def without_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key is not in a materialized batch.
 
@@ -34,7 +39,7 @@ def without_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     if is_small(keys):
         return stored.join(F.broadcast(keys), list(key), "left_anti")
     doubtful = possible_matches(stored, keys, key).join(keys, list(key), "left_anti")
-    return stored.join(*_filter(keys, key), "left_anti").unionByName(doubtful)
+    return certain_misses(stored, keys, key).unionByName(doubtful)
 
 
 def _filter(batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:

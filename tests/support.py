@@ -150,3 +150,14 @@ def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def shuffled_rows(result) -> list[int]:
+    """Run a query, and return how many rows each of its shuffles wrote."""
+    result.collect()
+    nodes, counts = [result._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts

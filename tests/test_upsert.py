@@ -9,7 +9,7 @@ from meterhouse.operators import matching
 from meterhouse.plans.upsert import RowCounts, apply_changes, find_changes
 from meterhouse.schemas import STAGING
 from meterhouse.sources.warehouse import Warehouse
-from tests.support import frame, rows, trip
+from tests.support import frame, rows, shuffled_rows, trip
 
 OLD_DAY, NEW_DAY = date(2024, 1, 1), date(2024, 4, 2)
 STORED = 5000
@@ -24,17 +24,6 @@ def session(spark, monkeypatch):
     return unhelped
 
 
-def shuffled_rows(result) -> list[int]:
-    """Run a query, and return how many rows each of its shuffles wrote."""
-    result.collect()
-    nodes, counts = [result._jdf.queryExecution().executedPlan()], []
-    for node in nodes:
-        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
-        if node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
-    return counts
-
-
 def test_stored_rows_are_filtered_before_any_shuffle_and_a_moved_trip_leaves_its_day(
     session, tmp_path
 ):
