@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.binding import let
 from meterhouse.operators.cursors import named_datasets
 from meterhouse.operators.records import typed_bodies
 from meterhouse.schemas import START, TRIP_FIELDS
@@ -54,6 +55,22 @@ class FeedTable:
 
     def fetch(self, windows: DataFrame, fields: Sequence[str] = tuple(TRIP_FIELDS)) -> DataFrame:
         asked = self._records.join(broadcast_if_small(windows.select(*WINDOW)), "dataset")
-        trips = typed_bodies(asked, fields)
+        trips = typed_bodies(asked.where(f"({_plainly_outside()}) IS NOT TRUE"), fields)
         inside = f"{START} > window_start AND (window_end IS NULL OR {START} <= window_end)"
         return trips.where(inside).drop("window_end", "readable")
+
+
+def _plainly_outside() -> str:
+    """Whether plain searches show that a ``body`` cannot start in its window.
+
+    This spares a feed's history the parser. If nothing is escaped and the start's name occurs only
+    once, then the date after that name is the start's, or the record has no valid start.
+    """
+    name = f"""'"{START}"'"""
+    value = f"trim(LEADING ': ' FROM left(substring_index(body, {name}, -1), 16))"
+    outside = """value LIKE '"____-%' AND (
+        substring(value, 2, 10) < CAST(to_date(window_start) AS STRING)
+        OR substring(value, 2, 10) > CAST(to_date(window_end) AS STRING))"""
+    dated_outside = let("value", value, f"length(value) > 10 AND {outside}")
+    unambiguous = rf"NOT contains(body, '\\') AND substring_index(body, {name}, 2) = body"
+    return f"{dated_outside} AND {unambiguous}"
