@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.files import Location
-from meterhouse.scratch import broadcast_if_small
+from meterhouse.operators.matching import certain_misses, possible_matches
+from meterhouse.scratch import broadcast_if_small, is_small
 from meterhouse.session import set_default
 from meterhouse.sources.inputs import input_path
 
@@ -74,14 +75,28 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id.alias("doc_id"), _digest(text).alias("digest"), text.alias("text"))
 
 
+def possibly_listed(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Narrow documents by a Bloom filter of ``doc_id``, if joining ``keys`` would shuffle them."""
+    if is_small(keys):
+        return docs
+    return possible_matches(_beside_id(docs), keys.select("doc_id"), ["doc_id"]).select("row.*")
+
+
 def listed(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` and ``digest`` are among the stored ``keys``."""
-    return _match(docs, keys, "left_semi")
+    return _match(possibly_listed(docs, keys), keys, "left_semi")
 
 
 def unlisted(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` and ``digest`` are not among the stored ``keys``."""
-    return _match(docs, keys, "left_anti")
+    """The documents whose ``doc_id`` and ``digest`` are not among the stored ``keys``.
+
+    If the keys are too many to broadcast, only documents that are :func:`possibly_listed` move.
+    """
+    cleared = _match(possibly_listed(docs, keys), keys, "left_anti")
+    if is_small(keys):
+        return cleared
+    unsuspected = certain_misses(_beside_id(docs), keys.select("doc_id"), ["doc_id"])
+    return unsuspected.select("row.*").union(cleared)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -89,6 +104,11 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return rows.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(times)
 
 
+def _beside_id(docs: DataFrame) -> DataFrame:
+    """Whole rows in one column, where their names cannot clash with any other."""
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.struct("*").alias("row"))
+
+
 def _match(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     keys = broadcast_if_small(keys.select("doc_id", "digest"))
     same_id = docs["doc_id"].cast("long").eqNullSafe(keys["doc_id"])
