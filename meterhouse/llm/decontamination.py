@@ -8,6 +8,7 @@ with them. Text without a seed never leaves the task that reads it, and both tab
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,32 @@ class Strictness:
     enough_words: int = 13
 
 
+class _Reaches(NamedTuple):
+    """How many words around an n-gram are needed to align the items that it is a seed of.
+
+    Items within a factor of two in length form a tier, so a long item widens only the passages
+    around its own seeds. ``seeds`` holds each seed plainly and mixed with the salts of its tiers.
+    """
+
+    seeds: BloomFilter
+    tiers: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, seeds: DataFrame) -> "_Reaches":
+        salted = seeds.selectExpr("*", "shiftrightunsigned(xxhash64(ceil(log2(size))), 1) AS salt")
+        longest = salted.groupBy("salt").agg(F.max("size")).collect()
+        keys = salted.selectExpr("explode(array(gram, gram ^ salt))")
+        return cls(BloomFilter.of(keys), sorted((_REACH * size, salt) for salt, size in longest))
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The indices of the likely seeds, and for each a reach that is never too short."""
+        hits = self.seeds.passing(grams)
+        reach = np.zeros(len(hits), np.int64)
+        for words, salt in self.tiers:
+            reach[self.seeds.passing(grams[hits] ^ np.uint64(salt))] = words
+        return hits[reach > 0], reach[reach > 0]
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, strictness: Strictness = Strictness()
 ) -> DataFrame:
@@ -76,8 +103,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, strictness: Strictness) -> Dat
     with workspace() as keep:
         items = keep(_items(benchmark, strictness.seed_words))
         seeds = keep(_seeds(items, keep(_word_counts(rows, items)), strictness, keep))
-        reach = _REACH * (items.agg(F.max("size")).first()[0] or 0)
-        passages = keep(_passages(rows, seeds, strictness.seed_words, reach))
+        passages = keep(_passages(rows, _Reaches.of(seeds), strictness.seed_words))
         meetings = keep(
             passages.select("passage", F.inline(F.arrays_zip("grams", "places")))
             .join(broadcast_if_small(seeds), F.col("grams") == F.col("gram"))
@@ -129,7 +155,7 @@ def _word_counts(rows: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _seeds(items: DataFrame, counts: DataFrame, strictness: Strictness, keep: Keep) -> DataFrame:
-    """Each ``item``'s rare n-grams."""
+    """Each ``item``'s rare n-grams, with its ``size``."""
     total = sum(row.n for row in counts.where("word IS NULL").collect()) + _UNSEEN_WORDS
     word_bits = F.log2(total / (F.coalesce("n", F.lit(0)) + 1))
     ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, strictness.seed_words - 1)
@@ -139,35 +165,35 @@ def _seeds(items: DataFrame, counts: DataFrame, strictness: Strictness, keep: Ke
         .join(broadcast_if_small(counts), "word", "left")
         .withColumn("bits", F.sum(word_bits).over(ahead))
         .where(F.col("at") + strictness.seed_words <= F.col("size"))
-        .groupBy("item", "gram")
+        .groupBy("item", "size", "gram")
         .agg(F.max("bits").alias("bits"))
     )
     holders = broadcast_if_small(keep(grams.groupBy("gram").agg(F.count("*").alias("holders"))))
     rarity = Window.partitionBy("item").orderBy("holders", F.desc("bits"), "gram")
     is_rare = (F.col("bits") >= strictness.seed_bits) & (F.col("holders") <= strictness.seed_items)
     ranked = grams.join(holders, "gram").withColumn("place", F.row_number().over(rarity))
-    return ranked.where(is_rare | (F.col("place") <= strictness.min_seeds)).select("gram", "item")
+    chosen = ranked.where(is_rare | (F.col("place") <= strictness.min_seeds))
+    return chosen.select("gram", "item", "size")
 
 
-def _passages(rows: DataFrame, seeds: DataFrame, width: int, reach: int) -> DataFrame:
-    """The stretches of text within ``reach`` words of a likely seed, with those n-grams."""
-    shared = Shared(rows.sparkSession, BloomFilter.of(seeds.select("gram")))
+def _passages(rows: DataFrame, reaches: _Reaches, width: int) -> DataFrame:
+    """The stretches of text within reach of a likely seed, with those n-grams."""
+    shared = Shared(rows.sparkSession, reaches)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             hashes, bounds = word_hashes(batch["text"])
             grams = rolling_hashes(hashes, width)
-            hits = shared.value.passing(grams)
+            hits, reach = shared.value.find(grams)
             doc = np.searchsorted(bounds, hits, "right") - 1
             in_one_text = hits + width <= bounds[doc + 1]
-            hits, doc = hits[in_one_text], doc[in_one_text]
+            hits, reach, doc = hits[in_one_text], reach[in_one_text], doc[in_one_text]
             if not len(hits):
                 continue
-            breaks = np.flatnonzero((np.diff(doc) > 0) | (np.diff(hits) > 2 * reach)) + 1
-            runs = np.concatenate([[0], breaks, [len(hits)]])
+            runs, starts, ends = _merge_overlaps(
+                np.maximum(hits - reach, bounds[doc]), np.minimum(hits + reach, bounds[doc + 1])
+            )
             owner = doc[runs[:-1]]
-            starts = np.maximum(hits[runs[:-1]] - reach, bounds[owner])
-            ends = np.minimum(hits[runs[1:] - 1] + reach, bounds[owner + 1])
             words = np.concatenate([hashes[start:end] for start, end in zip(starts, ends)])
             yield pa.record_batch(
                 {
@@ -185,6 +211,15 @@ def _passages(rows: DataFrame, seeds: DataFrame, width: int, reach: int) -> Data
     return found.withColumn("passage", F.monotonically_increasing_id())
 
 
+def _merge_overlaps(
+    starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For stretches around ascending places: the bounds of overlapping runs, and their extents."""
+    starts, ends = np.minimum.accumulate(starts[::-1])[::-1], np.maximum.accumulate(ends)
+    runs = np.concatenate([[0], np.flatnonzero(starts[1:] >= ends[:-1]) + 1, [len(starts)]])
+    return runs, starts[runs[:-1]], ends[runs[1:] - 1]
+
+
 def _aligned(pairs: DataFrame) -> DataFrame:
     """Align each item with as much of a passage as its seeds there can reach."""
 

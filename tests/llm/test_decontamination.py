@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 from meterhouse import scratch
 from meterhouse.llm.alignment import GAP, MATCH, MISMATCH, align
 from meterhouse.llm.bloom import BloomFilter
-from meterhouse.llm.decontamination import drop_leaks, find_leaks
+from meterhouse.llm.decontamination import _merge_overlaps, _Reaches, drop_leaks, find_leaks
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose
-from tests.support import rows
+from tests.support import rows, table_of
 
 ITEM, LONG_ITEM = prose(1, 24), prose(2, 300)
 WORDS = st.lists(st.integers(0, 3), max_size=14)
@@ -41,6 +41,25 @@ def test_the_filter_passes_every_key_and_hardly_any_other(spark):
     assert passing[:50_000].tolist() == list(range(50_000)) and len(passing) < 50_010
 
 
+def test_a_long_item_widens_only_the_passages_around_its_own_seeds(spark):
+    grams = np.random.default_rng(0).integers(-(2**63), 2**63, 4)
+    short, long, both, _ = grams.tolist()
+    seeds = [(short, 20), (long, 5000), (both, 30), (both, 5000)]
+    reaches = _Reaches.of(table_of(spark, "gram long, size int", seeds))
+    hits, reach = reaches.find(grams.view(np.uint64))
+    assert (hits.tolist(), reach.tolist()) == ([0, 1, 2], [90, 15_000, 15_000])
+
+
+@given(st.dictionaries(st.integers(0, 99), st.integers(1, 30), min_size=1, max_size=8))
+def test_passages_cover_each_stretch_and_nothing_else_once(reach_at):
+    places, reach = np.array(sorted(reach_at.items())).T
+    runs, starts, ends = _merge_overlaps(places - reach, places + reach)
+    wanted = {word for at, far in reach_at.items() for word in range(at - far, at + far)}
+    assert [word for span in map(range, starts, ends) for word in span] == sorted(wanted)
+    assert (np.repeat(starts, np.diff(runs)) <= places - reach).all()
+    assert (np.repeat(ends, np.diff(runs)) >= places + reach).all()
+
+
 @pytest.mark.parametrize("broadcasts", [True, False], ids=["broadcast", "shuffled"])
 def test_exact_edited_and_partial_copies_are_found_and_phrases_are_not(
     spark, monkeypatch, broadcasts
