@@ -8,6 +8,8 @@
 4. A crowded cell is cut into tiles that each hold the pivot, which joins a close-knit group in
    linear time. Whoever is then outside the cell's largest class meets all its members, tile by
    tile, so the classes are exactly those that verifying every candidate pair would give.
+5. Where those outsiders are many, as when texts share boilerplate, their shingles are counted
+   first. What a text shares with no other class proves most meetings needless.
 """
 
 from collections.abc import Iterator
@@ -21,13 +23,22 @@ from pyspark.sql import functions as F
 from meterhouse.llm import probminhash
 from meterhouse.llm.batches import cut_bytes, flat_bytes, long_lists, text_slices
 from meterhouse.llm.components import connected_components, relabel
-from meterhouse.llm.corpus import identified, limit_batches, listed, unlisted, whole_text
+from meterhouse.llm.corpus import (
+    identified,
+    limit_batches,
+    listed,
+    possibly_listed,
+    unlisted,
+    whole_text,
+)
 from meterhouse.llm.words import shingles
 from meterhouse.scratch import Keep, broadcast_if_small, materialize, workspace
 
 _ROUNDING = 1e-9
 # The first tiles of a cell are this many times smaller, since their cost is linear anyway.
 _FIRST_TILES = 4
+# Counting a text's shingles costs about as much as sending it to so many tiles.
+_DIRECT_CHUNKS = 4
 
 
 @dataclass(frozen=True)
@@ -140,7 +151,7 @@ def _link_texts(rows: DataFrame, texts: DataFrame, likeness: Likeness, keep: Kee
         return components
     members = cells.join(broadcast_if_small(crowded), "pivot", "left_semi")
     members = keep(relabel(members.withColumn("component", F.col("node")), "component", components))
-    seats = _across_tiles(members, likeness, keep)
+    seats = _remaining_seats(members, bags, likeness, keep)
     merged = connected_components(_verify(seats, bags, likeness), keep)
     return keep(relabel(components, "component", merged).unionByName(merged))
 
@@ -170,6 +181,7 @@ def _shingles_of(
             yield cut_bytes(*shingles(batch, likeness.shingle_words))
 
     wanted = keep(texts.select("node", "doc_id", "digest").join(cells, "node", "left_semi"))
+    rows = possibly_listed(rows, wanted)
     same = rows["doc_id"].eqNullSafe(wanted["doc_id"]) & (rows["digest"] == wanted["digest"])
     found = rows.join(broadcast_if_small(wanted), same).select("node", "text").distinct()
     return found.select("node", packed_shingles("text").alias("shingles"))
@@ -194,20 +206,79 @@ def _beside_pivot(cells: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
-def _across_tiles(members: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
-    """Seats at which each member outside a cell's largest component meets all the others."""
-    sizes = members.groupBy("pivot", "component").count()
-    largest = sizes.groupBy("pivot").agg(F.expr("max(struct(count, component)).component AS main"))
-    members = members.join(broadcast_if_small(keep(largest)), "pivot")
-    loose = F.col("component") != F.col("main")
-    counts = members.groupBy("pivot").agg(
-        _chunks(likeness, loose).alias("loose"), _chunks(likeness, ~loose).alias("settled")
+def _remaining_seats(
+    members: DataFrame, bags: DataFrame, likeness: Likeness, keep: Keep
+) -> DataFrame:
+    """Seats at which any two members of a crowded cell meet, unless they cannot add a link.
+
+    Members of one ``party`` need not meet. At first a party is a component.
+    """
+    members = members.withColumn("party", F.col("component"))
+    plans = _plan_chunks(members, likeness, keep)
+    is_costly = F.col("loose") > _DIRECT_CHUNKS
+    seats, costly = _across_tiles(members, plans.where(~is_costly)), plans.where(is_costly)
+    if costly.isEmpty():
+        return seats
+    crowd = members.join(broadcast_if_small(costly), "pivot", "left_semi")
+    hopeful = keep(_screen(crowd, bags, likeness.threshold - _ROUNDING, keep))
+    return seats.union(_across_tiles(hopeful, _plan_chunks(hopeful, likeness, keep)))
+
+
+def _screen(members: DataFrame, bags: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """The members that share enough with other components to be linked to one of them.
+
+    If other components hold the shares ``a`` and ``b`` of two texts, their similarity is at most
+    ``1 / (1/a + 1/b - 1)``. So a text needs a share of ``threshold``, and those that are too weak
+    even for a partner like themselves form one party, the null one.
+    """
+
+    @F.arrow_udf("array<long>")
+    def unpacked(packed: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(packed)
+        return long_lists(data, bounds // 8)
+
+    nodes = keep(members.select("node", "size", "component").distinct())
+    held = bags.join(broadcast_if_small(nodes), "node").select(
+        *nodes.columns, F.explode(unpacked("shingles")).alias("shingle")
+    )
+    spread = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
+    common = keep(spread.where("is_shared").select("shingle"))
+    shares = keep(
+        held.join(broadcast_if_small(common), "shingle", "left_semi")
+        .groupBy("node")
+        .agg((F.count("*") / F.max("size")).alias("share"))
+        .where(F.col("share") >= threshold)
+    )
+    party = F.when(1 / (2 / F.col("share") - 1) >= threshold, F.col("component"))
+    return members.join(broadcast_if_small(shares), "node").withColumn("party", party)
+
+
+def _is_loose() -> Column:
+    return ~F.col("party").eqNullSafe(F.col("main"))
+
+
+def _plan_chunks(members: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
+    """Per cell of several parties: the ``main`` one, its ``settled`` chunks and the ``loose``."""
+    sizes = members.groupBy("pivot", "party").count()
+    largest = sizes.groupBy("pivot").agg(F.expr("max(struct(count, party)).party AS main"))
+    plans = (
+        members.join(broadcast_if_small(keep(largest)), "pivot")
+        .groupBy("pivot", "main")
+        .agg(
+            _chunks(likeness, _is_loose()).alias("loose"),
+            _chunks(likeness, ~_is_loose()).alias("settled"),
+        )
     )
-    draw = F.xxhash64("node", "pivot")
+    return keep(plans.where("loose > 0"))
+
+
+def _across_tiles(members: DataFrame, plans: DataFrame) -> DataFrame:
+    """Seats at which each member outside a planned cell's main party meets all the others."""
+    loose, draw = _is_loose(), F.xxhash64("node", "pivot")
     chunk = F.when(loose, F.pmod(draw, "loose")).otherwise(F.col("loose") + F.pmod(draw, "settled"))
     partners = F.col("loose") + F.when(loose, F.col("settled")).otherwise(0)
     return (
-        members.join(broadcast_if_small(keep(counts.where("loose > 0"))), "pivot")
+        members.join(broadcast_if_small(plans), "pivot")
         .withColumn("chunk", chunk)
         .withColumn("to", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("tile", F.expr("least(chunk, to) * (loose + settled) + greatest(chunk, to)"))
