@@ -1,6 +1,7 @@
 """Stripping a page's markup down to lines of text, in one pass that tolerates broken HTML.
 
-Elements that declare themselves furniture, by tag, role, class or id, go with their content.
+Elements that declare themselves furniture, by tag, role, label, class or id, go with their content.
+So does the rest of an element after a heading that announces readers' comments.
 """
 
 import re
@@ -17,7 +18,8 @@ def _names(text: str) -> frozenset[str]:
 # HTML elements by what they do to the flow of text.
 _BOXES = _names("article aside body center details dialog div footer form header main nav section")
 _CELLS = _names("td th")
-_PROSE = _names("blockquote h1 h2 h3 h4 h5 h6 p pre")
+_SUBHEADINGS = _names("h2 h3 h4 h5 h6")
+_PROSE = _names("blockquote h1 p pre") | _SUBHEADINGS
 _OTHER_BLOCKS = _names(
     "address br caption dd dl dt fieldset figcaption figure hr li menu ol summary table tr ul"
 )
@@ -40,11 +42,19 @@ _FURNITURE_TAGS = _names(
     "aside audio button canvas dialog footer form header menu nav object select svg template video"
 )
 _FURNITURE_WORDS = _names(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disclaimer foot footer gdpr header masthead menu menubar modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget"
+    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog anzeige banner "
+    "breadcrumb breadcrumbs comentario comentarios comment commentaire commentaires commentlist "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus "
+    "foot footer gdpr header kommentar kommentare masthead menu menubar modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo publicidad publicite related "
+    "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar werbung widget"
+)
+# Headings that count or invite comments. A bare "Comments" may be a section of the article.
+_COMMENTS = "(?:comments?|repl(?:y|ies)|responses?|comentarios?|commentaires?|kommentare?)"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:\d+|no|reader|readers'?|(?:add|leave|post) a) {_COMMENTS}:?|{_COMMENTS} ?\(\d+\)",
+    re.IGNORECASE,
 )
 # Content that shows a form to wrap the whole page, or other furniture to have been left open.
 _SHOWS_THROUGH = {
@@ -55,6 +65,9 @@ _SHOWS_THROUGH = {
 # Words that name the content itself, and words that make a name a state, as in "has-sidebar".
 _CONTENT_WORDS = _names("article body content entry main post story")
 _STATE_WORDS = _names("category has is no tag with without")
+# Classes that make a box an article, and those of the lines between a title and its text.
+_ARTICLES = _names("article entry hentry post story")
+_LEADS = _names("byline dek intro lead lede standfirst subtitle")
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -82,11 +95,16 @@ class Box:
     article: "Box | None" = None
     in_main: bool = False
 
+    @property
+    def holds_content(self) -> bool:
+        return self.in_main or self.article is not None
+
     def child(self, tag: str, attributes: dict[str, str]) -> "Box":
         layout = hash((self.layout, tag, attributes.get("class")))
         in_main = self.in_main or "main" in (tag, attributes.get("role"))
         box = Box(self, self.depth + 1, layout, self.article, in_main)
-        if tag == "article" or (attributes.get("itemprop") == "articleBody" and not self.article):
+        declared = attributes.get("itemprop") == "articleBody" or _of_class(attributes, _ARTICLES)
+        if tag == "article" or (declared and tag != "body" and not self.article):
             box.article = box
         return box
 
@@ -98,6 +116,7 @@ class Line(NamedTuple):
     link_share: float
     tag: str
     box: Box
+    in_lead: bool
 
     @property
     def is_prose(self) -> bool:
@@ -108,6 +127,7 @@ class _Element(NamedTuple):
     tag: str
     block: str
     box: Box
+    in_lead: bool = False
 
 
 def strip_markup(html: str) -> list[Line]:
@@ -153,7 +173,11 @@ class _Page:
         if words := "".join(self._parts).split():
             text, here = " ".join(words), self._open[-1]
             share = self._linked / (len(text) - len(words) + 1)
-            self.lines.append(Line(text, share, here.block, here.box))
+            if here.block in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text):
+                outside = (one for one in reversed(self._open) if one.block != here.block)
+                self._furniture.insert(0, next(outside))
+            else:
+                self.lines.append(Line(text, share, here.block, here.box, here.in_lead))
         self._parts, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -165,15 +189,16 @@ class _Page:
             self.end_line()
         if tag in _EMPTY or (attributes.endswith("/") and tag != "a"):
             return
-        _, block, box = self._open[-1]
+        _, block, box, in_lead = self._open[-1]
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         # In a listing, a class such as "comment" is only syntax colouring.
-        is_furniture = block != "pre" and _is_furniture(tag, values, box.article is not None)
+        is_furniture = block != "pre" and _is_furniture(tag, values, box.holds_content)
         if tag in _BOXES or tag in _CELLS:
             box = box.child(tag, values)
         if tag == "a":
             self._in_link = "href" in values
-        self._open.append(_Element(tag, tag if tag in _BLOCKS else block, box))
+        in_lead = in_lead or _of_class(values, _LEADS)
+        self._open.append(_Element(tag, tag if tag in _BLOCKS else block, box, in_lead))
         self._counts[tag] += 1
         if is_furniture:
             self._furniture.append(self._open[-1])
@@ -194,26 +219,37 @@ class _Page:
                 break
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in _FURNITURE_TAGS and not (tag == "header" and in_article):
+def _is_furniture(tag: str, attributes: dict[str, str], in_content: bool) -> bool:
+    if tag in _FURNITURE_TAGS and not (tag == "header" and in_content):
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
+    if tag in _BOXES and (
+        attributes.get("aria-hidden") == "true"
+        or attributes.get("aria-label", "").lower() in _FURNITURE_WORDS
+        or attributes.get("itemprop") == "comment"
+        or attributes.get("role") == "search"
+    ):
+        return True
     # The id of a heading or paragraph is an anchor made of its words, not a role.
     keys = ("class", "role") if tag in _PROSE else ("class", "role", "id")
     names = [_words(name) for key in keys for name in attributes.get(key, "").split()]
     # On content, a compound name describes its surroundings, as in "post comments-open".
     if any(words and words <= _CONTENT_WORDS for words in names):
         names = [words for words in names if len(words) == 1]
-    return any(_names_furniture(words, in_article) for words in names)
+    return any(_names_furniture(words, in_content) for words in names)
+
+
+def _of_class(attributes: dict[str, str], names: frozenset[str]) -> bool:
+    return "class" in attributes and not names.isdisjoint(attributes["class"].lower().split())
 
 
 def _words(name: str) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(name)}
 
 
-def _names_furniture(words: set[str], in_article: bool) -> bool:
-    own_header = {"header"} if in_article or words & _CONTENT_WORDS else set()
+def _names_furniture(words: set[str], in_content: bool) -> bool:
+    own_header = {"header"} if in_content or words & _CONTENT_WORDS else set()
     return bool(words & _FURNITURE_WORDS - own_header) and not words & _STATE_WORDS

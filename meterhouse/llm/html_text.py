@@ -18,7 +18,7 @@ from meterhouse.llm.corpus import limit_batches, whole_text
 from meterhouse.llm.html_lines import Line, strip_markup
 
 # The blank lines that the start or end of a box leaves, however the source was formatted. After a
-# title that leads into a paragraph it leaves only one.
+# title that leads into a paragraph it leaves only one, and after a declared lead none.
 _BLANKS_PER_EDGE = 2
 _MENU_LINK_SHARE = 0.7
 # In choosing between rises, a title and lying in an article or in ``main`` each count so often.
@@ -84,7 +84,7 @@ def _blanks(above: Line, below: Line, window: int) -> int:
     one, other, blanks = above.box, below.box, 0
     if one.article is not other.article:
         return window
-    if one.article or _layout(above) == _layout(below):
+    if one.article or _layout(above) == _layout(below) or (above.in_lead and below.is_prose):
         return 0
     leads_in = above.tag == "h1" and below.tag == "p"
     while one is not other and blanks < window:

@@ -1,6 +1,8 @@
 """Main text of made-up pages in different layouts."""
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from meterhouse.llm.html_text import extract_main_text, main_text
 from tests.llm.samples import plan_of, prose, with_clashes
@@ -11,6 +13,9 @@ LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(9, 60))
 STORY = f"<h1>Title</h1><p>{ONE}<p>Ok.<p>{TWO}</p>"
 EXPECTED = f"Title\n\n{ONE}\n\nOk.\n\n{TWO}"
 
+TAGS = ["a href=x", "article", "b", "div class=lead", "form", "h1", "h2", "main", "nav", "p", "td"]
+FRAGMENTS = ["3 comments", ONE, "\n", *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/"))]
+
 LAYOUTS = {
     "semantic": f"""<!DOCTYPE html><head><title>T</title><style>p {{}}</style></head>
         <header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><div>{OTHER}</div>
@@ -33,6 +38,16 @@ LAYOUTS = {
         <div class=b>{STORY[14:]}</div></div>""",
     "short-ending": f"<article><h1>Title</h1><ul>{LINKS}</ul>{STORY[14:]}</article>",
     "own-header": f"<article><header><h1><a href=/>Title</a></h1></header>{STORY[14:]}</article>",
+    "header-in-main": f"<header>Site</header><main><header>{STORY[:14]}</header>{STORY[14:]}",
+    "header-in-post": f"""<body class=post><header>Site</header><div class=post>
+        <header>{STORY[:14]}</header><div><div class=entry>{STORY[14:]}</div></div></div>""",
+    "lead-and-body": f"""<h1>Title</h1><div class=lead><p>{ONE}</div>
+        <div class=a><div><p>Ok.<p>{TWO}</div></div><div class=b><p>{OTHER}</div>""",
+    "counted-comments": f"""<article><h1>Title</h1><p>{ONE}<section><h2><b>3 Comments</h2>
+        <p>{OTHER}</section><p>Ok.<p>{TWO}<h3>Leave a Reply</h3><p>{OTHER}</article>""",
+    "labelled": f"""<article>{STORY}<div itemprop=comment>{OTHER}</div><div role=search>Find</div>
+        <div aria-label=Advertisement>Buy</div><div aria-hidden=true>x</div>
+        <ol class=commentlist><li>{OTHER}</ol><div class=werbung>Kauf</div></article>""",
 }
 
 
@@ -51,13 +66,22 @@ def test_the_article_is_kept_and_nothing_else(html):
         ("<nav>Home</nav><footer>x</footer>", ""),
         ("</div></p>stray", "stray"),
         (f"a&#{'9' * 5000};b&#{'0' * 5000}65;", "a\ufffdbA"),
+        ("<h2>Comments</h2><p>start with #", "Comments\n\nstart with #"),
+        ("<div><h2>2 replies<i class=ad>x</h2>y</div><p>kept", "kept"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_references_white_space_and_broken_markup(html, text):
     assert main_text(html) == text
 
 
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
+def test_any_tag_soup_gives_trimmed_blocks_without_markup(fragments):
+    text = main_text("".join(fragments))
+    assert "<" not in text
+    assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n") if block)
+
+
 def test_of_equal_rises_the_first_wins():
     assert main_text("<div class=a>one</div><div class=b>two</div>") == "one"
 
