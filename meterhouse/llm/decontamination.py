@@ -2,8 +2,9 @@
 
 An item's *seeds* are its rare word n-grams. Rarity comes from the counts of single words over the
 whole corpus, not from how often the n-gram itself occurs, so an item that leaked into a million
-documents keeps its seeds. The passages around seeds are joined to the seeds' items and aligned
-with them. Text without a seed never leaves the task that reads it, and both tables may be large.
+documents keeps its seeds, and so does a passage that many items share. The passages around seeds
+are joined to the seeds' items and aligned with them, once for all items of the same words. Text
+without a seed never leaves the task that reads it, and both tables may be large.
 """
 
 from collections.abc import Iterator
@@ -21,11 +22,14 @@ from meterhouse.llm.bloom import BloomFilter
 from meterhouse.llm.corpus import Shared, identified, limit_batches, unlisted, whole_text
 from meterhouse.llm.words import rolling_hashes, spelling_hashes, split_words, word_hashes
 from meterhouse.scratch import Keep, broadcast_if_small, materialize, workspace
+from meterhouse.session import task_count
 
 # An alignment with a positive score is shorter than this many times its item.
 _REACH = 3
 # Added to the corpus's length, so that a word is common only on good evidence.
 _UNSEEN_WORDS = 1_000_000
+# The items that share a seed are dealt over join keys, about this many to each.
+_ITEMS_PER_LANE = 16
 
 
 @dataclass(frozen=True)
@@ -33,8 +37,8 @@ class Strictness:
     """Which n-grams are seeds, and which alignments are leaks.
 
     An n-gram of ``seed_words`` words is rare if its words meet by chance less than once in
-    ``2 ** seed_bits`` places and at most ``seed_items`` items hold it. An item's ``min_seeds``
-    rarest n-grams are seeds in any case.
+    ``2 ** seed_bits`` places, however many items hold it. An item's ``min_seeds`` rarest n-grams
+    are seeds in any case.
 
     A leak scores at least as much as an exact copy of the share ``min_share`` of its item. That
     is never asked to be more than ``enough_words`` words, nor less than ``min_words`` or, for a
@@ -43,7 +47,6 @@ class Strictness:
 
     seed_words: int = 3
     seed_bits: float = 24
-    seed_items: int = 16
     min_seeds: int = 8
     min_share: float = 0.5
     min_words: int = 8
@@ -101,23 +104,20 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, strictness: Strictness) -> Dat
     limit_batches(docs.sparkSession)
     rows = identified(docs)
     with workspace() as keep:
-        items = keep(_items(benchmark, strictness.seed_words))
-        seeds = keep(_seeds(items, keep(_word_counts(rows, items)), strictness, keep))
+        entries = keep(_items(benchmark, strictness.seed_words))
+        ids = keep(entries.select("item", "item_id").distinct())
+        items = keep(entries.drop("item_id").dropDuplicates(["item"]))
+        seeds = keep(_seeds(items, keep(_word_counts(rows, items)), strictness))
         passages = keep(_passages(rows, _Reaches.of(seeds), strictness.seed_words))
-        meetings = keep(
-            passages.select("passage", F.inline(F.arrays_zip("grams", "places")))
-            .join(broadcast_if_small(seeds), F.col("grams") == F.col("gram"))
-            .groupBy("passage", "item")
-            .agg(F.min("places").alias("low"), F.max("places").alias("high"))
-        )
+        meetings = keep(_meetings(passages, seeds, keep))
         pairs = passages.join(broadcast_if_small(meetings), "passage").join(
-            broadcast_if_small(items.select("item", "item_id", "size", "packed")), "item"
+            broadcast_if_small(items.select("item", "size", "packed")), "item"
         )
-        return materialize(_best(_aligned(pairs), strictness))
+        return materialize(_best(_aligned(pairs), ids, strictness))
 
 
 def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    """The hashed words and n-grams of the items, each under a number that is fixed once stored."""
+    """The hashed words and n-grams of the items. Those of equal words have the same ``item``."""
 
     @F.arrow_udf("words array<long>, grams array<long>, packed binary")
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -131,8 +131,8 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
 
     return (
         benchmark.select("item_id", hashed(whole_text(benchmark["text"])).alias("hashed"))
-        .select("item_id", "hashed.*", F.monotonically_increasing_id().alias("item"))
-        .withColumn("size", F.size("words"))
+        .select("item_id", "hashed.*")
+        .withColumns({"item": F.unhex(F.sha2("packed", 256)), "size": F.size("words")})
     )
 
 
@@ -154,12 +154,12 @@ def _word_counts(rows: DataFrame, items: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _seeds(items: DataFrame, counts: DataFrame, strictness: Strictness, keep: Keep) -> DataFrame:
+def _seeds(items: DataFrame, counts: DataFrame, strictness: Strictness) -> DataFrame:
     """Each ``item``'s rare n-grams, with its ``size``."""
     total = sum(row.n for row in counts.where("word IS NULL").collect()) + _UNSEEN_WORDS
     word_bits = F.log2(total / (F.coalesce("n", F.lit(0)) + 1))
     ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, strictness.seed_words - 1)
-    grams = keep(
+    grams = (
         items.selectExpr("item", "size", "posexplode(arrays_zip(words, grams)) AS (at, here)")
         .selectExpr("item", "size", "at", "here.words AS word", "here.grams AS gram")
         .join(broadcast_if_small(counts), "word", "left")
@@ -168,10 +168,9 @@ def _seeds(items: DataFrame, counts: DataFrame, strictness: Strictness, keep: Ke
         .groupBy("item", "size", "gram")
         .agg(F.max("bits").alias("bits"))
     )
-    holders = broadcast_if_small(keep(grams.groupBy("gram").agg(F.count("*").alias("holders"))))
-    rarity = Window.partitionBy("item").orderBy("holders", F.desc("bits"), "gram")
-    is_rare = (F.col("bits") >= strictness.seed_bits) & (F.col("holders") <= strictness.seed_items)
-    ranked = grams.join(holders, "gram").withColumn("place", F.row_number().over(rarity))
+    rarity = Window.partitionBy("item").orderBy(F.desc("bits"), "gram")
+    is_rare = F.col("bits") >= strictness.seed_bits
+    ranked = grams.withColumn("place", F.row_number().over(rarity))
     chosen = ranked.where(is_rare | (F.col("place") <= strictness.min_seeds))
     return chosen.select("gram", "item", "size")
 
@@ -220,8 +219,33 @@ def _merge_overlaps(
     return runs, starts[runs[:-1]], ends[runs[1:] - 1]
 
 
+def _meetings(passages: DataFrame, seeds: DataFrame, keep: Keep) -> DataFrame:
+    """For each ``passage`` and ``item``, the places of the item's first and last seed in it.
+
+    A seed of many items is salted with a ``lane``. Each item takes one lane and a passage enters
+    them all, so every pair meets without one join key making all the pairs.
+    """
+    needed = F.ceil(F.count("*") / _ITEMS_PER_LANE).alias("lanes")
+    crowded = broadcast_if_small(keep(seeds.groupBy("gram").agg(needed).where("lanes > 1")))
+    lanes = F.coalesce("lanes", F.lit(1))
+    salted = seeds.join(crowded, "gram", "left").select(
+        "gram", "item", F.pmod(F.xxhash64("item"), lanes).alias("lane")
+    )
+    return (
+        passages.selectExpr("passage", "inline(arrays_zip(grams, places)) AS (gram, place)")
+        .join(crowded, "gram", "left")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .join(broadcast_if_small(keep(salted)), ["gram", "lane"])
+        .groupBy("passage", "item")
+        .agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    )
+
+
 def _aligned(pairs: DataFrame) -> DataFrame:
-    """Align each item with as much of a passage as its seeds there can reach."""
+    """Align each item with as much of a passage as its seeds there can reach.
+
+    The pairs are dealt anew, since a few passages may meet very many items.
+    """
 
     @F.arrow_udf("score long, start long, end long")
     def alignment(items: pa.Array, passages: pa.Array) -> pa.Array:
@@ -235,10 +259,16 @@ def _aligned(pairs: DataFrame) -> DataFrame:
     origin = F.greatest(F.col("low") - reach, "start")
     skipped, taken = origin - F.col("start"), F.col("high") + reach - origin
     near = F.substring("words", (8 * skipped + 1).cast("int"), (8 * taken).cast("int"))
-    return pairs.withColumns({"origin": origin, "found": alignment("packed", near)})
+    return (
+        pairs.withColumns({"origin": origin, "near": near})
+        .select("doc_id", "digest", "passage", "item", "size", "packed", "origin", "near")
+        .repartition(task_count(pairs.sparkSession), "passage", "item")
+        .withColumn("found", alignment("packed", "near"))
+    )
 
 
-def _best(aligned: DataFrame, strictness: Strictness) -> DataFrame:
+def _best(aligned: DataFrame, ids: DataFrame, strictness: Strictness) -> DataFrame:
+    """Each document's best leak for each ``item_id``, which may stand for several texts."""
     size = F.col("size")
     needed = F.greatest(
         F.least(size * strictness.min_share, F.lit(strictness.enough_words)),
@@ -252,5 +282,11 @@ def _best(aligned: DataFrame, strictness: Strictness) -> DataFrame:
         (F.col("found.score") / (MATCH * size)).alias("similarity"),
     )
     best = F.min(F.when(F.col("found.score") >= MATCH * needed, leak)).alias("leak")
-    found = aligned.groupBy("doc_id", "digest", "item_id").agg(best).where("leak IS NOT NULL")
-    return found.select("doc_id", "digest", "item_id", "leak.*").drop("worse")
+    found = aligned.groupBy("doc_id", "digest", "item").agg(best).where("leak IS NOT NULL")
+    return (
+        found.join(broadcast_if_small(ids), "item")
+        .groupBy("doc_id", "digest", "item_id")
+        .agg(F.min("leak").alias("leak"))
+        .select("doc_id", "digest", "item_id", "leak.*")
+        .drop("worse")
+    )

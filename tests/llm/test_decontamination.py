@@ -96,6 +96,25 @@ def test_items_of_common_words_and_items_in_most_documents_keep_seeds(spark):
     assert rows(found, "doc_id", "item_id") == [(n, 0) for n in range(300)] + [(300, 1)]
 
 
+@pytest.mark.parametrize("sharing, broadcasts", [(17, True), (70, False)])
+def test_a_passage_that_many_items_share_leaks_them_all(spark, monkeypatch, sharing, broadcasts):
+    if not broadcasts:
+        monkeypatch.setattr(scratch, "BROADCAST_MAX_BYTES", 0)
+    passage, lead = prose(4, 100), prose(5, 7)
+    items = benchmark(spark, [(n, passage + prose(100 + n, 10)) for n in range(sharing)])
+    docs = documents(spark, [(1, lead + passage + lead), (2, lead)])
+    assert rows(find_leaks(docs, items)) == [(1, n, 7, 106, 200, 200 / 220) for n in range(sharing)]
+    assert rows(drop_leaks(docs, items), "doc_id") == [(2,)]
+
+
+def test_an_item_listed_many_times_is_found_in_part_under_each_id(spark):
+    starts = range(0, 280, 20)
+    docs = documents(spark, [(at, LONG_ITEM[at : at + 13]) for at in starts])
+    listed = [(n, LONG_ITEM) for n in range(17)] + [(0, LONG_ITEM), (1, LONG_ITEM + ITEM)]
+    found = rows(find_leaks(docs, benchmark(spark, listed)), "doc_id", "item_id", "score")
+    assert found == [(at, n, 26) for at in starts for n in range(17)]
+
+
 def test_only_the_rows_whose_own_text_leaks_are_dropped(spark):
     clean = [*enumerate(ODD_TEXTS), (20, "yes sir"), (20, "yes sir"), (None, "fine")]
     docs = documents(spark, [*clean, (20, ITEM), (20, ITEM), (None, ITEM)])
