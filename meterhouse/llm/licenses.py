@@ -5,7 +5,8 @@ Every run of ``k`` words is hashed and joined to the templates' runs. A hit vote
 on one diagonal, and each inserted or dropped word shifts the rest to a neighbour, so neighbours
 are merged. A span with enough votes is verified by the edit distance of its actual words.
 
-The text is read once and never shuffled: hits carry the few words around them.
+Hits carry no text. It is read again for the documents with a span to verify, and only those are
+shuffled, if their spans are too many to broadcast.
 """
 
 import re
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.corpus import ascii_lower, literal_table, repeat_rows, whole_text
 from meterhouse.llm.license_texts import TEMPLATES, Template
+from meterhouse.operators.matching import possible_matches
+from meterhouse.scratch import broadcast_if_small, is_small, materialize
 
 # After A to Z are lower-cased, a word is a run of digits, letters and non-ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -25,7 +28,8 @@ MAX_TEMPLATE_WORDS = 500_000
 
 _DOCUMENT = ("doc_id", "text_hash", "n_words")
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_FIRST_SYMBOL = 0x10000
+# A cell of the edit table counts edits in this unit, and holds its span's first word below it.
+_EDIT = 2**32
 
 
 def find_licenses(
@@ -37,33 +41,48 @@ def find_licenses(
     ``last_word`` counted from 0, the ``template``'s index, its ``label`` and the ``similarity``:
     one minus the word edits per template word. Null and empty texts have no words and no matches.
     Repeated rows and null ids each get their row, and no rows give no rows.
+
+    Two spans are one place if their ends differ by no more words than they have edits together.
+    The one with fewer edits is listed; of equals, the one that starts first, then the longer.
     """
     described = [_describe(index, one, gram_words) for index, one in enumerate(templates)]
     table = _template_table(docs.sparkSession, described)
-    hits = _hits(docs, table, sorted({one["width"] for one in described}), gram_words - 1)
-    spans = _merge_diagonals(hits).join(F.broadcast(table), "template", "left")
-    verified = _verify(spans, gram_words - 1)
+    texts = docs.select("doc_id", whole_text(docs["text"]).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    hits = _hits(texts, table, sorted({one["width"] for one in described}))
+    voted = materialize(_merge_diagonals(hits).where("template IS NULL OR votes >= min_votes"))
+    # Where no edit is allowed, the votes have already compared every word.
+    verbatim = voted.where("template IS NULL OR max_edits = 0").selectExpr(
+        *_DOCUMENT, "template", "rows", "low AS first_word", "0 AS edits"
+    )
+    reworded = _verify(_surroundings(texts, voted.where("max_edits > 0"), table))
+    verified = (
+        verbatim.unionByName(reworded, allowMissingColumns=True)
+        .join(F.broadcast(table.select("template", "label", "length")), "template", "left")
+        .withColumn("last_word", F.expr("coalesce(last_word, first_word + length - 1)"))
+        .withColumn("similarity", F.expr("1 - edits / length"))
+    )
     match = F.struct("first_word", "last_word", "template", "label", "similarity")
     found = verified.groupBy(*_DOCUMENT).agg(
-        F.array_sort(F.collect_list(F.when(F.isnotnull("similarity"), match))).alias("matches"),
+        F.array_sort(F.collect_set(F.when(F.isnotnull("similarity"), match))).alias("matches"),
         F.max(F.when(F.col("template").isNull(), F.col("rows"))).alias("copies"),
     )
     return repeat_rows(found, "copies").drop("text_hash")
 
 
 def _describe(index: int, template: Template, gram_words: int) -> dict:
-    """A template's words, one symbol for each, and what a match of it must have."""
+    """A template's words, and what a match of it must have."""
     words = re.findall(WORD, template.text.translate(_LOWER))
     if not words:
         raise ValueError(f"the template for {template.label} has no words")
-    width = min(gram_words, len(words))
     edits = int(len(words) * (1 - template.min_similarity) + 1e-9)
-    symbols = {word: chr(_FIRST_SYMBOL + at) for at, word in enumerate(dict.fromkeys(words))}
+    # Runs are short enough that the allowed edits cannot spoil them all.
+    width = max(min(gram_words, len(words) // (edits + 1)), 1)
     return {
         "template": index,
         "label": template.label,
         "words": words,
-        "symbols": "".join(symbols[word] for word in words),
+        "length": len(words),
         "width": width,
         "max_edits": edits,
         # An edit spoils at most ``width`` of the template's runs.
@@ -75,7 +94,7 @@ def _template_table(spark: SparkSession, described: list[dict]) -> DataFrame:
     if not 0 < sum(len(one["words"]) for one in described) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates must have from 1 to {MAX_TEMPLATE_WORDS} words in all")
     fields = (
-        "template: int, label: string, words: array<string>, symbols: string, "
+        "template: int, label: string, words: array<string>, length: int, "
         "width: int, max_edits: int, min_votes: int"
     )
     return literal_table(spark, described, fields)
@@ -87,44 +106,45 @@ def _gram(widths: list[int]) -> Column:
     return F.expr(f"if(at >= 0, xxhash64(width, {', '.join(words)}), NULL)")
 
 
-def _hits(docs: DataFrame, table: DataFrame, widths: list[int], margin: int) -> DataFrame:
+def _words() -> Column:
+    return F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0).alias("words")
+
+
+def _hits(texts: DataFrame, table: DataFrame, widths: list[int]) -> DataFrame:
     """The runs that a template shares, and one row without a template for the document itself."""
-    places = table.selectExpr("*", "explode(sequence(0, size(words) - width)) AS at").select(
-        _gram(widths).alias("gram"), "template", "max_edits", F.col("at").alias("template_at")
+    demands = ("template", "max_edits", "min_votes")
+    run = "slice(words, greatest(at, 0) + 1, width)"
+    places = table.selectExpr("*", "explode(sequence(0, length - width)) AS at").select(
+        *demands,
+        _gram(widths).alias("gram"),
+        F.col("at").alias("template_at"),
+        F.expr(run).alias("template_run"),
     )
     runs = (
-        docs.select("doc_id", whole_text(docs["text"]).alias("text"))
-        .select(
-            "doc_id",
-            F.xxhash64("text").alias("text_hash"),
-            F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0).alias("words"),
-        )
+        texts.select("doc_id", "text_hash", _words())
         .selectExpr("*", "explode(sequence(-1, size(words) - 1)) AS at")
         .select("*", F.explode(F.lit(widths)).alias("width"))
         .withColumn("gram", _gram(widths))
     )
-    near = f"greatest(at - {margin}, 0)"
     return (
         runs.join(F.broadcast(places), "gram", "left")
-        .where(f"template IS NOT NULL OR (at = -1 AND width = {widths[0]})")
-        .withColumn("diagonal", F.col("at") - F.col("template_at"))
+        .where(f"if(template IS NULL, at = -1 AND width = {widths[0]}, {run} = template_run)")
         .selectExpr(
             "doc_id",
             "text_hash",
             "bigint(size(words)) AS n_words",
-            "template",
-            "max_edits",
-            "diagonal",
-            f"struct(at, diagonal, {near} AS near, "
-            f"slice(words, {near} + 1, width + {2 * margin}) AS words) AS hit",
+            *demands,
+            "at",
+            "at - template_at AS diagonal",
         )
     )
 
 
 def _merge_diagonals(hits: DataFrame) -> DataFrame:
-    """The ``hits`` of each run of diagonals that a template's allowed edits can bridge."""
-    diagonals = hits.groupBy(*_DOCUMENT, "template", "max_edits", "diagonal").agg(
-        F.collect_set("hit").alias("hits"), F.count("*").alias("rows")
+    """The ``votes`` of each run of diagonals, ``low`` to ``high``, that allowed edits bridge."""
+    pair = (*_DOCUMENT, "template", "max_edits", "min_votes")
+    diagonals = hits.groupBy(*pair, "diagonal").agg(
+        F.size(F.collect_set("at")).alias("votes"), F.count("*").alias("rows")
     )
     along = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("max_edits")
@@ -132,32 +152,67 @@ def _merge_diagonals(hits: DataFrame) -> DataFrame:
         diagonals.repartition(*_DOCUMENT)
         .withColumn("apart", apart)
         .withColumn("run", F.count_if("apart").over(along))
-        .groupBy(*_DOCUMENT, "template", "run")
-        .agg(F.flatten(F.collect_list("hits")).alias("hits"), F.sum("rows").alias("rows"))
+        .groupBy(*pair, "run")
+        .agg(
+            F.min("diagonal").alias("low"),
+            F.max("diagonal").alias("high"),
+            F.sum("votes").alias("votes"),
+            F.sum("rows").alias("rows"),
+        )
     )
 
 
-def _verify(spans: DataFrame, margin: int) -> DataFrame:
-    """Add each span's ends and its ``similarity``, which is null if it has too many edits.
+def _surroundings(texts: DataFrame, spans: DataFrame, table: DataFrame) -> DataFrame:
+    """Each span with its template and the words ``near`` it, which start at word ``origin``.
 
-    Words become the template's symbols so that ``levenshtein`` counts words. A word far from
-    every hit is unknown and counts as an edit.
+    A match lies within ``max_edits`` words of its diagonals, and every rival for its place within
+    three times as many more.
     """
-    word = (
-        "get(filter(transform(hits, hit -> get(hit.words, place - hit.near)), "
-        "word -> word IS NOT NULL), 0)"
-    )
-    symbol = f"coalesce(substring(symbols, int(nullif(array_position(words, {word}), 0)), 1), '?')"
-    spelled = f"array_join(transform(sequence(first_word, last_word), place -> {symbol}), '')"
-    plausible = "size(hits) >= min_votes AND last_word - first_word < size(words) + max_edits"
+    span = F.struct("template", "low", "high")
+    wanted = materialize(spans.groupBy(*_DOCUMENT).agg(F.collect_list(span).alias("spans")))
+    if not is_small(wanted):
+        texts = possible_matches(texts, wanted, ["doc_id", "text_hash"])
+    texts = texts.withColumnsRenamed({"doc_id": "own_id", "text_hash": "own_hash"})
+    near = "slice(words, origin + 1, high + length + 4 * max_edits - origin) AS near"
     return (
-        spans.selectExpr("*", "array_min(hits) AS head", "array_max(hits) AS tail")
-        .selectExpr(
-            "*",
-            "greatest(head.diagonal, head.near) AS first_word",
-            f"least(tail.diagonal + size(words), tail.at + width + {margin}, int(n_words)) - 1"
-            " AS last_word",
-        )
-        .selectExpr("*", f"if({plausible}, levenshtein({spelled}, symbols), NULL) AS edits")
-        .selectExpr("*", "if(edits <= max_edits, 1 - edits / size(words), NULL) AS similarity")
+        texts.join(broadcast_if_small(wanted), F.expr("own_id <=> doc_id AND own_hash = text_hash"))
+        .select(*_DOCUMENT, "spans", _words())
+        .select(*_DOCUMENT, "words", F.inline("spans"))
+        .join(F.broadcast(table.withColumnRenamed("words", "wording")), "template")
+        .selectExpr("*", "greatest(low - 4 * max_edits, 0) AS origin")
+        .selectExpr("*", near)
+        .drop("words")
+    )
+
+
+def _verify(spans: DataFrame) -> DataFrame:
+    """Every place at a span's diagonals within ``max_edits``, with its ends and its ``edits``.
+
+    This is the edit table in which a match may start at any word (Sellers, 1980), filled in waves
+    that need only the two before: cell ``i`` of wave ``t`` has read ``i`` words of the template
+    and ``t - i`` of the text. A wave's last cell is the closest span that ends there.
+    """
+    blank = f"array_repeat({_EDIT * 2**30}L, length + 1)"
+    replaced = f"if(get(near, t - i - 1) = wording[i - 1], 0L, {_EDIT}L)"
+    wave = f"""transform(done.wave, (cell, i) -> if(i = 0, bigint(origin + t),
+        least(done.prior[i - 1] + {replaced}, least(cell, done.wave[i - 1]) + {_EDIT}L)))"""
+    edits = f"int(done.wave[length] DIV {_EDIT}L)"
+    ending = f"""named_struct('edits', {edits}, 'first_word', int(done.wave[length] % {_EDIT}L),
+        'last_word', origin + t - length - 2)"""
+    nothing = "CAST(array() AS array<struct<edits: int, first_word: int, last_word: int>>)"
+    close = f"""aggregate(
+        sequence(0, size(near) + length + 1),
+        named_struct('prior', {blank}, 'wave', {blank}, 'found', {nothing}),
+        (done, t) -> named_struct('prior', done.wave, 'wave', {wave},
+            'found', if({edits} <= max_edits, concat(done.found, array({ending})), done.found)),
+        done -> done.found)"""
+    rivals = "slice(close, greatest(n - 2 * max_edits, 0) + 1, 4 * max_edits + 1)"
+    beaten = f"""exists({rivals}, other ->
+        abs(other.first_word - one.first_word) + abs(other.last_word - one.last_word)
+            <= other.edits + one.edits
+        AND array(other.edits, other.first_word, one.last_word)
+            < array(one.edits, one.first_word, other.last_word))"""
+    own = "one.last_word - length + 1 BETWEEN low - max_edits AND high + max_edits"
+    return spans.selectExpr("*", f"{close} AS close").selectExpr(
+        *_DOCUMENT, "template", f"inline(filter(close, (one, n) -> {own} AND NOT {beaten}))"
     )

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from meterhouse import scratch
 from meterhouse.llm.license_texts import FAMILY_NAMES, NOTICES, Template
 from meterhouse.llm.licenses import WORD, find_licenses
 from tests.llm.samples import ODD_TEXTS, documents, edited, plan_of, prose
@@ -17,6 +20,25 @@ def spans(found) -> dict:
     }
 
 
+def closest_places(words: list[str], notice: list[str], max_edits: int) -> list[tuple]:
+    """First word, last word and edits of each place, from the edit distance of every span."""
+    ending = {}
+    for first in range(len(words)):
+        row = list(range(len(notice) + 1))
+        for last in range(first, min(first + len(notice) + max_edits, len(words))):
+            above, row = row, [row[0] + 1]
+            for at, word in enumerate(notice):
+                row.append(min(above[at] + (word != words[last]), above[at + 1] + 1, row[at] + 1))
+            if row[-1] <= max_edits:
+                ending.setdefault(last, []).append((row[-1], first, -last))
+    close = [min(found) for found in ending.values()]
+    return sorted(
+        (a[1], -a[2], a[0])
+        for a in close
+        if not any(b < a and abs(a[1] - b[1]) + abs(a[2] - b[2]) <= a[0] + b[0] for b in close)
+    )
+
+
 def test_names_are_found_at_exactly_the_places_where_their_words_stand(spark):
     draw = random.Random(1)
     parts = "CC by cc-BY MIT License apache gnu General_Public license mİt LİCENSE licenseé".split()
@@ -69,6 +91,53 @@ def test_each_standard_notice_is_recognised_with_a_word_added(spark):
         assert any(label == notice.label and 0.8 < score < 1 for *_, label, score in found[key])
 
 
+def test_edits_before_the_first_hit_count_as_they_are(spark):
+    text = (
+        "Redistribution and usage in source or binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met"
+    )
+    found = find_licenses(documents(spark, [(1, text), (1, text), (None, text)]))
+    assert spans(found) == dict.fromkeys([1, None], [(0, 20, "bsd", 1 - 2 / 21)])
+    assert found.count() == 3
+
+
+@pytest.mark.parametrize("broadcasts", [True, False], ids=["broadcast", "shuffled"])
+def test_clustered_edits_equal_the_edit_distance_of_every_span(spark, monkeypatch, broadcasts):
+    if not broadcasts:
+        monkeypatch.setattr(scratch, "BROADCAST_MAX_BYTES", 0)
+    draw = random.Random(2)
+    notices = {"long": prose(4, 30), "short": prose(5, 5), "repeating": draw.choices("abc", k=15)}
+    texts = {}
+    for key, notice in enumerate([*notices.values()] * 50):
+        texts[key] = prose(6, draw.randrange(30))
+        for _ in range(draw.randint(1, 3)):
+            copy, at = list(notice), draw.randrange(len(notice))
+            for _ in range(draw.randint(1, len(notice) // 5 + 2)):
+                copy[at : at + draw.randrange(2)] = ["other"] * draw.randrange(2)
+                at = (at + draw.randint(1, 3)) % len(copy)
+            texts[key] += copy + draw.choices(notice, k=draw.choice([0, 1, 12]))
+    templates = [Template(label, " ".join(notice), 0.8) for label, notice in notices.items()]
+    found = spans(find_licenses(documents(spark, texts.items()), templates))
+    for key, words in texts.items():
+        assert found[key] == sorted(
+            (first, last, label, 1 - edits / len(notice))
+            for label, notice in notices.items()
+            for first, last, edits in closest_places(words, notice, len(notice) // 5)
+        )
+
+
+def test_the_stored_steps_run_no_python_either(spark, monkeypatch):
+    plans, write = [], scratch._write
+
+    def recording(stored, folder):
+        plans.append(plan_of(stored))
+        return write(stored, folder)
+
+    monkeypatch.setattr(scratch, "_write", recording)
+    find_licenses(documents(spark, [(1, NOTICES[0].text)]))
+    assert plans and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+
+
 def test_repeated_rows_shared_ids_and_no_rows(spark):
     texts = [(1, "MIT License"), (1, "MIT License"), (1, "mit"), (None, "license"), (None, None)]
     found = find_licenses(documents(spark, texts)).selectExpr("doc_id", "n_words", "size(matches)")
