@@ -34,6 +34,12 @@ class Location:
         """The absolute form of the path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The operating system's name for a ``file:`` path; ``None`` on any other file system."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

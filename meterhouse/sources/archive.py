@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.files import Location, reader, writer
 from meterhouse.schemas import ddl
+from meterhouse.sources.mounted import append_lines
 from meterhouse.sources.versions import (
     ConcurrentWriteError,
     latest_version,
@@ -29,6 +30,9 @@ from meterhouse.sources.versions import (
 
 MERGED_FILE_BYTES = 128_000_000
 
+# Up to this many folders are looked up by name; more are found by listing their dates.
+NAMED_FOLDERS = 256
+
 _RECORD_FIELD = ',"record":'
 _HEAD = f"substring_index(value, '{_RECORD_FIELD}', 1)"
 _RECORD = f"substring(left(value, length(value) - 1), length({_HEAD}) + {len(_RECORD_FIELD) + 1})"
@@ -58,7 +62,8 @@ class RecordLog:
         """Add rows that have the folder and label columns and the JSON text ``record``.
 
         Lines that a run has filed before are skipped, so repeating a run adds no copies. Only the
-        folders being added to are read for that. If all rows belong to one run, pass ``run_id``.
+        folders being added to are read for that, or their dates if they are very many. If all rows
+        belong to one run, pass ``run_id``; otherwise partition them by their content.
         """
         if run_id is not None:
             records = records.withColumn("run_id", F.lit(run_id).cast("bigint"))
@@ -69,11 +74,10 @@ class RecordLog:
         lines, layout = records.selectExpr(f"{line} AS value", *self.folders), self._layout()
         if layout.merged or layout.landing.has(self._pattern(run_id)):
             lines = lines.join(self._lines_beside(layout, lines), lines.columns, "left_anti")
-        if self.sparse:
-            lines = lines.hint("rebalance", *self.folders)
-        # Under its own attempt number, a write does not pick up the files of one that was killed.
-        attempt = lines.write.option("mapreduce.job.application.attempt.id", randrange(1, 2**31))
-        attempt.mode("append").partitionBy(*self.folders).text(layout.landing.path)
+        if run_id is None and not self.sparse and layout.landing.mounted_path:
+            append_lines(lines, list(self.folders), layout.landing)
+        else:
+            self._write(lines, layout.landing)
         if latest_version(self._compacted) != layout.version:
             self.append(records, run_id)
 
@@ -126,15 +130,30 @@ class RecordLog:
         landing = self._compacted / f"landed-{version:010}"
         return _Layout(version, landing, read_version(self._compacted, version))
 
+    def _write(self, lines: DataFrame, landing: Location) -> None:
+        if self.sparse:
+            lines = lines.hint("rebalance", *self.folders)
+        # Under its own attempt number, a write does not pick up the files of one that was killed.
+        attempt = lines.write.option("mapreduce.job.application.attempt.id", randrange(1, 2**31))
+        attempt.mode("append").partitionBy(*self.folders).text(landing.path)
+
     def _pattern(self, run_id: int | None) -> str:
-        wanted = dict.fromkeys(self.folders, "*") | ({} if run_id is None else {"run_id": run_id})
+        """One run's folders, or all outermost ones: what lies below those, executors list."""
+        if run_id is None:
+            return f"{next(iter(self.folders))}=*"
+        wanted = dict.fromkeys(self.folders, "*") | {"run_id": run_id}
         return "/".join(f"{name}={value}" for name, value in wanted.items())
 
     def _lines_beside(self, layout: _Layout, lines: DataFrame) -> DataFrame:
-        """The lines filed in the folders that these go to, whose names a write gathers anyway."""
+        """The lines filed in the folders that these go to, and perhaps others of their dates."""
         targets = lines.select(*self.folders).distinct()
         *outer, inner = self.folders
-        below, listed = defaultdict(list), targets.collect()
+        below, listed = defaultdict(list), targets.take(NAMED_FOLDERS + 1)
+        if len(listed) > NAMED_FOLDERS:
+            outermost = targets.columns[0]
+            names = {str(row[0]) for row in lines.select(outermost).distinct().collect()}
+            landed = self._landed(layout.landing, [f"{outermost}={name}" for name in names])
+            return landed.unionByName(self._merged(layout.merged, names)).distinct()
         for row in listed:
             below["".join(f"{name}={row[name]}/" for name in outer)].append(str(row[inner]))
         patterns = [f"{parent}{inner}={{{','.join(names)}}}" for parent, names in below.items()]

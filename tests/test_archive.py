@@ -2,13 +2,18 @@
 
 import json
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameReader
 
+from meterhouse.files import Location
 from meterhouse.plans.archive import land_pages, replay
 from meterhouse.schemas import STAGING
 from meterhouse.sources import archive as archive_module
+from meterhouse.sources import mounted
+from meterhouse.sources.warehouse import Warehouse
 from tests.support import RUN_TIME, Stopped, feed_record, frame, page, rows, trip
 
 PAGES = [
@@ -30,6 +35,58 @@ def test_a_landing_opens_no_other_runs_files(warehouse):
     assert rows(warehouse.archive("pages").read(run_id=2), "page_id") == [(2,), (4,)]
 
 
+def lines_by_folder(warehouse) -> list[tuple]:
+    root = Path(warehouse.root.path, "raw/pages")
+    files = ((file.parent.relative_to(root), file.read_bytes()) for file in root.rglob("part-*"))
+    return sorted((folder, line) for folder, text in files for line in text.splitlines(True))
+
+
+def test_a_mounted_archive_gets_sparks_layout_without_any_side_files(spark, tmp_path):
+    direct, other = (Warehouse(spark, str(tmp_path / name)) for name in ("a é", "b"))
+    land(direct, *PAGES)
+    with patch.object(Location, "mounted_path", None):
+        land(other, *PAGES)
+    assert lines_by_folder(direct) == lines_by_folder(other)
+    assert rows(direct.archive("pages").read()) == rows(other.archive("pages").read())
+    made = [path for path in Path(direct.root.path, "raw/pages").rglob("*") if path.is_file()]
+    assert len(made) == len(PAGES)
+
+
+def test_a_task_that_is_retried_halfway_doubles_no_line(tmp_path):
+    batch = pa.record_batch({"folder": ["d=1/r=1", "d=1/r=2"], "line": [b"a", b"b"]})
+    root = tmp_path / "root"
+    root.mkdir()
+
+    def stopping():
+        yield batch
+        raise Stopped
+
+    def attempt(number, batches):
+        task = Mock(partitionId=lambda: 0, taskAttemptId=lambda: number)
+        with patch.object(mounted.TaskContext, "get", return_value=task):
+            list(mounted._write_files(str(tmp_path / "drafts"), str(root), "same", batches))
+
+    with pytest.raises(Stopped):
+        attempt(0, stopping())
+    assert [folder.name for folder in (root / "d=1").iterdir()] == ["r=1"]
+    attempt(1, [batch, batch.slice(1)])
+    assert [file.read_bytes() for file in sorted(root.rglob("part-*"))] == [b"a\n", b"b\nb\n"]
+
+
+def test_many_runs_are_found_by_their_dates_and_land_only_once(warehouse, monkeypatch):
+    monkeypatch.setattr(archive_module, "NAMED_FOLDERS", 2)
+    land(warehouse, *PAGES)
+    text = DataFrameReader.text
+    with patch.object(DataFrameReader, "text", autospec=True, side_effect=text) as reads:
+        land(warehouse, *PAGES, page(4, [trip("b")], run_id=2))
+        landed = rows(warehouse.archive("pages").read(), "page_id")
+    assert landed == [(1,), (1,), (1,), (2,), (3,), (4,)]
+    assert not any("run_id" in path for read in reads.call_args_list for path in read.args[1])
+    warehouse.archive("pages").compact()
+    land(warehouse, *PAGES, page(5, [trip("c")], run_id=2))
+    assert rows(warehouse.archive("pages").read(), "page_id") == [*landed, (5,)]
+
+
 def test_compacting_keeps_every_record_and_later_landings_add_only_new_ones(warehouse):
     archive = warehouse.archive("pages")
     land(warehouse, *PAGES)
