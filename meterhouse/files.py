@@ -52,8 +52,9 @@ class Location:
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
     def has(self, pattern: str) -> bool:
-        """Whether any entry matches a glob pattern."""
-        return len(self._matches(pattern)) > 0
+        """Whether any file lies at or below an entry that matches a glob pattern."""
+        listings = (self._fs.listFiles(entry.getPath(), True) for entry in self._matches(pattern))
+        return any(files.hasNext() for files in listings)
 
     def _matches(self, pattern: str):
         return self._fs.globStatus((self / pattern)._path) or []

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.files import Location, reader, writer
 from meterhouse.schemas import ddl
+from meterhouse.scratch import materialized
 from meterhouse.sources.mounted import append_lines
 from meterhouse.sources.versions import (
     ConcurrentWriteError,
@@ -93,23 +94,23 @@ class RecordLog:
     def compact(self, file_bytes: int = MERGED_FILE_BYTES) -> None:
         """Merge the lines of each ``since_date`` that has new ones into files of ``file_bytes``.
 
-        A merged line names its ``run_id``. The merged files are read back and compared with the
-        old ones, which are then no longer read and are listed by :meth:`unused_folders`.
+        A merged line names its ``run_id``. The small files are opened once. The merged ones are
+        read back and compared with what those held, which :meth:`unused_folders` then lists.
         """
-        layout, everything = self._layout(), [self._pattern(None)]
-        landed = self._landed(layout.landing, everything)
-        dates = {str(row[0]) for row in landed.select("since_date").distinct().collect()}
-        if not dates:
+        layout = self._layout()
+        if not (sizes := _sizes_by_date(layout.landing)):
             return
-        lines = landed.union(self._merged(layout.merged, dates))
-        summary = _summary(lines)
+        landed = self._landed(layout.landing, [self._pattern(None)])
         name = f"merged-{layout.version + 1:010}-{uuid.uuid4().hex[:12]}"
-        files = {day: 1 + size // file_bytes for day, (size, *_) in summary.items()}
-        _write_merged(lines, files, self._compacted / name)
-        merged = {**layout.merged, **dict.fromkeys(dates, name)}
-        if _summary(self._merged(merged, dates)) != summary:
+        old = landed.union(self._merged(layout.merged, sizes))
+        with materialized(old.hint("rebalance", "run_id", "value")) as lines:
+            summary = _summary(lines)
+            files = {day: 1 + size // file_bytes for day, (size, *_) in summary.items()}
+            _write_merged(lines, files, self._compacted / name)
+        merged = {**layout.merged, **dict.fromkeys(summary, name)}
+        if _summary(self._merged(merged, summary)) != summary:
             raise RuntimeError(f"the merged files of {self.location.path} differ from the old ones")
-        if set(self._landed(layout.landing, everything).inputFiles()) != set(landed.inputFiles()):
+        if _sizes_by_date(layout.landing) != sizes:
             raise ConcurrentWriteError(f"{self.location.path} changed while this job ran")
         write_version(self._compacted, layout.version + 1, merged)
 
@@ -189,6 +190,12 @@ class RecordLog:
         return reduce(DataFrame.union, parts, self._landed(self.location, []))
 
 
+def _sizes_by_date(landing: Location) -> dict[str, int]:
+    """The bytes of each date that has lines. Lines are only added, so any new one shows here."""
+    sizes = {name: (landing / name).size() for name in landing.names("since_date=*")}
+    return {name.partition("=")[2]: size for name, size in sizes.items() if size}
+
+
 def _summary(lines: DataFrame) -> dict[str, tuple]:
     """For each date, its records' bytes, its lines and a checksum that ignores their order."""
     dates = lines.groupBy("since_date").agg(

@@ -127,6 +127,39 @@ def test_a_stopped_or_faulty_compaction_leaves_the_old_files_in_use(warehouse):
     assert rows(archive.read()) == before[0]
 
 
+def test_compacting_opens_the_small_files_once(warehouse):
+    archive, summary = warehouse.archive("pages"), archive_module._summary
+    land(warehouse, *PAGES)
+    before, readers = rows(archive.read()), []
+
+    def noting(step):
+        def noted(lines, *more):
+            readers.append(any("run_id=" in path for path in lines.inputFiles()))
+            return step(lines, *more)
+
+        return noted
+
+    steps = {"_summary": noting(summary), "_write_merged": noting(archive_module._write_merged)}
+    with patch.multiple(archive_module, **steps):
+        archive.compact()
+    assert readers == [False] * 3
+    assert rows(archive.read()) == before
+
+
+def test_a_landing_during_a_compaction_stops_it_and_is_kept(warehouse):
+    archive, write = warehouse.archive("pages"), archive_module._write_merged
+    land(warehouse, PAGES[1])
+
+    def land_meanwhile(*arguments):
+        write(*arguments)
+        land(warehouse, page(4, [trip("b")], run_id=2))
+
+    with patch.object(archive_module, "_write_merged", land_meanwhile):
+        with pytest.raises(archive_module.ConcurrentWriteError):
+            archive.compact()
+    assert rows(archive.read(), "page_id") == [(2,), (4,)]
+
+
 def test_the_summary_of_a_compacted_archive(worked):
     worked.given(api_pages=[*PAGES, page(4, [trip("b")], http_status=500), page(5, [], run_id=4)])
     worked.expect(
@@ -147,3 +180,10 @@ def test_a_replay_of_three_loads_has_only_what_their_cursors_fetched(worked):
         ("a", "2024-04-05 00:00:00", *[None] * 11, 1, *[None] * 4),
         ("b", "2024-04-01 00:00:00", *[None] * 11, 4, *[None] * 4),
     )
+
+
+def test_a_date_folder_without_runs_counts_as_empty(warehouse):
+    Path(warehouse.root.path, "raw/pages/since_date=2024-04-01").mkdir(parents=True)
+    archive = warehouse.archive("pages")
+    archive.compact()
+    assert rows(archive.read()) == []
