@@ -99,10 +99,11 @@ class OpenDataService:
         """
         served = 0
         while True:
-            body, records = self._get(dataset, self._page(span, self.page_size))
+            body, records = self._get(dataset, self._page(span, self.page_size), self._key_only)
             if not records:
                 return
             yield served, body
+            del body
             served += len(records)
             span = span._replace(after_key=self._key_of(records[-1]))
 
@@ -110,6 +111,10 @@ class OpenDataService:
     def _key(self) -> str:
         return self.sequence_field or ROW_ID
 
+    def _key_only(self, record: dict) -> dict:
+        """Paging needs no other field, and parsed records take several times their text's room."""
+        return {self._key: record.get(self._key)}
+
     def _key_of(self, record: dict) -> str:
         if record.get(self._key) is None:
             raise SourceError(f"a record lacks its key {self._key}")
@@ -125,14 +130,16 @@ class OpenDataService:
         bounds = zip(tests, (*times, span.after_key, span.until_key))
         return " AND ".join(f"{test} {_literal(text)}" for test, text in bounds if text is not None)
 
-    def _get(self, dataset: str, query: dict) -> tuple[str, list[dict]]:
+    def _get(
+        self, dataset: str, query: dict, keep: Callable[[dict], dict] | None = None
+    ) -> tuple[str, list[dict]]:
         url = f"https://{self.domain}/resource/{quote(dataset, safe='')}.json?{urlencode(query)}"
         request = Request(url, headers={"Accept": "application/json", "Accept-Encoding": "gzip"})
         if self.token:
             request.add_unredirected_header(TOKEN_HEADER, self.token.strip())
         try:
             body = self.send(request, self.timeout)
-            records = json.loads(body, parse_constant=_reject)
+            records = json.loads(body, object_hook=keep, parse_constant=_reject)
         except (OSError, EOFError, HTTPException, ValueError) as error:
             raise SourceError(f"GET {url} failed: {error}") from error
         if not isinstance(records, list) or not all(isinstance(item, dict) for item in records):

@@ -5,6 +5,7 @@ import io
 import json
 import re
 import sys
+import tracemalloc
 from datetime import datetime
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
@@ -188,3 +189,16 @@ def test_pages_are_numbered_over_the_whole_dataset(spark, warehouse):
     places = number_pages(source.fetch(plan_windows(warehouse, source)), page_size=2)
     found = rows(places, "record_no", "page_offset", "page_position")
     assert found == [(10, 0, 0), (11, 0, 1), (12, 2, 0), (13, 2, 1), (14, 4, 0)]
+
+
+def test_paging_holds_less_than_a_pages_text_in_parsed_records():
+    fields = {f"field_{n}": f"made-up value {n}" for n in range(20)}
+    body = json.dumps([{ROW_ID: f"row-{n}", **fields} for n in range(5000)])
+    answers = iter([body, "[]"])
+    api = service(lambda request, timeout: next(answers))
+    tracemalloc.start()
+    try:
+        assert list(api.pages("cabs", Span(MARCH, MAY))) == [(0, body)]
+        assert tracemalloc.get_traced_memory()[1] < len(body)
+    finally:
+        tracemalloc.stop()
