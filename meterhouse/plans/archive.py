@@ -41,7 +41,10 @@ def land_pages(warehouse: Warehouse, pages: DataFrame) -> None:
 
 def replay(warehouse: Warehouse, origin: str, run_time: datetime) -> None:
     """Replace staging with each trip's last record in one archive. The source is not asked."""
-    archived = typed_bodies(warehouse.archive(origin).read().withColumnRenamed("record", "body"))
+    archive = warehouse.archive(origin)
+    # A task reads few files however small they are, and setting up the parser would outweigh them.
+    gathered = archive.read().hint("rebalance", *archive.labels)
+    archived = typed_bodies(gathered.withColumnRenamed("record", "body"))
     keyless_body = "if(trip_id IS NULL, body, NULL) AS record"
     with cached(archived.selectExpr("* EXCEPT (body)", keyless_body)) as records:
         trips = latest_versions(records.drop("record"), REPLAY_ORDER[origin])

@@ -2,16 +2,19 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from meterhouse.catalog import QUERIES
 from meterhouse.operators.kpis import kpi_rows
 from meterhouse.operators.records import latest_deliveries, typed_bodies
+from meterhouse.plans import archive
 from meterhouse.plans.rebuild import rebuild_fact
 from meterhouse.schemas import KPI_TABLES, STAGING, START
 from meterhouse.sources.inputs import read_input, read_trips
-from tests.support import RUN_TIME
+from meterhouse.sources.warehouse import Warehouse
+from tests.support import RUN_TIME, frame, page, rows, trip
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +69,17 @@ def test_one_date_is_read_without_the_others(spark, folder, warehouse):
     assert re.search(r"PushedFilters: .*EqualTo\(stored_day,2024-01-05\)", day)
     fact_day = plan(rebuild_fact(warehouse).read().where("trip_date = '2024-01-05'"))
     assert re.search(r"PartitionFilters: .*trip_date#\d+ = 2024-01-05", fact_day)
+
+
+def test_a_replay_gathers_small_files_before_it_parses_them(spark, tmp_path):
+    session, runs = spark.newSession(), 30
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    warehouse = Warehouse(session, str(tmp_path))
+    pages = [page(n, [trip(n % 2, total=n)], run_id=n) for n in range(runs)]
+    archive.land_pages(warehouse, frame(session, "api_pages", pages))
+    assert warehouse.archive("pages").read().rdd.getNumPartitions() == runs
+    with patch.object(archive, "typed_bodies", wraps=typed_bodies) as parser:
+        archive.replay(warehouse, "pages", RUN_TIME)
+    tasks = parser.call_args.args[0].rdd.getNumPartitions()
+    assert tasks <= int(session.conf.get("spark.sql.shuffle.partitions")) < runs
+    assert rows(warehouse.read(STAGING), "trip_id", "trip_total") == [("0", 28), ("1", 29)]
