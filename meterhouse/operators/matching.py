@@ -35,11 +35,19 @@ def without_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
 
     If the batch is too large to broadcast, only the rows that pass its filter are shuffled.
     """
+    unmoved, shuffled = sift_out_keys(stored, batch, key)
+    return unmoved.unionByName(shuffled)
+
+
+def sift_out_keys(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`without_keys` as the rows that keep their task and order, and the few others."""
     keys = batch.select(*key)
     if is_small(keys):
-        return stored.join(F.broadcast(keys), list(key), "left_anti")
+        return stored.join(F.broadcast(keys), list(key), "left_anti"), stored.limit(0)
     doubtful = possible_matches(stored, keys, key).join(keys, list(key), "left_anti")
-    return certain_misses(stored, keys, key).unionByName(doubtful)
+    return certain_misses(stored, keys, key), doubtful
 
 
 def _filter(batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:

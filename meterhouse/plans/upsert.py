@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.matching import possible_matches, without_keys
+from meterhouse.operators.matching import possible_matches, sift_out_keys, without_keys
 from meterhouse.operators.records import latest_deliveries, stamp
 from meterhouse.schemas import STAGING
-from meterhouse.scratch import Keep, broadcast_if_small, workspace
+from meterhouse.scratch import Keep, broadcast_if_small, is_small, workspace
 from meterhouse.session import run_together
 from meterhouse.sources.table import Days, Table
 from meterhouse.sources.warehouse import Warehouse, run_id_of
@@ -100,10 +100,18 @@ def apply_changes(table: Table, changes: Changes) -> Upsert:
 
 
 def merge_into_days(table: Table, days: Days, changes: Changes, adding_to: Days = ()) -> Table:
-    """Rewrite ``days`` without the leaving rows' keys and with the arriving rows."""
-    kept = without_keys(table.read(days), changes.leaving, table.spec.key)
-    merged = kept.unionByName(changes.arriving, allowMissingColumns=True)
-    return table.with_days(days, merged, adding_to=adding_to)
+    """Rewrite ``days`` without the leaving rows' keys and with the arriving rows.
+
+    The rows that stay are copied by the tasks that read them. They are shuffled only if they are
+    few, or if their days have become scattered over the files.
+    """
+    stored = table.read(days)
+    unmoved, shuffled = sift_out_keys(stored, changes.leaving, table.spec.key)
+    moving = shuffled.unionByName(changes.arriving, allowMissingColumns=True)
+    if clustered := bool(days) and table.lies_by_day(days) and not is_small(stored):
+        moving = table.by_day(moving)
+    merged = unmoved.unionByName(moving, allowMissingColumns=True)
+    return table.with_days(days, merged, clustered, adding_to)
 
 
 def _day(table: Table) -> str:

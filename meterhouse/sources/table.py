@@ -109,15 +109,23 @@ class Table:
     def is_clustered(self) -> bool:
         """Whether the rows of a day lie together, so that writing them by day needs no shuffle.
 
-        Adopted files are measured, by reading one column, unless they are too small to matter.
+        Only a table with adopted files is measured.
         """
-        if not any(part.adopted for part in self.parts):
-            return True
-        days = self.read().selectExpr("spark_partition_id() AS task", f"{self._derived_day} AS day")
-        if days.rdd.getNumPartitions() < self.location.spark.sparkContext.defaultParallelism:
+        return not any(part.adopted for part in self.parts) or self.lies_by_day()
+
+    def lies_by_day(self, days: Days | None = None) -> bool:
+        """Measure whether each day is read by few tasks. Rows too few to matter count as not."""
+        task = "spark_partition_id() AS task"
+        places = self.read(days).selectExpr(task, f"{self._derived_day} AS day")
+        if places.rdd.getNumPartitions() < self.location.spark.sparkContext.defaultParallelism:
             return False
         few_files = "count(*) <= 4 * (count(DISTINCT task) + count(DISTINCT day))"
-        return days.distinct().selectExpr(few_files).first()[0]
+        return places.distinct().selectExpr(few_files).first()[0]
+
+    def by_day(self, rows: DataFrame) -> DataFrame:
+        """These rows, clustered as the table stores them."""
+        dated = rows.selectExpr("*", f"{self._derived_day} AS {_STORED_DAY}")
+        return self._clustered(dated, _STORED_DAY).drop(_STORED_DAY)
 
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those of ``days``; the files of other days are skipped."""
@@ -212,12 +220,15 @@ class Table:
             stored.append(f"{self._derived_day} AS {day}")
         rows = rows.selectExpr(*stored)
         if day and not clustered:
-            # Unlike a repartition, a rebalance splits a very large day over several tasks.
-            rows = rows.hint("rebalance", day).sortWithinPartitions(day, self.spec.dated_by)
+            rows = self._clustered(rows, day)
         folders = day if self.spec.partitioned else None
         writer(rows).parquet((self.location / part.folder).path, partitionBy=folders)
         return part
 
+    def _clustered(self, rows: DataFrame, day: str) -> DataFrame:
+        # Unlike a repartition, a rebalance splits a very large day over several tasks.
+        return rows.hint("rebalance", day).sortWithinPartitions(day, self.spec.dated_by)
+
     def _compacted(self, parts: Sequence[Part]) -> Sequence[Part]:
         own = [part for part in parts if not part.adopted]
         if len(own) < MAX_PARTS:

@@ -1,6 +1,6 @@
 """Merging a batch that is too large to broadcast."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -46,6 +46,35 @@ def test_stored_rows_are_filtered_before_any_shuffle_and_a_moved_trip_leaves_its
     assert upsert.after.read([OLD_DAY]).count() == STORED - 1
 
 
+@pytest.mark.parametrize("scattered", [False, True])
+def test_rows_that_stay_are_shuffled_only_if_their_days_are_scattered(
+    session, tmp_path, monkeypatch, scattered
+):
+    session.conf.set("spark.sql.adaptive.enabled", "true")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    days = [OLD_DAY + timedelta(n) for n in range(50)]
+    trips = [trip(n, str(days[n % len(days)])) for n in range(STORED)]
+    staged = frame(session, "stg_trips", trips).repartition(8, "trip_id")
+    empty = Warehouse(session, str(tmp_path)).table(STAGING)
+    table = empty.with_rows(staged, clustered=scattered).publish()
+    corrected = [trip(n, str(day), total=1) for n, day in enumerate(reversed(days))]
+    batch = scratch.materialize(frame(session, "stg_trips", corrected))
+    hint, rebalanced = type(batch).hint, []
+
+    def counted_hint(hinted, name, *columns):
+        if name == "rebalance":
+            rebalanced.append(hinted.count())
+        return hint(hinted, name, *columns)
+
+    monkeypatch.setattr(type(batch), "hint", counted_hint)
+    after = apply_changes(table, find_changes(table, batch, scratch.materialize)).after
+    assert rebalanced == [STORED if scattered else len(corrected)]
+    assert after.lies_by_day()
+    expected = frame(session, "stg_trips", corrected + trips[len(corrected) :])
+    assert rows(after.read()) == rows(expected)
+
+
 def test_an_overfull_filter_changes_no_result(session, monkeypatch):
     monkeypatch.setattr(matching, "FILTER_WORDS", 8)
     stored, batch = session.range(600), scratch.materialize(session.range(0, 600, 2))
